@@ -1,0 +1,160 @@
+"""Validating, repairing and deduplicating order documents.
+
+No document can stop a run: each one is either normalized or given the first reason for which it is unusable.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcart.functions.json_values import (
+    as_integer,
+    as_money,
+    as_object,
+    as_objects,
+    as_string,
+    is_given,
+    with_columns_once,
+)
+from starcart.functions.money import or_zero
+from starcart.functions.text import has_text
+from starcart.functions.times import month_label, order_calendar, parse_instant, utc_date
+from starcart.model import DEFAULT_CURRENCY, MONEY
+from starcart.operators.dedup import keep_least
+from starcart.sources.order_feed import FEED_ARRIVAL, feed_documents
+
+ORDER_COLUMNS = ("order_id", "user_id", "created_at", "amount", "amount_missing", "currency", "promo_code", "items")
+
+_DOCUMENT_KEYS = ("order_id", "user_id", "amount", "currency", "created_at", "items", "metadata")
+_ITEM_KEYS = ("sku", "qty", "price")
+
+# Wide enough for the sum of any array of quantities times prices.
+_RUNNING_TOTAL = "DECIMAL(33,2)"
+
+
+def check_documents(documents: DataFrame) -> DataFrame:
+    """Judge the VARIANT column `document`. Adds the `ORDER_COLUMNS` and `reject_reason`, null for a usable order.
+
+    The reasons, of which the first that applies is given:
+
+    - malformed_json: the document is no JSON object.
+    - missing_id: order_id or user_id is not a non-empty string.
+    - missing_created_at: created_at is absent, null or empty.
+    - bad_created_at: it is no ISO 8601 text of a real instant.
+    - no_items: items is absent, null or an empty array.
+    - bad_type: amount, currency, items, an item or one of its fields has a type or size its column cannot hold.
+    - unrepairable_amount: there is no amount, and an explicitly null quantity keeps it from being computed.
+
+    Repairs: an absent currency is the default one and an absent quantity is 0, while explicit nulls stay null. A
+    missing amount is the sum over all items, those without a sku included, or null if that is not above 0.
+    """
+    sent = F.col("_sent")
+    read = (
+        documents.withColumn("_sent", as_object(F.col("document"), *_DOCUMENT_KEYS))
+        .withColumns(
+            {
+                "order_id": as_string(sent["order_id"]),
+                "user_id": as_string(sent["user_id"]),
+                "_created_text": as_string(sent["created_at"]),
+                "amount": as_money(sent["amount"]),
+                "amount_missing": ~is_given(sent["amount"]),
+                "currency": F.when(sent["currency"].isNull(), DEFAULT_CURRENCY).otherwise(as_string(sent["currency"])),
+                "promo_code": as_string(F.try_variant_get(sent["metadata"], "$.promo", "variant")),
+                "items": F.transform(as_objects(sent["items"], *_ITEM_KEYS), _read_item),
+            }
+        )
+        .withColumn("created_at", parse_instant(F.col("_created_text")))
+    )
+    verdict = {name: F.col(name) for name in ORDER_COLUMNS} | {
+        "amount": F.when(F.col("amount_missing"), _amount_from_items()).otherwise(F.col("amount")),
+        "items": F.transform("items", lambda item: item.dropFields("unfit")),
+        "reject_reason": _reject_reason(sent),
+    }
+    return with_columns_once(read, verdict).drop("_sent", "_created_text")
+
+
+def _unfit(sent: Column, read: Column) -> Column:
+    """A value was sent but could not be read as its column's type."""
+    return is_given(sent) & read.isNull()
+
+
+def _read_item(item: Column) -> Column:
+    sku, qty, price = as_string(item["sku"]), as_integer(item["qty"]), as_money(item["price"])
+    unfit = item.isNull() | _unfit(item["sku"], sku) | _unfit(item["qty"], qty) | _unfit(item["price"], price)
+    return F.struct(
+        sku.alias("sku"),
+        F.when(item["qty"].isNull(), 0).otherwise(qty).alias("qty"),
+        price.alias("price"),
+        unfit.alias("unfit"),
+    )
+
+
+def _amount_from_items() -> Column:
+    return F.aggregate(
+        "items",
+        F.lit(0).cast(_RUNNING_TOTAL),
+        lambda total, item: (total + item["qty"] * or_zero(item["price"])).cast(_RUNNING_TOTAL),
+        lambda total: F.when(total > 0, total.try_cast(MONEY)),
+    )
+
+
+def _reject_reason(sent: Column) -> Column:
+    items = F.col("items")
+    bad_type = (
+        _unfit(sent["amount"], F.col("amount"))
+        | _unfit(sent["currency"], F.col("currency"))
+        | _unfit(sent["items"], items)
+        | F.array_contains(items["unfit"], True)
+    )
+    return (
+        F.when(sent.isNull(), "malformed_json")
+        .when(~has_text(F.col("order_id")) | ~has_text(F.col("user_id")), "missing_id")
+        .when(~is_given(sent["created_at"]) | (F.col("_created_text") == ""), "missing_created_at")
+        .when(F.col("created_at").isNull(), "bad_created_at")
+        .when(~is_given(sent["items"]) | (F.array_size(items) == 0), "no_items")
+        .when(bad_type, "bad_type")
+        .when(F.col("amount_missing") & F.exists(items["qty"], F.isnull), "unrepairable_amount")
+    )
+
+
+def check_feed(feed: DataFrame) -> DataFrame:
+    """`check_documents` for feed rows, as a batch or as a stream."""
+    return check_documents(feed_documents(feed))
+
+
+def is_rejected() -> Column:
+    return F.col("reject_reason").isNotNull()
+
+
+def is_before(since: dt.date | None) -> Column:
+    """Whether a checked document is known to predate the UTC day `since`."""
+    if since is None:
+        return F.lit(False)
+    return F.coalesce(utc_date("created_at") < F.lit(since.isoformat()).cast("date"), F.lit(False))
+
+
+def newest_first(arrival: Sequence[str] = FEED_ARRIVAL) -> Column:
+    """Sort key among the versions of an order: the latest created_at first, then the earliest arrival."""
+    return F.struct((-F.unix_micros("created_at")).alias("age"), *arrival)
+
+
+def current_orders(checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
+    """The winning version of each order. Only usable documents compete, so a broken amendment hides nothing."""
+    usable = checked.where(~is_rejected()).select(*arrival, *ORDER_COLUMNS)
+    return keep_least(usable, ["order_id"], newest_first(arrival))
+
+
+def order_times(feed: DataFrame) -> DataFrame:
+    """How each document's created_at text is read: its instant and UTC calendar values, all null if unreadable."""
+    text = as_string(F.try_variant_get("document", "$.created_at", "variant"))
+    return (
+        with_columns_once(feed_documents(feed), {"created_text": text})
+        .where(F.col("created_text").isNotNull())
+        .select("doc_seq", "created_text", parse_instant(F.col("created_text")).alias("created_at"))
+        .withColumns(order_calendar("created_at"))
+        .withColumn("month_label", month_label("order_date"))
+    )

@@ -46,8 +46,8 @@ class Warehouse:
         )
         # An insert replaces only dates that it has rows for. Others may still hold rows of an earlier load.
         counts = sent.select(_DAY, "accepted_rows", "refused_rows").collect()
-        self._truncate(FACT_ORDER.name, {day for day, accepted, _ in counts if not accepted})
-        self._truncate(_refused(FACT_ORDER), {day for day, _, refused in counts if not refused})
+        self._overwrite_with_nothing(FACT_ORDER.name, {day for day, accepted, _ in counts if not accepted})
+        self._overwrite_with_nothing(_refused(FACT_ORDER), {day for day, _, refused in counts if not refused})
         return self._compare(sent)
 
     def reconcile(self, facts: DataFrame) -> DataFrame:
@@ -92,12 +92,13 @@ class Warehouse:
             ordered = part.select(*self.table(name).columns).sortWithinPartitions(*spec.sort_key)
             ordered.write.insertInto(f"{self.database}.{name}", overwrite=True)
 
-    def _truncate(self, name: str, dates: set[dt.date]) -> None:
+    def _overwrite_with_nothing(self, name: str, dates: set[dt.date]) -> None:
         table = f"{self.database}.{name}"
         present = {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        nothing = f"SELECT {', '.join('NULL' for column in self.table(name).columns if column != _DAY)} LIMIT 0"
         for day in dates:
             if f"{_DAY}={day}" in present:
-                self.spark.sql(f"TRUNCATE TABLE {table} PARTITION ({_DAY} = '{day}')")
+                self.spark.sql(f"INSERT OVERWRITE {table} PARTITION ({_DAY} = '{day}') {nothing}")
 
     def _compare(self, sent: DataFrame) -> DataFrame:
         dates = [day.isoformat() for (day,) in sent.select(_DAY).collect()]

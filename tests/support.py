@@ -83,7 +83,7 @@ def facts(spark: SparkSession, *lines: dict) -> DataFrame:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in their own order, with instants as aware datetimes."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = result.select(*columns or "*").toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*[_values(table[name]) for name in columns or table.column_names]))
 
 

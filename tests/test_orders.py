@@ -1,0 +1,141 @@
+"""The rules for single documents and their versions. Broken documents here are made up for the tests."""
+
+from __future__ import annotations
+
+import json
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from starcart.functions.money import parse_money
+from starcart.functions.text import money_label, percent_label
+from starcart.functions.times import parse_instant
+from starcart.star.facts import fact_rows, order_lines
+from starcart.star.orders import check_feed, current_orders
+from tests.support import day, feed, frame, order, physical_plan, rows_of, utc
+
+
+def checked(spark, documents, *columns):
+    return rows_of(check_feed(feed(spark, *documents)).orderBy("doc_seq"), *columns)
+
+
+def item(**fields):
+    return {key: value for key, value in ({"sku": "mug", "qty": 1, "price": 2} | fields).items() if value is not ...}
+
+
+def test_each_document_gets_its_first_reason(spark):
+    text = json.dumps(order())
+    cases = [
+        (order(), None),
+        (f"\n {text}\t", None),
+        (order(order_id="0", amount=0), None),
+        (order(items=[item(qty=None)]), None),
+        (order(items=[{}]), None),
+        *[(payload, "malformed_json") for payload in (None, "", "[]", "null", text[:-1], text + "x", text + text)],
+        (text + "]", "malformed_json"),
+        (text.replace("21", "NaN"), "malformed_json"),
+        *[(order(order_id=value), "missing_id") for value in (..., None, "", 7)],
+        *[(order(user_id=value, created_at=None, items=[]), "missing_id") for value in (..., None, "", 7)],
+        *[(order(created_at=value, items=[]), "missing_created_at") for value in (..., None, "")],
+        *[(order(created_at=value, items=[]), "bad_created_at") for value in ("01/03/2025", "2025-02-30", 1740960001)],
+        *[(order(items=value, amount="9"), "no_items") for value in (..., None, [])],
+        *[(order(items=value), "bad_type") for value in ("[]", item(), [None], [item(), 3])],
+        *[(order(items=[item(qty=value)]), "bad_type") for value in ("2", 1.5, 2**31, True)],
+        *[(order(items=[item(price=value)]), "bad_type") for value in ("n/a", "2", 1e10)],
+        (order(items=[item(sku=5)]), "bad_type"),
+        (order(amount="21"), "bad_type"),
+        (order(amount=1e21), "bad_type"),
+        (order(currency=840), "bad_type"),
+        (order(amount=None, items=[item(), item(qty=None, sku=None)]), "unrepairable_amount"),
+    ]
+    assert checked(spark, [document for document, _ in cases], "reject_reason") == [(reason,) for _, reason in cases]
+
+
+def test_missing_amount_is_the_sum_of_all_items_if_positive(spark):
+    documents = [
+        order(amount=None, items=[item(qty=3, price=1.005), item(sku=None, price=5), item(price=None), item(qty=...)]),
+        order(amount=..., items=[item(qty=-1)]),
+        order(amount=..., items=[item(qty=2_000_000_000, price=99)]),
+        order(amount=0),
+        order(amount=-19.995),
+    ]
+    amounts = [Decimal("8.03"), None, None, Decimal(0), Decimal(-20)]
+    assert checked(spark, documents, "amount") == [(amount,) for amount in amounts]
+
+
+def test_absent_and_null_currency_differ(spark):
+    documents = [order(), order(currency=None), order(currency=""), order(Currency="EUR")]
+    assert checked(spark, documents, "currency") == [("USD",), (None,), ("",), ("USD",)]
+
+
+def test_promo_code_is_only_a_string_in_an_object(spark):
+    metadata = [{"promo": "SPRING "}, {"promo": ""}, {"promo": 15}, {"promo": None}, {}, ["promo"], '{"promo":"X"}', ...]
+    codes = checked(spark, [order(metadata=value) for value in metadata], "promo_code")
+    assert codes == [("SPRING ",), ("",)] + [(None,)] * 6
+
+
+def test_latest_usable_version_wins_and_ties_go_to_the_first_arrival(spark):
+    documents = [
+        order("amended", "2025-03-01T10:00:00Z"),
+        order("amended", "2025-03-02T10:00:00Z"),
+        order("tied", "2025-03-01T12:00:00+02:00"),
+        order("tied", "2025-03-01T10:00:00Z"),
+        order("broken later", "2025-03-01T10:00:00Z"),
+        order("broken later", "2025-03-02T10:00:00Z", items=[]),
+        order("Tied", "2025-03-01T10:00:00Z"),
+    ]
+    kept = dict(rows_of(current_orders(check_feed(feed(spark, *documents))), "order_id", "doc_seq"))
+    assert kept == {"amended": 2, "tied": 3, "broken later": 5, "Tied": 7}
+
+
+def test_lines_keep_their_place_and_get_defaults(spark):
+    items = [item(sku=""), item(qty=...), item(qty=None), item(price=None), item(qty=2_000_000_000, price=99), item(qty=-2)]
+    lines = order_lines(current_orders(check_feed(feed(spark, order(items=items))))).orderBy("item_no")
+    assert rows_of(lines, "item_no", "qty", "price", "price_missing", "line_total") == [
+        (2, 0, 2, False, 0),
+        (3, None, 2, False, None),
+        (4, 1, 0, True, 0),
+        (5, 2_000_000_000, 99, False, None),
+        (6, -2, 2, False, -4),
+    ]
+
+
+def test_order_date_is_the_utc_day(spark):
+    facts = fact_rows(current_orders(check_feed(feed(spark, order(created_at="2024-12-31T20:00:00-05:00")))))
+    assert rows_of(facts, "order_date", "order_year", "order_month", "order_day") == [(day("2025-01-01"), 2025, 1, 1)]
+
+
+def test_documents_are_parsed_once_however_they_are_filtered(spark, usual_shop, capsys):
+    facts = fact_rows(current_orders(check_feed(spark.read.parquet(f"{usual_shop}/order_feed.parquet"))))
+    assert physical_plan(facts.where("order_id > 'A' AND qty > 1"), capsys).count("parseJson") == 1
+
+
+def test_only_iso_times_of_real_instants_are_read(spark):
+    readable = {
+        "2025-03-09": utc("2025-03-09"),
+        "2025-03-09 02:30:00": utc("2025-03-09T02:30:00"),
+        "2025-03-09T02:30:00.123456789+05:30": utc("2025-03-08T21:00:00.123456"),
+        "2024-02-29T23:59:59-18:00": utc("2024-03-01T17:59:59"),
+        "1582-10-10": utc("1582-10-10"),
+    }
+    unreadable = [
+        *("2025-02-29", "2025-3-9", " 2025-03-09", "2025-03-09\n", "2025-03-09Z", "2025-03-09T10:00", "٢٠٢٥-٠٣-٠٩"),
+        *("2025-03-09T24:00:00", "2025-03-09T10:00:60", "2025-03-09t10:00:00", "2025-03-09T10:00:00.1234567890"),
+        *("2025-03-09T10:00:00+18:01", "2025-03-09T10:00:00+0100", "0000-01-01", "9999-12-31T23:00:00-05:00"),
+    ]
+    texts = frame(spark, [(text,) for text in [*readable, *unreadable]], "text STRING")
+    parsed = dict(rows_of(texts.withColumn("instant", parse_instant(F.col("text")))))
+    assert parsed == readable | dict.fromkeys(unreadable)
+
+
+def test_only_plain_numbers_are_prices(spark):
+    readable = {" 9.955 ": "9.96", "-1.005": "-1.01", "+.5": "0.5", "7.": "7", "1.2e2": "120", "1e-999999999": "0"}
+    unreadable = ["", ".", "12,45", "$9.95", "on request", "1e10", "1e999999999", "NaN", "1d", "\t3", "1 000"]
+    texts = frame(spark, [(text,) for text in [*readable, *unreadable]], "text STRING")
+    parsed = dict(rows_of(texts.withColumn("price", parse_money(F.col("text")))))
+    assert parsed == {text: Decimal(price) for text, price in readable.items()} | dict.fromkeys(unreadable)
+
+
+def test_labels(spark):
+    labels = [money_label(F.lit(Decimal(text))) for text in ("1234.50", "-0.75")] + [percent_label(F.lit(0.125))]
+    assert tuple(spark.range(1).select(*labels).first()) == ("$1,234.50", "$-0.75", "12.5%")

@@ -122,7 +122,8 @@ def _charts(output: OutputFolder, args: argparse.Namespace) -> None:
 def _inspect(output: OutputFolder, args: argparse.Namespace) -> None:
     """Show what the output folder holds."""
     inventory = inspect_output(output)
-    print(f"State: {inventory.state or 'none saved'}")
+    state = inventory.state
+    print(f"Loaded up to {state.last_processed_date}, last run {state.last_run}" if state else "No saved state")
     print("Raw copies:")
     inventory.raw_copies.orderBy("snapshot", ascending=False).show(args.rows, truncate=False)
     print("Curated folders:")

@@ -1,4 +1,4 @@
-"""Strict JSON parsing and type-exact access to the parsed values.
+"""Type-exact access to parsed JSON values.
 
 Values are held as VARIANT, which keeps two things that a typed read loses: the JSON type that the source sent, and
 the difference between an absent key (SQL null) and an explicit null (variant null).
@@ -6,39 +6,28 @@ the difference between an absent key (SQL null) and an explicit null (variant nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcart.model import MONEY
 
-
-def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add column `name`: the text as VARIANT, or null unless it is exactly one strict JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element
-    of an array whose second element is the text's own hash; only a text that is one whole value leaves it there.
-    """
-    text = F.col(text_column)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    value = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.variant_get("_sealed", "$[0]", "variant"))
-    return with_columns_once(rows.withColumn("_sealed", sealed), {name: value}).drop("_sealed")
-
-
-def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like `withColumns`, for values that are costly to compute.
-
-    A filter on an ordinary derived column is pushed down with a copy of the column's expression, which would parse
-    every document again for each condition. Values that come out of a generator are filtered where they are.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
+# The types that Spark gives to parsed JSON values, and their JSON names. Their first two letters tell them apart.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'; SQL null for an absent value."""
-    kind = F.lower(F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1))
-    return F.replace(F.regexp_replace(kind, "bigint|decimal|double", "number"), F.lit("void"), F.lit("null"))
+    by_initials = F.map_from_arrays(F.lit([name[:2] for name in _JSON_TYPES]), F.lit(list(_JSON_TYPES.values())))
+    return F.try_element_at(by_initials, F.substring(F.schema_of_variant(value), 1, 2))
 
 
 def is_given(value: Column) -> Column:
@@ -77,8 +66,7 @@ def as_integer(value: Column, sql_type: str = "INT") -> Column:
 
 def as_money(value: Column) -> Column:
     """A JSON number in cents, halves away from zero; null for other types and for numbers too large."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
-    return F.when(is_number, value.try_cast(MONEY))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(MONEY))
 
 
 def _struct_of(keys: tuple[str, ...]) -> str:

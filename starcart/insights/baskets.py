@@ -33,7 +33,7 @@ def basket_members(facts: DataFrame) -> DataFrame:
 def frequent_sets(facts: DataFrame, min_baskets: int = MIN_BASKETS, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Every set of two or more skus found in at least `min_baskets` baskets and in `min_support` of all baskets."""
     members = basket_members(facts)
-    baskets = members.select("basket").distinct().count()
+    baskets = members.groupBy("size").count().agg(F.sum(F.expr("count div size"))).first()[0] or 0
     return frequent_itemsets(members, max(min_baskets, math.ceil(baskets * min_support))).select(
         F.col("items").alias("skus"),
         F.array_size("items").alias("set_size"),

@@ -39,8 +39,9 @@ def recommend(facts: DataFrame, before: dt.date | None = None, length: int = LIS
         facts = facts.where(F.col("order_date") < before.isoformat())
     purchases = checkpoint(_purchases(facts))
     popularity = checkpoint(_popularity(purchases))
+    rules = checkpoint(_rules(purchases, popularity))
 
-    by_rule = lookup_join(purchases, _rules(purchases, popularity), "sku").select("user_id", "owned", F.inline("rules"))
+    by_rule = lookup_join(purchases, rules, "sku").select("user_id", "owned", F.inline("rules"))
     already_owned = purchases.select("user_id", "sku", F.lit(True).alias("is_owned"))
     score = F.max("share") + or_zero(ratio(F.sum("confidence"), F.max("owned")))
     scored = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import hot_keys, lookup_join, with_group_values
+from starcart.operators.skew import hot_keys, lookup_join, split_hot, with_group_values
 from starcart.workspace import cached, checkpoint, run_together
 
 # Up to this many items, their scores (24 bytes each) are broadcast and the baskets never move.
@@ -66,19 +66,23 @@ def _propagate(linked: DataFrame, scores: DataFrame, floors: list[float], dampin
     """In each step, every item puts its score per link into each of its baskets and takes what the others put in."""
     hot_baskets = hot_keys(linked, "basket")
     hot_nodes = [] if broadcast else hot_keys(linked, "node")
-    members = linked.select("basket", "node")
-    if broadcast and not hot_baskets:
-        members = members.repartition("basket").sortWithinPartitions("basket")
-    with cached(members):
+
+    def pooled(members: DataFrame, scores: DataFrame, hot: list) -> DataFrame:
+        if broadcast:
+            scored = members.join(F.broadcast(scores), "node")
+        else:
+            scored = lookup_join(members, scores, "node", hot=hot_nodes)
+        stakes = scored.withColumn("stake", F.try_divide("score", "strength"))
+        return with_group_values(stakes, "basket", {"pool": F.sum("stake")}, hot)
+
+    giant, usual = split_hot(linked.select("basket", "node"), "basket", hot_baskets)
+    with cached(giant), cached(usual.repartition("basket").sortWithinPartitions("basket")) as usual:
         for floor in floors:
-            if broadcast:
-                scored = members.join(F.broadcast(scores), "node")
-            else:
-                scored = lookup_join(members, scores, "node", hot=hot_nodes)
-            stakes = scored.withColumn("stake", F.try_divide("score", "strength"))
-            pooled = with_group_values(stakes, "basket", {"pool": F.sum("stake")}, hot_baskets)
+            pools = pooled(usual, scores, [])
+            if hot_baskets:
+                pools = pools.unionByName(pooled(giant, scores, hot_baskets))
             score = floor + damping * F.sum(F.col("pool") - F.col("stake"))
-            scores = checkpoint(pooled.groupBy("node", "strength").agg(score.alias("score")))
+            scores = checkpoint(pools.groupBy("node", "strength").agg(score.alias("score")))
     return scores
 
 

@@ -42,7 +42,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, long_basket: int = L
     while True:
         grown = _grow(holders)
         counts = grown.groupBy("itemset").agg(F.count("*").alias("baskets"))
-        levels.append(checkpoint(_frequent(counts, slack, long_members, min_baskets)))
+        levels.append(_frequent(counts, slack, long_members, min_baskets))
         if levels[-1].isEmpty():
             return _decode(reduce(DataFrame.unionByName, levels), codes)
         holders = checkpoint(_with_room(grown.join(levels[-1], "itemset", "left_semi")))
@@ -62,14 +62,16 @@ def _with_room(grown: DataFrame) -> DataFrame:
 
 def _frequent(counts: DataFrame, slack: DataFrame, long_members: DataFrame, min_baskets: int) -> DataFrame:
     """Complete `counts` with the long baskets that held a set's first item back, and keep the frequent sets."""
-    hopeful = (
+    hopeful = checkpoint(
         counts.withColumn("code", F.get("itemset", 0))
         .join(slack, "code", "left")
         .where(F.col("baskets") + F.coalesce("long_baskets", F.lit(0)) >= min_baskets)
     )
+    incomplete = hopeful.where(F.col("long_baskets").isNotNull())
+    if incomplete.isEmpty():
+        return hopeful.select("itemset", "baskets")
     in_long_baskets = (
-        hopeful.where(F.col("long_baskets").isNotNull())
-        .join(long_members, "code")
+        incomplete.join(long_members, "code")
         .select("itemset", "basket", F.explode(F.slice("itemset", 2, F.array_size("itemset"))).alias("code"))
         .join(long_members, ["basket", "code"], "left_semi")
         .groupBy("itemset", "basket")
@@ -78,7 +80,8 @@ def _frequent(counts: DataFrame, slack: DataFrame, long_members: DataFrame, min_
         .select("itemset", F.lit(1).alias("baskets"))
     )
     parts = hopeful.select("itemset", "baskets").unionByName(in_long_baskets)
-    return parts.groupBy("itemset").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    totals = parts.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+    return checkpoint(totals.where(F.col("baskets") >= min_baskets))
 
 
 def _decode(itemsets: DataFrame, codes: DataFrame) -> DataFrame:

@@ -40,4 +40,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, withi
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
         .select("_slice", (rows_before - F.col("first_serial") + 1).alias("_shift"))
     )
-    return sliced.join(shifts, "_slice").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    # Without groups there is one shift per partition. With them, Spark decides by their measured size.
+    shifted = sliced.join(shifts if within else F.broadcast(shifts), "_slice")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

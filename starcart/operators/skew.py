@@ -47,8 +47,8 @@ def lookup_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    hot_rows, other_rows = _split(rows, key, hot)
-    hot_lookup, other_lookup = _split(lookup, key, hot)
+    hot_rows, other_rows = split_hot(rows, key, hot)
+    hot_lookup, other_lookup = split_hot(lookup, key, hot)
     joined_in_place = hot_rows.join(F.broadcast(hot_lookup), key, "inner" if how == "right" else how)
     return other_rows.join(other_lookup, key, how).unionByName(joined_in_place)
 
@@ -61,11 +61,12 @@ def with_group_values(
     windowed = {name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()}
     if not hot:
         return rows.withColumns(windowed)
-    hot_rows, other_rows = _split(rows, key, hot)
+    hot_rows, other_rows = split_hot(rows, key, hot)
     per_hot_key = hot_rows.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
     return other_rows.withColumns(windowed).unionByName(hot_rows.join(F.broadcast(per_hot_key), key))
 
 
-def _split(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The rows with a hot key, and all the others."""
     is_hot = F.col(key).isin(list(hot))
     return rows.where(is_hot), rows.where(~is_hot | F.col(key).isNull())

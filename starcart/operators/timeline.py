@@ -1,7 +1,7 @@
 """Values that change over time: validity periods and as-of lookups.
 
-Both need each key's rows in time order, and one key may have any number of rows. So rows are ordered within one key
-and hour only. What crosses the hours is settled on one summary row per key and hour, which the calendar bounds.
+Both need each key's rows in time order, which for most keys is one window. The rows of a hot key are ordered within
+each hour only, and what crosses the hours is settled on one summary row per hour, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -12,83 +12,102 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.functions.times import hour_number
+from starcart.operators.skew import split_hot
 
 
-def validity_periods(observations: DataFrame, key: str) -> DataFrame:
+def validity_periods(observations: DataFrame, key: str, hot: Sequence) -> DataFrame:
     """Turn observations into versions: a version starts wherever `state` differs from the key's previous one.
 
     `observations` has `key`, `valid_from` and a non-null `state`, with one row per key and time. The result keeps the
     rows that start a version and adds `version_no` from 1 and `valid_to`, the start of the next version.
     """
-    slot = [key, "_hour"]
-    in_hour = Window.partitionBy(*slot).orderBy("valid_from")
-    # Each hour's first row stays for now; whether it starts a version depends on the hour before.
-    starts = (
-        observations.withColumn("_hour", hour_number("valid_from"))
-        .withColumn("_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_hour)))
-        .where(~F.col("_repeat"))
-        .withColumns({"_step": F.row_number().over(in_hour), "_next": F.lead("valid_from").over(in_hour)})
-    )
-    return (
-        starts.join(_link_hours(starts, key), slot)
-        .where(F.col("_step") > F.col("_carried"))
-        .select(
-            key,
-            (F.col("_earlier_versions") + F.col("_step") - F.col("_carried")).cast("int").alias("version_no"),
-            "state",
-            "valid_from",
-            F.coalesce("_next", "_next_after_hour").alias("valid_to"),
-        )
+    if not hot:
+        return _periods_within(observations, [key])
+    hot_rows, other_rows = split_hot(observations, key, hot)
+    return _periods_within(other_rows, [key]).unionByName(_periods_by_hour(hot_rows, key))
+
+
+def _periods_within(observations: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    marked = observations.withColumn("_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_time)))
+    return marked.where(~F.col("_repeat")).select(
+        *group,
+        F.row_number().over(in_time).alias("version_no"),
+        "state",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
     )
 
 
-def _link_hours(starts: DataFrame, key: str) -> DataFrame:
-    """Per key and hour: whether its first row only carries on a version (0 or 1), and the versions around it."""
-    hours = starts.groupBy(key, "_hour").agg(
-        F.min_by("state", "_step").alias("first_state"),
-        F.max_by("state", "_step").alias("last_state"),
-        F.max("_step").alias("starts"),
+def _periods_by_hour(observations: DataFrame, key: str) -> DataFrame:
+    """Find each hour's periods alone, then stitch the hours: a first period may only carry on the hour before."""
+    slot = [key, "_hour"]
+    periods = _periods_within(observations.withColumn("_hour", hour_number("valid_from")), slot)
+    hours = periods.groupBy(*slot).agg(
+        F.min_by("state", "version_no").alias("first_state"),
+        F.max_by("state", "version_no").alias("last_state"),
+        F.max("version_no").alias("periods"),
         F.min("valid_from").alias("first_start"),
-        F.min("_next").alias("second_start"),
+        F.min("valid_to").alias("second_start"),
     )
     forward = Window.partitionBy(key).orderBy("_hour")
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.col("first_state").eqNullSafe(F.lag("last_state").over(forward)).cast("int")
-    first_change = F.when(F.col("_carried") == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    return hours.withColumn("_carried", carried).select(
-        key,
-        "_hour",
-        "_carried",
-        F.coalesce(F.sum(F.col("starts") - F.col("_carried")).over(earlier), F.lit(0)).alias("_earlier_versions"),
-        F.min(first_change).over(later).alias("_next_after_hour"),
+    first_change = F.when(F.col("carried") == 1, F.col("second_start")).otherwise(F.col("first_start"))
+    seams = hours.withColumn("carried", carried).select(
+        *slot,
+        "carried",
+        F.coalesce(F.sum(F.col("periods") - F.col("carried")).over(earlier), F.lit(0)).alias("versions_before"),
+        F.min(first_change).over(later).alias("next_change"),
+    )
+    return (
+        periods.join(seams, slot)
+        .where(F.col("version_no") > F.col("carried"))
+        .select(
+            key,
+            (F.col("versions_before") + F.col("version_no") - F.col("carried")).cast("int").alias("version_no"),
+            "state",
+            "valid_from",
+            F.coalesce("valid_to", "next_change").alias("valid_to"),
+        )
     )
 
 
-def as_of(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str, hot: Sequence) -> DataFrame:
     """Add to each event the `value` of its key's latest change at or before the event's `time`, else null.
 
-    `changes` has `keys`, `time` and a non-null `value`, with one row per key and time; keys are never null. Events
+    `changes` has `key`, `time` and a non-null `value`, with one row per key and time; keys are never null. Events
     and changes are merged in time order instead of being paired, so the work is linear in both.
     """
-    slot = [*keys, "_hour"]
-    changes = changes.select(*keys, time, value).withColumn("_hour", hour_number(time))
-    timed_events = events.withColumn("_hour", hour_number(time))
+    if not hot:
+        return _carry_forward(events, changes, [key], time, value)
+    (hot_events, other_events), (hot_changes, other_changes) = split_hot(events, key, hot), split_hot(changes, key, hot)
+    by_hour = as_of_by_hour(hot_events, hot_changes, [key], time, value)
+    return _carry_forward(other_events, other_changes, [key], time, value).unionByName(by_hour)
+
 
-    closing = (
-        changes.unionByName(timed_events.select(*slot).distinct(), allowMissingColumns=True)
+def as_of_by_hour(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """`as_of` for keys that are all hot, or for one timeline without keys. Each hour gets its opening value."""
+    slot = [*keys, "_hour"]
+    events, changes = events.withColumn("_hour", hour_number(time)), changes.withColumn("_hour", hour_number(time))
+    closings = (
+        changes.unionByName(events.select(*slot).distinct(), allowMissingColumns=True)
         .groupBy(*slot)
         .agg(F.max_by(value, time).alias(value))
     )
     earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    openings = closing.withColumn(value, F.last(value, ignorenulls=True).over(earlier_hours))
+    openings = closings.withColumn(value, F.last(value, ignorenulls=True).over(earlier_hours))
+    timeline = changes.unionByName(openings, allowMissingColumns=True)
+    return _carry_forward(events, timeline, slot, time, value).drop("_hour")
+
 
-    # Nulls sort first: an opening value has no time, and a change precedes the events of its own instant.
-    so_far = Window.partitionBy(*slot).orderBy(time, "_is_event").rowsBetween(Window.unboundedPreceding, 0)
+def _carry_forward(events: DataFrame, changes: DataFrame, group: Sequence[str], time: str, value: str) -> DataFrame:
+    # Nulls sort first: a change without a time opens the group, and a change precedes the events of its instant.
+    so_far = Window.partitionBy(*group).orderBy(time, "_is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timed_events.withColumn("_is_event", F.lit(True))
+        events.withColumn("_is_event", F.lit(True))
         .unionByName(changes, allowMissingColumns=True)
-        .unionByName(openings, allowMissingColumns=True)
         .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
         .where("_is_event")
         .select(*events.columns, value)

@@ -17,7 +17,7 @@ from starcart.plans.inputs import UNREADABLE_FILE, OrderDelivery
 from starcart.sources.whole_files import report_unreadable
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows, sellable_items
-from starcart.star.orders import current_orders, is_before, is_rejected
+from starcart.star.orders import BEFORE_SINCE, current_orders, is_rejected
 from starcart.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -62,11 +62,10 @@ def build_star(orders: DataFrame, users: DataFrame, products: DataFrame) -> Star
 @contextmanager
 def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bool = False) -> Iterator[Batch]:
     """Validate and deduplicate a delivery, skipping what was created before `since`. Cached until the block ends."""
-    with cached(delivery.checked()) as checked:
-        due = checked.where(~is_before(since))
-        rejects = due.where(is_rejected()).select(*delivery.arrival, "order_id", "reject_reason", "payload")
-        with cached(current_orders(due, delivery.arrival)) as orders:
-            counts = _count(checked, orders, since)
+    with cached(delivery.checked(since)) as checked:
+        rejects = checked.where(is_rejected()).select(*delivery.arrival, "order_id", "reject_reason", "payload")
+        with cached(current_orders(checked, delivery.arrival)) as orders:
+            counts = _count(checked, orders)
             log.info("Batch from %s: %s", since or "the beginning", counts)
             if counts.unpriced_lines:
                 log.warning("%d line(s) have no price and are stored with 0.", counts.unpriced_lines)
@@ -75,9 +74,8 @@ def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bo
             yield Batch(orders, rejects, counts)
 
 
-def _count(checked: DataFrame, orders: DataFrame, since: dt.date | None) -> BatchCounts:
-    outcome = F.when(is_before(since), "before_since").otherwise(F.coalesce("reject_reason", F.lit("usable")))
-    outcomes = dict(checked.groupBy(outcome).count().collect())
+def _count(checked: DataFrame, orders: DataFrame) -> BatchCounts:
+    outcomes = dict(checked.groupBy("reject_reason").count().collect())
     days = (
         orders.select(utc_date("created_at").alias("day"), sellable_items()["price"].alias("prices"))
         .groupBy("day")
@@ -91,9 +89,9 @@ def _count(checked: DataFrame, orders: DataFrame, since: dt.date | None) -> Batc
     kept = sum(day.orders for day in days)
     return BatchCounts(
         documents=sum(outcomes.values()),
-        before_since=outcomes.pop("before_since", 0),
-        superseded=outcomes.pop("usable", 0) - kept,
-        rejected=dict(sorted(outcomes.items())),
+        before_since=outcomes.get(BEFORE_SINCE, 0),
+        rejected={reason: outcomes[reason] for reason in sorted(outcomes.keys() - {None, BEFORE_SINCE})},
+        superseded=outcomes.get(None, 0) - kept,
         orders=kept,
         lines=sum(day.lines for day in days),
         unpriced_lines=sum(day.unpriced_lines for day in days),

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from starcart.filesystem import FileSystem
 from starcart.plans.settings import LoadSettings
+from starcart.sources.array_parts import read_in_parts
 from starcart.sources.database import read_source
 from starcart.sources.order_feed import FEED_ARRIVAL, read_feed_files
 from starcart.sources.order_files import FILE_ARRIVAL, file_documents
 from starcart.sources.tables import PRODUCT_FIELDS, USER_FIELDS
-from starcart.sources.whole_files import read_whole_files
 from starcart.star.orders import ORDER_COLUMNS, check_documents, check_feed, is_rejected
 
 UNREADABLE_FILE = "unreadable_file"
@@ -28,7 +29,7 @@ UNREADABLE_FILE = "unreadable_file"
 
 @dataclass(frozen=True)
 class OrderDelivery:
-    """Orders as they were received: either feed rows or whole order files."""
+    """Orders as they were received: either feed rows or order files in parts."""
 
     received: DataFrame
 
@@ -41,16 +42,16 @@ class OrderDelivery:
         """The columns that locate a document and order documents by arrival."""
         return FEED_ARRIVAL if self.is_feed else FILE_ARRIVAL
 
-    def checked(self) -> DataFrame:
+    def checked(self, since: dt.date | None = None) -> DataFrame:
         """Every document with its verdict. Only rejected ones keep their text, in `payload`.
 
-        An unreadable file counts as one rejected document, so files are parsed once and nothing goes unrecorded.
+        An unreadable file counts as a rejected document, so files are parsed once and nothing goes unrecorded.
         """
         if self.is_feed:
-            checked, text = check_feed(self.received), F.col("payload")
+            checked, text = check_feed(self.received, since), F.col("payload")
         else:
             reason = F.when(F.col("doc_no").isNull(), UNREADABLE_FILE).otherwise(F.col("reject_reason"))
-            checked = check_documents(file_documents(self.received)).withColumn("reject_reason", reason)
+            checked = check_documents(file_documents(self.received), since).withColumn("reject_reason", reason)
             text = F.coalesce("unreadable_content", F.to_json("document"))
         evidence = F.when(is_rejected(), text).alias("payload")
         return checked.select(*self.arrival, *ORDER_COLUMNS, "reject_reason", evidence)
@@ -76,7 +77,7 @@ def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
         return OrderDelivery(read_feed_files(spark, f"{folder}/order_feed"))
     for pattern in ("order_files", "*orders.json"):
         if files.names(folder, pattern):
-            return OrderDelivery(read_whole_files(spark, f"{folder}/{pattern}"))
+            return OrderDelivery(read_in_parts(spark, f"{folder}/{pattern}"))
     raise FileNotFoundError(f"{folder} has no order_feed, order_files or orders.json.")
 
 

@@ -9,17 +9,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.model import DIM_USER, TableSpec
-from starcart.plans.batch import Batch, build_star, open_batch
+from starcart.model import FACT_ORDER
+from starcart.plans.batch import build_star, open_batch
 from starcart.plans.inputs import Inputs, read_inputs
 from starcart.plans.monitoring import RunMonitor, RunRecord
 from starcart.plans.settings import LoadSettings
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.state import RunState
+from starcart.sinks.tables import WholeTable
 from starcart.workspace import run_together
 
 
@@ -48,34 +48,43 @@ def load_inputs(
     monitor: RunMonitor | None = None,
 ) -> RunRecord:
     """The same load for sources that are already DataFrames."""
-    monitor = monitor or RunMonitor(output)
+    monitor, curated = monitor or RunMonitor(output), output.curated
     started = dt.datetime.now(dt.UTC)
     name = output.free_run_name(started)
 
-    with monitor.phase("raw_copy", output.raw.folder(name)):
+    with monitor.phase("raw_copy", [output.raw.folder(name)]):
         output.raw.add(name, inputs.orders.received)
 
     with ExitStack() as stack:
         with monitor.phase("transform"):
             batch = stack.enter_context(open_batch(inputs.orders, since, strict))
+        counts, star = batch.counts, build_star(batch.orders, inputs.users, inputs.products)
 
         def save_rejects() -> None:
-            with monitor.phase("rejects", output.rejects.folder(name)):
+            with monitor.phase("rejects", [output.rejects.folder(name)]) as phase:
                 output.rejects.add(name, batch.rejects)
-
-        def save_table(spec: TableSpec, rows: DataFrame) -> None:
-            with monitor.phase(spec.name, output.curated.tables[spec.name].path):
-                output.curated.store(spec, rows, is_empty=_is_empty(spec, batch), upsert=upsert)
-
-        star = build_star(batch.orders, inputs.users, inputs.products)
-        run_together(output.spark, save_rejects, *[partial(save_table, *table) for table in star.with_specs()])
+                phase.row_count = sum(counts.rejected.values())
+
+        def save_dimension(table: WholeTable, rows: DataFrame, is_empty: bool) -> None:
+            with monitor.phase(table.spec.name, [] if is_empty else [table.path]) as phase:
+                curated.store(table.spec, rows, is_empty=is_empty, upsert=upsert)
+                phase.row_count = 0 if is_empty else table.read().count()
+
+        def save_facts() -> None:
+            with monitor.phase(FACT_ORDER.name, map(curated.fact_order.folder, counts.dates)) as phase:
+                curated.store(FACT_ORDER, star.fact_order, is_empty=not counts.lines)
+                phase.row_count = counts.lines
+
+        # Any order gives a user, but only its usable items give products and facts.
+        run_together(
+            output.spark,
+            save_rejects,
+            lambda: save_dimension(curated.dim_user, star.dim_user, is_empty=not counts.orders),
+            lambda: save_dimension(curated.dim_product, star.dim_product, is_empty=not counts.lines),
+            save_facts,
+        )
 
     with monitor.phase("state"):
-        if batch.counts.dates:
-            output.state.advance(RunState(batch.counts.dates[-1], started.isoformat(timespec="seconds")))
-    return monitor.finish(name, since, batch.counts)
-
-
-def _is_empty(spec: TableSpec, batch: Batch) -> bool:
-    """Any order gives a user, but only its usable items give products and facts."""
-    return not (batch.counts.orders if spec is DIM_USER else batch.counts.lines)
+        if counts.dates:
+            output.state.advance(RunState(counts.dates[-1], started.isoformat(timespec="seconds")))
+    return monitor.finish(name, since, counts)

@@ -8,7 +8,7 @@ import logging
 import statistics
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -30,18 +30,20 @@ RECENT_RUNS = 10
 _RECORD_SCHEMA = """
     name STRING, alerts ARRAY<STRING>,
     phases ARRAY<STRUCT<
-        phase: STRING, seconds: DOUBLE, expected_seconds: DOUBLE, file_count: BIGINT, total_bytes: BIGINT
+        phase: STRING, seconds: DOUBLE, expected_seconds: DOUBLE,
+        row_count: BIGINT, file_count: BIGINT, total_bytes: BIGINT
     >>
 """
 
 
 @dataclass
 class PhaseRecord:
-    """One phase of a run. The file figures describe the folder that the phase wrote, if it wrote one."""
+    """One phase of a run. Rows, files and bytes describe what it wrote, if anything."""
 
     phase: str
     expected_seconds: float | None
     seconds: float = 0.0
+    row_count: int | None = None
     file_count: int = 0
     total_bytes: int = 0
 
@@ -81,20 +83,22 @@ class RunMonitor:
         self._phases: list[PhaseRecord] = []
 
     @contextmanager
-    def phase(self, name: str, writes_to: str | None = None) -> Iterator[None]:
+    def phase(self, name: str, writes_to: Iterable[str] = ()) -> Iterator[PhaseRecord]:
+        """Time a block, and then measure the folders that it wrote."""
         record = PhaseRecord(name, self._expected.get(name))
         self._phases.append(record)
         started = time.monotonic()
         try:
             if self._on_phase:
                 self._on_phase(name)
-            yield
+            yield record
         except Exception:
-            log.error("Phase %s failed; the saved state is unchanged.", name)
+            log.error("The run failed in phase %s.", name)
             raise
         record.seconds = time.monotonic() - started
-        if writes_to:
-            record.file_count, record.total_bytes = self._files.usage(writes_to)
+        for file_count, total_bytes in map(self._files.usage, writes_to):
+            record.file_count += file_count
+            record.total_bytes += total_bytes
         log.info("Phase %s took %.1f s.", name, record.seconds)
 
     def finish(self, name: str, since: dt.date | None, counts: BatchCounts) -> RunRecord:
@@ -126,7 +130,7 @@ class RunMonitor:
 
 
 def phase_history(output: OutputFolder) -> DataFrame:
-    """One row per finished run and phase: time taken and expected, files left, and whether it was too slow."""
+    """One row per finished run and phase: time taken and expected, what it wrote, and whether it was too slow."""
     return (
         output.spark.read.schema(_RECORD_SCHEMA)
         .json(output.runs_path)

@@ -1,7 +1,8 @@
 """The batch load as separate tasks for a scheduler.
 
-Tasks share nothing but the run's staging folder, so each can run in its own Spark application and be retried alone.
-`TASK_STAGES` gives their order: the tasks of one stage are independent and need all earlier stages.
+Tasks share nothing but the staging folder, so each can run in its own Spark application and be retried alone.
+`TASK_STAGES` gives their order: the tasks of one stage are independent and need all earlier stages. Each run reuses the
+staging folder, so runs must not overlap; a task that finds another run's receipts refuses to start.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ class StagedRun:
         self.run_time = run_time
         self.name = snapshot_name(run_time)
         self.output = OutputFolder(spark, settings.output_dir)
-        self.staging = f"{settings.output_dir}/staging/{self.name}"
+        self.staging = f"{settings.output_dir}/staging"
         self._files = FileSystem(spark)
 
     def run_task(self, task: str) -> dict:
@@ -76,8 +77,8 @@ class StagedRun:
             run_together(self.spark, *[partial(self.run_task, task) for task in stage])
 
     def receipt(self, task: str) -> dict | None:
-        """What a task reported, or None if it has not finished."""
-        return json.loads(self._files.read_text(f"{self.staging}/{task}.json") or "null")
+        """What a task reported, or None if it has not finished in this run."""
+        return json.loads(self._files.read_text(f"{self.staging}/{task}.json") or "{}").get(self.name)
 
     def staged(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.staging}/{name}")
@@ -136,4 +137,4 @@ class StagedRun:
         return self.staged(name).count()
 
     def _save_receipt(self, task: str, report: dict | None) -> None:
-        self._files.write_text(f"{self.staging}/{task}.json", json.dumps(report))
+        self._files.write_text(f"{self.staging}/{task}.json", json.dumps({self.name: report}))

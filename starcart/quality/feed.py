@@ -9,9 +9,10 @@ from starcart.functions.money import or_zero, ratio
 from starcart.functions.times import hour_number, hour_start, utc_date
 from starcart.operators.bins import full_range
 from starcart.operators.dedup import keep_least
-from starcart.operators.timeline import as_of
+from starcart.operators.timeline import as_of_by_hour
 from starcart.star.facts import sellable_items
-from starcart.star.orders import check_feed, current_orders, is_rejected, newest_first
+from starcart.star.orders import check_feed, current_orders, is_rejected, is_usable, newest_first
+from starcart.workspace import checkpoint
 
 MAX_REJECT_RATE = 0.10
 
@@ -33,13 +34,13 @@ def rejects_by_reason(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rejected"), F.min("doc_seq").alias("first_doc_seq"))
     )
     share = ratio(F.col("rejected"), F.sum("rejected").over(Window.partitionBy("fetch_date")))
-    with_share = outcomes.select("fetch_date", "reject_reason", "rejected", share.alias("share_of_day"), "first_doc_seq")
-    return with_share.where(is_rejected())
+    rejects = outcomes.withColumn("share_of_day", share).where(is_rejected())
+    return rejects.select("fetch_date", "reject_reason", "rejected", "share_of_day", "first_doc_seq")
 
 
 def _load_counts(checked: DataFrame, *groups: str) -> DataFrame:
     """What loading each group of documents on its own would give. Rejected documents gather under a null order."""
-    usable_id = F.when(~is_rejected(), F.col("order_id")).alias("usable_id")
+    usable_id = F.when(is_usable(), F.col("order_id")).alias("usable_id")
     per_order = checked.groupBy(*groups, usable_id).agg(
         F.count("*").alias("documents"), F.min_by(F.array_size(sellable_items()), newest_first()).alias("lines")
     )
@@ -106,7 +107,7 @@ def conflicting_versions(feed: DataFrame) -> DataFrame:
     content = F.sha2(F.to_json(F.struct("user_id", "amount", "currency", "promo_code", lines.alias("lines"))), 256)
     versions = (
         check_feed(feed)
-        .where(~is_rejected())
+        .where(is_usable())
         .groupBy("order_id", "created_at")
         .agg(
             F.count("*").alias("tied_documents"),
@@ -123,9 +124,9 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     An incremental run misses a version that lags at all. `covered_share` says which part of all versions a run would
     catch if it went back that many days.
     """
-    arrivals = (
+    arrivals = checkpoint(
         check_feed(feed)
-        .where(~is_rejected())
+        .where(is_usable())
         .groupBy("order_id", "created_at")
         .agg(F.min("fetched_at").alias("at"))
         .groupBy("at", utc_date("created_at").alias("order_date"))
@@ -140,7 +141,8 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
         .distinct()
     )
     days_behind = F.greatest(F.datediff("mark", "order_date"), F.lit(0)).alias("days_behind")
-    lags = as_of(arrivals, marks, [], "at", "mark").groupBy(days_behind).agg(F.sum("versions").alias("versions"))
+    marked = as_of_by_hour(arrivals, marks, [], "at", "mark")
+    lags = marked.groupBy(days_behind).agg(F.sum("versions").alias("versions"))
     by_lag = Window.orderBy("days_behind")
     every_lag = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return lags.withColumn("covered_share", ratio(F.sum("versions").over(by_lag), F.sum("versions").over(every_lag)))

@@ -9,38 +9,45 @@ from starcart.functions.money import money_sum, or_zero, ratio
 from starcart.functions.text import percent_label
 from starcart.functions.times import month_label
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import hot_keys, lookup_join
+from starcart.operators.skew import lookup_join
 from starcart.star.facts import latest_version_lines
 
 
 def _country_totals(users: DataFrame, facts: DataFrame) -> DataFrame:
     """What a left join of users to their lines adds up to per country, without making that join.
 
-    Each side is reduced first: users to their countries with the number of dimension rows, lines to orders.
+    Money is added up per user first, and counts once for each of the user's dimension rows.
     """
     listed = users.groupBy("user_id", "country").agg(F.count("*").alias("copies"))
-    homes = listed.groupBy("user_id").agg(F.collect_list(F.struct("country", "copies")).alias("homes"))
-    orders = facts.groupBy("user_id", "order_id").agg(
+    spent = facts.groupBy("user_id").agg(
         F.sum("line_total").alias("revenue"), F.sum("amount").alias("amounts"), F.count("amount").alias("valued_lines")
     )
-    placed = lookup_join(orders, homes, "user_id", hot=hot_keys(facts, "user_id")).select("*", F.inline("homes"))
-    weighted = placed.select(
-        "country",
-        "order_id",
-        *[(F.col(name) * F.col("copies")).alias(name) for name in ("revenue", "amounts", "valued_lines")],
-    )
+    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("revenue", "amounts", "valued_lines")]
     return (
-        weighted.unionByName(listed.select("country", "user_id"), allowMissingColumns=True)
+        listed.join(spent, "user_id", "left")
+        .select("country", "user_id", *weighted)
+        .unionByName(_orders_per_country(users, facts), allowMissingColumns=True)
         .groupBy("country")
         .agg(
             F.count("user_id").alias("total_users"),
-            F.count_distinct("order_id").alias("total_orders"),
+            or_zero(F.sum("orders")).alias("total_orders"),
             money_sum("revenue").alias("total_revenue"),
             ratio(F.sum("amounts"), F.sum("valued_lines")).alias("avg_order_value"),
         )
     )
 
 
+def _orders_per_country(users: DataFrame, facts: DataFrame) -> DataFrame:
+    """Distinct orders, which cannot be added up per user because an order may be stored under several.
+
+    Countries travel as sets, so a user listed in many does not multiply the shuffle. The struct keeps a null country.
+    """
+    homes = users.groupBy("user_id").agg(F.sort_array(F.collect_set(F.struct("country"))).alias("homes"))
+    placed = lookup_join(facts.select("user_id", "order_id"), homes, "user_id")
+    per_order = placed.groupBy("order_id").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
+    return per_order.select(F.inline("homes")).groupBy("country").agg(F.count("*").alias("orders"))
+
+
 def users_by_country(users: DataFrame, facts: DataFrame) -> DataFrame:
     """Users, orders and revenue per country, users without orders included. Countries without revenue come first.
 

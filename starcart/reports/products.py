@@ -9,7 +9,7 @@ from starcart.functions.money import money_sum, or_zero, ratio
 from starcart.functions.text import money_label, product_label
 from starcart.model import DEFAULT_CURRENCY
 from starcart.operators.ranking import number_rows, top_rows
-from starcart.operators.skew import lookup_join
+from starcart.operators.skew import hot_keys, lookup_join
 from starcart.operators.timeline import as_of
 from starcart.star.history import PRODUCT_HISTORY
 
@@ -62,9 +62,10 @@ def discounts(facts: DataFrame, product_extracts: DataFrame) -> DataFrame:
     list_prices = PRODUCT_HISTORY.observations(product_extracts).select(
         "sku", F.col("valid_from").alias("created_at"), F.col("state.price").alias("list_price")
     )
+    hot = hot_keys(facts.select("sku").union(product_extracts.select("sku")), "sku")
     listed, paid = F.col("list_revenue"), F.col("paid_revenue")
     return (
-        as_of(sales, list_prices, ["sku"], "created_at", "list_price")
+        as_of(sales, list_prices, "sku", "created_at", "list_price", hot)
         .where(list_price > 0)
         .groupBy("sku")
         .agg(

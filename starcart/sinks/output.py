@@ -4,6 +4,7 @@
     rejects/snapshot=NAME/    its unusable documents and files, with the reason
     curated/                  dim_user, dim_product and fact_order/order_date=YYYY-MM-DD
     runs/NAME.json            counts, times and alerts of each finished run
+    staging/                  what scheduler tasks hand to each other
     .etl_state.json           the high-water mark
 """
 

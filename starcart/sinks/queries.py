@@ -34,9 +34,9 @@ def inspect_output_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_fact_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart in as many buckets as the session has shuffle partitions, and show where each user's rows lie."""
+    """Store the mart in as many buckets as the cluster has cores, and show where each user's rows lie."""
     tables = BucketedStar(spark, unique_name("bucketed"), new_folder(spark, "bucketed"))
-    tables.write(read_mart(spark, data_dir), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tables.write(read_mart(spark, data_dir), buckets=spark.sparkContext.defaultParallelism)
     return tables.placement()
 
 

@@ -110,9 +110,12 @@ class DatedTable(StoredTable):
         return self.spec.partition_column
 
     def dates(self) -> list[dt.date]:
-        """The dates that have a folder, from a listing of the table's top level."""
-        names = self._files.names(self.path, f"{self.column}=*")
-        return [dt.date.fromisoformat(name.partition("=")[2]) for name in names]
+        """The table's dates, from a listing of its top level."""
+        commit = self._committed()
+        return sorted(self._listed_dates() | (_dates_of(commit) if commit else set()))
+
+    def folder(self, day: dt.date) -> str:
+        return f"{self.path}/{self.column}={day.isoformat()}"
 
     def read(self) -> DataFrame:
         return self._with_committed(self._folder_rows())
@@ -120,18 +123,18 @@ class DatedTable(StoredTable):
     def read_dates(self, dates: Iterable[dt.date]) -> DataFrame:
         """The rows of these dates. Other dates' folders are neither listed nor opened."""
         wanted = set(dates)
-        present = wanted.intersection(self.dates())
+        present = wanted & self._listed_dates()
         rows = self.scan_dates(present).select(*self.spec.columns) if present else self.spec.empty(self.spark)
         return self._with_committed(rows, wanted)
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """The rows from `first` to `last`, both included."""
-        return self.read_dates(first + dt.timedelta(days) for days in range((last - first).days + 1))
+        return self.read_dates(day for day in self.dates() if first <= day <= last)
 
     def scan_dates(self, dates: Iterable[dt.date]) -> DataFrame:
         """Like `scan`, for the folders of these dates only. Each of them must exist."""
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(day) for day in sorted(dates)])
+        return reader.parquet(*[self.folder(day) for day in sorted(dates)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each date that occurs in `rows` and leave the others untouched. Safe to repeat."""
@@ -162,8 +165,8 @@ class DatedTable(StoredTable):
         filled = {day for (day,) in rows.select(self.column).distinct().collect()}
         no_rows = self.spec.empty(self.spark).drop(self.column)
         for day in _dates_of(commit) - filled:
-            if self._files.exists(self._folder(day)):
-                no_rows.write.mode("overwrite").parquet(self._folder(day))
+            if self._files.exists(self.folder(day)):
+                no_rows.write.mode("overwrite").parquet(self.folder(day))
 
     def _with_committed(self, rows: DataFrame, wanted: set[dt.date] | None = None) -> DataFrame:
         """Take the dates of an unfinished change from the pending folder instead."""
@@ -181,8 +184,9 @@ class DatedTable(StoredTable):
         writer = rows.select(*self.spec.columns).sortWithinPartitions(*self.spec.sort_key).write
         writer.partitionBy(self.column).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _folder(self, day: dt.date) -> str:
-        return f"{self.path}/{self.column}={day.isoformat()}"
+    def _listed_dates(self) -> set[dt.date]:
+        names = self._files.names(self.path, f"{self.column}=*")
+        return {dt.date.fromisoformat(name.partition("=")[2]) for name in names}
 
 
 def _dates_of(commit: dict) -> set[dt.date]:

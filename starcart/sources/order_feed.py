@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.functions.json_values import with_parsed_json
 from starcart.functions.times import JSON_TIME_OPTIONS
+from starcart.operators.parsing import with_parsed_json
 from starcart.sources.tables import SCHEMAS
 
 FEED_SCHEMA = SCHEMAS["order_feed"]

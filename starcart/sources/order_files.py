@@ -1,7 +1,7 @@
 """Order files that each hold one JSON array of documents.
 
-A file counts only if its whole text is valid, so a download that was cut off gives no documents at all. Files are
-parsed in parallel, one per row; a single file cannot be split and may hold up to 128 MiB.
+A file counts only if its whole text is valid, so a download that was cut off gives no documents at all. Files come in
+the parts that `array_parts` makes of them.
 """
 
 from __future__ import annotations
@@ -9,46 +9,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.json_values import as_array, as_money, as_object, as_string, with_columns_once, with_parsed_json
-from starcart.operators.skew import hot_keys, with_group_values
+from starcart.functions.json_values import as_array, as_money, as_object, as_string
+from starcart.operators.parsing import with_columns_once, with_parsed_json
+from starcart.operators.skew import with_group_values
+from starcart.sources.array_parts import in_parts
 from starcart.sources.whole_files import report_unreadable
 
 FILE_ARRIVAL = ("file_id", "doc_no")
 
 
-def _with_elements(files: DataFrame) -> DataFrame:
-    """Add `is_json` and `elements`, which is null unless the file is one strict JSON array."""
-    parsed = with_parsed_json(files, "content", "_value")
-    value = F.col("_value")
+def _with_elements(parts: DataFrame) -> DataFrame:
+    """Add `is_json` and `elements`, which is null unless the part's file is one strict JSON array."""
+    value = F.when(F.col("docs_before").isNotNull(), F.col("_value"))
+    parsed = with_parsed_json(parts, "content", "_value")
     return with_columns_once(parsed, {"is_json": value.isNotNull(), "elements": as_array(value)}).drop("_value")
 
 
-def file_documents(files: DataFrame) -> DataFrame:
+def file_documents(parts: DataFrame) -> DataFrame:
     """One row per array element: `file_id`, `doc_no` from 1 and the parsed `document`.
 
-    An unreadable file gives one row instead, without `doc_no` and with its text in `unreadable_content`.
+    Each part of an unreadable file gives one row instead, without `doc_no` and with its text in `unreadable_content`.
     """
     unreadable = F.col("elements").isNull()
+    doc_no = (F.col("docs_before") + F.col("index") + 1).cast("int")
     return (
-        _with_elements(files)
+        _with_elements(parts)
         .where(unreadable | (F.array_size("elements") > 0))
         .withColumn("unreadable_content", F.when(unreadable, F.col("content")))
-        .select("file_id", "unreadable_content", F.posexplode_outer("elements").alias("index", "document"))
-        .select("file_id", (F.col("index") + 1).alias("doc_no"), "document", "unreadable_content")
+        .select("*", F.posexplode_outer("elements").alias("index", "document"))
+        .select("file_id", doc_no.alias("doc_no"), "document", "unreadable_content")
     )
 
 
-def list_documents(files: DataFrame, strict: bool = False) -> DataFrame:
+def list_documents(parts: DataFrame, strict: bool = False) -> DataFrame:
     """What the readable files hold, document by document, before any validation or default.
 
     Unreadable files are reported, and fail the read if `strict`.
     """
-    report_unreadable(_with_elements(files).where(F.col("elements").isNull()), "order", strict)
+    report_unreadable(_with_elements(parts).where(F.col("elements").isNull()), "order", strict)
     fields = as_object(F.col("document"), "order_id", "user_id", "currency", "created_at", "amount", "items")
     sent = F.col("sent")
     return (
-        file_documents(files)
-        .where(F.col("doc_no").isNotNull())
+        file_documents(parts)
+        .where(F.col("document").isNotNull())
         .withColumn("sent", fields)
         .select(
             *FILE_ARRIVAL,
@@ -63,24 +66,24 @@ def list_documents(files: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Per file: whether it can be loaded, its size, and the first file with the same bytes if it is a copy.
+    """Per whole file: whether it can be loaded, its size, and the first file with the same bytes if it is a copy.
 
     Copies are matched by SHA-256, so no content is shuffled.
     """
-    digested = files.withColumn("digest", F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string")))
+    documents = F.sum(F.array_size("elements"))
     status = (
-        F.when(~F.col("is_json"), "malformed")
-        .when(F.col("elements").isNull(), "not_array")
-        .when(F.array_size("elements") == 0, "empty")
+        F.when(~F.every("is_json"), "malformed")
+        .when(documents.isNull(), "not_array")
+        .when(documents == 0, "empty")
         .otherwise("ok")
     )
-    judged = _with_elements(digested).select(
+    parts = _with_elements(in_parts(files))
+    judged = parts.groupBy("file_id").agg(status.alias("status"), documents.alias("document_count"))
+    digested = files.select(
         "file_id",
-        "digest",
-        status.alias("status"),
-        F.array_size("elements").cast("bigint").alias("document_count"),
+        F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string")).alias("digest"),
         F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
     )
-    grouped = with_group_values(judged, "digest", {"original": F.min("file_id")}, hot_keys(digested, "digest"))
+    matched = with_group_values(digested, "digest", {"original": F.min("file_id")})
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return grouped.select("file_id", "status", "document_count", "size_bytes", copy_of.alias("copy_of"))
+    return judged.join(matched.select("file_id", "size_bytes", copy_of.alias("copy_of")), "file_id")

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.json_values import as_array, as_map, json_type, with_columns_once
+from starcart.functions.json_values import as_array, as_map, json_type
 from starcart.functions.times import month_label, utc_date
+from starcart.operators.parsing import with_columns_once
 from starcart.sources.order_feed import feed_documents
 
 # The widest aligned table. Rarer fields are kept, by name, in one map column.

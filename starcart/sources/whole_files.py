@@ -1,11 +1,11 @@
-"""Formats that can only be judged file by file, held as one row per file: `file_id` and `content`."""
+"""Formats that are judged file by file, held as one row per file: `file_id` and `content`."""
 
 from __future__ import annotations
 
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -15,22 +15,28 @@ class UnreadableFilesError(ValueError):
     """A strict read met files that it cannot use."""
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under `path`, which may be a file, a folder or a pattern. `file_id` is the file's URI."""
+def file_id(uri: str = "_metadata.file_path") -> Column:
+    """A file's URI in one spelling; listings and scans differ in the slashes of local ones."""
+    return F.replace(F.col(uri), F.lit("file:///"), F.lit("file:/")).alias("file_id")
+
+
+def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """One row per file under `path`, which may be a file, a folder or a pattern.
+
+    With `max_bytes`, larger files are not opened; the caller reads them in another way.
+    """
     scan = spark.read.text(path, wholetext=True)
-    file_id = F.regexp_replace("uri", "^file:/+", "file:/").alias("file_id")
-    scanned = scan.withColumn("uri", F.col("_metadata.file_path")).select(file_id, F.col("value").alias("content"))
+    wanted = scan if max_bytes is None else scan.where(F.col("_metadata.file_size") <= max_bytes)
 
     # Scans pass over files of no bytes, but a delivery that arrived empty has to be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    with_bytes = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"))
-    blank = listed.select(file_id).join(with_bytes.select(file_id), "file_id", "left_anti")
-    return scanned.unionByName(blank.withColumn("content", F.lit("")))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(file_id("uri"))
+    blank = listed.join(spark.read.format("binaryFile").load(path).select(file_id()), "file_id", "left_anti")
+    return wanted.select(file_id(), F.col("value").alias("content")).unionByName(blank.withColumn("content", F.lit("")))
 
 
 def report_unreadable(files: DataFrame, kind: str, strict: bool) -> None:
     """Warn about the given unreadable files, or fail on them if `strict`."""
-    count, example = files.agg(F.count("*"), F.min("file_id")).first()
+    count, example = files.agg(F.count_distinct("file_id"), F.min("file_id")).first()
     if not count:
         return
     message = f"{count} unreadable {kind} file(s), the first being {example}"

@@ -5,7 +5,7 @@ They are built from dated extracts of the sources. An extract need not list ever
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,13 +54,13 @@ class History:
     def settle_ties(self, observations: DataFrame) -> DataFrame:
         return observations.groupBy(self.key, "valid_from").agg(F.max("state").alias("state"))
 
-    def versions(self, observations: DataFrame) -> DataFrame:
+    def versions(self, observations: DataFrame, hot: Sequence[str]) -> DataFrame:
         """The history table for these observations. Going back to earlier values starts a new version."""
-        periods = validity_periods(observations, self.key)
+        periods = validity_periods(observations, self.key, hot)
         return periods.select("*", "state.*", F.col("valid_to").isNull().alias("is_current")).select(*self.spec.columns)
 
     def build(self, extracts: DataFrame) -> DataFrame:
-        return self.versions(self.observations(extracts))
+        return self.versions(self.observations(extracts), hot_keys(extracts, self.key))
 
     def merge(self, stored: DataFrame, extracts: DataFrame) -> DataFrame:
         """The `stored` history continued by newer extracts: superseded versions are closed and new ones opened.
@@ -76,7 +76,8 @@ class History:
             F.col("head_from").isNull() | (F.col("valid_from") > F.col("head_from"))
         )
         seeds = current.select(key, "valid_from", F.struct(*self.tracked).alias("state"))
-        continued = lookup_join(self.versions(seeds.unionByName(newer.select(*seeds.columns))), heads, key, "left", hot)
+        versions = self.versions(seeds.unionByName(newer.select(*seeds.columns)), hot)
+        continued = lookup_join(versions, heads, key, "left", hot)
         renumbered = continued.withColumn("version_no", F.col("version_no") + F.coalesce("head_no", F.lit(1)) - 1)
         return stored.where(~F.col("is_current")).unionByName(renumbered.select(*self.spec.columns))
 

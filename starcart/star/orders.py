@@ -7,28 +7,25 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.json_values import (
-    as_integer,
-    as_money,
-    as_object,
-    as_objects,
-    as_string,
-    is_given,
-    with_columns_once,
-)
+from starcart.functions.json_values import as_integer, as_money, as_object, as_objects, as_string, is_given
 from starcart.functions.money import or_zero
 from starcart.functions.text import has_text
 from starcart.functions.times import month_label, order_calendar, parse_instant, utc_date
 from starcart.model import DEFAULT_CURRENCY, MONEY
 from starcart.operators.dedup import keep_least
+from starcart.operators.parsing import with_columns_once
 from starcart.sources.order_feed import FEED_ARRIVAL, feed_documents
 
 ORDER_COLUMNS = ("order_id", "user_id", "created_at", "amount", "amount_missing", "currency", "promo_code", "items")
 
+BEFORE_SINCE = "before_since"
+
 _DOCUMENT_KEYS = ("order_id", "user_id", "amount", "currency", "created_at", "items", "metadata")
 _ITEM_KEYS = ("sku", "qty", "price")
 
@@ -36,8 +33,8 @@ _ITEM_KEYS = ("sku", "qty", "price")
 _RUNNING_TOTAL = "DECIMAL(33,2)"
 
 
-def check_documents(documents: DataFrame) -> DataFrame:
-    """Judge the VARIANT column `document`. Adds the `ORDER_COLUMNS` and `reject_reason`, null for a usable order.
+def check_documents(documents: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Check the VARIANT column `document`. Adds the `ORDER_COLUMNS` and `reject_reason`, null for a usable order.
 
     The reasons, of which the first that applies is given:
 
@@ -51,30 +48,40 @@ def check_documents(documents: DataFrame) -> DataFrame:
 
     Repairs: an absent currency is the default one and an absent quantity is 0, while explicit nulls stay null. A
     missing amount is the sum over all items, those without a sku included, or null if that is not above 0.
+
+    A document created before the UTC day `since` is read no further than its time, and marked `BEFORE_SINCE`.
     """
+    steps, verdict = _rules(since)
+    read = reduce(lambda rows, step: rows.withColumns(step), steps, documents)
+    return with_columns_once(read, verdict).drop("_sent", "_sent_items", "_created_text")
+
+
+@lru_cache(maxsize=8)
+def _rules(since: dt.date | None) -> tuple[list[dict[str, Column]], dict[str, Column]]:
+    """The columns that read a document, step by step, and those of the result. Built once, for all batches."""
     sent = F.col("_sent")
-    read = (
-        documents.withColumn("_sent", as_object(F.col("document"), *_DOCUMENT_KEYS))
-        .withColumns(
-            {
-                "order_id": as_string(sent["order_id"]),
-                "user_id": as_string(sent["user_id"]),
-                "_created_text": as_string(sent["created_at"]),
-                "amount": as_money(sent["amount"]),
-                "amount_missing": ~is_given(sent["amount"]),
-                "currency": F.when(sent["currency"].isNull(), DEFAULT_CURRENCY).otherwise(as_string(sent["currency"])),
-                "promo_code": as_string(F.try_variant_get(sent["metadata"], "$.promo", "variant")),
-                "items": F.transform(as_objects(sent["items"], *_ITEM_KEYS), _read_item),
-            }
-        )
-        .withColumn("created_at", parse_instant(F.col("_created_text")))
-    )
+    skipped = utc_date("created_at") < F.lit(since.isoformat()).cast("date") if since else F.lit(False)
+    steps = [
+        {"_sent": as_object(F.col("document"), *_DOCUMENT_KEYS)},
+        {"_created_text": as_string(sent["created_at"])},
+        {"created_at": parse_instant(F.col("_created_text"))},
+        {"_sent": F.when(skipped, None).otherwise(sent)},
+        {"_sent_items": as_objects(sent["items"], *_ITEM_KEYS)},
+        {
+            "order_id": as_string(sent["order_id"]),
+            "user_id": as_string(sent["user_id"]),
+            "amount": as_money(sent["amount"]),
+            "amount_missing": ~is_given(sent["amount"]),
+            "currency": F.when(sent["currency"].isNull(), DEFAULT_CURRENCY).otherwise(as_string(sent["currency"])),
+            "promo_code": as_string(as_object(sent["metadata"], "promo")["promo"]),
+            "items": F.transform("_sent_items", _read_item),
+        },
+    ]
     verdict = {name: F.col(name) for name in ORDER_COLUMNS} | {
         "amount": F.when(F.col("amount_missing"), _amount_from_items()).otherwise(F.col("amount")),
-        "items": F.transform("items", lambda item: item.dropFields("unfit")),
-        "reject_reason": _reject_reason(sent),
+        "reject_reason": F.when(skipped, BEFORE_SINCE).otherwise(_reject_reason(sent)),
     }
-    return with_columns_once(read, verdict).drop("_sent", "_created_text")
+    return steps, verdict
 
 
 def _unfit(sent: Column, read: Column) -> Column:
@@ -83,16 +90,17 @@ def _unfit(sent: Column, read: Column) -> Column:
 
 
 def _read_item(item: Column) -> Column:
-    sku, qty, price = as_string(item["sku"]), as_integer(item["qty"]), as_money(item["price"])
-    unfit = item.isNull() | _unfit(item["sku"], sku) | _unfit(item["qty"], qty) | _unfit(item["price"], price)
     return F.struct(
-        sku.alias("sku"),
-        F.when(item["qty"].isNull(), 0).otherwise(qty).alias("qty"),
-        price.alias("price"),
-        unfit.alias("unfit"),
+        as_string(item["sku"]).alias("sku"),
+        F.when(item["qty"].isNull(), 0).otherwise(as_integer(item["qty"])).alias("qty"),
+        as_money(item["price"]).alias("price"),
     )
 
 
+def _unfit_item(sent: Column, read: Column) -> Column:
+    return reduce(or_, [_unfit(sent[key], read[key]) for key in _ITEM_KEYS], sent.isNull())
+
+
 def _amount_from_items() -> Column:
     return F.aggregate(
         "items",
@@ -108,7 +116,7 @@ def _reject_reason(sent: Column) -> Column:
         _unfit(sent["amount"], F.col("amount"))
         | _unfit(sent["currency"], F.col("currency"))
         | _unfit(sent["items"], items)
-        | F.array_contains(items["unfit"], True)
+        | F.array_contains(F.zip_with("_sent_items", items, _unfit_item), True)
     )
     return (
         F.when(sent.isNull(), "malformed_json")
@@ -121,20 +129,18 @@ def _reject_reason(sent: Column) -> Column:
     )
 
 
-def check_feed(feed: DataFrame) -> DataFrame:
+def check_feed(feed: DataFrame, since: dt.date | None = None) -> DataFrame:
     """`check_documents` for feed rows, as a batch or as a stream."""
-    return check_documents(feed_documents(feed))
+    return check_documents(feed_documents(feed), since)
 
 
-def is_rejected() -> Column:
-    return F.col("reject_reason").isNotNull()
+def is_usable() -> Column:
+    return F.col("reject_reason").isNull()
 
 
-def is_before(since: dt.date | None) -> Column:
-    """Whether a checked document is known to predate the UTC day `since`."""
-    if since is None:
-        return F.lit(False)
-    return F.coalesce(utc_date("created_at") < F.lit(since.isoformat()).cast("date"), F.lit(False))
+def is_rejected() -> Column:
+    """Whether a checked document is at fault, as opposed to usable or merely skipped."""
+    return ~is_usable() & (F.col("reject_reason") != BEFORE_SINCE)
 
 
 def newest_first(arrival: Sequence[str] = FEED_ARRIVAL) -> Column:
@@ -144,13 +150,13 @@ def newest_first(arrival: Sequence[str] = FEED_ARRIVAL) -> Column:
 
 def current_orders(checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
     """The winning version of each order. Only usable documents compete, so a broken amendment hides nothing."""
-    usable = checked.where(~is_rejected()).select(*arrival, *ORDER_COLUMNS)
+    usable = checked.where(is_usable()).select(*arrival, *ORDER_COLUMNS)
     return keep_least(usable, ["order_id"], newest_first(arrival))
 
 
 def order_times(feed: DataFrame) -> DataFrame:
     """How each document's created_at text is read: its instant and UTC calendar values, all null if unreadable."""
-    text = as_string(F.try_variant_get("document", "$.created_at", "variant"))
+    text = as_string(as_object(F.col("document"), "created_at")["created_at"])
     return (
         with_columns_once(feed_documents(feed), {"created_text": text})
         .where(F.col("created_text").isNotNull())

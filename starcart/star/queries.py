@@ -17,7 +17,7 @@ from starcart.sources.tables import read_facts, read_for_parsing, read_table
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows, one_row_per_key, order_lines
 from starcart.star.history import PRODUCT_HISTORY, USER_HISTORY
-from starcart.star.orders import check_feed, current_orders, is_rejected, order_times
+from starcart.star.orders import check_feed, current_orders, is_usable, order_times
 from starcart.workspace import cached, new_folder
 
 HISTORY_CUTOVER = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
@@ -35,7 +35,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable document, typed and repaired, with all versions and resends."""
-    return _headers(_checked(spark, data_dir).where(~is_rejected()))
+    return _headers(_checked(spark, data_dir).where(is_usable()))
 
 
 def dedup_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,6 @@ def apply_extracts(history: History, output_dir: str, extracts: DataFrame, batch
 
     logged = log.read()
     hot = hot_keys(logged, key)
-    rebuilt = history.versions(history.settle_ties(lookup_join(logged, touched, key, "left_semi", hot)))
+    rebuilt = history.versions(history.settle_ties(lookup_join(logged, touched, key, "left_semi", hot)), hot)
     table = WholeTable(spark, output_dir, history.spec)
     table.update(lambda stored: lookup_join(stored, touched, key, "left_anti", hot).unionByName(rebuilt))

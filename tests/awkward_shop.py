@@ -14,13 +14,16 @@ from decimal import Decimal
 
 from tests.support import line, utc
 
-USERS = ["guest"] * 6 + ["ann", "Ann", "ann ", "bob", "0", "zoë", "zoë", "～", "😀", 'q"t', "u" * 65]
+USERS = ["guest"] * 6 + ["ann", "Ann", "ann ", "bob", "0", "zo\u00eb", "zoe\u0308", "～", "😀", 'q"t', "u" * 65]
 SKUS = ["kettle"] * 4 + ["Kettle", " kettle", "mug", "a,b", "tée", "￮", "🫖", "NA", "s" * 70, *"cdefghij"]
-EMAILS = [None, "", " ", "unknown@example.com", "a@x.test", " A@X.test ", "É@x.test", "é@x.test", "b@x.test\t", "e" * 300]
+EMAILS = [None, "", " ", "unknown@example.com", "a@x.test", " A@X.test "]
+EMAILS += ["É@x.test", "é@x.test", "b@x.test\t", "e" * 300]
 COUNTRIES = [None, "", "NA", "US", "us", " US", "UNKNOWN", "Färöer Ö", "null"]
-NAMES = [None, "", "Red mug", "red  MUG", 'Mug, 12"', "two\nlines", "cr\r\nlf", "back\\", "Unknown Product", "42", "é" * 130]
+NAMES = [None, "", "Red mug", "red  MUG", 'Mug, 12"', "two\nlines", "cr\r\nlf", "back\\"]
+NAMES += ["Unknown Product", "42", "é" * 130]
 CATEGORIES = [None, "", "Kitchen", "Kitchen", "kitchen", "UNKNOWN", "Café", "c" * 101]
-PRICE_TEXTS = [None, "", "9.95", " 9.955 ", "-1.005", "+.5", "7.", "1.2e2", "1E-400", "12,45", "$9", "\t3", "NaN", "1e10"]
+PRICE_TEXTS = [None, "", "9.95", " 9.955 ", "-1.005", "+.5", "7.", "1.2e2", "1E-400"]
+PRICE_TEXTS += ["12,45", "$9", "\t3", "NaN", "1e10"]
 SIGN_UPS = [None, "", "2024-02-29", "2023-02-29", "2024-01-05 09:30:00", "0000-00-00", "05.01.2024", " 2024-01-05"]
 MONEY = [None, "0.00", "0.01", "9.95", "9.95", "10.00", "-0.75", "1234.50", "9999999999.99"]
 
@@ -180,11 +183,11 @@ _PRODUCT_HEADER = ("sku", "name", "category", "price")
 
 def _export(pick: random.Random, header: tuple[str, ...], record) -> str | None:
     if pick.random() < 0.1:
-        return pick.choice([None, "", "﻿", "\r\n\n"])
+        return pick.choice([None, "", "\N{BYTE ORDER MARK}", "\r\n\n"])
     places = pick.sample(range(5), pick.randint(1, 5))
     text, ending = io.StringIO(newline=""), pick.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=ending, quoting=pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    text.write(pick.choice(["", "", "﻿", ending]))
+    text.write(pick.choice(["", "", "\N{BYTE ORDER MARK}", ending]))
     writer.writerow([(*header, header[0].upper())[place] for place in places])
     for _ in range(pick.randrange(8)):
         values = [(*record(), "extra")[place] for place in places]

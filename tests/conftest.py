@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from starcart.operators.skew import HOT_ROWS_SETTING
 from starcart.session import build_session
 from tests.awkward_shop import awkward_tables
-from tests.support import write_tables
+from tests.support import settings_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def hot_keys_everywhere(spark: SparkSession) -> Iterator[None]:
     """Make keys with a handful of rows count as hot, so that small tables take the paths meant for skew."""
-    spark.conf.set(HOT_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(HOT_ROWS_SETTING)
+    with settings_of(spark, {HOT_ROWS_SETTING: 8}):
+        yield
 
 
 @pytest.fixture(scope="session")

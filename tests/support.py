@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -39,7 +40,8 @@ def day(text: str) -> dt.date:
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: str) -> pa.Table:
     """Rows given as tuples or dicts, for a schema like 'a STRING, b INT'."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
@@ -124,6 +126,18 @@ def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     capsys.readouterr()
     result.explain()

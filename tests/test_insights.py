@@ -48,7 +48,8 @@ def test_frequent_baskets_equal_intersecting_order_sets(spark, shop):
                 yield [*skus, sku], len(skus) + 1, len(shared), len(shared) / len(all_orders)
                 yield from extend([*skus, sku], shared)
 
-    assert sorted(rows_of(queries.frequent_baskets(spark, shop))) == [row for row in extend([], all_orders) if row[1] > 1]
+    expected = [row for row in extend([], all_orders) if row[1] > 1]
+    assert sorted(rows_of(queries.frequent_baskets(spark, shop))) == expected
 
 
 def test_product_centrality_equals_pagerank_over_all_links(spark, shop):
@@ -98,8 +99,8 @@ def test_categories_with_little_or_nothing_to_learn_from(spark, known, predicted
 
 
 def test_price_estimates_are_close_for_most_held_out_lines(spark, large_shop):
-    result = rows_of(queries.impute_missing_prices(spark, large_shop), "sku", "currency", "month_label", "estimated_price")
-    estimates = {row[:3]: row[3] for row in result}
+    result = queries.impute_missing_prices(spark, large_shop)
+    estimates = {row[:3]: row[3] for row in rows_of(result, "sku", "currency", "month_label", "estimated_price")}
     held_out = run_sql(
         large_shop,
         "SELECT sku, currency, strftime(order_date, '%Y-%m'), price::DOUBLE FROM mart_fact_order "
@@ -151,7 +152,7 @@ def test_lists_are_full_and_hold_only_new_products(spark, shop):
     for user, position, sku in sorted(rows_of(queries.recommend_products(spark, shop))):
         lists[user].append(sku)
         assert position == len(set(lists[user])) and sku in catalog - owned[user]
-    assert {user: len(lists[user]) for user in owned} == {user: min(10, len(catalog - skus)) for user, skus in owned.items()}
+    assert all(len(lists[user]) == min(10, len(catalog - skus)) for user, skus in owned.items())
 
 
 def test_later_orders_influence_no_list(spark, usual_shop):
@@ -162,4 +163,5 @@ def test_later_orders_influence_no_list(spark, usual_shop):
 def test_a_companion_outranks_a_best_seller(spark):
     lines = [line(sku=sku, user_id=f"camper{number}") for number in range(20) for sku in ("tent", "pegs")]
     lines += [line(sku="mug", user_id=f"drinker{number}") for number in range(25)] + [line(sku="tent", user_id="new")]
-    assert sorted(rows_of(recommend(facts(spark, *lines)).where("user_id = 'new'"))) == [("new", 1, "pegs"), ("new", 2, "mug")]
+    listed = recommend(facts(spark, *lines)).where("user_id = 'new'")
+    assert sorted(rows_of(listed, "position", "sku")) == [(1, "pegs"), (2, "mug")]

@@ -101,7 +101,8 @@ def test_since_includes_its_midnight_and_skips_earlier_documents_silently(spark,
     counts = run_load(spark, replace(settings, since="2025-03-02")).counts
     assert (counts.before_since, counts.rejected) == (4, {"missing_created_at": 1})
     assert output.curated.fact_order.dates() == [day("2025-03-02"), day("2025-03-03")]
-    assert dict(rows_of(output.curated.dim_user.read(), "user_id", "first_order_date"))["ann"] == utc("2025-03-03T23:59:59")
+    first_orders = dict(rows_of(output.curated.dim_user.read(), "user_id", "first_order_date"))
+    assert first_orders["ann"] == utc("2025-03-03T23:59:59")
 
 
 @pytest.mark.parametrize(
@@ -181,9 +182,13 @@ def test_phases_are_held_to_budgets_and_to_earlier_runs(after_increment):
     assert [phase["expected_seconds"] for phase in first] == [None] * 8
     assert all(phase["expected_seconds"] is not None for phase in second)
     assert next(phase for phase in second if phase["phase"] == "transform")["slow_alert"]
-    stored = data_files(after_increment.curated.fact_order.path)
-    written = next(phase for phase in second if phase["phase"] == "fact_order")
-    assert (written["file_count"], written["total_bytes"]) == (len(stored), sum(map(len, stored.values())))
+
+
+def test_phases_report_only_what_they_wrote(after_increment):
+    table = after_increment.curated.fact_order
+    files = [file for date in ("2025-03-03", "2025-03-05") for file in data_files(table.folder(day(date))).values()]
+    written = phase_history(after_increment).where("phase = 'fact_order'").orderBy("run_name")
+    assert rows_of(written, "row_count", "file_count", "total_bytes")[-1] == (3, len(files), sum(map(len, files)))
 
 
 def test_tasks_repeated_one_by_one_equal_the_whole_job(spark, settings, output, full_load):
@@ -201,4 +206,5 @@ def test_state_is_saved_only_after_all_three_loads(spark, settings, output):
     with pytest.raises(TaskOrderError, match="needs load_fact_order"):
         run.run_task("save_state")
     assert output.state.read() is None
-    assert run.receipt("transform") == {"dim_user": 3, "dim_product": 3, "fact_order": 3, "rejected": {"missing_created_at": 1}}
+    staged = {"dim_user": 3, "dim_product": 3, "fact_order": 3}
+    assert run.receipt("transform") == staged | {"rejected": {"missing_created_at": 1}}

@@ -18,7 +18,7 @@ from starcart.operators.itemsets import frequent_itemsets
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, with_group_values
 from starcart.operators.timeline import as_of, validity_periods
-from tests.support import bag, frame, rows_of, utc
+from tests.support import bag, frame, rows_of, settings_of, utc
 
 
 @pytest.fixture
@@ -27,13 +27,17 @@ def skewed(spark, hot_keys_everywhere):
     return frame(spark, [(key, number % 7) for number, key in enumerate(keys)], "key STRING, value INT")
 
 
+@pytest.fixture
+def large_skewed(spark):
+    return spark.range(0, 600_000, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id) AS key")
+
+
 def test_hot_keys_are_found_hottest_first(skewed):
     assert hot_keys(skewed, "key") == ["hot", "hot orphan"]
 
 
-def test_a_sample_finds_the_key_with_a_third_of_a_large_table(spark):
-    rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    assert hot_keys(rows, "key") == [-1]
+def test_a_sample_finds_the_key_with_a_third_of_a_large_table(large_skewed):
+    assert hot_keys(large_skewed, "key") == [-1]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
@@ -48,27 +52,24 @@ def test_group_values_equal_the_plain_window(skewed):
     assert bag(with_group_values(skewed, "key", {"total": F.sum("value")})) == bag(plain)
 
 
-def test_hot_rows_stay_spread_over_tasks(spark):
-    rows = spark.range(0, 600_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    hot = with_group_values(rows, "key", {"rows": F.count("*")}).withColumn("task", F.spark_partition_id())
+def test_hot_rows_stay_spread_over_tasks(large_skewed):
+    hot = with_group_values(large_skewed, "key", {"rows": F.count("*")}).withColumn("task", F.spark_partition_id())
     assert hot.where("key = -1").select("task").distinct().count() == 6
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_numbering_across_slices_equals_row_number(spark, skewed, within):
     order = [F.desc("value"), "key"]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, order, "place", within)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     assert bag(numbered) == bag(plain)
 
 
 def test_histogram_puts_edge_values_in_the_upper_bin_and_the_greatest_in_the_last(spark):
     values = frame(spark, [(value,) for value in (-2, -1, 0, 0, 6, None)], "value INT")
-    assert sorted(rows_of(histogram(values, "value", 4, "rows"))) == [(0, -2, 0, 2), (1, 0, 2, 2), (2, 2, 4, 0), (3, 4, 6, 1)]
+    bins = sorted(rows_of(histogram(values, "value", 4, "rows")))
+    assert bins == [(0, -2, 0, 2), (1, 0, 2, 2), (2, 2, 4, 0), (3, 4, 6, 1)]
 
 
 def test_histogram_of_equal_values_is_one_unit_wide(spark):
@@ -78,12 +79,14 @@ def test_histogram_of_equal_values_is_one_unit_wide(spark):
 
 def moments(pick, count):
     """Distinct instants, so dense that most hours have several and some have none."""
-    return sorted(utc("1969-12-31T12:00:00") + dt.timedelta(minutes=10 * step) for step in pick.sample(range(300), count))
+    steps = sorted(pick.sample(range(300), count))
+    return [utc("1969-12-31T12:00:00") + dt.timedelta(minutes=10 * step) for step in steps]
 
 
-def test_validity_periods_equal_a_walk_through_time(spark):
+@pytest.mark.parametrize("hot", [[], [1, 30, 200]])
+def test_validity_periods_equal_a_walk_through_time(spark, hot):
     pick = random.Random(1)
-    seen = {key: [(at, pick.choice("aaab")) for at in moments(pick, count)] for key, count in enumerate((1, 2, 30, 200))}
+    seen = {count: [(at, pick.choice("aaab")) for at in moments(pick, count)] for count in (1, 2, 30, 200)}
     expected = []
     for key, observations in seen.items():
         starts = [next(run) for _, run in groupby(observations, key=lambda observation: observation[1])]
@@ -91,19 +94,21 @@ def test_validity_periods_equal_a_walk_through_time(spark):
         expected += [(key, no, state, at, end) for no, ((at, state), end) in enumerate(zip(starts, ends), start=1)]
     rows = [(key, at, state) for key, observations in seen.items() for at, state in observations]
     observed = frame(spark, rows, "key INT, valid_from TIMESTAMP, state STRING")
-    assert bag(validity_periods(observed, "key")) == Counter(expected)
+    assert bag(validity_periods(observed, "key", hot)) == Counter(expected)
 
 
-def test_as_of_equals_a_search_for_the_latest_change(spark):
+@pytest.mark.parametrize("hot", [[], [0, 1], [2]])
+def test_as_of_equals_a_search_for_the_latest_change(spark, hot):
     pick = random.Random(2)
     changes = [(key, at, pick.randrange(99)) for key, count in enumerate((0, 3, 150)) for at in moments(pick, count)]
     events = [(key, at) for key in range(3) for at in moments(pick, 100)] * 2
 
     def in_force(key, at):
-        return max([(since, value) for owner, since, value in changes if owner == key and since <= at], default=(0, None))[1]
+        earlier = [value for owner, since, value in changes if owner == key and since <= at]
+        return earlier[-1] if earlier else None
 
     timeline = frame(spark, changes, "key INT, at TIMESTAMP, value INT")
-    found = as_of(frame(spark, events, "key INT, at TIMESTAMP"), timeline, ["key"], "at", "value")
+    found = as_of(frame(spark, events, "key INT, at TIMESTAMP"), timeline, "key", "at", "value", hot)
     assert bag(found) == Counter((key, at, in_force(key, at)) for key, at in events)
 
 
@@ -130,10 +135,14 @@ def random_baskets(seed, sizes, items):
 def test_frequent_itemsets_equal_counting_all_subsets(spark, long_basket):
     baskets = random_baskets(4, [1, 2, 3, 4, 5] * 20 + [12] * 8, items=30)
     subsets = Counter(
-        subset for basket in baskets for size in range(2, len(basket) + 1) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in baskets
+        for size in range(2, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
     )
     found = rows_of(frequent_itemsets(members(spark, baskets), 3, long_basket))
-    assert sorted((tuple(items), count) for items, count in found) == sorted(row for row in subsets.items() if row[1] >= 3)
+    expected = sorted(row for row in subsets.items() if row[1] >= 3)
+    assert sorted((tuple(items), count) for items, count in found) == expected
 
 
 def test_giant_baskets_count_without_being_expanded(spark):

@@ -69,7 +69,8 @@ def test_absent_and_null_currency_differ(spark):
 
 
 def test_promo_code_is_only_a_string_in_an_object(spark):
-    metadata = [{"promo": "SPRING "}, {"promo": ""}, {"promo": 15}, {"promo": None}, {}, ["promo"], '{"promo":"X"}', ...]
+    metadata = [{"promo": "SPRING "}, {"promo": ""}, {"promo": 15}, {"promo": None}, {}]
+    metadata += [["promo"], '{"promo":"X"}', ...]
     codes = checked(spark, [order(metadata=value) for value in metadata], "promo_code")
     assert codes == [("SPRING ",), ("",)] + [(None,)] * 6
 
@@ -89,7 +90,8 @@ def test_latest_usable_version_wins_and_ties_go_to_the_first_arrival(spark):
 
 
 def test_lines_keep_their_place_and_get_defaults(spark):
-    items = [item(sku=""), item(qty=...), item(qty=None), item(price=None), item(qty=2_000_000_000, price=99), item(qty=-2)]
+    items = [item(sku=""), item(qty=...), item(qty=None), item(price=None)]
+    items += [item(qty=2_000_000_000, price=99), item(qty=-2)]
     lines = order_lines(current_orders(check_feed(feed(spark, order(items=items))))).orderBy("item_no")
     assert rows_of(lines, "item_no", "qty", "price", "price_missing", "line_total") == [
         (2, 0, 2, False, 0),

@@ -158,7 +158,9 @@ def test_state_never_moves_back(output):
     assert output.state.read() == RunState(day(SECOND), "later run")
 
 
-@pytest.mark.parametrize("text", ["", "{", "[]", "{}", '{"last_processed_date": null}', '{"last_processed_date": "20250301"}'])
+@pytest.mark.parametrize(
+    "text", ["", "{", "[]", "{}", '{"last_processed_date": null}', '{"last_processed_date": "20250301"}']
+)
 def test_unreadable_state_counts_as_none(output, text):
     output.state.advance(RunState(day(FIRST), None))
     Path(output.state.path).write_text(text)
@@ -192,7 +194,8 @@ def test_bucketed_tables_are_whole_sorted_and_join_without_a_shuffle(spark, tmp_
     for (spec, rows), stored_rows in zip(mart.with_specs(), stored):
         assert bag(stored_rows) == bag(rows)
         for file in (tmp_path / spec.name).glob("part-*"):
-            keys = [[(value is not None, value) for value in row] for row in rows_of(pq.read_table(file), *spec.sort_key)]
+            in_file = rows_of(pq.read_table(file), *spec.sort_key)
+            keys = [[(value is not None, value) for value in row] for row in in_file]
             assert keys == sorted(keys)
     assert "Exchange" not in physical_plan(stored.fact_order.hint("merge").join(stored.dim_user, "user_id"), capsys)
     assert tables.placement().where(F.col("bucket") != F.pmod(F.hash("user_id"), F.lit(4))).isEmpty()
@@ -210,8 +213,9 @@ def star_of(spark, *lines):
 def test_warehouse_refuses_long_text_and_reloads_dates_alone(spark, warehouse):
     first_load = star_of(spark, line("kept", at=FIRST), line("old", at=SECOND), line("bad", at=THIRD, currency="€€€"))
     assert bag(warehouse.load(first_load)) == bag(warehouse.load(first_load))
-    assert rows_of(warehouse.table("fact_order_refused"), "currency", "refusal_reason") == [("€€€", "currency over 8 bytes")]
-    assert rows_of(warehouse.table("dim_product_refused"), "refusal_reason") == [("sku over 64 bytes; name over 255 bytes",)]
+    refused_facts, refused_products = warehouse.table("fact_order_refused"), warehouse.table("dim_product_refused")
+    assert rows_of(refused_facts, "currency", "refusal_reason") == [("€€€", "currency over 8 bytes")]
+    assert rows_of(refused_products, "refusal_reason") == [("sku over 64 bytes; name over 255 bytes",)]
 
     warehouse.load(star_of(spark, line("now bad", at=SECOND, promo_code="x" * 101), line("mended", at=THIRD)))
     assert sorted(rows_of(warehouse.table("fact_order"), "order_id")) == [("kept",), ("mended",)]

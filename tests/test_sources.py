@@ -5,23 +5,27 @@ from __future__ import annotations
 import csv
 import io
 import json
+import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starcart.definitions import definition
 from starcart.sources import queries
+from starcart.sources.array_parts import WHOLE_BYTES_SETTING, read_in_parts
 from starcart.sources.csv_files import parse_csv_exports, read_csv_table
 from starcart.sources.database import Database, read_source
 from starcart.sources.order_feed import read_feed_files
-from starcart.sources.order_files import audit_files, list_documents
+from starcart.sources.order_files import audit_files, file_documents, list_documents
 from starcart.sources.schema_drift import align_batches
 from starcart.sources.tables import PRODUCT_FIELDS, SCHEMAS, USER_FIELDS, read_table
 from starcart.sources.whole_files import UnreadableFilesError, read_whole_files
-from tests.support import bag, feed, frame, order, rows_of, utc, write_tables
+from tests.support import assert_same, bag, feed, frame, order, rows_of, run_sql, settings_of, utc, write_tables
 
 
 def records_by_the_csv_module(file_id, content, fields):
@@ -35,7 +39,8 @@ def records_by_the_csv_module(file_id, content, fields):
 @pytest.mark.parametrize(("kind", "fields"), [("users", USER_FIELDS), ("products", PRODUCT_FIELDS)])
 def test_csv_exports_are_read_like_the_csv_module_does(spark, shop, kind, fields):
     files = read_table(spark, shop, "csv_files").where(F.col("kind") == kind)
-    expected = [row for file in rows_of(files, "file_id", "content") for row in records_by_the_csv_module(*file, fields)]
+    texts = rows_of(files, "file_id", "content")
+    expected = [row for file in texts for row in records_by_the_csv_module(*file, fields)]
     assert bag(parse_csv_exports(files, fields)) == Counter(expected)
 
 
@@ -72,8 +77,10 @@ def test_unreadable_csv_is_reported_and_fails_a_strict_read(spark, caplog):
 
 def test_csv_table_is_matched_by_header(spark, tmp_path):
     path = tmp_path / "users.csv"
-    path.write_text('country,newsletter,user_id\r\nNA,yes," a\\""n\nn "\r\n\r\n#1,no\r\n', encoding="utf-8-sig", newline="")
-    assert rows_of(read_csv_table(spark, str(path), USER_FIELDS)) == [(' a\\"n\nn ', None, None, "NA"), (None, None, None, "#1")]
+    text = 'country,newsletter,user_id\r\nNA,yes," a\\""n\nn "\r\n\r\n#1,no\r\n'
+    path.write_text(text, encoding="utf-8-sig", newline="")
+    users = read_csv_table(spark, str(path), USER_FIELDS)
+    assert rows_of(users) == [(' a\\"n\nn ', None, None, "NA"), (None, None, None, "#1")]
     with pytest.raises(ValueError, match="no sku column"):
         read_csv_table(spark, str(path), PRODUCT_FIELDS)
 
@@ -102,13 +109,60 @@ def test_a_folder_of_order_files_is_audited_file_by_file(spark, order_folder):
 
 
 def test_unreadable_order_files_are_reported_and_fail_a_strict_read(spark, order_folder, caplog):
-    files = read_whole_files(spark, order_folder)
+    files = read_in_parts(spark, order_folder)
     assert bag(list_documents(files), "doc_no", "order_id") == {(1, "o1"): 2, (2, None): 2, (3, "o2"): 2}
     assert "3 unreadable order file(s)" in caplog.text
     with pytest.raises(UnreadableFilesError, match="c.json"):
         list_documents(files, strict=True)
 
 
+@pytest.fixture(params=[1, 7])
+def tiny_parts(spark, request):
+    """Make every file count as large, and cut it into many splits and blocks."""
+    settings = {
+        WHOLE_BYTES_SETTING: 1,
+        "spark.sql.files.maxPartitionBytes": 701,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": request.param,
+    }
+    with settings_of(spark, settings):
+        yield
+
+
+def tangled_value(pick, depth=0):
+    """A JSON value whose strings are full of what looks like structure."""
+    text = "".join(pick.choices(['"', "\\", "{", "}", "[", "]", ",", "é", "},{"], k=pick.randrange(6)))
+    children = [tangled_value(pick, depth + 1) for _ in range(pick.randrange(3) if depth < 3 else 0)]
+    members = {f"{text}{number}": child for number, child in enumerate(children)}
+    return pick.choice([text, 7, None, children, members, members, members])
+
+
+def test_large_files_are_cut_exactly_between_their_elements(spark, tmp_path, tiny_parts):
+    pick = random.Random(1)
+    arrays = {f"{size}.json": [tangled_value(pick) for _ in range(size)] for size in (0, 1, 2, 3, 40, 150)}
+    for name, elements in arrays.items():
+        (tmp_path / name).write_text(json.dumps(elements, indent=pick.choice([None, 1]), ensure_ascii=False) + "\n")
+    start = "[" + ",".join(['{"a":{}}'] * 7)
+    endings = ["", ",", ",]", "]}", "]]", "],{}]", "{}]", ",,{}]", ',"{}]', ",{]", "][{}]"]
+    broken = {f"broken{number}.json": start + ending for number, ending in enumerate(endings)}
+    for name, text in broken.items():
+        (tmp_path / name).write_text(text)
+
+    parts = read_in_parts(spark, str(tmp_path))
+    documents = file_documents(parts).where("doc_no IS NOT NULL").withColumn("text", F.to_json("document"))
+    listed = rows_of(documents, "file_id", "doc_no", "text")
+    found = {(Path(file).name, no): json.loads(text) for file, no, text in listed}
+    assert found == {(name, no): value for name, values in arrays.items() for no, value in enumerate(values, start=1)}
+    texts = sorted(rows_of(parts, "file_id", "part_no", "content"))
+    assert sum(file.endswith("150.json") for file, _, _ in texts) > 10
+    assert {name: "".join(text for file, _, text in texts if file.endswith(name)) for name in broken} == broken
+
+
+def test_cutting_the_files_of_a_table_changes_no_result(spark, awkward_shop, tiny_parts):
+    for query, name in ((queries.read_order_files, "document_listing"), (queries.audit_order_files, "file_audit")):
+        assert_same(query(spark, awkward_shop), run_sql(awkward_shop, definition(f"sources/{name}")))
+
+
 def test_missing_paths_fail(spark, tmp_path):
     for read in (read_whole_files, read_feed_files):
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,9 +87,11 @@ def test_streamed_star_equals_one_full_load(spark, awkward_shop, inbox, output,
     assert_same(star.fact_order, run_sql(awkward_shop, definition("star/fact_rows")))
     assert orphan_keys(star).isEmpty()
     assert primary_key_violations(star).where("table_name <> 'fact_order'").isEmpty()
-    assert bag(output.raw.read(SCHEMAS["order_feed"]).drop("snapshot")) == bag(read_table(spark, awkward_shop, "order_feed"))
+    copied = output.raw.read(SCHEMAS["order_feed"]).drop("snapshot")
+    assert bag(copied) == bag(read_table(spark, awkward_shop, "order_feed"))
     rejected = f"SELECT doc_seq, reject_reason FROM ({definition('star/verdicts')}) WHERE reject_reason IS NOT NULL"
-    assert_same(output.rejects.read("doc_seq BIGINT, reject_reason STRING").drop("snapshot"), run_sql(awkward_shop, rejected))
+    recorded = output.rejects.read("doc_seq BIGINT, reject_reason STRING").drop("snapshot")
+    assert_same(recorded, run_sql(awkward_shop, rejected))
 
 
 def test_a_newer_version_clears_its_old_date_and_an_older_one_touches_nothing(spark, empty_shop, inbox, output):
@@ -108,8 +111,10 @@ def test_a_newer_version_clears_its_old_date_and_an_older_one_touches_nothing(sp
 
 def test_streamed_reject_rates_equal_counting_all_at_once(spark, awkward_shop, inbox, output, caplog):
     parts = in_three_parts(awkward_shop, "order_feed")
-    run_with_a_stop(lambda: watch_reject_rate(spark, str(inbox), output.path), inbox, parts, stop_after(BatchLog, "write"))
-    assert_same(read_reject_rates(spark, output.path), run_sql(awkward_shop, definition("streaming/sliding_reject_rates")))
+    run = partial(watch_reject_rate, spark, str(inbox), output.path)
+    run_with_a_stop(run, inbox, parts, stop_after(BatchLog, "write"))
+    expected = run_sql(awkward_shop, definition("streaming/sliding_reject_rates"))
+    assert_same(read_reject_rates(spark, output.path), expected)
     assert "over 10% rejects" in caplog.text
 
 

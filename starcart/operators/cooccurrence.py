@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, split_hot, with_group_values
-from starcart.workspace import cached, checkpoint, run_together
+from starcart.workspace import cached, checkpoint, partition_count, run_together
 
 # Up to this many items, their scores (24 bytes each) are broadcast and the baskets never move.
 MAX_BROADCAST_ITEMS = 2_000_000
@@ -76,7 +76,8 @@ def _propagate(linked: DataFrame, scores: DataFrame, floors: list[float], dampin
         return with_group_values(stakes, "basket", {"pool": F.sum("stake")}, hot)
 
     giant, usual = split_hot(linked.select("basket", "node"), "basket", hot_baskets)
-    with cached(giant), cached(usual.repartition("basket").sortWithinPartitions("basket")) as usual:
+    usual = usual.repartition(partition_count(linked), "basket").sortWithinPartitions("basket")
+    with cached(giant), cached(usual):
         for floor in floors:
             pools = pooled(usual, scores, [])
             if hot_baskets:

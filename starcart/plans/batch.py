@@ -18,7 +18,7 @@ from starcart.sources.whole_files import report_unreadable
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows, sellable_items
 from starcart.star.orders import BEFORE_SINCE, current_orders, is_rejected
-from starcart.workspace import cached
+from starcart.workspace import cached, partition_count
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bo
     """Validate and deduplicate a delivery, skipping what was created before `since`. Cached until the block ends."""
     with cached(delivery.checked(since)) as checked:
         rejects = checked.where(is_rejected()).select(*delivery.arrival, "order_id", "reject_reason", "payload")
-        with cached(current_orders(checked, delivery.arrival)) as orders:
+        with cached(current_orders(checked, delivery.arrival).coalesce(partition_count(checked))) as orders:
             counts = _count(checked, orders)
             log.info("Batch from %s: %s", since or "the beginning", counts)
             if counts.unpriced_lines:

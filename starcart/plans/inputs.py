@@ -76,8 +76,8 @@ def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
     if files.exists(f"{folder}/order_feed"):
         return OrderDelivery(read_feed_files(spark, f"{folder}/order_feed"))
     for pattern in ("order_files", "*orders.json"):
-        if files.names(folder, pattern):
-            return OrderDelivery(read_in_parts(spark, f"{folder}/{pattern}"))
+        if names := files.names(folder, pattern):
+            return OrderDelivery(read_in_parts(spark, [f"{folder}/{name}" for name in names]))
     raise FileNotFoundError(f"{folder} has no order_feed, order_files or orders.json.")
 
 

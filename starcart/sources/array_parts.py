@@ -34,12 +34,12 @@ _BLOCK_KEY = ["file_id", "start", "serial"]
 _SEAM = r"\A[ \t\r\n]*+(?:,(?![ \t\r\n]*+\])|(?=\]))"
 
 
-def read_in_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The files under `path` in parts. Large ones are read in splits, by many tasks."""
+def read_in_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The files under `paths` in parts. Large ones are read in splits, by many tasks."""
     limit = _whole_bytes(spark)
-    whole = _uncut(read_whole_files(spark, path, limit))
+    whole = _uncut(read_whole_files(spark, paths, limit))
     size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
-    pieces = spark.read.text(path, lineSep="}").where(size > limit)
+    pieces = spark.read.text(paths, lineSep="}").where(size > limit)
     return _with_cut(whole, pieces.select(file_id(), size.alias("size"), start.alias("start"), "value"))
 
 

@@ -13,6 +13,7 @@ from starcart.functions.json_values import as_array, as_map, json_type
 from starcart.functions.times import month_label, utc_date
 from starcart.operators.parsing import with_columns_once
 from starcart.sources.order_feed import feed_documents
+from starcart.workspace import session_settings
 
 # The widest aligned table. Rarer fields are kept, by name, in one map column.
 MAX_FIELD_COLUMNS = 256
@@ -102,7 +103,9 @@ def align_batches(feed: DataFrame, folder: str, max_columns: int = MAX_FIELD_COL
         *[_field(key).alias(name) for key, name in columns.items()],
         F.map_filter("fields", lambda key, _: ~key.isin(list(columns))).alias("other_fields"),
     )
-    combined.write.mode("overwrite").parquet(f"{folder}/orders")
+    # Shredding would store a field's integers as decimals once it has held a fraction.
+    with session_settings(spark, {"spark.sql.variant.writeShredding.enabled": "false"}):
+        combined.write.mode("overwrite").parquet(f"{folder}/orders")
     return AlignedOrders(spark.read.schema(combined.schema).parquet(f"{folder}/orders"), columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model import STAR_TABLES, Star
+from starcart.workspace import partition_count
 
 USER_FIELDS = ("user_id", "email", "created_at", "country")
 PRODUCT_FIELDS = ("sku", "name", "category", "price")
@@ -46,4 +47,4 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, rows.columns[0]) if partition_count(rows) < cores else rows

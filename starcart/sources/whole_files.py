@@ -20,17 +20,17 @@ def file_id(uri: str = "_metadata.file_path") -> Column:
     return F.replace(F.col(uri), F.lit("file:///"), F.lit("file:/")).alias("file_id")
 
 
-def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """One row per file under `path`, which may be a file, a folder or a pattern.
+def read_whole_files(spark: SparkSession, paths: str | list[str], max_bytes: int | None = None) -> DataFrame:
+    """One row per file under `paths`, each of which may be a file or a folder.
 
     With `max_bytes`, larger files are not opened; the caller reads them in another way.
     """
-    scan = spark.read.text(path, wholetext=True)
+    scan = spark.read.text(paths, wholetext=True)
     wanted = scan if max_bytes is None else scan.where(F.col("_metadata.file_size") <= max_bytes)
 
     # Scans pass over files of no bytes, but a delivery that arrived empty has to be reported.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(file_id("uri"))
-    blank = listed.join(spark.read.format("binaryFile").load(path).select(file_id()), "file_id", "left_anti")
+    blank = listed.join(spark.read.format("binaryFile").load(paths).select(file_id()), "file_id", "left_anti")
     return wanted.select(file_id(), F.col("value").alias("content")).unionByName(blank.withColumn("content", F.lit("")))
 
 

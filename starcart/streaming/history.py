@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcart.operators.skew import hot_keys, lookup_join
 from starcart.sinks.tables import WholeTable
 from starcart.star.history import History
-from starcart.streaming.runner import BatchLog, arriving_rows, process_available
+from starcart.streaming.runner import BatchLog, arriving_rows, start_available
 
 
 def maintain_history(
@@ -22,7 +22,7 @@ def maintain_history(
     """Merge the new extract files into the history table under `output_dir`, and return that table."""
     extracts = arriving_rows(spark, extracts_dir, history.extract_schema, files_per_batch)
     progress_dir = f"{output_dir}/_progress/{history.spec.name}"
-    process_available(extracts, partial(apply_extracts, history, output_dir), progress_dir)
+    start_available(extracts, partial(apply_extracts, history, output_dir), progress_dir).awaitTermination()
     return WholeTable(spark, output_dir, history.spec)
 
 

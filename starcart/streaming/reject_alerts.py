@@ -11,13 +11,17 @@ from starcart.operators.dedup import keep_least
 from starcart.quality.feed import MAX_REJECT_RATE, is_above_reject_limit, reject_rate
 from starcart.sources.order_feed import FEED_SCHEMA
 from starcart.star.orders import check_feed, is_rejected
-from starcart.streaming.runner import BatchLog, arriving_rows, process_available
+from starcart.streaming.runner import BatchLog, arriving_rows, start_available
+from starcart.workspace import session_settings
 
 log = logging.getLogger(__name__)
 
 PERIOD = "6 hours"
 PERIOD_STEP = "1 hour"
 
+# Documents are counted where they are read, so only a few rows per period reach the state at any volume.
+_STATE_PARTITIONS = 4
+
 _PERIOD_SCHEMA = (
     "period_start TIMESTAMP, period_end TIMESTAMP, documents BIGINT, rejected BIGINT, reject_rate DOUBLE, alert BOOLEAN"
 )
@@ -47,7 +51,9 @@ def watch_reject_rate(spark: SparkSession, feed_dir: str, output_dir: str, files
         if alerts := published.where("alert").count():
             log.warning("Batch %d: %d period(s) have over %.0f%% rejects.", batch_no, alerts, 100 * MAX_REJECT_RATE)
 
-    process_available(periods, publish, f"{output_dir}/_progress/reject_rates", mode="update")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        query = start_available(periods, publish, f"{output_dir}/_progress/reject_rates", mode="update")
+    query.awaitTermination()
 
 
 def read_reject_rates(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starcart.functions.times import JSON_TIME_OPTIONS
 
@@ -18,14 +19,14 @@ def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).json(folder)
 
 
-def process_available(stream: DataFrame, handle: BatchHandler, progress_dir: str, mode: str = "append") -> None:
-    """Handle everything that has arrived since the last call, then stop.
+def start_available(stream: DataFrame, handle: BatchHandler, progress_dir: str, mode: str = "append") -> StreamingQuery:
+    """Start a query that handles everything that has arrived since the last one, and then stops.
 
     Spark notes its progress in `progress_dir`. After a stop it repeats the unfinished batch with the same number and
     rows, so `handle` has to be safe to repeat.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", progress_dir)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return writer.trigger(availableNow=True).start()
 
 
 class BatchLog:

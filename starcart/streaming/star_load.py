@@ -22,8 +22,8 @@ from starcart.sources.order_feed import FEED_SCHEMA
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows
 from starcart.star.orders import newest_first
-from starcart.streaming.runner import BatchLog, arriving_rows, process_available
-from starcart.workspace import cached, run_together
+from starcart.streaming.runner import BatchLog, arriving_rows, start_available
+from starcart.workspace import cached, partition_count, run_together
 
 _LEDGER_SCHEMA = "order_id STRING, created_at TIMESTAMP, doc_seq BIGINT"
 
@@ -41,7 +41,8 @@ def load_arriving_orders(
     The fact table always equals one full load of everything that has arrived, however it was divided or ordered.
     """
     feed = arriving_rows(spark, feed_dir, FEED_SCHEMA, files_per_batch)
-    process_available(feed, partial(apply_feed, users, products, output_dir), f"{output_dir}/_progress/star")
+    apply = partial(apply_feed, users, products, output_dir)
+    start_available(feed, apply, f"{output_dir}/_progress/star").awaitTermination()
 
 
 def apply_feed(users: DataFrame, products: DataFrame, output_dir: str, feed: DataFrame, batch_no: int) -> None:
@@ -72,7 +73,7 @@ def _merge_facts(output: OutputFolder, orders: DataFrame, batch_no: int) -> None
         .agg(F.min(newest_first()).alias("stored_rank"), utc_date(F.max("created_at")).alias("stored_date"))
     )
     wins = F.col("stored_rank").isNull() | (newest_first() < F.col("stored_rank"))
-    with cached(orders.join(reigning, "order_id", "left").where(wins)) as winners:
+    with cached(orders.join(reigning, "order_id", "left").where(wins).coalesce(partition_count(orders))) as winners:
         dates = winners.select(F.explode(F.array(utc_date("created_at"), "stored_date"))).dropna().distinct()
 
         def replace_orders(stored: DataFrame) -> DataFrame:

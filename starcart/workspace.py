@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -57,6 +57,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many tasks read these stored or cached rows.
+
+    Spark does not merge the small partitions of a shuffle that is cached. Sizing it like its input spares a small
+    batch thousands of empty tasks and files.
+    """
+    return max(rows.rdd.getNumPartitions(), 1)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put the session back as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

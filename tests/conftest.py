@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from starcart.operators.skew import HOT_ROWS_SETTING
 from starcart.session import build_session
+from starcart.workspace import session_settings
 from tests.awkward_shop import awkward_tables
-from tests.support import settings_of, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def hot_keys_everywhere(spark: SparkSession) -> Iterator[None]:
     """Make keys with a handful of rows count as hot, so that small tables take the paths meant for skew."""
-    with settings_of(spark, {HOT_ROWS_SETTING: 8}):
+    with session_settings(spark, {HOT_ROWS_SETTING: 8}):
         yield
 
 

@@ -18,7 +18,8 @@ from starcart.operators.itemsets import frequent_itemsets
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, with_group_values
 from starcart.operators.timeline import as_of, validity_periods
-from tests.support import bag, frame, rows_of, settings_of, utc
+from starcart.workspace import session_settings
+from tests.support import bag, frame, rows_of, utc
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def test_hot_rows_stay_spread_over_tasks(large_skewed):
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_numbering_across_slices_equals_row_number(spark, skewed, within):
     order = [F.desc("value"), "key"]
-    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(skewed, order, "place", within)
     plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     assert bag(numbered) == bag(plain)

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starcart.definitions import definition
+from starcart.functions.json_values import as_integer
 from starcart.sources import queries
 from starcart.sources.array_parts import WHOLE_BYTES_SETTING, read_in_parts
 from starcart.sources.csv_files import parse_csv_exports, read_csv_table
@@ -25,7 +26,8 @@ from starcart.sources.order_files import audit_files, file_documents, list_docum
 from starcart.sources.schema_drift import align_batches
 from starcart.sources.tables import PRODUCT_FIELDS, SCHEMAS, USER_FIELDS, read_table
 from starcart.sources.whole_files import UnreadableFilesError, read_whole_files
-from tests.support import assert_same, bag, feed, frame, order, rows_of, run_sql, settings_of, utc, write_tables
+from starcart.workspace import session_settings
+from tests.support import assert_same, bag, feed, frame, order, rows_of, run_sql, utc, write_tables
 
 
 def records_by_the_csv_module(file_id, content, fields):
@@ -125,7 +127,7 @@ def tiny_parts(spark, request):
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": request.param,
     }
-    with settings_of(spark, settings):
+    with session_settings(spark, settings):
         yield
 
 
@@ -191,6 +193,12 @@ def test_alignment_keeps_every_field_whatever_its_name_or_type(spark, tmp_path,
     assert [{key: json.loads(text) for key, text in zip(keys, row) if text} for row in texts] == documents
 
 
+def test_alignment_keeps_integers_apart_from_fractions(spark, tmp_path):
+    aligned = align_batches(feed(spark, {"store": 16}, {"store": 16.0}).coalesce(1), str(tmp_path))
+    stores = aligned.table.select("doc_seq", as_integer(aligned.field("store")))
+    assert dict(stores.collect()) == {1: 16, 2: None}
+
+
 @pytest.fixture(scope="module")
 def database_url(spark, tmp_path_factory):
     """An embedded database that lives in this process only."""

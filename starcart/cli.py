@@ -160,7 +160,14 @@ def _chosen_dates(output: OutputFolder, args: argparse.Namespace) -> list[dt.dat
 
 def _settings(args: argparse.Namespace) -> LoadSettings:
     return LoadSettings(
-        args.input_dir, args.output_dir, args.since, args.last_processed, args.dimensions, args.strict, _database(args)
+        input_dir=args.input_dir,
+        output_dir=args.output_dir,
+        since=args.since,
+        last_processed=args.last_processed,
+        dimensions=args.dimensions,
+        merge=args.merge,
+        strict=args.strict,
+        database=_database(args),
     )
 
 
@@ -202,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     start = loading.add_mutually_exclusive_group()
     start.add_argument("--since", type=_day_text, metavar="YYYY-MM-DD", help="load orders from this UTC day on")
     start.add_argument("--last-processed", action="store_true", help="load orders from the saved day on")
-    loading.add_argument("--dimensions", choices=DIMENSION_MODES, help="default: upsert only with --last-processed")
+    loading.add_argument("--dimensions", choices=DIMENSION_MODES, help="default: upsert if --last-processed or --merge")
+    loading.add_argument("--merge", action="store_true", help="merge order by order instead of replacing dates")
     loading.add_argument("--strict", action="store_true", help="fail on an unreadable order file")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
     saved.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder as Parquet instead")

@@ -17,30 +17,23 @@ def histogram(rows: DataFrame, column: str, bins: int, count_name: str) -> DataF
     Bins include their lower edge and the last one its upper edge too, judged in exact arithmetic. Empty bins are
     listed. If all values are equal the range is widened by 0.5 each way; without values there are no bins.
     """
-    counts = rows.groupBy(F.col(column).cast(_EXACT).alias("value")).count().dropna()
+    values = rows.groupBy(F.col(column).cast(_EXACT).alias("value")).count().dropna()
     margin = F.when(F.min("value") == F.max("value"), Decimal("0.5")).otherwise(0)
-    # The weight keeps both uses of `counts` on the same columns, so Spark computes it once.
-    bounds = counts.where(F.col("count") > 0).agg(
+    bounds = values.agg(
         F.struct(
             (F.min("value") - margin).cast(_EXACT).alias("low"),
             (F.max("value") - F.min("value") + 2 * margin).cast(_EXACT).alias("span"),
         ).alias("bounds")
     )
-    low, span = F.col("bounds.low"), F.col("bounds.span")
-    own_bin = F.least(F.call_function("div", (F.col("value") - low) * bins, span), F.lit(bins - 1))
-    filled = counts.withColumn("bounds", bounds.scalar()).groupBy("bounds", own_bin.alias("own_bin"))
-    every_bin = (
-        filled.agg(F.sum("count").alias("count"))
-        .groupBy("bounds")
-        .agg(F.map_from_entries(F.collect_list(F.struct("own_bin", "count"))).alias("counts"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    )
-    number = F.col("bin")
-    return every_bin.select(
+    low, span, number = F.col("bounds.low"), F.col("bounds.span"), F.col("bin")
+    own_bin = F.least(F.call_function("div", (F.col("value") - low) * bins, span), F.lit(bins - 1)).alias("bin")
+    counts = values.withColumn("bounds", bounds.scalar()).groupBy(own_bin).agg(F.sum("count").alias("count"))
+    every_bin = bounds.where(low.isNotNull()).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return every_bin.join(F.broadcast(counts), "bin", "left").select(
         number,
         (low + number * span / bins).cast("double").alias("lower_edge"),
         (low + (number + 1) * span / bins).cast("double").alias("upper_edge"),
-        F.coalesce(F.try_element_at("counts", number.cast("bigint")), F.lit(0)).alias(count_name),
+        F.coalesce("count", F.lit(0)).alias(count_name),
     )
 
 

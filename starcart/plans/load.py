@@ -9,17 +9,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.model import FACT_ORDER
-from starcart.plans.batch import build_star, open_batch
+from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, TableSpec
+from starcart.plans.batch import Batch, open_batch
 from starcart.plans.inputs import Inputs, read_inputs
-from starcart.plans.monitoring import RunMonitor, RunRecord
+from starcart.plans.monitoring import RunMonitor, RunRecord, Written
 from starcart.plans.settings import LoadSettings
+from starcart.sinks.curated import CuratedFolder
+from starcart.sinks.order_merge import merge_orders, stored_versions
 from starcart.sinks.output import OutputFolder
+from starcart.sinks.snapshots import SnapshotFolder
 from starcart.sinks.state import RunState
-from starcart.sinks.tables import WholeTable
+from starcart.star.dimensions import product_rows, user_rows
+from starcart.star.facts import fact_rows
 from starcart.workspace import run_together
 
 
@@ -35,7 +40,8 @@ def run_load(
     with monitor.phase("extract"):
         inputs = read_inputs(spark, settings)
     since = settings.start_date(output.state)
-    return load_inputs(inputs, output, since=since, upsert=settings.upserts, strict=settings.strict, monitor=monitor)
+    modes = {"upsert": settings.upserts, "merge": settings.merge, "strict": settings.strict}
+    return load_inputs(inputs, output, since=since, monitor=monitor, **modes)
 
 
 def load_inputs(
@@ -44,47 +50,54 @@ def load_inputs(
     *,
     since: dt.date | None = None,
     upsert: bool = False,
+    merge: bool = False,
     strict: bool = False,
     monitor: RunMonitor | None = None,
 ) -> RunRecord:
     """The same load for sources that are already DataFrames."""
-    monitor, curated = monitor or RunMonitor(output), output.curated
+    monitor = monitor or RunMonitor(output)
     started = dt.datetime.now(dt.UTC)
     name = output.free_run_name(started)
-
-    with monitor.phase("raw_copy", [output.raw.folder(name)]):
-        output.raw.add(name, inputs.orders.received)
+    monitor.write("raw_copy", partial(_save_snapshot, output.raw, name, inputs.orders.received))
 
     with ExitStack() as stack:
         with monitor.phase("transform"):
             batch = stack.enter_context(open_batch(inputs.orders, since, strict))
-        counts, star = batch.counts, build_star(batch.orders, inputs.users, inputs.products)
-
-        def save_rejects() -> None:
-            with monitor.phase("rejects", [output.rejects.folder(name)]) as phase:
-                output.rejects.add(name, batch.rejects)
-                phase.row_count = sum(counts.rejected.values())
-
-        def save_dimension(table: WholeTable, rows: DataFrame, is_empty: bool) -> None:
-            with monitor.phase(table.spec.name, [] if is_empty else [table.path]) as phase:
-                curated.store(table.spec, rows, is_empty=is_empty, upsert=upsert)
-                phase.row_count = 0 if is_empty else table.read().count()
-
-        def save_facts() -> None:
-            with monitor.phase(FACT_ORDER.name, map(curated.fact_order.folder, counts.dates)) as phase:
-                curated.store(FACT_ORDER, star.fact_order, is_empty=not counts.lines)
-                phase.row_count = counts.lines
-
+        counts = batch.counts
+        users, products = user_rows(batch.orders, inputs.users), product_rows(batch.orders, inputs.products)
+        save_dimension = partial(_save_dimension, output.curated, upsert=upsert)
         # Any order gives a user, but only its usable items give products and facts.
-        run_together(
-            output.spark,
-            save_rejects,
-            lambda: save_dimension(curated.dim_user, star.dim_user, is_empty=not counts.orders),
-            lambda: save_dimension(curated.dim_product, star.dim_product, is_empty=not counts.lines),
-            save_facts,
-        )
+        writes = {
+            "rejects": partial(_save_snapshot, output.rejects, name, batch.rejects, sum(counts.rejected.values())),
+            DIM_USER.name: partial(save_dimension, DIM_USER, users, is_empty=not counts.orders),
+            DIM_PRODUCT.name: partial(save_dimension, DIM_PRODUCT, products, is_empty=not counts.lines),
+            FACT_ORDER.name: partial(_merge_facts if merge else _replace_dates, output.curated, batch),
+        }
+        run_together(output.spark, *[partial(monitor.write, phase, write) for phase, write in writes.items()])
 
     with monitor.phase("state"):
         if counts.dates:
             output.state.advance(RunState(counts.dates[-1], started.isoformat(timespec="seconds")))
     return monitor.finish(name, since, counts)
+
+
+def _save_snapshot(folder: SnapshotFolder, name: str, rows: DataFrame, row_count: int | None = None) -> Written:
+    folder.add(name, rows)
+    return Written([folder.folder(name)], row_count)
+
+
+def _save_dimension(curated: CuratedFolder, spec: TableSpec, rows: DataFrame, is_empty: bool, upsert: bool) -> Written:
+    curated.store(spec, rows, is_empty=is_empty, upsert=upsert)
+    table = curated.tables[spec.name]
+    return Written([], 0) if is_empty else Written([table.path], table.read().count())
+
+
+def _replace_dates(curated: CuratedFolder, batch: Batch) -> Written:
+    curated.store(FACT_ORDER, fact_rows(batch.orders), is_empty=not batch.counts.lines)
+    return Written([curated.fact_order.folder(day) for day in batch.counts.dates], batch.counts.lines)
+
+
+def _merge_facts(curated: CuratedFolder, batch: Batch) -> Written:
+    table = curated.fact_order
+    dates = merge_orders(table, batch.orders, stored_versions(table))
+    return Written([table.folder(day) for day in dates], table.read_dates(dates).count())

@@ -8,9 +8,10 @@ import logging
 import statistics
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ _RECORD_SCHEMA = """
 """
 
 
+class Written(NamedTuple):
+    """The folders that a phase filled, and their number of rows if it is known."""
+
+    folders: list[str]
+    row_count: int | None
+
+
 @dataclass
 class PhaseRecord:
     """One phase of a run. Rows, files and bytes describe what it wrote, if anything."""
@@ -83,8 +91,8 @@ class RunMonitor:
         self._phases: list[PhaseRecord] = []
 
     @contextmanager
-    def phase(self, name: str, writes_to: Iterable[str] = ()) -> Iterator[PhaseRecord]:
-        """Time a block, and then measure the folders that it wrote."""
+    def phase(self, name: str) -> Iterator[PhaseRecord]:
+        """Time a block."""
         record = PhaseRecord(name, self._expected.get(name))
         self._phases.append(record)
         started = time.monotonic()
@@ -96,10 +104,15 @@ class RunMonitor:
             log.error("The run failed in phase %s.", name)
             raise
         record.seconds = time.monotonic() - started
-        for file_count, total_bytes in map(self._files.usage, writes_to):
+        log.info("Phase %s took %.1f s.", name, record.seconds)
+
+    def write(self, name: str, action: Callable[[], Written]) -> None:
+        """Time a phase that writes, and measure what it wrote."""
+        with self.phase(name) as record:
+            folders, record.row_count = action()
+        for file_count, total_bytes in map(self._files.usage, folders):
             record.file_count += file_count
             record.total_bytes += total_bytes
-        log.info("Phase %s took %.1f s.", name, record.seconds)
 
     def finish(self, name: str, since: dt.date | None, counts: BatchCounts) -> RunRecord:
         """Raise the run's alerts in the log and save its record."""

@@ -21,7 +21,8 @@ class LoadSettings:
 
     since: load orders created on this UTC day (YYYY-MM-DD) or later.
     last_processed: take that day from the saved state instead.
-    dimensions: 'replace' or 'upsert'. By default last-processed runs upsert and all others replace.
+    dimensions: 'replace' or 'upsert'. By default last-processed and merging runs upsert, and all others replace.
+    merge: merge the facts order by order instead of replacing the batch's dates whole.
     strict: fail on an unreadable order file instead of setting it aside.
     database: where users and products come from if the input folder has no CSV for them.
     """
@@ -31,6 +32,7 @@ class LoadSettings:
     since: str | None = None
     last_processed: bool = False
     dimensions: str | None = None
+    merge: bool = False
     strict: bool = False
     database: Database | None = None
 
@@ -44,7 +46,7 @@ class LoadSettings:
 
     @property
     def upserts(self) -> bool:
-        return self.dimensions == "upsert" if self.dimensions else self.last_processed
+        return self.dimensions == "upsert" if self.dimensions else self.last_processed or self.merge
 
     def start_date(self, state: StateFile) -> dt.date | None:
         """The first order date to load, or None for all. The saved date is loaded again, as it may have grown."""

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from starcart.filesystem import FileSystem
 from starcart.functions.times import parse_day
 from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, TableSpec
-from starcart.plans.batch import build_star, open_batch
+from starcart.plans.batch import open_batch
 from starcart.plans.inputs import OrderDelivery, read_orders, read_products, read_users
 from starcart.plans.settings import LoadSettings
+from starcart.sinks.order_merge import merge_orders, stored_versions
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.snapshots import snapshot_name
 from starcart.sinks.state import RunState
+from starcart.star.dimensions import product_rows, user_rows
+from starcart.star.facts import fact_rows
 from starcart.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -104,13 +107,20 @@ class StagedRun:
         since = self.receipt("resolve_start_date")["since"]
         delivery = OrderDelivery(self.staged("orders"))
         with open_batch(delivery, parse_day(since) if since else None, self.settings.strict) as batch:
-            star = build_star(batch.orders, self.staged("users"), self.staged("products"))
+            tables = {
+                DIM_USER.name: user_rows(batch.orders, self.staged("users")),
+                DIM_PRODUCT.name: product_rows(batch.orders, self.staged("products")),
+                FACT_ORDER.name: fact_rows(batch.orders),
+            }
+            if self.settings.merge:
+                # A version without lines displaces older ones too, so a merge needs the orders themselves.
+                tables["current_orders"] = batch.orders
             *rows, _ = run_together(
                 self.spark,
-                *[partial(self._stage, spec.name, table) for spec, table in star.with_specs()],
+                *[partial(self._stage, name, table) for name, table in tables.items()],
                 lambda: self.output.rejects.replace(self.name, batch.rejects),
             )
-        return {**dict(zip(star._fields, rows)), "rejected": batch.counts.rejected}
+        return {**dict(zip(tables, rows)), "rejected": batch.counts.rejected}
 
     def _load_dim_user(self) -> dict:
         return self._load(DIM_USER)
@@ -119,7 +129,10 @@ class StagedRun:
         return self._load(DIM_PRODUCT)
 
     def _load_fact_order(self) -> dict:
-        return self._load(FACT_ORDER)
+        if not self.settings.merge:
+            return self._load(FACT_ORDER)
+        table = self.output.curated.fact_order
+        return {"dates_rewritten": len(merge_orders(table, self.staged("current_orders"), stored_versions(table)))}
 
     def _save_state(self) -> dict:
         (latest,) = self.staged(FACT_ORDER.name).agg(F.max("order_date")).first()

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starcart.model import FACT_ORDER
 from starcart.sinks.inventory import inspect_output
 from starcart.sinks.layout import BucketedStar
+from starcart.sinks.order_merge import merge_orders, stored_versions
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.tables import DatedTable
 from starcart.sinks.warehouse import Warehouse
-from starcart.sources.tables import read_facts, read_mart
-from starcart.workspace import new_folder, unique_name
+from starcart.sources.tables import read_facts, read_for_parsing, read_mart
+from starcart.star.orders import check_feed, current_orders
+from starcart.workspace import checkpoint, new_folder, unique_name
 
 # Thanksgiving to Cyber Monday.
 SALE_WEEKEND = (dt.date(2024, 11, 28), dt.date(2024, 12, 2))
@@ -26,6 +28,15 @@ def scan_fact_date_range(spark: SparkSession, data_dir: str, days: tuple[dt.date
     return table.read_range(*days)
 
 
+def merge_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts by date, and merge the feed into them so that each newer version replaces its order's lines."""
+    table = DatedTable(spark, new_folder(spark, "curated"), FACT_ORDER)
+    table.overwrite(read_facts(spark, data_dir))
+    orders = checkpoint(current_orders(check_feed(read_for_parsing(spark, data_dir, "order_feed"))))
+    merge_orders(table, orders, stored_versions(table))
+    return table.read()
+
+
 def inspect_output_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as an output folder, and list rows, files and bytes per table and date."""
     output = OutputFolder(spark, new_folder(spark, "output"))

@@ -51,7 +51,12 @@ class History:
             cleaned.select(self.key, F.col("extracted_at").alias("valid_from"), F.struct(*self.tracked).alias("state"))
         )
 
+    def starts(self, versions: DataFrame) -> DataFrame:
+        """The observations with which stored versions began."""
+        return versions.select(self.key, "valid_from", F.struct(*self.tracked).alias("state"))
+
     def settle_ties(self, observations: DataFrame) -> DataFrame:
+        """One observation per key and time."""
         return observations.groupBy(self.key, "valid_from").agg(F.max("state").alias("state"))
 
     def versions(self, observations: DataFrame, hot: Sequence[str]) -> DataFrame:
@@ -60,6 +65,7 @@ class History:
         return periods.select("*", "state.*", F.col("valid_to").isNull().alias("is_current")).select(*self.spec.columns)
 
     def build(self, extracts: DataFrame) -> DataFrame:
+        """The history table for these extracts."""
         return self.versions(self.observations(extracts), hot_keys(extracts, self.key))
 
     def merge(self, stored: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ class History:
         newer = lookup_join(self.observations(extracts), heads, key, "left", hot).where(
             F.col("head_from").isNull() | (F.col("valid_from") > F.col("head_from"))
         )
-        seeds = current.select(key, "valid_from", F.struct(*self.tracked).alias("state"))
+        seeds = self.starts(current)
         versions = self.versions(seeds.unionByName(newer.select(*seeds.columns)), hot)
         continued = lookup_join(versions, heads, key, "left", hot)
         renumbered = continued.withColumn("version_no", F.col("version_no") + F.coalesce("head_no", F.lit(1)) - 1)

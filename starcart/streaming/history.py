@@ -1,7 +1,8 @@
 """A type 2 dimension kept current from extracts that arrive in any order.
 
 A late extract can split a period, move its start or cancel a version, and what follows depends on observations that
-changed nothing at the time. So all observations are logged, and each batch rebuilds the keys it touches from the log.
+changed nothing at the time. So all observations are logged. A batch rebuilds only the keys it touches, and reads the
+log only from its own earliest time on; what lies before is summed up exactly by the versions already stored.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcart.functions.times import utc_date
 from starcart.operators.skew import hot_keys, lookup_join
 from starcart.sinks.tables import WholeTable
 from starcart.star.history import History
@@ -29,12 +32,18 @@ def maintain_history(
 def apply_extracts(history: History, output_dir: str, extracts: DataFrame, batch_no: int) -> None:
     """Apply one batch. Repeating it gives the same log and the same table."""
     spark, key = extracts.sparkSession, history.key
-    observed = history.observations(extracts)
+    observed = history.observations(extracts).withColumn("day", utc_date("valid_from"))
     log = BatchLog(spark, f"{output_dir}/{history.dimension.name}_observations", observed.schema.toDDL())
-    touched = log.write(batch_no, observed).select(key).distinct()
-
-    logged = log.read()
-    hot = hot_keys(logged, key)
-    rebuilt = history.versions(history.settle_ties(lookup_join(logged, touched, key, "left_semi", hot)), hot)
-    table = WholeTable(spark, output_dir, history.spec)
-    table.update(lambda stored: lookup_join(stored, touched, key, "left_anti", hot).unionByName(rebuilt))
+    arrived = log.write(batch_no, observed)
+    (first_day,) = arrived.agg(F.min("day").cast("string")).first()
+    if first_day is None:
+        return
+
+    def rebuild(stored: DataFrame) -> DataFrame:
+        settled = history.starts(stored.where(utc_date("valid_from") < first_day))
+        known = settled.unionByName(log.read().where(F.col("day") >= first_day).select(*settled.columns))
+        touched, hot = arrived.select(key).distinct(), hot_keys(known, key)
+        rebuilt = history.versions(history.settle_ties(lookup_join(known, touched, key, "left_semi", hot)), hot)
+        return lookup_join(stored, touched, key, "left_anti", hot).unionByName(rebuilt)
+
+    WholeTable(spark, output_dir, history.spec).update(rebuild)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starcart.filesystem import FileSystem
 from starcart.functions.times import JSON_TIME_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -37,9 +38,13 @@ class BatchLog:
         self.path = path
         self.schema = schema
 
+    def has(self, batch_no: int) -> bool:
+        """Whether the writing of this batch has begun."""
+        return FileSystem(self.spark).exists(self._folder(batch_no))
+
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        folder = f"{self.path}/batch_no={batch_no}"
+        folder = self._folder(batch_no)
         rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
@@ -49,3 +54,6 @@ class BatchLog:
 
     def before(self, batch_no: int) -> DataFrame:
         return self.read().where(F.col("batch_no") < batch_no).drop("batch_no")
+
+    def _folder(self, batch_no: int) -> str:
+        return f"{self.path}/batch_no={batch_no}"

@@ -1,8 +1,8 @@
 """The star schema kept current from arriving feed files, without a schedule or a high-water mark.
 
-The batch load replaces whole dates, so it misses late orders and leaves amended ones behind on their old date. This
-job merges order by order instead. A narrow ledger lists the version that each batch brought for each order; it tells
-which new versions win and on which dates they displace lines. Only those dates are rewritten.
+Each batch is merged order by order, and only the dates that change are rewritten. A narrow ledger lists the version
+that each batch brought for each order. It spares a scan of the fact table, and it remembers what that table cannot:
+the arrival numbers that settle ties, and winning versions that had no lines.
 """
 
 from __future__ import annotations
@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from starcart.functions.times import utc_date
 from starcart.model import DIM_PRODUCT, DIM_USER
-from starcart.operators.skew import lookup_join
 from starcart.plans.batch import open_batch
 from starcart.plans.inputs import OrderDelivery
+from starcart.sinks.order_merge import merge_orders, stored_versions
 from starcart.sinks.output import OutputFolder
-from starcart.sources.order_feed import FEED_SCHEMA
+from starcart.sources.order_feed import FEED_ARRIVAL, FEED_SCHEMA
 from starcart.star.dimensions import product_rows, user_rows
-from starcart.star.facts import fact_rows
-from starcart.star.orders import newest_first
 from starcart.streaming.runner import BatchLog, arriving_rows, start_available
-from starcart.workspace import cached, partition_count, run_together
+from starcart.workspace import run_together
 
-_LEDGER_SCHEMA = "order_id STRING, created_at TIMESTAMP, doc_seq BIGINT"
+_LEDGER_SCHEMA = "order_id STRING, created_at TIMESTAMP, order_date DATE, doc_seq BIGINT"
 
 
 def load_arriving_orders(
@@ -36,10 +34,17 @@ def load_arriving_orders(
     output_dir: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Merge the new feed files into the output folder, which this job alone must have filled.
+    """Merge the new feed files into the output folder.
 
-    The fact table always equals one full load of everything that has arrived, however it was divided or ordered.
+    From an empty start, the fact table always equals one full load of all that has arrived, however it was divided or
+    ordered. The job can also take over a folder that batch loads have filled; they must then leave it alone.
     """
+    output = OutputFolder(spark, output_dir)
+    ledger, facts = _ledger(output), output.curated.fact_order
+    if facts.exists() and not ledger.has(0):
+        # Without an arrival number they sort first, as befits versions that came before the stream.
+        ledger.write(-1, stored_versions(facts).withColumn("doc_seq", F.lit(None).cast("bigint")))
+
     feed = arriving_rows(spark, feed_dir, FEED_SCHEMA, files_per_batch)
     apply = partial(apply_feed, users, products, output_dir)
     start_available(feed, apply, f"{output_dir}/_progress/star").awaitTermination()
@@ -48,36 +53,23 @@ def load_arriving_orders(
 def apply_feed(users: DataFrame, products: DataFrame, output_dir: str, feed: DataFrame, batch_no: int) -> None:
     """Apply one batch. Repeating it, also after a stop halfway, gives the same output."""
     output = OutputFolder(feed.sparkSession, output_dir)
-    name = f"batch_{batch_no:08d}"
+    ledger, name = _ledger(output), f"batch_{batch_no:08d}"
     output.raw.add(name, feed)
     with open_batch(OrderDelivery(feed)) as batch:
+
+        def merge_facts() -> None:
+            order_date = utc_date("created_at").alias("order_date")
+            ledger.write(batch_no, batch.orders.select("order_id", "created_at", order_date, *FEED_ARRIVAL))
+            merge_orders(output.curated.fact_order, batch.orders, ledger.before(batch_no), FEED_ARRIVAL)
+
         run_together(
             output.spark,
             lambda: output.rejects.add(name, batch.rejects),
             lambda: output.curated.upsert(DIM_USER, user_rows(batch.orders, users)),
             lambda: output.curated.upsert(DIM_PRODUCT, product_rows(batch.orders, products)),
-            lambda: _merge_facts(output, batch.orders, batch_no),
+            merge_facts,
         )
 
 
-def _merge_facts(output: OutputFolder, orders: DataFrame, batch_no: int) -> None:
-    ledger = BatchLog(output.spark, f"{output.path}/order_ledger", _LEDGER_SCHEMA)
-    offered = ledger.write(batch_no, orders.select("order_id", "created_at", "doc_seq"))
-
-    # Both sides hold an order once per batch at most. Spark knows the size of the files just written, and while they
-    # are small it filters the ledger as it scans.
-    reigning = (
-        ledger.before(batch_no)
-        .join(offered, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.min(newest_first()).alias("stored_rank"), utc_date(F.max("created_at")).alias("stored_date"))
-    )
-    wins = F.col("stored_rank").isNull() | (newest_first() < F.col("stored_rank"))
-    with cached(orders.join(reigning, "order_id", "left").where(wins).coalesce(partition_count(orders))) as winners:
-        dates = winners.select(F.explode(F.array(utc_date("created_at"), "stored_date"))).dropna().distinct()
-
-        def replace_orders(stored: DataFrame) -> DataFrame:
-            untouched = lookup_join(stored, winners.select("order_id"), "order_id", "left_anti")
-            return untouched.unionByName(fact_rows(winners))
-
-        output.curated.fact_order.update([day for (day,) in dates.collect()], replace_orders)
+def _ledger(output: OutputFolder) -> BatchLog:
+    return BatchLog(output.spark, f"{output.path}/order_ledger", _LEDGER_SCHEMA)

@@ -150,6 +150,25 @@ def test_an_increment_reloads_the_saved_date_and_keeps_older_rows(after_incremen
     assert after_increment.state.date() == day("2025-03-05")
 
 
+@pytest.mark.parametrize("as_tasks", [False, True])
+def test_a_merge_takes_late_and_amended_orders_without_the_rest_of_their_dates(spark, settings, output, as_tasks):
+    run_load(spark, settings)
+    changes = [order("late", "2025-03-01"), order("o2", "2025-03-03"), order("o3", "2025-02-01"), order("o1", amount=1)]
+    write_input(Path(settings.input_dir), changes)
+    merging = replace(settings, merge=True)
+    if as_tasks:
+        StagedRun(spark, merging, utc("2025-03-05")).run_all()
+    else:
+        run_load(spark, merging)
+    assert sorted(rows_of(output.curated.fact_order.read(), "order_id", "order_date", "amount")) == [
+        ("late", day("2025-03-01"), 21),
+        ("o1", day("2025-03-01"), 21),
+        ("o2", day("2025-03-03"), 21),
+        ("o3", day("2025-03-03"), 21),
+    ]
+    assert output.curated.dim_user.read().count() == 3
+
+
 def test_an_increment_without_usable_state_loads_everything(spark, settings, output, full_load, caplog):
     Path(output.path).mkdir()
     Path(output.state.path).write_text('{"last_processed_date": "2025-13-01"}')

@@ -21,7 +21,7 @@ from starcart.streaming.history import maintain_history
 from starcart.streaming.reject_alerts import read_reject_rates, watch_reject_rate
 from starcart.streaming.runner import BatchLog
 from starcart.streaming.star_load import load_arriving_orders
-from tests.support import assert_same, bag, data_files, day, order, rows_of, run_sql, utc
+from tests.support import assert_same, bag, data_files, day, facts, line, order, rows_of, run_sql, utc
 
 
 @pytest.fixture
@@ -109,6 +109,17 @@ def test_a_newer_version_clears_its_old_date_and_an_older_one_touches_nothing(sp
     assert data_files(table.path) == files
 
 
+def test_the_stream_takes_over_what_batch_loads_stored(spark, empty_shop, inbox, output):
+    stored = [line("amended", at="2025-03-01"), line("amended", at="2025-03-02"), line("tied", at="2025-03-02")]
+    output.curated.fact_order.overwrite(facts(spark, *stored))
+    deliver(inbox, [pull(-5, order("amended", "2025-03-03")), pull(-4, order("tied", "2025-03-02"))])
+    star_job(spark, empty_shop, inbox, output)()
+    assert sorted(rows_of(output.curated.fact_order.read(), "order_id", "order_date", "amount")) == [
+        ("amended", day("2025-03-03"), 21),
+        ("tied", day("2025-03-02"), 10),
+    ]
+
+
 def test_streamed_reject_rates_equal_counting_all_at_once(spark, awkward_shop, inbox, output, caplog):
     parts = in_three_parts(awkward_shop, "order_feed")
     run = partial(watch_reject_rate, spark, str(inbox), output.path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcart.functions.money import or_zero
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, split_hot, with_group_values
 from starcart.workspace import cached, checkpoint, partition_count, run_together
@@ -16,7 +17,7 @@ from starcart.workspace import cached, checkpoint, partition_count, run_together
 MAX_BROADCAST_ITEMS = 2_000_000
 
 _WORD_BITS = 64
-_MEMBERS_PER_SLICE = 1_024
+_GIANT_BASKET = 1_024
 
 
 def item_centrality(
@@ -26,31 +27,28 @@ def item_centrality(
 
     `members` has one row per `basket` and `item`, with the basket's `size`. It is read several times.
     """
-    described = members.groupBy("item").agg(
-        F.sum(F.col("size") - 1).alias("strength"), F.max(F.struct("size", "basket")).alias("largest")
-    )
+    giant = F.when(F.col("size") > _GIANT_BASKET, F.struct("size", "basket"))
+    described = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.max(giant).alias("anchor"))
     nodes = checkpoint(number_rows(described, [F.desc("strength"), "item"], "node"))
     total, isolated = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    is_largest = (F.col("basket") == F.col("largest.basket")).alias("is_largest")
+    is_anchor = F.col("basket").eqNullSafe(F.col("anchor.basket")).alias("is_anchor")
     linked = checkpoint(
-        lookup_join(members.where(F.col("size") > 1), nodes, "item").select("basket", "size", "node", is_largest)
+        lookup_join(members.where(F.col("size") > 1), nodes, "item").select("basket", "size", "node", is_anchor)
     )
 
     floors = _score_floors(max(total, 1), isolated, damping, steps)
     start = nodes.select("node", "strength", F.lit(floors[0]).alias("score"))
-    scores, others = run_together(
+    scores, reach = run_together(
         members.sparkSession,
         lambda: _propagate(linked, start, floors[1:], damping, broadcast=total <= max_broadcast_items),
-        lambda: checkpoint(_partners_outside_largest_basket(linked)),
+        lambda: checkpoint(_reach_beyond_anchor(linked)),
     )
+    # A node that shares any basket has been counted among those it reaches.
+    partners = F.greatest(or_zero("anchor.size") + or_zero("reach") - 1, F.lit(0))
     return (
         nodes.join(scores.drop("strength"), "node", "left")
-        .join(others, "node", "left")
-        .select(
-            "item",
-            (F.col("largest.size") - 1 + F.coalesce("others", F.lit(0))).alias("partners"),
-            F.coalesce("score", F.lit(floors[-1])).alias("score"),
-        )
+        .join(reach, "node", "left")
+        .select("item", partners.alias("partners"), F.coalesce("score", F.lit(floors[-1])).alias("score"))
     )
 
 
@@ -87,29 +85,29 @@ def _propagate(linked: DataFrame, scores: DataFrame, floors: list[float], dampin
     return scores
 
 
-def _partners_outside_largest_basket(linked: DataFrame) -> DataFrame:
-    """Per node, the exact number of `others` that it meets only outside its largest basket.
+def _reach_beyond_anchor(linked: DataFrame) -> DataFrame:
+    """Per node, the exact number of nodes in its baskets, less those in its anchor: its largest basket, if giant.
 
-    Each basket becomes a sparse bitmap, 64 nodes to a word, and a node's bitmaps are combined with OR. Its largest
-    basket is only subtracted, so one giant basket costs no more than its size.
+    Each basket becomes a sparse bitmap, 64 nodes to a word, and a node's bitmaps are combined with OR. An anchor's
+    size is known, so it is only subtracted, and one giant basket costs no more than its size.
     """
     block = F.floor(F.col("node") / _WORD_BITS).alias("block")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _WORD_BITS).cast("int"))
     words = linked.groupBy("basket", "size", block).agg(F.bit_or(bit).alias("word"))
 
-    # The members of a large basket meet its bitmap in slices, each in a task of its own.
-    slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
+    # The other members of a giant basket meet its bitmap in slices, each in a task of its own.
+    slices = F.ceil(F.col("size") / _GIANT_BASKET)
     met = (
-        linked.where(~F.col("is_largest"))
+        linked.where(~F.col("is_anchor"))
         .select("basket", "node", (F.col("node") % slices).alias("slice"))
         .join(words.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))), ["basket", "slice"])
         .groupBy("node", "block")
         .agg(F.bit_or("word").alias("met"))
     )
-    new = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("word", F.lit(0))))
+    beyond_anchor = F.col("met").bitwiseAND(F.bitwise_not(or_zero("word")))
     return (
-        met.join(linked.where("is_largest").select("node", "basket"), "node")
-        .join(words, ["basket", "block"], "left")
+        met.join(linked.where("is_anchor").select("node", "basket"), "node", "left")
+        .join(words.where(F.col("size") > _GIANT_BASKET), ["basket", "block"], "left")
         .groupBy("node")
-        .agg(F.sum(F.bit_count(new)).alias("others"))
+        .agg(F.sum(F.bit_count(beyond_anchor)).alias("reach"))
     )

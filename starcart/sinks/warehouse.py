@@ -31,7 +31,7 @@ class Warehouse:
         return self.spark.table(f"{self.database}.{name}")
 
     def load(self, star: Star) -> DataFrame:
-        """Replace both dimensions and each date that `star` has facts for, then reconcile those dates.
+        """Replace both dimensions and each date that `star` has facts for, and fail unless all of it arrived.
 
         A row with text over its column's limit is refused and kept with the reason, never cut. Returns the
         reconciliation per date. Loading the same dates again changes nothing.
@@ -40,8 +40,8 @@ class Warehouse:
         sent, *_ = run_together(
             self.spark,
             lambda: checkpoint(_source_totals(star.fact_order)),
-            lambda: self._insert(DIM_USER, star.dim_user),
-            lambda: self._insert(DIM_PRODUCT, star.dim_product),
+            lambda: self._load_dimension(DIM_USER, star.dim_user),
+            lambda: self._load_dimension(DIM_PRODUCT, star.dim_product),
             lambda: self._insert(FACT_ORDER, star.fact_order),
         )
         # An insert replaces only dates that it has rows for. Others may still hold rows of an earlier load.
@@ -77,12 +77,19 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({spec.partition_column})" if spec.partition_column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION :location",
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION :location "
+            f"TBLPROPERTIES (declared_key = '{', '.join(spec.primary_key)}')",
             {"location": location},
         )
         if spec.partition_column and FileSystem(self.spark).exists(location):
             self.spark.catalog.recoverPartitions(table)
 
+    def _load_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
+        self._insert(spec, rows)
+        totals = F.count("*"), F.sum(_fingerprint(spec))
+        if rows.where(refusal_reason(spec).isNull()).agg(*totals).first() != self.table(spec.name).agg(*totals).first():
+            raise ReconciliationError(f"{self.database}.{spec.name} differs from what was sent.")
+
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         judged = rows.withColumn("refusal_reason", refusal_reason(spec))
         fits = F.col("refusal_reason").isNull()

@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 
 from starcart.functions.json_values import as_array
 from starcart.operators.parsing import with_parsed_json
-from starcart.sources.whole_files import file_id, read_whole_files
+from starcart.sources.whole_files import file_id, max_whole_bytes, read_whole_files
 from starcart.workspace import checkpoint
 
-WHOLE_BYTES_SETTING = "starcart.files.maxWholeBytes"
-DEFAULT_WHOLE_BYTES = 16 * 1024 * 1024
-
 _NESTING = "STRUCT<rise: BIGINT, lowest: BIGINT, cut: INT>"
 _BLOCK_COLUMNS = f"size BIGINT, start BIGINT, serial BIGINT, text BINARY, quotes BIGINT, nestings ARRAY<{_NESTING}>"
 _BLOCK_KEY = ["file_id", "start", "serial"]
@@ -36,7 +33,7 @@ _SEAM = r"\A[ \t\r\n]*+(?:,(?![ \t\r\n]*+\])|(?=\]))"
 
 def read_in_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The files under `paths` in parts. Large ones are read in splits, by many tasks."""
-    limit = _whole_bytes(spark)
+    limit = max_whole_bytes(spark)
     whole = _uncut(read_whole_files(spark, paths, limit))
     size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
     pieces = spark.read.text(paths, lineSep="}").where(size > limit)
@@ -45,18 +42,14 @@ def read_in_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def in_parts(files: DataFrame) -> DataFrame:
     """The same for files that are held as rows of `file_id` and `content`."""
-    size = F.octet_length("content")
-    is_large = F.coalesce((size > _whole_bytes(files.sparkSession)) & F.col("content").rlike(r"\A\s*\["), F.lit(False))
+    size, limit = F.octet_length("content"), max_whole_bytes(files.sparkSession)
+    is_large = F.coalesce((size > limit) & F.col("content").rlike(r"\A\s*\["), F.lit(False))
     pieces = files.where(is_large).select(
         "file_id", size.alias("size"), F.lit(0).alias("start"), F.split("content", "[}]").alias("values")
     )
     return _with_cut(_uncut(files.where(~is_large)), pieces.withColumn("value", F.explode("values")).drop("values"))
 
 
-def _whole_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(WHOLE_BYTES_SETTING, str(DEFAULT_WHOLE_BYTES)))
-
-
 def _uncut(files: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     return files.select("file_id", zero.alias("part_no"), "content", zero.alias("docs_before"))

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+WHOLE_BYTES_SETTING = "starcart.files.maxWholeBytes"
+DEFAULT_WHOLE_BYTES = 16 * 1024 * 1024
+
 
 class UnreadableFilesError(ValueError):
     """A strict read met files that it cannot use."""
 
 
+def max_whole_bytes(spark: SparkSession) -> int:
+    """The size up to which a file is left to a single task."""
+    return int(spark.conf.get(WHOLE_BYTES_SETTING, str(DEFAULT_WHOLE_BYTES)))
+
+
 def file_id(uri: str = "_metadata.file_path") -> Column:
     """A file's URI in one spelling; listings and scans differ in the slashes of local ones."""
     return F.replace(F.col(uri), F.lit("file:///"), F.lit("file:/")).alias("file_id")

@@ -97,6 +97,15 @@ def test_a_second_run_adds_only_a_raw_copy(spark, settings, output, full_load):
     assert len(output.raw.names()) == 2
 
 
+def test_the_load_works_on_other_file_systems_than_the_local_one(spark, tmp_path, full_load):
+    write_input(tmp_path / "input")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    settings = LoadSettings("viewfs://shop/data/input", "viewfs://shop/data/output", last_processed=True)
+    run_load(spark, settings)
+    run_load(spark, settings)
+    assert contents(OutputFolder(spark, settings.output_dir)) == contents(full_load[1])
+
+
 def test_since_includes_its_midnight_and_skips_earlier_documents_silently(spark, settings, output):
     counts = run_load(spark, replace(settings, since="2025-03-02")).counts
     assert (counts.before_since, counts.rejected) == (4, {"missing_created_at": 1})

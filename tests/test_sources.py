@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from starcart.definitions import definition
 from starcart.functions.json_values import as_integer
 from starcart.sources import queries
-from starcart.sources.array_parts import WHOLE_BYTES_SETTING, read_in_parts
+from starcart.sources.array_parts import read_in_parts
 from starcart.sources.csv_files import parse_csv_exports, read_csv_table
 from starcart.sources.database import Database, read_source
 from starcart.sources.order_feed import read_feed_files
 from starcart.sources.order_files import audit_files, file_documents, list_documents
 from starcart.sources.schema_drift import align_batches
 from starcart.sources.tables import PRODUCT_FIELDS, SCHEMAS, USER_FIELDS, read_table
-from starcart.sources.whole_files import UnreadableFilesError, read_whole_files
+from starcart.sources.whole_files import WHOLE_BYTES_SETTING, UnreadableFilesError, read_whole_files
 from starcart.workspace import session_settings
 from tests.support import assert_same, bag, feed, frame, order, rows_of, run_sql, utc, write_tables
 
@@ -87,6 +87,17 @@ def test_csv_table_is_matched_by_header(spark, tmp_path):
         read_csv_table(spark, str(path), PRODUCT_FIELDS)
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a "red", tall mug', True), ("two\nlines", False)])
+def test_a_large_csv_is_split_unless_a_field_has_a_line_break(spark, tmp_path, name, is_split):
+    records = [(f"sku{number}", name, None) for number in range(200)]
+    with open(tmp_path / "products.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("sku", "name", "price"), *records])
+    with session_settings(spark, {WHOLE_BYTES_SETTING: 1, "spark.sql.files.maxPartitionBytes": 701}):
+        products = read_csv_table(spark, str(tmp_path / "products.csv"), ["sku", "name", "price"])
+        assert (products.rdd.getNumPartitions() > 1) == is_split
+        assert bag(products) == Counter(records)
+
+
 @pytest.fixture
 def order_folder(tmp_path):
     good = json.dumps([order("o1"), 7, order("o2")], indent=2)

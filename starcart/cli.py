@@ -60,6 +60,7 @@ Command = Callable[[OutputFolder, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, so that the process ends with an error for whatever started it."""
     parser = _parser()
     args = parser.parse_args(argv)
     handlers = [logging.StreamHandler(), *([logging.FileHandler(args.log_file)] if args.log_file else [])]

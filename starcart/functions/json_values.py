@@ -51,6 +51,7 @@ def as_map(value: Column) -> Column:
 
 
 def as_array(value: Column) -> Column:
+    """The elements of an array; null if the value is no array."""
     return value.try_cast("ARRAY<VARIANT>")
 
 

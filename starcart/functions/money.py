@@ -19,6 +19,7 @@ def parse_money(text: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 of its own type where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

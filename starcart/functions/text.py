@@ -12,6 +12,7 @@ def has_text(text: Column) -> Column:
 
 
 def text_or(text: Column, placeholder: str) -> Column:
+    """The text, or `placeholder` where it is null or empty."""
     return F.when(has_text(text), text).otherwise(placeholder)
 
 

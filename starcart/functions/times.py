@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# Options that make Spark's JSON reader and writer keep instants to the microsecond.
-JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
-
 # The accepted ISO 8601 forms: a day, then optionally a time of day, a fraction and a zone.
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
@@ -39,6 +36,7 @@ def parse_day(text: str) -> dt.date:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day of an instant. A plain cast would give the day in the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -53,6 +51,7 @@ def hour_start(number: Column) -> Column:
 
 
 def month_label(day: Column | str) -> Column:
+    """Like '2025-03'."""
     return F.date_format(day, "yyyy-MM")
 
 

@@ -17,8 +17,12 @@ from starcart.operators.ranking import number_rows
 from starcart.operators.skew import lookup_join
 from starcart.workspace import checkpoint
 
+# A basket with more items than this is long. So a short one offers each of its sets fewer than this many extensions.
 LONG_BASKET = 16
 
+# While the frequent sets of one size hold no more item codes than this, they are broadcast and the baskets stay put.
+MAX_BROADCAST_CODES = 2_000_000
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, long_basket: int = LONG_BASKET) -> DataFrame:
     """All sets of two or more items that at least `min_baskets` baskets hold: sorted `items`, and their `baskets`.
@@ -42,10 +46,13 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, long_basket: int = L
     while True:
         grown = _grow(holders)
         counts = grown.groupBy("itemset").agg(F.count("*").alias("baskets"))
-        levels.append(_frequent(counts, slack, long_members, min_baskets))
-        if levels[-1].isEmpty():
+        frequent = _frequent(counts, slack, long_members, min_baskets)
+        levels.append(frequent)
+        code_count = frequent.count() * (len(levels) + 1)
+        if not code_count:
             return _decode(reduce(DataFrame.unionByName, levels), codes)
-        holders = checkpoint(_with_room(grown.join(levels[-1], "itemset", "left_semi")))
+        survivors = F.broadcast(frequent) if code_count <= MAX_BROADCAST_CODES else frequent
+        holders = checkpoint(_with_room(grown.join(survivors, "itemset", "left_semi")))
 
 
 def _grow(holders: DataFrame) -> DataFrame:

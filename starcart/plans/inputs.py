@@ -72,6 +72,7 @@ def read_inputs(spark: SparkSession, settings: LoadSettings) -> Inputs:
 
 
 def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
+    """The orders in the first of their three forms that the input folder has."""
     files, folder = FileSystem(spark), settings.input_dir
     if files.exists(f"{folder}/order_feed"):
         return OrderDelivery(read_feed_files(spark, f"{folder}/order_feed"))
@@ -82,10 +83,12 @@ def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
 
 
 def read_users(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    """The users from their CSV, or from the database if there is none."""
     return _read_listing(spark, settings, "users", USER_FIELDS)
 
 
 def read_products(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    """The products from their CSV, or from the database if there is none."""
     return _read_listing(spark, settings, "products", PRODUCT_FIELDS)
 
 

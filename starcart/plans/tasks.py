@@ -84,6 +84,7 @@ class StagedRun:
         return json.loads(self._files.read_text(f"{self.staging}/{task}.json") or "{}").get(self.name)
 
     def staged(self, name: str) -> DataFrame:
+        """A table that an earlier task has handed over."""
         return self.spark.read.parquet(f"{self.staging}/{name}")
 
     def _extract_orders(self) -> dict:

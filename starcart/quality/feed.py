@@ -23,6 +23,7 @@ def reject_rate() -> Column:
 
 
 def is_above_reject_limit() -> Column:
+    """Whether `reject_rate` is strictly above the limit; false without documents."""
     return F.coalesce(reject_rate() > MAX_REJECT_RATE, F.lit(False))
 
 

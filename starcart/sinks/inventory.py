@@ -27,6 +27,7 @@ class Inventory:
 
 
 def inspect_output(output: OutputFolder) -> Inventory:
+    """Measure the files of any output folder, whichever of its parts exist."""
     return Inventory(curated_sizes(output.curated), snapshot_sizes(output.raw), output.state.read())
 
 

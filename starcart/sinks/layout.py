@@ -31,6 +31,7 @@ class BucketedStar:
         run_together(self.spark, *[partial(self._write, spec, rows, buckets) for spec, rows in star.with_specs()])
 
     def read(self) -> Star:
+        """The catalog tables, through which Spark knows the bucketing."""
         return Star(*[self.spark.table(f"{self.database}.{spec.name}") for spec in STAR_TABLES])
 
     def placement(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.filesystem import FileSystem
-from starcart.functions.times import JSON_TIME_OPTIONS
+from starcart.formats import JSON_OPTIONS
 
 _PREFIX = "snapshot="
 
@@ -42,9 +42,9 @@ class SnapshotFolder:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the snapshot `name` anew, leaving all others untouched."""
         writer = rows.withColumn("snapshot", F.lit(name)).write.partitionBy("snapshot").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **JSON_TIME_OPTIONS).json(self.path)
+        writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **JSON_OPTIONS).json(self.path)
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all snapshots, led by the column `snapshot`."""
-        rows = self.spark.read.schema(f"{schema}, snapshot STRING").options(**JSON_TIME_OPTIONS).json(self.path)
+        rows = self.spark.read.schema(f"{schema}, snapshot STRING").options(**JSON_OPTIONS).json(self.path)
         return rows.select("snapshot", *rows.columns[:-1])

@@ -1,5 +1,5 @@
 -- The reconciliation of a warehouse load, without the checksum.
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         greatest(strlen(order_id), strlen(user_id), strlen(sku)) <= 64
         AND coalesce(strlen(currency), 0) <= 8
@@ -11,5 +11,5 @@ SELECT order_date, count(*) AS source_rows, count(*) FILTER (fits) AS loaded_row
     CAST(coalesce(sum(line_total), 0) AS DECIMAL(22, 2)) AS source_revenue,
     CAST(coalesce(sum(line_total) FILTER (fits), 0) AS DECIMAL(22, 2)) AS loaded_revenue,
     true AS reconciled
-FROM judged
+FROM checked
 GROUP BY order_date

@@ -2,8 +2,9 @@
 
 Parquet has no transactions, and a table cannot be overwritten while it is being read. So a change that depends on the
 stored rows is first written in full to a pending folder beside the table. A small marker then commits it, the rows
-are copied into the table, and the marker is reset. Before the commit readers get the old table and after it the new
-one, wherever a run stops; the next writer finishes an interrupted copy. There is one writer at a time.
+are copied into the table, and the marker is reset. Before the commit `read` gives the old table and after it the new
+one, wherever a run stops; the next writer finishes an interrupted copy. There is one writer at a time, and tools that
+read the folders directly should wait for it to finish.
 """
 
 from __future__ import annotations

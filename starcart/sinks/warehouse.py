@@ -55,6 +55,7 @@ class Warehouse:
         return self._compare(checkpoint(_source_totals(facts)))
 
     def create_tables(self) -> None:
+        """Create whatever is missing. A new table takes up the dates that already lie at its location."""
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.database, "location": self.location},
@@ -91,9 +92,9 @@ class Warehouse:
             raise ReconciliationError(f"{self.database}.{spec.name} differs from what was sent.")
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        judged = rows.withColumn("refusal_reason", refusal_reason(spec))
+        checked = rows.withColumn("refusal_reason", refusal_reason(spec))
         fits = F.col("refusal_reason").isNull()
-        for name, part in ((spec.name, judged.where(fits)), (_refused(spec), judged.where(~fits))):
+        for name, part in ((spec.name, checked.where(fits)), (_refused(spec), checked.where(~fits))):
             if spec.partition_column:
                 part = part.hint("rebalance", spec.partition_column)
             ordered = part.select(*self.table(name).columns).sortWithinPartitions(*spec.sort_key)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.functions.times import JSON_TIME_OPTIONS
+from starcart.formats import JSON_OPTIONS
 from starcart.operators.parsing import with_parsed_json
 from starcart.sources.tables import SCHEMAS
 
@@ -17,7 +17,7 @@ FEED_ARRIVAL = ("doc_seq",)
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed files under `path`. A missing path or a broken line fails the read; a broken payload does not."""
-    return spark.read.schema(FEED_SCHEMA).options(mode="FAILFAST", **JSON_TIME_OPTIONS).json(path)
+    return spark.read.schema(FEED_SCHEMA).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
 
 
 def feed_documents(feed: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     parts = _with_elements(in_parts(files))
-    judged = parts.groupBy("file_id").agg(status.alias("status"), documents.alias("document_count"))
+    verdicts = parts.groupBy("file_id").agg(status.alias("status"), documents.alias("document_count"))
     digested = files.select(
         "file_id",
         F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string")).alias("digest"),
@@ -86,4 +86,4 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     matched = with_group_values(digested, "digest", {"original": F.min("file_id")})
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return judged.join(matched.select("file_id", "size_bytes", copy_of.alias("copy_of")), "file_id")
+    return verdicts.join(matched.select("file_id", "size_bytes", copy_of.alias("copy_of")), "file_id")

@@ -29,14 +29,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `SCHEMAS`, read with its declared types."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's fact table."""
     return read_table(spark, data_dir, "mart_fact_order")
 
 
 def read_mart(spark: SparkSession, data_dir: str) -> Star:
+    """The mart's three tables."""
     return Star(*[read_table(spark, data_dir, f"mart_{spec.name}") for spec in STAR_TABLES])
 
 

@@ -1,4 +1,4 @@
-"""Formats that are judged file by file, held as one row per file: `file_id` and `content`."""
+"""Formats that are checked file by file, held as one row per file: `file_id` and `content`."""
 
 from __future__ import annotations
 

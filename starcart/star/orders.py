@@ -135,6 +135,7 @@ def check_feed(feed: DataFrame, since: dt.date | None = None) -> DataFrame:
 
 
 def is_usable() -> Column:
+    """Whether a checked document is an order to be loaded."""
     return F.col("reject_reason").isNull()
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcart.filesystem import FileSystem
-from starcart.functions.times import JSON_TIME_OPTIONS
+from starcart.formats import JSON_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
 def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The JSON lines of files that appear in `folder`. Each file must be complete when it appears."""
-    reader = spark.readStream.schema(schema).options(mode="FAILFAST", **JSON_TIME_OPTIONS)
+    reader = spark.readStream.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).json(folder)
 
 
@@ -53,6 +53,7 @@ class BatchLog:
         return self.spark.read.schema(f"{self.schema}, batch_no BIGINT").parquet(self.path)
 
     def before(self, batch_no: int) -> DataFrame:
+        """The rows of all earlier batches, which stay the same when this one is repeated."""
         return self.read().where(F.col("batch_no") < batch_no).drop("batch_no")
 
     def _folder(self, batch_no: int) -> str:

@@ -1,4 +1,4 @@
-"""Working storage that every executor can reach, and running independent Spark jobs side by side."""
+"""What jobs need around their DataFrames: shared working storage, caching, settings, and running side by side."""
 
 from __future__ import annotations
 

@@ -18,8 +18,8 @@ from starcart.insights.recommendations import recommend
 from starcart.quality.heavy_keys import heavy_keys
 from starcart.quality.queries import approx_heavy_keys
 from starcart.sources.tables import SCHEMAS, read_facts, read_table
+from tests.brute_force import pagerank_over_all_links
 from tests.support import bag, facts, frame, line, rows_of, run_sql
-from tests.test_operators import pagerank_over_all_links
 
 
 @pytest.fixture(scope="module")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import Counter, defaultdict
-from itertools import combinations, groupby, pairwise, permutations
+from collections import Counter
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -19,6 +19,7 @@ from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, with_group_values
 from starcart.operators.timeline import as_of, validity_periods
 from starcart.workspace import session_settings
+from tests.brute_force import pagerank_over_all_links
 from tests.support import bag, frame, rows_of, utc
 
 
@@ -153,23 +154,6 @@ def test_giant_baskets_count_without_being_expanded(spark):
     assert found == {("i1", "i2"): 4, ("i1", "i3"): 3, ("i2", "i3"): 3, ("i1", "i2", "i3"): 3}
 
 
-def pagerank_over_all_links(baskets, damping, steps):
-    links = {item: Counter() for basket in baskets for item in basket}
-    for basket in baskets:
-        for one, other in permutations(basket, 2):
-            links[one][other] += 1
-    scores = dict.fromkeys(links, 1 / len(links))
-    for _ in range(steps):
-        received = defaultdict(float)
-        for item, score in scores.items():
-            weights = links[item] or Counter(links.keys())
-            total = weights.total()
-            for other, weight in weights.items():
-                received[other] += damping * score * weight / total
-        scores = {item: received[item] + (1 - damping) / len(links) for item in links}
-    return {item: (len(links[item]), pytest.approx(scores[item], rel=1e-9)) for item in links}
-
-
 @pytest.mark.parametrize("max_broadcast_items", [0, 1_000])
 def test_centrality_equals_pagerank_over_all_links(spark, hot_keys_everywhere, max_broadcast_items):
     baskets = random_baskets(5, [1, 2, 3, 6] * 25 + [300, 200, 90], items=250) + [{"alone"}, {"alone"}, {"also alone"}]

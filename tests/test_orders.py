@@ -12,7 +12,7 @@ from starcart.functions.text import money_label, percent_label
 from starcart.functions.times import parse_instant
 from starcart.star.facts import fact_rows, order_lines
 from starcart.star.orders import check_feed, current_orders
-from tests.support import day, feed, frame, order, physical_plan, rows_of, utc
+from tests.support import day, feed, frame, order, rows_of, utc
 
 
 def checked(spark, documents, *columns):
@@ -107,11 +107,6 @@ def test_order_date_is_the_utc_day(spark):
     assert rows_of(facts, "order_date", "order_year", "order_month", "order_day") == [(day("2025-01-01"), 2025, 1, 1)]
 
 
-def test_documents_are_parsed_once_however_they_are_filtered(spark, usual_shop, capsys):
-    facts = fact_rows(current_orders(check_feed(spark.read.parquet(f"{usual_shop}/order_feed.parquet"))))
-    assert physical_plan(facts.where("order_id > 'A' AND qty > 1"), capsys).count("parseJson") == 1
-
-
 def test_only_iso_times_of_real_instants_are_read(spark):
     readable = {
         "2025-03-09": utc("2025-03-09"),

@@ -158,6 +158,7 @@ def test_state_never_moves_back(output):
     assert output.state.read() == RunState(day(SECOND), "later run")
 
 
+# Damaged state files, made up for the test.
 @pytest.mark.parametrize(
     "text", ["", "{", "[]", "{}", '{"last_processed_date": null}', '{"last_processed_date": "20250301"}']
 )

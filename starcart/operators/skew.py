@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS_SETTING = "starcart.skew.hotKeyRows"
+HOT_ROWS_SETTING = "spark.starcart.skew.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
 # Bounds what is broadcast. A key that misses this list holds less than a thousandth of the rows.

@@ -132,6 +132,8 @@ class RunMonitor:
             alerts.append(f"{counts.reject_rate:.1%} of the documents were rejected")
         if not counts.lines:
             alerts.append("no fact rows were loaded")
+        elif counts.dates[-1] > dt.datetime.now(dt.UTC).date() + dt.timedelta(days=1):
+            alerts.append(f"an order is dated {counts.dates[-1]}; runs from the saved date will skip all before it")
         return alerts
 
     def _expectations_from_history(self) -> dict[str, float]:

@@ -36,7 +36,7 @@ def read_in_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     limit = max_whole_bytes(spark)
     whole = _uncut(read_whole_files(spark, paths, limit))
     size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
-    pieces = spark.read.text(paths, lineSep="}").where(size > limit)
+    pieces = spark.read.text(paths, lineSep="}", recursiveFileLookup=True).where(size > limit)
     return _with_cut(whole, pieces.select(file_id(), size.alias("size"), start.alias("start"), "value"))
 
 

@@ -17,7 +17,7 @@ FEED_ARRIVAL = ("doc_seq",)
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed files under `path`. A missing path or a broken line fails the read; a broken payload does not."""
-    return spark.read.schema(FEED_SCHEMA).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
+    return spark.read.schema(FEED_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True, **JSON_OPTIONS).json(path)
 
 
 def feed_documents(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-WHOLE_BYTES_SETTING = "starcart.files.maxWholeBytes"
+WHOLE_BYTES_SETTING = "spark.starcart.files.maxWholeBytes"
 DEFAULT_WHOLE_BYTES = 16 * 1024 * 1024
 
 
@@ -29,16 +29,17 @@ def file_id(uri: str = "_metadata.file_path") -> Column:
 
 
 def read_whole_files(spark: SparkSession, paths: str | list[str], max_bytes: int | None = None) -> DataFrame:
-    """One row per file under `paths`, each of which may be a file or a folder.
+    """One row per file under `paths`, each of which may be a file or a folder of any depth.
 
     With `max_bytes`, larger files are not opened; the caller reads them in another way.
     """
-    scan = spark.read.text(paths, wholetext=True)
+    scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     wanted = scan if max_bytes is None else scan.where(F.col("_metadata.file_size") <= max_bytes)
 
     # Scans pass over files of no bytes, but a delivery that arrived empty has to be reported.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(file_id("uri"))
-    blank = listed.join(spark.read.format("binaryFile").load(paths).select(file_id()), "file_id", "left_anti")
+    with_bytes = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(file_id())
+    blank = listed.join(with_bytes, "file_id", "left_anti")
     return wanted.select(file_id(), F.col("value").alias("content")).unionByName(blank.withColumn("content", F.lit("")))
 
 

@@ -16,7 +16,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The JSON lines of files that appear in `folder`. Each file must be complete when it appears."""
-    reader = spark.readStream.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS)
+    reader = spark.readStream.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True, **JSON_OPTIONS)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).json(folder)
 
 

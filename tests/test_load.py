@@ -138,6 +138,12 @@ def test_an_empty_batch_writes_no_table_and_no_state(spark, settings, output, ca
     assert not Path(output.curated.path).exists() and output.state.read() is None
 
 
+def test_an_order_from_the_future_raises_an_alert(spark, settings):
+    write_input(Path(settings.input_dir), [order(created_at="2999-03-01")])
+    [alert] = run_load(spark, settings).alerts
+    assert "dated 2999-03-01" in alert
+
+
 def test_unreadable_files_are_set_aside_unless_the_run_is_strict(spark, settings, output, full_load):
     # A download that broke off, made up for the test.
     Path(settings.input_dir, "more_orders.json").write_text(json.dumps(NEWER)[:-1])

@@ -87,6 +87,17 @@ def test_csv_table_is_matched_by_header(spark, tmp_path):
         read_csv_table(spark, str(path), PRODUCT_FIELDS)
 
 
+@pytest.mark.parametrize("whole_bytes", [1, 10_000])
+def test_a_csv_table_may_have_short_records_but_no_long_ones(spark, tmp_path, whole_bytes):
+    start = 'sku,name,price\r\n\r\n"a,b,c,d"\r\n'
+    (tmp_path / "short.csv").write_text(start + "mug,Mug,3\r\n", newline="")
+    (tmp_path / "long.csv").write_text(start + "mug,Mug, red,3\r\n", newline="")
+    with session_settings(spark, {WHOLE_BYTES_SETTING: whole_bytes}):
+        assert rows_of(read_csv_table(spark, str(tmp_path / "short.csv"), ["sku"])) == [("a,b,c,d",), ("mug",)]
+        with pytest.raises(Exception, match="longer than its header"):
+            read_csv_table(spark, str(tmp_path / "long.csv"), ["sku"]).collect()
+
+
 @pytest.mark.parametrize(("name", "is_split"), [('a "red", tall mug', True), ("two\nlines", False)])
 def test_a_large_csv_is_split_unless_a_field_has_a_line_break(spark, tmp_path, name, is_split):
     records = [(f"sku{number}", name, None) for number in range(200)]
@@ -176,6 +187,14 @@ def test_cutting_the_files_of_a_table_changes_no_result(spark, awkward_shop, tin
         assert_same(query(spark, awkward_shop), run_sql(awkward_shop, definition(f"sources/{name}")))
 
 
+def test_files_in_subfolders_are_found(spark, tmp_path):
+    for name, text in {"files/2025/03/a.json": "[{}]", "files/b.json": "[{}]", "feed/day=1/a.json": "{}"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    assert list_documents(read_in_parts(spark, str(tmp_path / "files")), strict=True).count() == 2
+    assert rows_of(read_feed_files(spark, str(tmp_path / "feed"))) == [(None, None, None)]
+
+
 def test_missing_paths_fail(spark, tmp_path):
     for read in (read_whole_files, read_feed_files):
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -130,16 +130,21 @@ class StagedRun:
         return self._load(DIM_PRODUCT)
 
     def _load_fact_order(self) -> dict:
-        if not self.settings.merge:
-            return self._load(FACT_ORDER)
-        table = self.output.curated.fact_order
-        return {"dates_rewritten": len(merge_orders(table, self.staged("current_orders"), stored_versions(table)))}
+        if self.settings.merge:
+            table = self.output.curated.fact_order
+            dates = merge_orders(table, self.staged("current_orders"), stored_versions(table))
+            report = {"dates_rewritten": len(dates)}
+        else:
+            report = self._load(FACT_ORDER)
+        (latest,) = self.staged(FACT_ORDER.name).agg(F.max("order_date").cast("string")).first()
+        return {**report, "latest_date": latest}
 
     def _save_state(self) -> dict:
-        (latest,) = self.staged(FACT_ORDER.name).agg(F.max("order_date")).first()
+        # Taken from the load, because a repeated transform may have staged dates that are not loaded yet.
+        latest = self.receipt("load_fact_order")["latest_date"]
         if latest:
-            self.output.state.advance(RunState(latest, self.run_time.isoformat(timespec="seconds")))
-        return {"latest_date": latest.isoformat() if latest else None}
+            self.output.state.advance(RunState(parse_day(latest), self.run_time.isoformat(timespec="seconds")))
+        return {"latest_date": latest}
 
     def _load(self, spec: TableSpec) -> dict:
         rows = self.receipt("transform")[spec.name]

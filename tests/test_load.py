@@ -242,3 +242,12 @@ def test_state_is_saved_only_after_all_three_loads(spark, settings, output):
     assert output.state.read() is None
     staged = {"dim_user": 3, "dim_product": 3, "fact_order": 3}
     assert run.receipt("transform") == staged | {"rejected": {"missing_created_at": 1}}
+
+
+def test_state_follows_what_was_loaded_and_not_what_was_staged_since(spark, settings, output):
+    run = StagedRun(spark, settings, utc("2025-03-05"))
+    run.run_all()
+    write_input(Path(settings.input_dir), ORDERS + NEWER)
+    for task in ("extract_orders", "transform", "save_state"):
+        run.run_task(task)
+    assert output.state.date() == day("2025-03-03")

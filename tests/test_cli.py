@@ -11,6 +11,8 @@ from starcart.sinks.output import OutputFolder
 from starcart.workspace import unique_name
 from tests.small_shop import ORDERS, contents, write_input
 
+NOON = "2025-03-05T12:00:00Z"
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
@@ -72,10 +74,25 @@ def test_a_task_prints_its_report(run, tmp_path):
 def test_streaming_the_same_orders_gives_the_same_tables(spark, run, loaded, tmp_path):
     input_dir = write_input(tmp_path / "input")
     pulls = [
-        {"doc_seq": number, "fetched_at": "2025-03-05T00:00:00Z", "payload": json.dumps(document)}
+        {"doc_seq": number, "fetched_at": NOON, "payload": json.dumps(document)}
         for number, document in enumerate(ORDERS)
     ]
     (tmp_path / "input/order_feed").mkdir()
     (tmp_path / "input/order_feed/pull.json").write_text("\n".join(map(json.dumps, pulls)))
     run("stream", "star", "--input-dir", input_dir, output_dir=tmp_path)
     assert contents(OutputFolder(spark, str(tmp_path))) == contents(OutputFolder(spark, loaded)) | {"state": None}
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "row", "table", "rows"),
+    [
+        ("reject-rate", "order_feed", {"doc_seq": 1, "fetched_at": NOON}, "reject_rates", 6),
+        ("user-history", "user_extracts", {"user_id": "ann", "extracted_at": NOON}, "dim_user_history", 1),
+        ("product-history", "product_extracts", {"sku": "mug", "extracted_at": NOON}, "dim_product_history", 1),
+    ],
+)
+def test_other_streams_use_their_documented_folders(spark, run, tmp_path, job, source, row, table, rows):
+    (tmp_path / source).mkdir()
+    (tmp_path / source / "first.json").write_text(json.dumps(row))
+    run("stream", job, "--input-dir", tmp_path, output_dir=tmp_path / "output")
+    assert spark.read.parquet(str(tmp_path / "output" / table)).count() == rows

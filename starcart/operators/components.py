@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.operators.skew import hot_row_threshold, with_group_values
-from starcart.workspace import checkpoint
+from starcart.operators.skew import totals_for_join
+from starcart.workspace import store
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,15 +19,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Nodes that are their own root have no row.
     """
     one, other = edges.columns
-    links = checkpoint(
-        edges.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
-        .distinct()
+    downward = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("target")
     )
-    # No node of a graph this small can be hot, now or later.
-    hot = [] if links.count() < hot_row_threshold(edges.sparkSession) else None
+    links = store(downward.distinct(), "links")
     while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(_large_star(links, hot), hot))
+        links = store(_small_star(store(_large_star(links), "links")), "links")
     return links.withColumnRenamed("target", "root")
 
 
@@ -36,17 +33,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "target"), reverse)))
 
 
-def _large_star(links: DataFrame, hot: list | None) -> DataFrame:
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    return links.join(totals_for_join(links, "node", least=F.min("target")), "node")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours to the least node it knows."""
-    neighbours = with_group_values(_both_ways(links), "node", {"least": F.min("target")}, hot)
+    neighbours = _with_least_neighbour(_both_ways(links))
     return neighbours.where(F.col("target") > F.col("node")).select(
         F.col("target").alias("node"), F.least("node", "least").alias("target")
     )
 
 
-def _small_star(links: DataFrame, hot: list | None) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Each node hands itself and its lesser neighbours to the least of them."""
-    neighbours = with_group_values(links, "node", {"least": F.min("target")}, hot)
+    neighbours = _with_least_neighbour(links)
     moved = F.when(F.col("target") == F.col("least"), F.col("node")).otherwise(F.col("target"))
     return neighbours.select(moved.alias("node"), F.col("least").alias("target")).distinct()
 

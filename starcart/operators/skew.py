@@ -36,6 +36,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.collect()]
 
 
+def totals_for_join(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """One row of `aggregates` per `key`, to be joined with rows among which that key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The second grouping column changes no
+    group, but keeps the join from sharing the aggregate's shuffle.
+    """
+    totals = [value.alias(name) for name, value in aggregates.items()]
+    return rows.groupBy(key, F.hash(key)).agg(F.count("*"), *totals).select(key, *aggregates)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:

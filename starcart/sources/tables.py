@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model import STAR_TABLES, Star
-from starcart.workspace import partition_count
+from starcart.workspace import over_all_cores
 
 USER_FIELDS = ("user_id", "email", "created_at", "country")
 PRODUCT_FIELDS = ("sku", "name", "category", "price")
@@ -44,10 +44,6 @@ def read_mart(spark: SparkSession, data_dir: str) -> Star:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of unparsed text whose first column is unique, spread over all cores.
-
-    Compressed text makes few splits for much parsing. A table that fills the cluster anyway is not shuffled.
-    """
+    """A table of unparsed text, spread by its unique first column, since compressed text makes few splits."""
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if partition_count(rows) < cores else rows
+    return over_all_cores(rows, rows.columns[0])

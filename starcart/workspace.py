@@ -48,6 +48,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as a compressed Parquet table, whose readers can skip columns.
+
+    The shuffle files that led to the table are released at once, so a job of many steps needs disk for one of them.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. The lineage stays, so lost blocks are recomputed."""
@@ -66,6 +78,12 @@ def partition_count(rows: DataFrame) -> int:
     return max(rows.rdd.getNumPartitions(), 1)
 
 
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal stored rows out by `key` if their files would leave cores idle. A table that fills the cluster stays."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if partition_count(rows) < cores else rows
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, and then put the session back as it was."""

@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starcart.llm.arrays import bounds_of, owners
 from starcart.llm.columns import whole_text
-from starcart.llm.tokens import encode_by_word, encode_texts
+from starcart.llm.tokens import TextEncoder
 from starcart.operators.ranking import number_rows
 from starcart.workspace import store
 
@@ -26,13 +25,12 @@ PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_id
 
 
 def decompose(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048, by_word: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048, encoder: type[TextEncoder] = TextEncoder
 ) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into pieces, longest first. Nothing is shuffled.
 
     A piece has `doc_id`, `start` (its document's ids before it), `length`, `doc_tokens` and `token_ids`, which are
-    little-endian unsigned 32-bit numbers. `by_word` is several times faster, and right for tokenizers that drop white
-    space. The tokenizer file is read here and travels with the tasks.
+    little-endian unsigned 32-bit numbers. The tokenizer file is read here and travels with the tasks.
 
     A null or empty text gives one piece, `end_id` alone. Each row is cut on its own, whether its id is null or
     repeated, so the copies that a mix has made all yield their pieces. An empty table gives none.
@@ -40,14 +38,14 @@ def decompose(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"The maximum length must be a power of two, not {max_length}.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = encode_by_word if by_word else encode_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        loaded = None
         for batch in filter(len, batches):
-            tokenizer, done = tokenizer or Tokenizer.from_str(definition), 0
-            for ids, counts in encode(tokenizer, batch["text"]):
-                ended = np.insert(ids, np.cumsum(counts), end_id)
+            loaded, done = loaded or encoder(definition), 0
+            for ids in loaded.encode(batch["text"]):
+                counts = ids.value_lengths().to_numpy()
+                ended = np.insert(ids.values.to_numpy(), np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][done : done + len(counts)], ended, counts + 1, max_length)
                 done += len(counts)
 

@@ -11,7 +11,7 @@ from starcart.llm.packing import decompose, number_sequences
 from starcart.llm.personal_data import RECOGNIZERS, with_personal_data
 from starcart.llm.sharding import SlotMapStore, record_size, with_shards
 from starcart.llm.tables import read_corpus_table, read_documents
-from starcart.llm.tokens import tokenizer_file
+from starcart.llm.tokens import WordEncoder, tokenizer_file
 from starcart.operators.ranking import number_rows
 from starcart.workspace import new_folder, store
 
@@ -36,7 +36,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_manifest(docs: DataFrame) -> DataFrame:
     """One row per piece of up to 2,048 tokens, with a checksum of its ids. A piece fills its sequence alone."""
-    pieces = decompose(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, by_word=True)
+    pieces = decompose(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, encoder=WordEncoder)
     listed = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
     return number_sequences(listed).withColumn("offset", F.lit(0).cast("long"))
 

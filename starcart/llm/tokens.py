@@ -11,10 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starcart.llm.arrays import bounds_of, ranges, text_portions
+from starcart.llm.arrays import bounds_of, portions, text_portions
+from starcart.llm.words import code_words
 
-_TEXT_BYTES_AT_ONCE = 1 << 21
-_ENCODED_BYTES_AT_ONCE = 1 << 14
+# A word of Latin letters, perhaps with one closing mark. Lower case and a cut before the mark change none of its ids.
+_SIMPLE_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
+_CLOSING_MARK = r"([.,;:!?])$"
+_BARE_WORD = r"^[a-zß-öø-ÿ]+$"
+
+_VOCABULARY_SPAN_BYTES = 1 << 25
+_WORDS_AT_ONCE = 1 << 17
+_ENCODED_BYTES_AT_ONCE = 1 << 11
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,30 +29,69 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For consecutive slices of `texts`: their ids end to end, and the number of ids of each text."""
-    for portion in text_portions(texts, _TEXT_BYTES_AT_ONCE):
-        yield _encode(tokenizer, portion)
-
-
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """As `encode_texts`, for a tokenizer that drops white space. Each different word is encoded only once."""
-    split = [pc.ascii_split_whitespace(portion) for portion in text_portions(texts, _TEXT_BYTES_AT_ONCE)]
-    word_bounds = [words.offsets.to_numpy() for words in split]
-    coded = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
-    del split
-    word_ids, word_lengths = _encode(tokenizer, coded.chunks[0].dictionary)
-    word_starts = bounds_of(word_lengths)
-    for words, bounds in zip(coded.chunks, word_bounds, strict=True):
-        codes = words.indices.to_numpy()
-        lengths = word_lengths[codes]
-        yield word_ids[ranges(word_starts[codes], lengths)], np.diff(bounds_of(lengths)[bounds])
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [], []
-    for portion in text_portions(texts, _ENCODED_BYTES_AT_ONCE):
-        encoded = [each.ids for each in tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        lengths.append(np.fromiter(map(len, encoded), np.int64))
-    return np.concatenate(ids), np.concatenate(lengths)
+class TextEncoder:
+    """Encodes whole texts with any tokenizer, given as the content of its file. No special tokens are added."""
+
+    def __init__(self, definition: str) -> None:
+        # A task has one core, and the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The ids of each text, for consecutive slices of `texts`."""
+        return map(self._encode_each, text_portions(texts, 8 * _WORDS_AT_ONCE))
+
+    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for portion in text_portions(texts, _ENCODED_BYTES_AT_ONCE):
+            encodings = self._tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            lengths += map(len, encoded)
+        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by encoding each different word of a batch once.
+
+    It is for tokenizers that fold case, drop white space, part letters from marks, and mark the last token of a word.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("Only a tokenizer that marks the ends of words can encode word by word.")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        for portion in text_portions(texts, _VOCABULARY_SPAN_BYTES):
+            words = code_words(portion)
+            ids, bounds = self._encode_words(words.vocabulary), bounds_of(words.counts)
+            for rows in portions(words.counts, _WORDS_AT_ONCE):
+                yield _spell_out(ids, words.codes[bounds[rows.start] : bounds[rows.stop]], words.counts[rows])
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        simplified = pc.replace_substring_regex(pc.utf8_lower(words), _CLOSING_MARK, r" \1")
+        parts = code_words(pc.if_else(pc.match_substring_regex(words, _SIMPLE_WORD), simplified, words))
+        is_bare = pc.match_substring_regex(parts.vocabulary, _BARE_WORD).to_numpy(zero_copy_only=False)
+        bare, others = parts.vocabulary.filter(is_bare), parts.vocabulary.filter(~is_bare)
+        ids = pa.concat_arrays([self._encode_bare(bare), self._encode_each(others)])
+        places = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+        return _spell_out(ids, places[parts.codes], parts.counts)
+
+    def _encode_bare(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode many words as one line, and find their ends among the tokens."""
+        grouped = pa.LargeListArray.from_arrays([*range(0, len(words), 100), len(words)], words)
+        ids = self._encode_each(pc.binary_join(grouped, pa.scalar(" ", words.type))).values
+        return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1), ids)
+
+
+def _spell_out(ids: pa.LargeListArray, codes: np.ndarray, counts: np.ndarray) -> pa.LargeListArray:
+    """For each run of `counts` codes, the lists of `ids` that they name, joined."""
+    named = ids.take(codes)
+    return pa.LargeListArray.from_arrays(named.offsets.take(bounds_of(counts)), named.values)

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.llm.columns import text_bytes
+from starcart.llm.languages import train_language_model, with_language
 from starcart.llm.mixing import plan_mix, repeating_weights
+from starcart.llm.near_duplicates import near_duplicate_classes
+from starcart.llm.neighbours import CurveIndex
 from starcart.llm.packing import decompose, number_sequences
 from starcart.llm.personal_data import RECOGNIZERS, with_personal_data
+from starcart.llm.repeats import remove_repeats
+from starcart.llm.semantic_duplicates import similar_groups
 from starcart.llm.sharding import SlotMapStore, record_size, with_shards
 from starcart.llm.tables import read_corpus_table, read_documents
 from starcart.llm.tokens import WordEncoder, tokenizer_file
+from starcart.llm.toxicity import DEFAULT_THRESHOLD, toxicity_score, train_toxicity_model
 from starcart.operators.ranking import number_rows
 from starcart.workspace import new_folder, store
 
@@ -21,6 +27,12 @@ END_OF_DOCUMENT = 1
 SHARDS = 16
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors, for each vector whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return CurveIndex(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words `taken` into a mix of 150% of the corpus whose sources weigh 3, 1, 2 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -41,6 +53,46 @@ def sequence_manifest(docs: DataFrame) -> DataFrame:
     return number_sequences(listed).withColumn("offset", F.lit(0).cast("long"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in strings of 200 bytes that occur again, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the third of the documents `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DEFAULT_THRESHOLD).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of the documents `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
+    identified = with_language(docs, train_language_model(docs.where(~held_out)))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split of the documents that any tool can repeat. A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of its class to be `kept`."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of base spans of each kind, their digest, and all spans as `kind:start:end`."""
     found = with_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -60,6 +112,12 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one of its group `kept`."""
+    groups = similar_groups(read_corpus_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of near equal bytes: its `shard`, and its position `slot` there from 0."""
     docs = read_corpus_table(spark, data_dir, "documents")

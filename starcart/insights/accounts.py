@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcart.functions.text import has_text
 from starcart.model import UNKNOWN_EMAIL
 from starcart.operators.components import component_roots
-from starcart.operators.skew import with_group_values
+from starcart.operators.skew import totals_for_join
 
 
 def linked_accounts(sightings: DataFrame) -> DataFrame:
@@ -24,17 +24,11 @@ def linked_accounts(sightings: DataFrame) -> DataFrame:
     uses = sightings.select("user_id", address.alias("address")).where(~F.col("address").isin("", UNKNOWN_EMAIL))
 
     # Tying each user of an address to its least user connects them all with one edge each.
-    edges = with_group_values(uses, "address", {"first_user": F.min("user_id")}).select("user_id", "first_user")
-    followers = with_group_values(component_roots(edges), "root", {"followers": F.count("*"), "first": F.min("node")})
-    members = F.when(F.col("node") == F.col("first"), F.array("node", "root")).otherwise(F.array("node"))
-    grouped = followers.select(F.explode(members).alias("user_id"), "root", "followers")
+    edges = uses.join(totals_for_join(uses, "address", first_user=F.min("user_id")), "address").drop("address")
+    roots = component_roots(edges).withColumnRenamed("node", "user_id")
+    grouped = sightings.select("user_id").distinct().join(roots, "user_id", "left")
     return (
-        sightings.select("user_id")
-        .distinct()
-        .join(grouped, "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("root", "user_id").alias("group_id"),
-            (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"),
-        )
+        grouped.select("user_id", F.coalesce("root", "user_id").alias("root"))
+        .join(totals_for_join(roots, "root", followers=F.count("*")), "root", "left")
+        .select("user_id", F.col("root").alias("group_id"), (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starcart.functions.money import ratio
 from starcart.operators.cooccurrence import item_centrality
 from starcart.operators.itemsets import frequent_itemsets
-from starcart.operators.skew import hot_keys, with_group_values
+from starcart.operators.skew import totals_for_join
 from starcart.star.facts import latest_version_lines
 from starcart.workspace import checkpoint
 
@@ -24,10 +24,9 @@ PAGERANK_STEPS = 15
 
 def basket_members(facts: DataFrame) -> DataFrame:
     """One row per `basket` (order) and `item` (sku), with the basket's `size`, computed once."""
-    hot = hot_keys(facts, "order_id")
-    lines = latest_version_lines(facts, "sku", hot_orders=hot)
-    members = lines.select(F.col("order_id").alias("basket"), F.col("sku").alias("item")).distinct()
-    return checkpoint(with_group_values(members, "basket", {"size": F.count("*")}, hot))
+    lines = latest_version_lines(facts, "sku")
+    members = checkpoint(lines.select(F.col("order_id").alias("basket"), F.col("sku").alias("item")).distinct())
+    return checkpoint(members.join(totals_for_join(members, "basket", size=F.count("*")), "basket"))
 
 
 def frequent_sets(facts: DataFrame, min_baskets: int = MIN_BASKETS, min_support: Fraction = MIN_SUPPORT) -> DataFrame:

@@ -1,47 +1,45 @@
-"""Proposing a category for products that have none, from the words in their names."""
+"""Proposing a category for products that have none, from the words in their names.
+
+The model is multinomial naive Bayes, kept as a table of counts per word and category and applied by a join. So any
+number of words and categories can be learned.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.text import has_text
 from starcart.model import UNKNOWN_CATEGORY
+from starcart.operators.skew import lookup_join
 from starcart.workspace import checkpoint
 
-# Products whose sku ends like this are kept out of training, so that accuracy can be measured on them.
-TEST_SKU_ENDINGS = ("0", "1", "2")
-
-# The model has one weight per category and word. Its vocabulary is sized to keep it at 32 MB.
-MAX_WEIGHTS = 4_000_000
 SMOOTHING = 0.3
 
+# Decimal log odds add up alike in any order.
+_LOG_ODDS = "DECIMAL(12,8)"
 
-def propose_categories(catalog: DataFrame) -> DataFrame:
+
+def propose_categories(catalog: DataFrame, held_out: Column | None = None) -> DataFrame:
     """One row per named product: its `known_category`, its `role` in training, and a `predicted_category`.
 
-    The role is 'train', 'test' or 'unlabeled'. Predictions are null only if there is nothing to train on.
+    The role is 'unlabeled', 'test' if the product's `sku` is `held_out` to measure accuracy, or else 'train'. The
+    likeliest of the categories that share a word with the name is predicted, or the largest if none does. Predictions
+    are null only if there is nothing to train on.
     """
-    products = _products(catalog)
-    # The empty word is in every name, so even names without letters give the model a feature.
-    words = F.array_union(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0), F.array(F.lit("")))
+    products = _products(catalog, F.lit(False) if held_out is None else held_out)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0))
     worded = checkpoint(products.withColumn("words", words))
-    train = worded.where(F.col("role") == "train")
-    if train.isEmpty():
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
-    return _fit(train).transform(worded).select(*products.columns, "predicted_category")
+    train = worded.where(F.col("role") == "train").select(F.col("known_category").alias("category"), "words")
+    sizes = train.groupBy("category").agg(F.count("*").alias("products"), F.sum(F.array_size("words")).alias("length"))
+
+    largest = sizes.agg(_best("products")).scalar()
+    predicted = lookup_join(worded, _likeliest(worded.select("name", "words").distinct(), train, sizes), "name", "left")
+    return predicted.select(*products.columns, F.coalesce("category", largest).alias("predicted_category"))
 
 
-def _products(catalog: DataFrame) -> DataFrame:
+def _products(catalog: DataFrame, held_out: Column) -> DataFrame:
     name, category = F.col("name"), F.col("category")
-    role = (
-        F.when(F.col("known_category").isNull(), "unlabeled")
-        .when(F.substring("sku", -1, 1).isin(*TEST_SKU_ENDINGS), "test")
-        .otherwise("train")
-    )
     return (
         catalog.where(has_text(F.col("sku")))
         .groupBy("sku")
@@ -50,16 +48,23 @@ def _products(catalog: DataFrame) -> DataFrame:
             F.min(F.when(~category.isin("", UNKNOWN_CATEGORY), category)).alias("known_category"),
         )
         .where(name.isNotNull())
-        .withColumn("role", role)
+        .withColumn("role", F.when(F.isnull("known_category"), "unlabeled").when(held_out, "test").otherwise("train"))
     )
 
 
-def _fit(train: DataFrame) -> PipelineModel:
-    """Multinomial naive Bayes, which needs only counts and so trains in one pass."""
-    labels = StringIndexer(inputCol="known_category", outputCol="label").fit(train)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(MAX_WEIGHTS // len(labels.labels), 1)),
-        NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(train))
+def _likeliest(names: DataFrame, train: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `category` of each name. Only the words that a category has seen need a row: the others all weigh alike."""
+    counts = checkpoint(train.select("category", F.explode("words").alias("word")).groupBy("word", "category").count())
+    matches = names.select("name", F.explode("words").alias("word")).join(counts, "word")
+    gain = F.sum(F.log1p(F.col("count") / SMOOTHING).cast(_LOG_ODDS)).alias("gain")
+    known = matches.groupBy("name").agg(F.count_distinct("word").alias("known_words"))
+
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    score = F.log("products") + F.col("gain") - F.col("known_words") * F.log(F.col("length") / SMOOTHING + vocabulary)
+    candidates = lookup_join(matches.groupBy("name", "category").agg(gain).join(known, "name"), sizes, "category")
+    return candidates.withColumn("score", score).groupBy("name").agg(_best("score").alias("category"))
+
+
+def _best(figure: str) -> Column:
+    """Aggregate: the category with the highest figure, and of equal ones the first."""
+    return F.min_by("category", F.struct(-F.col(figure), "category"))

@@ -11,35 +11,32 @@ from pyspark.sql import functions as F
 
 from starcart.functions.money import or_zero, ratio
 from starcart.functions.times import month_label
-from starcart.operators.skew import hot_keys, lookup_join
+from starcart.operators.skew import lookup_join
 from starcart.workspace import checkpoint
 
-# Priced lines of orders whose id ends like this are kept out of training, so that accuracy can be measured on them.
-TEST_ORDER_ENDING = "0"
-
 # The model counts as this many lines when it is blended with the prices seen for the very sku, currency and month.
 MODEL_WEIGHT = 2
 
 
-def estimate_prices(facts: DataFrame) -> DataFrame:
+def estimate_prices(facts: DataFrame, held_out: Column | None = None) -> DataFrame:
     """Per sku, currency and month: its unpriced and held-out lines, and the `estimated_price` of one unit.
 
-    A sku that never had a price gets the typical level. Estimates are null only if no line is left to learn from.
+    All priced lines teach the model, but for those `held_out` to measure its accuracy. A sku that never had a price
+    gets the typical level. Estimates are null only if no line is left to learn from.
     """
-    cells = checkpoint(_cells(facts))
-    hot_skus, hot_markets = hot_keys(cells, "sku"), hot_keys(cells, "market")
+    cells = checkpoint(_cells(facts, F.lit(False) if held_out is None else held_out))
 
     # One pass of backfitting on log prices: rough levels give the factors, which give the final levels.
     rough_levels = cells.groupBy("sku").agg(_mean_beyond(F.lit(0)).alias("level"))
-    levelled = lookup_join(cells, rough_levels, "sku", hot=hot_skus)
+    levelled = lookup_join(cells, rough_levels, "sku")
     factors = checkpoint(levelled.groupBy("market").agg(or_zero(_mean_beyond(F.col("level"))).alias("factor")))
-    placed = lookup_join(cells, factors, "market", hot=hot_markets)
+    placed = cells.join(factors, "market")
     levels = checkpoint(placed.groupBy("sku").agg(_mean_beyond(F.col("factor")).alias("level")))
 
     modelled = F.coalesce("level", levels.agg(F.avg("level")).scalar()) + F.col("factor")
     blended = (F.col("log_sum") + MODEL_WEIGHT * modelled) / (F.col("lines") + MODEL_WEIGHT)
     in_cents = F.round(F.exp(blended), 2)
-    return lookup_join(placed, levels, "sku", hot=hot_skus).select(
+    return placed.join(levels, "sku").select(
         "sku",
         "currency",
         "month_label",
@@ -49,10 +46,9 @@ def estimate_prices(facts: DataFrame) -> DataFrame:
     )
 
 
-def _cells(facts: DataFrame) -> DataFrame:
+def _cells(facts: DataFrame, held_out: Column) -> DataFrame:
     """All that the model needs of the facts: per cell, the training `lines` and the sum of their log prices."""
     priced = or_zero("price") > 0
-    held_out = F.col("order_id").endswith(TEST_ORDER_ENDING)
     log_price = F.when(priced & ~held_out, F.log("price").cast("DECIMAL(8,6)"))
     return (
         facts.groupBy("sku", "currency", F.trunc("order_date", "month").alias("month"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcart.insights.accounts import linked_accounts
 from starcart.insights.baskets import central_products, frequent_sets
@@ -34,13 +35,14 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every named product, learned from the names of the others."""
-    return propose_categories(read_table(spark, data_dir, "product_catalog"))
+    """A category for every named product, learned from those whose sku does not end in 0, 1 or 2."""
+    held_out = F.substring("sku", -1, 1).isin("0", "1", "2")
+    return propose_categories(read_table(spark, data_dir, "product_catalog"), held_out)
 
 
 def impute_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated unit price per sku, currency and month."""
-    return estimate_prices(read_facts(spark, data_dir))
+    """An estimated unit price per sku, currency and month, learned from the lines whose order id does not end in 0."""
+    return estimate_prices(read_facts(spark, data_dir), held_out=F.col("order_id").endswith("0"))
 
 
 def recommend_products(spark: SparkSession, data_dir: str, before: dt.date | None = HOLDOUT_START) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcart.functions.money import or_zero, ratio
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import hot_keys, lookup_join, with_group_values
+from starcart.operators.skew import totals_for_join
 from starcart.workspace import checkpoint
 
 LIST_LENGTH = 10
@@ -29,19 +29,16 @@ MIN_CONFIDENCE = 0.01
 # Imagined sightings that lead nowhere, so that a product seen three times does not look certain.
 PRIOR_SIGHTINGS = 20
 
-# The history of a shared account, such as a guest checkout, is cut into strands of about this many products.
-_STRAND_LENGTH = 10_000
-
 
 def recommend(facts: DataFrame, before: dt.date | None = None, length: int = LIST_LENGTH) -> DataFrame:
     """Per user, `length` skus by `position`, fewer only if fewer are left. Learns from order dates `before` a day."""
     if before is not None:
         facts = facts.where(F.col("order_date") < before.isoformat())
-    purchases = checkpoint(_purchases(facts))
+    purchases = checkpoint(first_purchases(facts))
     popularity = checkpoint(_popularity(purchases))
     rules = checkpoint(_rules(purchases, popularity))
 
-    by_rule = lookup_join(purchases, rules, "sku").select("user_id", "owned", F.inline("rules"))
+    by_rule = purchases.join(rules, "sku").select("user_id", "owned", F.inline("rules"))
     already_owned = purchases.select("user_id", "sku", F.lit(True).alias("is_owned"))
     score = F.max("share") + or_zero(ratio(F.sum("confidence"), F.max("owned")))
     scored = (
@@ -55,14 +52,22 @@ def recommend(facts: DataFrame, before: dt.date | None = None, length: int = LIS
     return scored.select("user_id", position.alias("position"), "sku").where(F.col("position") <= length)
 
 
-def _purchases(facts: DataFrame) -> DataFrame:
-    """When each user first bought each sku, how many skus they have `owned`, and the `strand` of their history."""
+def first_purchases(facts: DataFrame) -> DataFrame:
+    """Per user and sku: the `turn` in which they first bought it, from 1, and how many skus they have `owned`.
+
+    The history of a shared account, such as a guest checkout, is numbered by many tasks.
+    """
     firsts = facts.groupBy("user_id", "sku").agg(F.min("created_at").alias("first_bought"))
-    return (
-        with_group_values(firsts, "user_id", {"owned": F.count("*")}, hot_keys(facts, "user_id"))
-        .withColumn("strands", F.ceil(F.col("owned") / _STRAND_LENGTH))
-        .withColumn("strand", F.pmod(F.xxhash64("sku"), "strands"))
-    )
+    numbered = number_rows(checkpoint(firsts), ["user_id", "first_bought", F.xxhash64("user_id", "sku")], "serial")
+    spans = totals_for_join(numbered, "user_id", first=F.min("serial"), owned=F.count("*"))
+    turn = (F.col("serial") - F.col("first") + 1).alias("turn")
+    return numbered.join(spans, "user_id").select("user_id", "sku", turn, "owned")
+
+
+def successions(purchases: DataFrame) -> DataFrame:
+    """Each `sku` of `first_purchases` with the `other` that its buyer took up next."""
+    following = purchases.select("user_id", (F.col("turn") - 1).alias("turn"), F.col("sku").alias("other"))
+    return purchases.join(following, ["user_id", "turn"]).select("sku", "other")
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
@@ -74,13 +79,11 @@ def _popularity(purchases: DataFrame) -> DataFrame:
 
 def _rules(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per sku, the array of its `rules`. The minimum confidence bounds their number."""
-    in_turn = Window.partitionBy("user_id", "strand").orderBy("first_bought", F.xxhash64("user_id", "sku"))
     both_ways = F.array(F.struct("sku", "other"), F.struct(F.col("other").alias("sku"), F.col("sku").alias("other")))
     # A purchase has at most two neighbours. Decimal confidences add up alike in any order.
     confidence = (F.col("count") / (2 * F.col("buyers") + PRIOR_SIGHTINGS)).cast("DECIMAL(7,6)")
     return (
-        purchases.select("sku", F.lead("sku").over(in_turn).alias("other"))
-        .dropna()
+        successions(purchases)
         .select(F.inline(both_ways))
         .groupBy("sku", "other")
         .count()
@@ -96,10 +99,6 @@ def _rules(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
 
 def _by_popularity(purchases: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
     """For each user the most popular skus, so many that `length` are left even if they own all the others."""
-    last_rank = F.col("owned") + length
-    ranks = (
-        purchases.select("user_id", "owned", "strands", "strand")
-        .distinct()
-        .select("user_id", F.explode(F.sequence(F.col("strand") + 1, last_rank, "strands")).alias("rank"))
-    )
-    return lookup_join(ranks, popularity, "rank").select("user_id", "sku", "share")
+    last_rank = F.when(F.col("turn") == F.col("owned"), F.col("turn") + length).otherwise(F.col("turn"))
+    ranks = purchases.select("user_id", F.explode(F.sequence("turn", last_rank)).alias("rank"))
+    return ranks.join(popularity, "rank").select("user_id", "sku", "share")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcart.functions.money import or_zero
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import hot_keys, lookup_join, split_hot, with_group_values
+from starcart.operators.skew import HotKeys, hot_keys, lookup_join, split_hot, with_group_values
 from starcart.workspace import cached, checkpoint, partition_count, run_together
 
 # Up to this many items, their scores (24 bytes each) are broadcast and the baskets never move.
@@ -32,9 +32,8 @@ def item_centrality(
     nodes = checkpoint(number_rows(described, [F.desc("strength"), "item"], "node"))
     total, isolated = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     is_anchor = F.col("basket").eqNullSafe(F.col("anchor.basket")).alias("is_anchor")
-    linked = checkpoint(
-        lookup_join(members.where(F.col("size") > 1), nodes, "item").select("basket", "size", "node", is_anchor)
-    )
+    shared = members.where(F.col("size") > 1)
+    linked = checkpoint(shared.join(nodes, "item").select("basket", "size", "node", is_anchor))
 
     floors = _score_floors(max(total, 1), isolated, damping, steps)
     start = nodes.select("node", "strength", F.lit(floors[0]).alias("score"))
@@ -63,22 +62,19 @@ def _score_floors(total: int, isolated: int, damping: float, steps: int) -> list
 def _propagate(linked: DataFrame, scores: DataFrame, floors: list[float], damping: float, broadcast: bool) -> DataFrame:
     """In each step, every item puts its score per link into each of its baskets and takes what the others put in."""
     hot_baskets = hot_keys(linked, "basket")
-    hot_nodes = [] if broadcast else hot_keys(linked, "node")
 
-    def pooled(members: DataFrame, scores: DataFrame, hot: list) -> DataFrame:
-        if broadcast:
-            scored = members.join(F.broadcast(scores), "node")
-        else:
-            scored = lookup_join(members, scores, "node", hot=hot_nodes)
+    def pooled(members: DataFrame, scores: DataFrame, hot: HotKeys) -> DataFrame:
+        scored = members.join(F.broadcast(scores) if broadcast else scores, "node")
         stakes = scored.withColumn("stake", F.try_divide("score", "strength"))
         return with_group_values(stakes, "basket", {"pool": F.sum("stake")}, hot)
 
-    giant, usual = split_hot(linked.select("basket", "node"), "basket", hot_baskets)
+    members = linked.select("basket", "node")
+    giant, usual = (members.limit(0), members) if hot_baskets is None else split_hot(members, "basket", hot_baskets)
     usual = usual.repartition(partition_count(linked), "basket").sortWithinPartitions("basket")
     with cached(giant), cached(usual):
         for floor in floors:
-            pools = pooled(usual, scores, [])
-            if hot_baskets:
+            pools = pooled(usual, scores, None)
+            if hot_baskets is not None:
                 pools = pools.unionByName(pooled(giant, scores, hot_baskets))
             score = floor + damping * F.sum(F.col("pool") - F.col("stake"))
             scores = checkpoint(pools.groupBy("node", "strength").agg(score.alias("score")))
@@ -89,8 +85,11 @@ def _reach_beyond_anchor(linked: DataFrame) -> DataFrame:
     """Per node, the exact number of nodes in its baskets, less those in its anchor: its largest basket, if giant.
 
     Each basket becomes a sparse bitmap, 64 nodes to a word, and a node's bitmaps are combined with OR. An anchor's
-    size is known, so it is only subtracted, and one giant basket costs no more than its size.
+    size is known, so it is only subtracted, and one giant basket costs no more than its size. Equal baskets count
+    once, and of the nodes that lie in just the same baskets, one is counted for all.
     """
+    linked = checkpoint(lookup_join(linked, _twins(linked, "basket", "node").where("basket = twin"), "basket", "semi"))
+    twins = checkpoint(_twins(linked, "node", "basket"))
     block = F.floor(F.col("node") / _WORD_BITS).alias("block")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _WORD_BITS).cast("int"))
     words = linked.groupBy("basket", "size", block).agg(F.bit_or(bit).alias("word"))
@@ -99,15 +98,25 @@ def _reach_beyond_anchor(linked: DataFrame) -> DataFrame:
     slices = F.ceil(F.col("size") / _GIANT_BASKET)
     met = (
         linked.where(~F.col("is_anchor"))
+        .join(twins.where("node = twin"), "node", "left_semi")
         .select("basket", "node", (F.col("node") % slices).alias("slice"))
         .join(words.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))), ["basket", "slice"])
         .groupBy("node", "block")
         .agg(F.bit_or("word").alias("met"))
     )
     beyond_anchor = F.col("met").bitwiseAND(F.bitwise_not(or_zero("word")))
-    return (
+    reach = (
         met.join(linked.where("is_anchor").select("node", "basket"), "node", "left")
         .join(words.where(F.col("size") > _GIANT_BASKET), ["basket", "block"], "left")
-        .groupBy("node")
+        .groupBy(F.col("node").alias("twin"))
         .agg(F.sum(F.bit_count(beyond_anchor)).alias("reach"))
     )
+    return lookup_join(twins, reach, "twin").drop("twin")
+
+
+def _twins(linked: DataFrame, key: str, member: str) -> DataFrame:
+    """Each `key` with the greatest `twin` that has the same members, as told by a 128-bit digest."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(f"half_{half}") for half in range(2)]
+    digests = linked.groupBy(key).agg(F.struct(*halves).alias("digest"))
+    greatest = digests.groupBy("digest").agg(F.max(key).alias("twin"))
+    return lookup_join(digests, greatest, "digest").drop("digest")

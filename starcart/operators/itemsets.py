@@ -1,52 +1,49 @@
 """Exact frequent itemsets for baskets of any size.
 
 Sets grow one item at a time, and only frequent sets grow further. Long baskets would swamp that, as they do the prefix
-trees of FP-growth, so they take part in it only with items that are frequent among long baskets alone. Any other item
-is in too few long baskets to make a set frequent there. Its frequent sets therefore turn up in short baskets, and the
-long ones are merely looked up to complete their counts.
+trees of FP-growth. But a set cannot be frequent through fewer baskets than the threshold, so each item is held back
+from its longest baskets, just fewer than that many. Its frequent sets still turn up in its other baskets, and the
+longest are merely looked up to complete their counts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import lookup_join
 from starcart.workspace import checkpoint
 
-# A basket with more items than this is long. So a short one offers each of its sets fewer than this many extensions.
+# No item is held back from a basket of up to this many, which offers each of its sets fewer than that many extensions.
 LONG_BASKET = 16
 
 # While the frequent sets of one size hold no more item codes than this, they are broadcast and the baskets stay put.
 MAX_BROADCAST_CODES = 2_000_000
 
+# A basket that has to be expanded all the same starts its sets in slices of so many items, each in any task.
+_FIRST_ITEMS_PER_SLICE = 64
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, long_basket: int = LONG_BASKET) -> DataFrame:
     """All sets of two or more items that at least `min_baskets` baskets hold: sorted `items`, and their `baskets`.
 
     `members` has one row per `basket` and `item`, with the basket's `size`. It is read several times.
     """
-    members = members.withColumn("is_long", F.col("size") > long_basket)
-    counted = members.groupBy("item").agg(F.count("*").alias("baskets"), F.count_if("is_long").alias("long_baskets"))
-    # In this order, a set has an item that long baskets hold back exactly if its first item is one.
-    codes = checkpoint(
-        number_rows(counted.where(F.col("baskets") >= min_baskets), ["long_baskets", "baskets", "item"], "code")
-    )
-    held_back = F.col("is_long") & (F.col("long_baskets") < min_baskets)
-    coded = checkpoint(lookup_join(members, codes, "item").select("basket", "code", "is_long", held_back.alias("held")))
-    slack = codes.where(F.col("long_baskets").between(1, min_baskets - 1)).select("code", "long_baskets")
-    long_members = coded.where("is_long").select("basket", "code")
-
-    baskets = coded.where(~F.col("held")).groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))
-    holders = _with_room(_grow(baskets.withColumn("itemset", F.array().cast("ARRAY<BIGINT>"))))
-    levels = []
+    # In this order, a basket holds back an item of a set exactly if it holds back the first.
+    limits = _size_limits(members, min_baskets, long_basket)
+    codes = checkpoint(number_rows(limits, ["size_limit", "baskets", "item"], "code"))
+    is_held = (F.col("size") > F.col("size_limit")).alias("is_held")
+    coded = checkpoint(members.join(codes, "item").select("basket", "code", is_held))
+    slack, held = codes.where(F.col("held") > 0).select("code", "held"), coded.where("is_held").drop("is_held")
+    holding_back = checkpoint(coded.join(held.select("basket"), "basket", "left_semi").drop("is_held"))
+
+    holders, levels = _first_items(coded.where(~F.col("is_held"))), []
     while True:
         grown = _grow(holders)
         counts = grown.groupBy("itemset").agg(F.count("*").alias("baskets"))
-        frequent = _frequent(counts, slack, long_members, min_baskets)
+        frequent = _frequent(counts, slack, held, holding_back, min_baskets)
         levels.append(frequent)
         code_count = frequent.count() * (len(levels) + 1)
         if not code_count:
@@ -55,6 +52,34 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, long_basket: int = L
         holders = checkpoint(_with_room(grown.join(survivors, "itemset", "left_semi")))
 
 
+def _size_limits(members: DataFrame, min_baskets: int, long_basket: int) -> DataFrame:
+    """Per frequent item: its `baskets`, the size of the longest in which it stays, and from how many it is `held`."""
+    per_size = members.groupBy("item", F.greatest("size", F.lit(long_basket)).alias("size")).count()
+    no_shorter = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("size")))
+    stays = F.col("no_shorter") >= min_baskets
+    return (
+        per_size.withColumn("no_shorter", no_shorter)
+        .groupBy("item")
+        .agg(
+            F.sum("count").alias("baskets"),
+            F.max(F.when(stays, F.col("size"))).alias("size_limit"),
+            F.sum(F.when(~stays, F.col("count"))).alias("held"),
+        )
+        .where(F.col("baskets") >= min_baskets)
+    )
+
+
+def _first_items(members: DataFrame) -> DataFrame:
+    """Each item of each basket as an `itemset`, with the later items of the basket as its `rest`."""
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))
+    starts = F.explode(F.sequence(F.lit(0), F.array_size("rest") - 1, F.lit(_FIRST_ITEMS_PER_SLICE))).alias("start")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = baskets.where(F.array_size("rest") > 1).select("*", starts).repartition(tasks, "basket", "start")
+    firsts = F.posexplode(F.slice("rest", F.col("start") + 1, _FIRST_ITEMS_PER_SLICE)).alias("offset", "code")
+    index = (F.col("start") + F.col("offset")).alias("index")
+    return _with_room(slices.select("*", firsts).select(F.array("code").alias("itemset"), "rest", index))
+
+
 def _grow(holders: DataFrame) -> DataFrame:
     """Extend each basket's `itemset` by each of the later items that the basket has in `rest`."""
     extensions = holders.select("itemset", "rest", F.posexplode("rest").alias("index", "code"))
@@ -67,20 +92,22 @@ def _with_room(grown: DataFrame) -> DataFrame:
     return grown.where(remaining > 0).select("itemset", F.slice("rest", F.col("index") + 2, remaining).alias("rest"))
 
 
-def _frequent(counts: DataFrame, slack: DataFrame, long_members: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete `counts` with the long baskets that held a set's first item back, and keep the frequent sets."""
+def _frequent(
+    counts: DataFrame, slack: DataFrame, held: DataFrame, holding_back: DataFrame, min_baskets: int
+) -> DataFrame:
+    """Complete `counts` with the baskets that `held` a set's first item back, and keep the frequent sets."""
     hopeful = checkpoint(
         counts.withColumn("code", F.get("itemset", 0))
         .join(slack, "code", "left")
-        .where(F.col("baskets") + F.coalesce("long_baskets", F.lit(0)) >= min_baskets)
+        .where(F.col("baskets") + F.coalesce("held", F.lit(0)) >= min_baskets)
     )
-    incomplete = hopeful.where(F.col("long_baskets").isNotNull())
+    incomplete = hopeful.where(F.col("held").isNotNull())
     if incomplete.isEmpty():
         return hopeful.select("itemset", "baskets")
     in_long_baskets = (
-        incomplete.join(long_members, "code")
+        incomplete.join(held, "code")
         .select("itemset", "basket", F.explode(F.slice("itemset", 2, F.array_size("itemset"))).alias("code"))
-        .join(long_members, ["basket", "code"], "left_semi")
+        .join(holding_back, ["basket", "code"], "left_semi")
         .groupBy("itemset", "basket")
         .count()
         .where(F.col("count") == F.array_size("itemset") - 1)

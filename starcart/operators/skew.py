@@ -1,82 +1,70 @@
-"""Joins and per-group values that stay balanced when a few keys hold a large part of all rows.
+"""Joins and per-group values that stay balanced when some keys hold a large part of all rows.
 
-Rows are split by key. Those of hot keys are never shuffled by that key: the one row they need is broadcast to them.
-All others take the ordinary shuffle, in which no group is then large. The split decides only where a row is
-processed, never what comes out, and without hot keys the plan is the plain one.
+Spark splits a skewed join by itself, but never a window. So joins are only written in the form that it can split,
+while the rows of hot keys leave the window and get their group's values by such a join. However many keys are hot,
+they stay in a table. The split decides only where a row is processed, and without hot keys the plan is the plain one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcart.workspace import checkpoint
+
 HOT_ROWS_SETTING = "spark.starcart.skew.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Bounds what is broadcast. A key that misses this list holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 # Keys are counted on a sample that shows a key at the threshold about this many times.
 _SIGHTINGS = 200
 
+# A table with one column of keys, or None if no key is hot.
+HotKeys = DataFrame | None
+
 
 def hot_row_threshold(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key` with too many rows for one task, from one pass over that column."""
     threshold = hot_row_threshold(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
     seen = rows.select(key).dropna().sample(fraction=fraction, seed=0).groupBy(key).count()
-    hottest = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+    hot = checkpoint(seen.where(F.col("count") >= threshold * fraction).select(key))
+    return None if hot.isEmpty() else hot
 
 
-def totals_for_join(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """One row of `aggregates` per `key`, to be joined with rows among which that key may be hot.
+def totals_for_join(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """One row of `aggregates` per `key`, to be joined with rows among which that key may be hot."""
+    return _shuffled_anew(rows.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()]), key)
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. The second grouping column changes no
-    group, but keeps the join from sharing the aggregate's shuffle.
-    """
-    totals = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(key, F.hash(key)).agg(F.count("*"), *totals).select(key, *aggregates)
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, among which a key may be hot, to a `lookup` that may have just been grouped by that key."""
+    return _shuffled_anew(rows.join(_shuffled_anew(lookup, key), key, how), key)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
-) -> DataFrame:
-    """Join `rows` to a `lookup` that has at most one row per key.
+def _shuffled_anew(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but without what Spark knows of their partitioning by `key`.
 
-    `how` is 'inner', 'left', 'right', 'left_semi' or 'left_anti'. Pass `hot` where the hot keys are known already or
-    are cheaper to find in an earlier table; for a right join each of them must occur in `rows`.
+    Spark splits a skewed join only if both sides come straight from a shuffle, and nothing after it relies on
+    its partitioning.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, key, how)
-    hot_rows, other_rows = split_hot(rows, key, hot)
-    hot_lookup, other_lookup = split_hot(lookup, key, hot)
-    joined_in_place = hot_rows.join(F.broadcast(hot_lookup), key, "inner" if how == "right" else how)
-    return other_rows.join(other_lookup, key, how).unionByName(joined_in_place)
+    return rows.withColumn(key, F.element_at(F.array(key), 1))
 
 
-def with_group_values(
-    rows: DataFrame, key: str, aggregates: dict[str, Column], hot: Sequence | None = None
-) -> DataFrame:
+def with_group_values(rows: DataFrame, key: str, aggregates: dict[str, Column], hot: HotKeys) -> DataFrame:
     """Add to each row the `aggregates` of all rows with its key."""
-    hot = hot_keys(rows, key) if hot is None else hot
     windowed = {name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()}
-    if not hot:
+    if hot is None:
         return rows.withColumns(windowed)
     hot_rows, other_rows = split_hot(rows, key, hot)
-    per_hot_key = hot_rows.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return other_rows.withColumns(windowed).unionByName(hot_rows.join(F.broadcast(per_hot_key), key))
+    return other_rows.withColumns(windowed).unionByName(hot_rows.join(totals_for_join(hot_rows, key, **aggregates), key))
 
 
-def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with a hot key, and all the others."""
-    is_hot = F.col(key).isin(list(hot))
-    return rows.where(is_hot), rows.where(~is_hot | F.col(key).isNull())
+    hot_rows, other_rows = (_shuffled_anew(rows.join(hot, key, how), key) for how in ("left_semi", "left_anti"))
+    return hot_rows.select(*rows.columns), other_rows.select(*rows.columns)

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.functions.times import hour_number
-from starcart.operators.skew import split_hot
+from starcart.operators.skew import HotKeys, split_hot
 
 
-def validity_periods(observations: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def validity_periods(observations: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Turn observations into versions: a version starts wherever `state` differs from the key's previous one.
 
     `observations` has `key`, `valid_from` and a non-null `state`, with one row per key and time. The result keeps the
     rows that start a version and adds `version_no` from 1 and `valid_to`, the start of the next version.
     """
-    if not hot:
+    if hot is None:
         return _periods_within(observations, [key])
     hot_rows, other_rows = split_hot(observations, key, hot)
     return _periods_within(other_rows, [key]).unionByName(_periods_by_hour(hot_rows, key))
@@ -74,13 +74,13 @@ def _periods_by_hour(observations: DataFrame, key: str) -> DataFrame:
     )
 
 
-def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str, hot: Sequence) -> DataFrame:
+def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str, hot: HotKeys) -> DataFrame:
     """Add to each event the `value` of its key's latest change at or before the event's `time`, else null.
 
     `changes` has `key`, `time` and a non-null `value`, with one row per key and time; keys are never null. Events
     and changes are merged in time order instead of being paired, so the work is linear in both.
     """
-    if not hot:
+    if hot is None:
         return _carry_forward(events, changes, [key], time, value)
     (hot_events, other_events), (hot_changes, other_changes) = split_hot(events, key, hot), split_hot(changes, key, hot)
     by_hour = as_of_by_hour(hot_events, hot_changes, [key], time, value)

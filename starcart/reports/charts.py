@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starcart.functions.money import or_zero
 from starcart.model import Star
-from starcart.reports.customers import country_shares
+from starcart.reports.customers import country_shares, order_summaries
 from starcart.reports.products import top_products, top_skus
-from starcart.reports.sales import monthly_orders, sales_by_day, units_histogram, value_histogram
+from starcart.reports.sales import order_count_per_month, sales_by_day, units_histogram, value_histogram
 from starcart.sinks.curated import CuratedFolder
+from starcart.workspace import store
 
 CHART_SCHEMA = "chart STRING, position INT, label STRING, value DOUBLE"
 
@@ -29,25 +30,26 @@ def export_charts(spark: SparkSession, curated_dir: str, save_dir: str) -> DataF
 
 
 def chart_points(star: Star) -> DataFrame:
-    """One row per point of every chart. A report that feeds several charts is computed once."""
-    facts = star.fact_order
-    days = _in_calendar_order(sales_by_day(facts), "order_date")
-    months = _in_calendar_order(monthly_orders(facts), "month_label")
+    """One row per point of every chart. The facts are read twice: to add them up per order, and per sku."""
+    per_sku = star.fact_order.groupBy("sku").agg(F.sum("qty").alias("qty"), F.sum("line_total").alias("line_total"))
+    summaries, skus = store(order_summaries(star.fact_order), "order_summaries"), store(per_sku, "sku_totals")
+    days = _in_calendar_order(sales_by_day(summaries), "order_date")
+    months = _in_calendar_order(order_count_per_month(summaries), "month_label")
     charts = [
         _points(days, "order_date", daily_revenue=or_zero("total_revenue"), daily_orders=F.col("total_orders")),
-        _points(top_products(facts, star.dim_product), "label", top_products=F.col("total_revenue")),
+        _points(top_products(skus, star.dim_product), "label", top_products=F.col("total_revenue")),
         _points(
-            country_shares(star.dim_user, facts),
+            country_shares(star.dim_user, summaries),
             "country",
             country_revenue=F.col("total_revenue"),
             country_users=F.col("total_users"),
             country_orders=F.col("total_orders"),
             country_avg_order_value=F.col("avg_order_value"),
         ),
-        _points(_in_bin_order(units_histogram(facts)), "bin", items_histogram=F.col("order_count")),
-        _points(_in_bin_order(value_histogram(facts)), "bin", value_histogram=F.col("order_count")),
+        _points(_in_bin_order(units_histogram(summaries)), "bin", items_histogram=F.col("order_count")),
+        _points(_in_bin_order(value_histogram(summaries)), "bin", value_histogram=F.col("order_count")),
         _points(months, "month_label", monthly_orders=F.col("total_orders")),
-        _points(top_skus(facts), "sku", top_skus=F.col("total_qty")),
+        _points(top_skus(skus), "sku", top_skus=F.col("total_qty")),
     ]
     return reduce(DataFrame.unionByName, charts)
 

@@ -9,57 +9,55 @@ from starcart.functions.money import money_sum, or_zero, ratio
 from starcart.functions.text import percent_label
 from starcart.functions.times import month_label
 from starcart.operators.ranking import number_rows
-from starcart.operators.skew import lookup_join
 from starcart.star.facts import latest_version_lines
+from starcart.workspace import checkpoint
 
 
-def _country_totals(users: DataFrame, facts: DataFrame) -> DataFrame:
-    """What a left join of users to their lines adds up to per country, without making that join.
+def order_summaries(facts: DataFrame) -> DataFrame:
+    """The lines added up per order, user and date. `qty`, `line_total` and `amount` aggregate on as the lines' do."""
+    return facts.groupBy("order_id", "user_id", "order_date").agg(
+        F.sum("qty").alias("qty"),
+        F.sum("line_total").alias("line_total"),
+        F.max("amount").alias("amount"),
+        F.sum("amount").alias("amounts"),
+        F.count("amount").alias("valued_lines"),
+    )
+
 
-    Money is added up per user first, and counts once for each of the user's dimension rows.
+def _country_totals(users: DataFrame, summaries: DataFrame) -> DataFrame:
+    """What a left join of users to their lines adds up to per country, from one pass over their `order_summaries`.
+
+    Money counts once for each of the user's dimension rows. An order may be stored under several users.
     """
     listed = users.groupBy("user_id", "country").agg(F.count("*").alias("copies"))
-    spent = facts.groupBy("user_id").agg(
-        F.sum("line_total").alias("revenue"), F.sum("amount").alias("amounts"), F.count("amount").alias("valued_lines")
-    )
-    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("revenue", "amounts", "valued_lines")]
+    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("line_total", "amounts", "valued_lines")]
     return (
-        listed.join(spent, "user_id", "left")
-        .select("country", "user_id", *weighted)
-        .unionByName(_orders_per_country(users, facts), allowMissingColumns=True)
+        summaries.join(listed, "user_id")
+        .select("country", "order_id", *weighted)
+        .unionByName(listed.select("country", "user_id"), allowMissingColumns=True)
         .groupBy("country")
         .agg(
             F.count("user_id").alias("total_users"),
-            or_zero(F.sum("orders")).alias("total_orders"),
-            money_sum("revenue").alias("total_revenue"),
+            F.count_distinct("order_id").alias("total_orders"),
+            money_sum("line_total").alias("total_revenue"),
             ratio(F.sum("amounts"), F.sum("valued_lines")).alias("avg_order_value"),
         )
     )
 
 
-def _orders_per_country(users: DataFrame, facts: DataFrame) -> DataFrame:
-    """Distinct orders, which cannot be added up per user because an order may be stored under several.
-
-    Countries travel as sets, so a user listed in many does not multiply the shuffle. The struct keeps a null country.
-    """
-    homes = users.groupBy("user_id").agg(F.sort_array(F.collect_set(F.struct("country"))).alias("homes"))
-    placed = lookup_join(facts.select("user_id", "order_id"), homes, "user_id")
-    per_order = placed.groupBy("order_id").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
-    return per_order.select(F.inline("homes")).groupBy("country").agg(F.count("*").alias("orders"))
-
-
 def users_by_country(users: DataFrame, facts: DataFrame) -> DataFrame:
     """Users, orders and revenue per country, users without orders included. Countries without revenue come first.
 
     `avg_order_value` averages the order's amount over lines.
     """
-    return _country_totals(users, facts).orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("country"))
+    totals = _country_totals(users, order_summaries(facts))
+    return totals.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("country"))
 
 
-def country_shares(users: DataFrame, facts: DataFrame) -> DataFrame:
+def country_shares(users: DataFrame, summaries: DataFrame) -> DataFrame:
     """The chart form of `users_by_country`: known countries by `position` in revenue, with their share of users."""
-    known = _country_totals(users.dropna(subset=["country"]), facts)
-    filled = known.withColumn("total_revenue", or_zero("total_revenue"))
+    known = _country_totals(users.dropna(subset=["country"]), summaries)
+    filled = checkpoint(known.withColumn("total_revenue", or_zero("total_revenue")))
     ranked = number_rows(filled, [F.desc("total_revenue"), "country"], "position")
     share = ratio(F.col("total_users"), ranked.agg(F.sum("total_users")).scalar())
     shared = ranked.select(F.col("position").cast("int"), *known.columns, share.alias("user_share"))

@@ -17,7 +17,12 @@ def report_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per calendar month."""
-    return sales.monthly_orders(read_facts(spark, data_dir))
+    return sales.order_count_per_month(read_facts(spark, data_dir))
+
+
+def order_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same months, earliest first, with their number as `total_order_count`."""
+    return sales.order_count_per_month(read_facts(spark, data_dir)).toDF("month_label", "total_order_count")
 
 
 def report_order_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,8 @@ def report_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_user_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries by revenue, with their share of all users."""
-    return customers.country_shares(read_table(spark, data_dir, "mart_dim_user"), read_facts(spark, data_dir))
+    summaries = customers.order_summaries(read_facts(spark, data_dir))
+    return customers.country_shares(read_table(spark, data_dir, "mart_dim_user"), summaries)
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_orders(facts: DataFrame) -> DataFrame:
+def order_count_per_month(facts: DataFrame) -> DataFrame:
     """Distinct orders per calendar month, oldest first."""
     months = facts.groupBy(F.trunc("order_date", "month").alias("month"))
     counted = months.agg(F.count_distinct("order_id").alias("total_orders"))

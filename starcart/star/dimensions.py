@@ -11,7 +11,6 @@ from starcart.functions.money import or_zero, parse_money
 from starcart.functions.text import has_text, text_or
 from starcart.functions.times import parse_instant
 from starcart.model import DIM_PRODUCT, DIM_USER, UNKNOWN_CATEGORY, UNKNOWN_COUNTRY, UNKNOWN_EMAIL, UNKNOWN_PRODUCT
-from starcart.operators.skew import lookup_join
 from starcart.star.facts import order_lines
 
 # Where a source repeats a key, the row that is greatest in these columns stands for it.
@@ -44,14 +43,14 @@ def clean_products(products: DataFrame) -> DataFrame:
 def user_rows(orders: DataFrame, users: DataFrame) -> DataFrame:
     """dim_user for everyone in `orders`: one row per source row of theirs, or one of placeholders if there is none."""
     buyers = orders.groupBy("user_id").agg(F.min("created_at").alias("first_order_date"))
-    described = lookup_join(users.where(has_text(F.col("user_id"))), buyers, "user_id", "right")
+    described = users.where(has_text(F.col("user_id"))).join(buyers, "user_id", "right")
     return clean_users(described).select(*DIM_USER.columns)
 
 
 def product_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
     """dim_product for every sku in `orders`: one row per source row of it, or one of placeholders if there is none."""
     ordered = order_lines(orders).select("sku").distinct()
-    described = lookup_join(products.where(has_text(F.col("sku"))), ordered, "sku", "right")
+    described = products.where(has_text(F.col("sku"))).join(ordered, "sku", "right")
     return clean_products(described).select(*DIM_PRODUCT.columns)
 
 

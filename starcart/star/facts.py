@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from starcart.functions.money import money_sum, or_zero
 from starcart.functions.text import has_text
 from starcart.functions.times import order_calendar
 from starcart.model import FACT_ORDER, MONEY
-from starcart.operators.skew import with_group_values
+from starcart.operators.skew import hot_keys, with_group_values
 
 
 def sellable_items() -> Column:
@@ -44,13 +42,13 @@ def fact_rows(orders: DataFrame) -> DataFrame:
     return order_lines(orders.withColumns(order_calendar("created_at"))).select(*FACT_ORDER.columns)
 
 
-def latest_version_lines(facts: DataFrame, *columns: str, hot_orders: Sequence[str] | None = None) -> DataFrame:
+def latest_version_lines(facts: DataFrame, *columns: str) -> DataFrame:
     """`order_id`, `created_at` and `columns` of the lines at each order's latest created_at.
 
     Loads replace whole dates, so an order that was amended on a later day is stored in both versions.
     """
     lines = facts.select("order_id", "created_at", *columns)
-    marked = with_group_values(lines, "order_id", {"_latest": F.max("created_at")}, hot_orders)
+    marked = with_group_values(lines, "order_id", {"_latest": F.max("created_at")}, hot_keys(facts, "order_id"))
     return marked.where(F.col("created_at") == F.col("_latest")).drop("_latest")
 
 

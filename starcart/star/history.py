@@ -5,18 +5,22 @@ They are built from dated extracts of the sources. An extract need not list ever
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.text import has_text
-from starcart.model import DIM_PRODUCT, DIM_USER, TableSpec
-from starcart.operators.skew import hot_keys, lookup_join
-from starcart.operators.timeline import validity_periods
+from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, TableSpec
+from starcart.operators.skew import HotKeys, hot_keys
+from starcart.operators.timeline import as_of, validity_periods
 from starcart.sources.tables import SCHEMAS
 from starcart.star.dimensions import PRODUCT_PRECEDENCE, clean_products, clean_users
+from starcart.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class History:
         """One observation per key and time."""
         return observations.groupBy(self.key, "valid_from").agg(F.max("state").alias("state"))
 
-    def versions(self, observations: DataFrame, hot: Sequence[str]) -> DataFrame:
+    def versions(self, observations: DataFrame, hot: HotKeys) -> DataFrame:
         """The history table for these observations. Going back to earlier values starts a new version."""
         periods = validity_periods(observations, self.key, hot)
         return periods.select("*", "state.*", F.col("valid_to").isNull().alias("is_current")).select(*self.spec.columns)
@@ -72,21 +76,37 @@ class History:
         """The `stored` history continued by newer extracts: superseded versions are closed and new ones opened.
 
         Closed versions pass through unshuffled. Extracts from before a key's current version are taken as merged
-        already, so repeating a merge changes nothing. Extracts that really come late need the streaming job, which
-        keeps the observations that this table leaves out.
+        already, so repeating a merge changes nothing. They are counted in a warning, since extracts that really come
+        late need the streaming job, which keeps the observations that this table leaves out.
         """
         key, hot = self.key, hot_keys(extracts, self.key)
         current = stored.where("is_current")
         heads = current.select(key, F.col("valid_from").alias("head_from"), F.col("version_no").alias("head_no"))
-        newer = lookup_join(self.observations(extracts), heads, key, "left", hot).where(
-            F.col("head_from").isNull() | (F.col("valid_from") > F.col("head_from"))
-        )
+        observed = checkpoint(self.observations(extracts).join(heads, key, "left"))
+        if late := observed.where(F.col("valid_from") < F.col("head_from")).count():
+            log.warning("%d extract(s) predate the current version in %s and are not merged.", late, self.spec.name)
+        newer = observed.where(F.col("head_from").isNull() | (F.col("valid_from") > F.col("head_from")))
         seeds = self.starts(current)
         versions = self.versions(seeds.unionByName(newer.select(*seeds.columns)), hot)
-        continued = lookup_join(versions, heads, key, "left", hot)
+        continued = versions.join(heads, key, "left")
         renumbered = continued.withColumn("version_no", F.col("version_no") + F.coalesce("head_no", F.lit(1)) - 1)
         return stored.where(~F.col("is_current")).unionByName(renumbered.select(*self.spec.columns))
 
+    def link(self, facts: DataFrame, versions: DataFrame, name: str, hot: HotKeys) -> DataFrame:
+        """Add column `name`: the number of the version in force when each line was ordered, or null if none was."""
+        starts = versions.select(self.key, F.col("valid_from").alias("created_at"), F.col("version_no").alias(name))
+        return as_of(facts, starts, self.key, "created_at", name, hot)
+
 
 USER_HISTORY = History(DIM_USER, SCHEMAS["user_extracts"], ("email", "country"), clean_users)
 PRODUCT_HISTORY = History(DIM_PRODUCT, SCHEMAS["product_extracts"], PRODUCT_PRECEDENCE, clean_products)
+
+LINKED_FACTS = replace(FACT_ORDER, types={**FACT_ORDER.types, "user_version_no": "INT", "product_version_no": "INT"})
+
+
+def link_facts(facts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """The facts as `LINKED_FACTS`, given both history tables. Every line stays, with or without a version."""
+    hot_users = hot_keys(facts.select("user_id").union(users.select("user_id")), "user_id")
+    hot_skus = hot_keys(facts.select("sku").union(products.select("sku")), "sku")
+    with_users = USER_HISTORY.link(facts, users, "user_version_no", hot_users)
+    return PRODUCT_HISTORY.link(with_users, products, "product_version_no", hot_skus)

@@ -14,7 +14,7 @@ from starcart.definitions import definition
 from starcart.insights import queries
 from starcart.insights.categories import propose_categories
 from starcart.insights.prices import estimate_prices
-from starcart.insights.recommendations import recommend
+from starcart.insights.recommendations import first_purchases, recommend, successions
 from starcart.quality.heavy_keys import heavy_keys
 from starcart.quality.queries import approx_heavy_keys
 from starcart.sources.tables import SCHEMAS, read_facts, read_table
@@ -88,14 +88,20 @@ def test_every_named_product_gets_a_trained_category(spark, shop):
 def test_held_out_categories_influence_nothing(spark, usual_shop):
     catalog = read_table(spark, usual_shop, "product_catalog")
     altered = catalog.withColumn("category", F.when(F.col("sku").rlike("[012]$"), "Other").otherwise(F.col("category")))
-    columns = ("sku", "predicted_category")
-    assert bag(propose_categories(altered), *columns) == bag(propose_categories(catalog), *columns)
+    results = [propose_categories(rows, F.col("sku").rlike("[012]$")) for rows in (altered, catalog)]
+    assert bag(results[0], "sku", "predicted_category") == bag(results[1], "sku", "predicted_category")
+
+
+def test_no_word_is_dropped_however_many_categories_there_are(spark):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    catalog = spark.range(5_000).selectExpr("string(id) AS sku", f"{word} AS name", "string(id) AS category")
+    assert propose_categories(catalog).where("role = 'train' AND predicted_category = known_category").count() == 5_000
 
 
 @pytest.mark.parametrize(("known", "predicted"), [("UNKNOWN", None), ("Toys", "Toys")])
 def test_categories_with_little_or_nothing_to_learn_from(spark, known, predicted):
     catalog = frame(spark, [("a9", "42", known, None), ("a0", "mug", "Kitchen", None)], SCHEMAS["product_catalog"])
-    assert rows_of(propose_categories(catalog), "predicted_category") == [(predicted,)] * 2
+    assert rows_of(propose_categories(catalog, F.col("sku") == "a0"), "predicted_category") == [(predicted,)] * 2
 
 
 def test_price_estimates_are_close_for_most_held_out_lines(spark, large_shop):
@@ -118,13 +124,16 @@ def test_every_cell_gets_a_positive_price(spark, shop):
 
 def test_held_out_prices_influence_nothing(spark, usual_shop):
     lines = read_facts(spark, usual_shop)
-    altered = lines.withColumn("price", F.col("price") * F.when(F.col("order_id").endswith("0"), 7).otherwise(1))
-    assert bag(estimate_prices(altered)) == bag(estimate_prices(lines))
+    held_out = F.col("order_id").endswith("0")
+    altered = lines.withColumn("price", F.col("price") * F.when(held_out, 7).otherwise(1))
+    assert bag(estimate_prices(altered, held_out)) == bag(estimate_prices(lines, held_out))
+    assert estimate_prices(lines).where("test_lines > 0").isEmpty()
 
 
 def test_no_price_is_estimated_without_training_lines(spark):
     lines = facts(spark, line("o10"), line("o11", price=Decimal(0)), line("o12", price=None))
-    assert rows_of(estimate_prices(lines), "unpriced_lines", "test_lines", "estimated_price") == [(2, 1, None)]
+    estimates = estimate_prices(lines, held_out=F.col("order_id") == "o10")
+    assert rows_of(estimates, "unpriced_lines", "test_lines", "estimated_price") == [(2, 1, None)]
 
 
 def purchases(shop, period):
@@ -165,3 +174,8 @@ def test_a_companion_outranks_a_best_seller(spark):
     lines += [line(sku="mug", user_id=f"drinker{number}") for number in range(25)] + [line(sku="tent", user_id="new")]
     listed = recommend(facts(spark, *lines)).where("user_id = 'new'")
     assert sorted(rows_of(listed, "position", "sku")) == [(1, "pegs"), (2, "mug")]
+
+
+def test_the_next_purchase_is_the_next_however_long_the_history(spark):
+    lines = spark.range(30_001).selectExpr("'guest' AS user_id", "id AS sku", "timestamp_seconds(id) AS created_at")
+    assert sorted(rows_of(successions(first_purchases(lines)))) == [(sku, sku + 1) for sku in range(30_000)]

@@ -34,12 +34,17 @@ def large_skewed(spark):
     return spark.range(0, 600_000, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id) AS key")
 
 
-def test_hot_keys_are_found_hottest_first(skewed):
-    assert hot_keys(skewed, "key") == ["hot", "hot orphan"]
+def hot_table(spark, keys):
+    return frame(spark, [(key,) for key in keys], "key INT") if keys else None
+
+
+def test_hot_keys_are_found_however_many_they_are(spark, skewed):
+    assert sorted(rows_of(hot_keys(skewed, "key"))) == [("hot",), ("hot orphan",)]
+    assert hot_keys(spark.range(15_000).selectExpr("id % 1500 AS key"), "key").count() == 1_500
 
 
 def test_a_sample_finds_the_key_with_a_third_of_a_large_table(large_skewed):
-    assert hot_keys(large_skewed, "key") == [-1]
+    assert rows_of(hot_keys(large_skewed, "key")) == [(-1,)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
@@ -51,12 +56,23 @@ def test_lookup_join_equals_the_plain_join(spark, skewed, how):
 
 def test_group_values_equal_the_plain_window(skewed):
     plain = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
-    assert bag(with_group_values(skewed, "key", {"total": F.sum("value")})) == bag(plain)
+    assert bag(with_group_values(skewed, "key", {"total": F.sum("value")}, hot_keys(skewed, "key"))) == bag(plain)
 
 
-def test_hot_rows_stay_spread_over_tasks(large_skewed):
-    hot = with_group_values(large_skewed, "key", {"rows": F.count("*")}).withColumn("task", F.spark_partition_id())
-    assert hot.where("key = -1").select("task").distinct().count() == 6
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_hot_rows_stay_spread_over_tasks(spark, large_skewed, broadcast_bytes):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    rows = large_skewed.withColumn("value", F.rand(1))
+    with session_settings(spark, scaled_down):
+        windowed = with_group_values(rows, "key", {"rows": F.count("*")}, hot_keys(rows, "key"))
+        for result in (windowed, lookup_join(rows, rows.groupBy("key").count(), "key")):
+            tasks = result.select("key", "value", F.spark_partition_id().alias("task")).toArrow()
+            assert len({task for key, task in rows_of(tasks, "key", "task") if key == -1}) == 6
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
@@ -96,7 +112,7 @@ def test_validity_periods_equal_a_walk_through_time(spark, hot):
         expected += [(key, no, state, at, end) for no, ((at, state), end) in enumerate(zip(starts, ends), start=1)]
     rows = [(key, at, state) for key, observations in seen.items() for at, state in observations]
     observed = frame(spark, rows, "key INT, valid_from TIMESTAMP, state STRING")
-    assert bag(validity_periods(observed, "key", hot)) == Counter(expected)
+    assert bag(validity_periods(observed, "key", hot_table(spark, hot))) == Counter(expected)
 
 
 @pytest.mark.parametrize("hot", [[], [0, 1], [2]])
@@ -110,7 +126,7 @@ def test_as_of_equals_a_search_for_the_latest_change(spark, hot):
         return earlier[-1] if earlier else None
 
     timeline = frame(spark, changes, "key INT, at TIMESTAMP, value INT")
-    found = as_of(frame(spark, events, "key INT, at TIMESTAMP"), timeline, "key", "at", "value", hot)
+    found = as_of(frame(spark, events, "key INT, at TIMESTAMP"), timeline, "key", "at", "value", hot_table(spark, hot))
     assert bag(found) == Counter((key, at, in_force(key, at)) for key, at in events)
 
 
@@ -154,6 +170,29 @@ def test_giant_baskets_count_without_being_expanded(spark):
     assert found == {("i1", "i2"): 4, ("i1", "i3"): 3, ("i2", "i3"): 3, ("i1", "i2", "i3"): 3}
 
 
+def giant_and_its_covers():
+    """One basket of 22,201 items, each of which is in five more long baskets. No two items share three baskets."""
+    grid = range(149)
+    covers = [{f"{x}/{(slope * x + y) % 149}" for x in grid} for slope in range(5) for y in grid]
+    return [set().union(*covers), *covers]
+
+
+def test_a_giant_basket_is_not_expanded_though_its_items_are_frequent_in_long_ones(spark):
+    found = frequent_itemsets(members(spark, giant_and_its_covers() + [{"0/0", "1/0"}] * 3), 5)
+    assert rows_of(found) == [(["0/0", "1/0"], 5)]
+
+
+def test_long_baskets_that_must_be_expanded_lose_no_set(spark):
+    baskets = [{f"{min(one, other)}-{max(one, other)}" for other in range(150) if other != one} for one in range(150)]
+    found = rows_of(frequent_itemsets(members(spark, [*baskets, {"0-1", "0-99"}, {"98-99", "99-149"}]), 2))
+    assert sorted(found) == [(["0-1", "0-99"], 2), (["98-99", "99-149"], 2)]
+
+
+def test_partners_of_repeated_giant_baskets_cost_what_one_does(spark):
+    baskets = [{f"i{number}" for number in range(100_000)}] * 3
+    assert bag(item_centrality(members(spark, baskets), 0.85, 1), "partners") == {(99_999,): 100_000}
+
+
 @pytest.mark.parametrize("max_broadcast_items", [0, 1_000])
 def test_centrality_equals_pagerank_over_all_links(spark, hot_keys_everywhere, max_broadcast_items):
     baskets = random_baskets(5, [1, 2, 3, 6] * 25 + [300, 200, 90], items=250) + [{"alone"}, {"alone"}, {"also alone"}]

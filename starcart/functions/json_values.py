@@ -23,6 +23,9 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
+# Holds every quantity and price that fits its column, with the digits that the source wrote.
+_WRITTEN_DIGITS = "DECIMAL(36,26)"
+
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'; SQL null for an absent value."""
@@ -35,6 +38,11 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def is_blank(value: Column) -> Column:
+    """Whether the value is absent, null, false, a zero, or an empty string, array or object."""
+    return F.coalesce(F.to_json(value).isin("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"), F.lit(True))
+
+
 def as_object(value: Column, *keys: str) -> Column:
     """A struct of the named keys, matched in exact case; null if the value is no object."""
     return value.try_cast(_struct_of(keys))
@@ -65,9 +73,25 @@ def as_integer(value: Column, sql_type: str = "INT") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
 
+def as_whole_number(value: Column) -> Column:
+    """A JSON number without a fraction that fits an INT, whether written 2, 2.0 or 2e0; else null."""
+    kind, number = F.schema_of_variant(value), value.try_cast("INT")
+    return F.when((kind == "BIGINT") | (as_decimal(value, _WRITTEN_DIGITS) == number), number)
+
+
+def as_decimal(value: Column, sql_type: str) -> Column:
+    """A JSON number rounded to a decimal type, halves away from zero; null for other types and for numbers too large."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
+
+
 def as_money(value: Column) -> Column:
-    """A JSON number in cents, halves away from zero; null for other types and for numbers too large."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(MONEY))
+    """A JSON number in cents, or null."""
+    return as_decimal(value, MONEY)
+
+
+def beyond_cents(value: Column) -> Column:
+    """What `as_money` rounds away, exact to 26 places."""
+    return (as_decimal(value, _WRITTEN_DIGITS) - as_money(value)).cast("DECIMAL(26,26)")
 
 
 def _struct_of(keys: tuple[str, ...]) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcart.operators.oversized_json import MAX_NUMBER_LENGTH, within_limits
+
 
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Like `withColumns`, for values that are costly to compute.
@@ -19,11 +21,23 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add column `name`: the text as VARIANT, or null unless it is exactly one strict JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element
-    of an array whose second element is the text's own hash; only a text that is one whole value leaves it there.
+    Only a long text that Spark's parser refuses gets a second look, since it may merely be over that parser's limits.
     """
     text = F.col(text_column)
+    parsed = _with_strict_value(rows, text, "_as_sent")
+    refused = F.when(F.isnull("_as_sent") & (F.octet_length(text) > MAX_NUMBER_LENGTH), text)
+    retried = _with_strict_value(parsed.withColumn("_trimmed", within_limits(refused)), F.col("_trimmed"), "_as_trimmed")
+    value = F.coalesce("_as_sent", "_as_trimmed")
+    return with_columns_once(retried, {name: value}).drop("_as_sent", "_trimmed", "_as_trimmed")
+
+
+def _with_strict_value(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    So the text is parsed as the first element of an array whose second element is the text's own hash; only a text
+    that is one whole value leaves it there.
+    """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     value = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.variant_get("_sealed", "$[0]", "variant"))
-    return with_columns_once(rows.withColumn("_sealed", sealed), {name: value}).drop("_sealed")
+    return rows.withColumn("_sealed", sealed).withColumn(name, value).drop("_sealed")

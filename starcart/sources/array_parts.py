@@ -1,18 +1,13 @@
-"""Cutting large JSON array files into parts, so that no task has to read or hold one whole.
+"""Cutting large JSON array files into smaller arrays, so that no task has to read or hold one whole.
 
-The result has one row per part: `file_id`, `part_no`, `content` and `docs_before`. A small file is its own only part.
-The parts of a large file are JSON arrays that hold its elements in order, and `docs_before` counts the elements of
-the parts before. If any part of a file is invalid, all of them keep their text as cut and have no `docs_before`.
-
-Where an element ends cannot be seen from a slice of the file, which may begin inside a string and at any depth. So
-each block of text is measured both ways, as if it began outside a string and inside one. A running sum over those few
-numbers then tells each block which case is true, and how deep it begins.
+Where an element ends cannot be seen from a block of the file, which may begin inside a string and at any depth. So
+each block is measured both ways, as if it began outside a string and inside one. A running sum over those few numbers
+then tells each block which case is true, and how deep it begins. The same numbers expose a file that is no array, was
+cut off or has lost a quote. Such a file is set aside without ever being put together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,54 +15,45 @@ from pyspark.sql import functions as F
 
 from starcart.functions.json_values import as_array
 from starcart.operators.parsing import with_parsed_json
-from starcart.sources.whole_files import file_id, max_whole_bytes, read_whole_files
+from starcart.sources.blocks import in_blocks, is_last_block, read_blocks, regroup, sum_before
 from starcart.workspace import checkpoint
 
-_NESTING = "STRUCT<rise: BIGINT, lowest: BIGINT, cut: INT>"
-_BLOCK_COLUMNS = f"size BIGINT, start BIGINT, serial BIGINT, text BINARY, quotes BIGINT, nestings ARRAY<{_NESTING}>"
-_BLOCK_KEY = ["file_id", "start", "serial"]
+_MEASURES = "quotes BIGINT, nestings ARRAY<STRUCT<rise: BIGINT, lowest: BIGINT, cut: INT, is_clean: BOOLEAN>>"
+
+_OPENS_ARRAY = r"\A[ \t\r\n]*+\["
+_OUTSIDE_STRINGS = b'{}[],:" \t\r\n0123456789+-.Etruefalsn'
 
 # What may follow an element: a comma that leads to another, or the end of the array.
 _SEAM = r"\A[ \t\r\n]*+(?:,(?![ \t\r\n]*+\])|(?=\]))"
 
 
-def read_in_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The files under `paths` in parts. Large ones are read in splits, by many tasks."""
-    limit = max_whole_bytes(spark)
-    whole = _uncut(read_whole_files(spark, paths, limit))
-    size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
-    pieces = spark.read.text(paths, lineSep="}", recursiveFileLookup=True).where(size > limit)
-    return _with_cut(whole, pieces.select(file_id(), size.alias("size"), start.alias("start"), "value"))
+def read_array_blocks(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The JSON files under `paths` as blocks that end after a closing brace."""
+    return read_blocks(spark, paths, "}")
 
 
-def in_parts(files: DataFrame) -> DataFrame:
+def array_blocks(files: DataFrame) -> DataFrame:
     """The same for files that are held as rows of `file_id` and `content`."""
-    size, limit = F.octet_length("content"), max_whole_bytes(files.sparkSession)
-    is_large = F.coalesce((size > limit) & F.col("content").rlike(r"\A\s*\["), F.lit(False))
-    pieces = files.where(is_large).select(
-        "file_id", size.alias("size"), F.lit(0).alias("start"), F.split("content", "[}]").alias("values")
-    )
-    return _with_cut(_uncut(files.where(~is_large)), pieces.withColumn("value", F.explode("values")).drop("values"))
+    return in_blocks(files, "}", where=F.col("content").rlike(_OPENS_ARRAY))
 
 
-def _uncut(files: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("bigint")
-    return files.select("file_id", zero.alias("part_no"), "content", zero.alias("docs_before"))
+def cut_arrays(blocks: DataFrame) -> DataFrame:
+    """Parts whose `content` is an array of the file's next elements. An invalid file gives one part without content."""
+    cuts = checkpoint(_cuts(blocks))
+    arrays = _as_arrays(checkpoint(regroup(blocks, cuts.where("may_be_array"))))
+    offsets = checkpoint(_offsets_of_valid(arrays))
+    invalid = cuts.where(F.col("block_no") == 0).select("file_id").join(offsets, "file_id", "left_anti")
+    valid = arrays.join(offsets, ["file_id", "part_no"]).drop("part_no")
+    return valid.unionByName(invalid, allowMissingColumns=True)
 
 
-def _with_cut(whole: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add the parts of the large files, given as the pieces between their closing braces, in scan order."""
-    if pieces.isEmpty():
-        return whole
-    blocks = checkpoint(_measured_blocks(pieces))
-    return whole.unionByName(_as_arrays(checkpoint(_regroup(blocks.join(_cuts(blocks), _BLOCK_KEY)))))
+def _measures() -> Column:
+    """A block's number of quotes, and its nesting for both cases.
 
-
-def _measured_blocks(pieces: DataFrame) -> DataFrame:
-    """Join runs of pieces into blocks, and measure the nesting of each for both cases.
-
-    A nesting is the block's change in depth, the lowest depth after a closing brace, and the first place it occurs.
+    A nesting is the block's change in depth, the lowest depth after a closing brace, the first place where that
+    occurs, and whether only JSON's own characters lie outside the strings.
     """
+    allowed = np.isin(np.arange(256), list(_OUTSIDE_STRINGS))
 
     # Both functions are local so that they travel with the task, and executors need not have this package.
     def measure(text: bytes) -> tuple[int, list[dict]]:
@@ -81,50 +67,28 @@ def _measured_blocks(pieces: DataFrame) -> DataFrame:
             braces = np.flatnonzero(closing & outside)
             at = braces[depth[braces].argmin()] if len(braces) else None
             lowest = {"lowest": None, "cut": None} if at is None else {"lowest": depth[at], "cut": at + 1}
-            nestings.append({"rise": depth[-1], **lowest})
+            nestings.append({"rise": depth[-1], **lowest, "is_clean": allowed[chars[outside]].all()})
         return quotes[-1], nestings
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for serial, batch in enumerate(batches):
-            for split, run in batch.groupby(["file_id", "size", "start"]):
-                text = b"}".join(run["value"]) + b"}"
-                yield pd.DataFrame([(*split, serial, text, *measure(text))])
+    def measure_all(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(measure, texts), columns=["quotes", "nestings"])
 
-    schema = f"file_id {pieces.schema['file_id'].dataType.simpleString()}, {_BLOCK_COLUMNS}"
-    return pieces.withColumn("value", F.col("value").cast("binary")).mapInPandas(blocks, schema)
+    return F.pandas_udf(measure_all, _MEASURES)(F.col("content").cast("binary"))
 
 
 def _cuts(blocks: DataFrame) -> DataFrame:
-    """Per block: the place of its `cut` after a top-level element, if it has one, and the cuts made before it."""
-    in_order = Window.partitionBy("file_id").orderBy("start", "serial")
-
-    def sum_before(value: Column | str) -> Column:
-        return F.coalesce(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    is_last = F.lead("serial").over(in_order).isNull()
-    # Every piece was given a closing brace back, but the file's last piece may not have had one.
-    surplus = (is_last & (F.sum("bytes").over(in_order) != F.col("size"))).cast("int")
-    ends_element = (sum_before("nesting.rise") + F.col("nesting.lowest") == 1) & ~is_last
+    """Per block: its `cut` after a top-level element, if it has one, and whether its file `may_be_array`."""
+    opens_well = (F.col("block_no") > 0) | F.col("content").rlike(_OPENS_ARRAY)
+    measured = blocks.withColumns({"opens_well": opens_well, "measures": _measures()}).drop("content")
+    quotes, depth = F.col("quotes_before"), sum_before("nesting.rise")
+    lowest = depth + F.col("nesting.lowest")
+    ends_well = ~is_last_block() | (((quotes + F.col("measures.quotes")) % 2 == 0) & (depth + F.col("nesting.rise") == 0))
+    fits = F.col("opens_well") & F.col("nesting.is_clean") & F.coalesce(lowest >= 1, F.lit(True)) & ends_well
     return (
-        blocks.withColumn("bytes", F.length("text"))
-        .drop("text")
-        .withColumn("nesting", F.get("nestings", (sum_before("quotes") % 2).cast("int")))
-        .withColumns({"cut": F.when(ends_element, F.col("nesting.cut")), "is_last": is_last, "surplus": surplus})
-        .withColumn("cuts_before", sum_before(F.isnotnull("cut").cast("int")))
-        .select(*_BLOCK_KEY, "cut", "cuts_before", "is_last", "surplus")
-    )
-
-
-def _regroup(blocks: DataFrame) -> DataFrame:
-    """The `text` from one cut to the next: the rest of a block and the start of another, unless an element is huge."""
-    text, cut = F.col("text"), F.col("cut")
-    uncut = F.array(F.substring(text, 1, F.length(text) - F.col("surplus")))
-    sides = F.when(cut.isNull(), uncut).otherwise(F.array(F.substring(text, 1, cut), F.substr(text, cut + 1)))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "serial", F.col("side").cast("string").alias("text"))))
-    return (
-        blocks.select(*_BLOCK_KEY, "is_last", "cuts_before", F.posexplode(sides).alias("index", "side"))
-        .groupBy("file_id", (F.col("cuts_before") + F.col("index")).alias("part_no"))
-        .agg(F.array_join(in_order["text"], "").alias("text"), F.max("is_last").alias("is_last"))
+        measured.withColumn("quotes_before", sum_before("measures.quotes"))
+        .withColumn("nesting", F.get("measures.nestings", (quotes % 2).cast("int")))
+        .select("file_id", "block_no", F.when(lowest == 1, F.col("nesting.cut")).alias("cut"), fits.alias("fits"))
+        .withColumn("may_be_array", F.every("fits").over(Window.partitionBy("file_id")))
     )
 
 
@@ -132,14 +96,18 @@ def _as_arrays(parts: DataFrame) -> DataFrame:
     """Turn the comma at each cut into a pair of brackets. A file is valid exactly if all its parts then are."""
     text = F.col("text")
     opened = F.when(F.col("part_no") == 0, text).when(text.rlike(_SEAM), F.regexp_replace(text, _SEAM, "["))
-    arrays = parts.withColumn("array", F.concat(opened, F.when(F.col("is_last"), "").otherwise("]")))
+    content = F.concat(opened, F.when(F.col("is_last"), "").otherwise("]"))
+    return parts.select("file_id", "part_no", content.alias("content"))
+
 
+def _offsets_of_valid(arrays: DataFrame) -> DataFrame:
+    """For each part of the valid files, the number of elements in the parts before it."""
     file = Window.partitionBy("file_id")
-    docs_so_far = F.sum("docs").over(file.orderBy("part_no"))
-    offsets = (
-        with_parsed_json(arrays, "array", "value")
-        .select("file_id", "part_no", F.array_size(as_array(F.col("value"))).alias("docs"))
-        .withColumn("docs_before", F.when(F.every(F.isnotnull("docs")).over(file), docs_so_far - F.col("docs")))
+    return (
+        with_parsed_json(arrays, "content", "value")
+        .select("file_id", "part_no", F.array_size(as_array(F.col("value"))).alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(file.orderBy("part_no")) - F.col("rows"))
+        .withColumn("is_valid", F.every(F.isnotnull("rows")).over(file))
+        .where("is_valid")
+        .select("file_id", "part_no", "rows_before")
     )
-    content = F.when(F.col("docs_before").isNull(), text).otherwise(F.col("array")).alias("content")
-    return arrays.join(offsets, ["file_id", "part_no"]).select("file_id", "part_no", content, "docs_before")

@@ -1,7 +1,7 @@
 """Order files that each hold one JSON array of documents.
 
-A file counts only if its whole text is valid, so a download that was cut off gives no documents at all. Files come in
-the parts that `array_parts` makes of them.
+A file counts only if its whole text is valid, so a download that was cut off gives no documents at all. Files come as
+the blocks that `array_parts` reads.
 """
 
 from __future__ import annotations
@@ -11,49 +11,50 @@ from pyspark.sql import functions as F
 
 from starcart.functions.json_values import as_array, as_money, as_object, as_string
 from starcart.operators.parsing import with_columns_once, with_parsed_json
-from starcart.operators.skew import with_group_values
-from starcart.sources.array_parts import in_parts
+from starcart.operators.skew import totals_for_join
+from starcart.sources.array_parts import array_blocks, cut_arrays
+from starcart.sources.blocks import Step, parse_in_parts
 from starcart.sources.whole_files import report_unreadable
 
 FILE_ARRIVAL = ("file_id", "doc_no")
 
 
 def _with_elements(parts: DataFrame) -> DataFrame:
-    """Add `is_json` and `elements`, which is null unless the part's file is one strict JSON array."""
-    value = F.when(F.col("docs_before").isNotNull(), F.col("_value"))
-    parsed = with_parsed_json(parts, "content", "_value")
+    """Add `is_json` and `elements`, which is null unless the part is one strict JSON array."""
+    parsed, value = with_parsed_json(parts, "content", "_value"), F.col("_value")
     return with_columns_once(parsed, {"is_json": value.isNotNull(), "elements": as_array(value)}).drop("_value")
 
 
-def file_documents(parts: DataFrame) -> DataFrame:
-    """One row per array element: `file_id`, `doc_no` from 1 and the parsed `document`.
+def file_documents(blocks: DataFrame, then: Step = lambda documents: documents) -> DataFrame:
+    """One row per array element: `file_id`, `doc_no` from 1 and the parsed `document`, or what `then` makes of it.
 
-    Each part of an unreadable file gives one row instead, without `doc_no` and with its text in `unreadable_content`.
+    An unreadable file gives one row instead, without `doc_no`. Its text is in `unreadable_content` if it is one block.
     """
     unreadable = F.col("elements").isNull()
-    doc_no = (F.col("docs_before") + F.col("index") + 1).cast("int")
-    return (
-        _with_elements(parts)
-        .where(unreadable | (F.array_size("elements") > 0))
-        .withColumn("unreadable_content", F.when(unreadable, F.col("content")))
-        .select("*", F.posexplode_outer("elements").alias("index", "document"))
-        .select("file_id", doc_no.alias("doc_no"), "document", "unreadable_content")
-    )
+    doc_no = (F.col("rows_before") + F.col("index") + 1).cast("int")
+
+    def parse(parts: DataFrame) -> DataFrame:
+        return then(
+            _with_elements(parts)
+            .where(unreadable | (F.array_size("elements") > 0))
+            .withColumn("unreadable_content", F.when(unreadable, F.col("content")))
+            .select("*", F.posexplode_outer("elements").alias("index", "document"))
+            .select("file_id", doc_no.alias("doc_no"), "document", "unreadable_content")
+        )
 
+    return parse_in_parts(blocks, cut_arrays, parse)
 
-def list_documents(parts: DataFrame, strict: bool = False) -> DataFrame:
+
+def list_documents(blocks: DataFrame, strict: bool = False) -> DataFrame:
     """What the readable files hold, document by document, before any validation or default.
 
     Unreadable files are reported, and fail the read if `strict`.
     """
-    report_unreadable(_with_elements(parts).where(F.col("elements").isNull()), "order", strict)
     fields = as_object(F.col("document"), "order_id", "user_id", "currency", "created_at", "amount", "items")
     sent = F.col("sent")
-    return (
-        file_documents(parts)
-        .where(F.col("document").isNotNull())
-        .withColumn("sent", fields)
-        .select(
+
+    def describe(documents: DataFrame) -> DataFrame:
+        return documents.withColumn("sent", fields).select(
             *FILE_ARRIVAL,
             as_string(sent["order_id"]).alias("order_id"),
             as_string(sent["user_id"]).alias("user_id"),
@@ -62,28 +63,36 @@ def list_documents(parts: DataFrame, strict: bool = False) -> DataFrame:
             as_money(sent["amount"]).alias("amount"),
             F.array_size(as_array(sent["items"])).alias("item_count"),
         )
-    )
+
+    listed = file_documents(blocks, describe)
+    report_unreadable(listed.where(F.col("doc_no").isNull()), "order", strict)
+    return listed.where(F.col("doc_no").isNotNull())
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per whole file: whether it can be loaded, its size, and the first file with the same bytes if it is a copy.
 
-    Copies are matched by SHA-256, so no content is shuffled.
+    Verdict, size and SHA-256 come from one pass. Copies are matched by that digest, so no content is shuffled.
     """
-    documents = F.sum(F.array_size("elements"))
+    identity = F.struct(
+        "file_id",
+        F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string")).alias("digest"),
+        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
+    )
+    parts = parse_in_parts(
+        array_blocks(files.withColumn("file_id", identity)),
+        cut_arrays,
+        lambda parts: _with_elements(parts).select("file_id", "is_json", F.array_size("elements").alias("documents")),
+    )
+    documents = F.sum("documents")
     status = (
         F.when(~F.every("is_json"), "malformed")
         .when(documents.isNull(), "not_array")
         .when(documents == 0, "empty")
         .otherwise("ok")
     )
-    parts = _with_elements(in_parts(files))
     verdicts = parts.groupBy("file_id").agg(status.alias("status"), documents.alias("document_count"))
-    digested = files.select(
-        "file_id",
-        F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string")).alias("digest"),
-        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
-    )
-    matched = with_group_values(digested, "digest", {"original": F.min("file_id")})
-    copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return verdicts.join(matched.select("file_id", "size_bytes", copy_of.alias("copy_of")), "file_id")
+    originals = totals_for_join(parts.select("file_id.*"), "digest", original=F.min("file_id"))
+    copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original")).alias("copy_of")
+    matched = verdicts.select("file_id.*", "status", "document_count").join(originals, "digest")
+    return matched.select("file_id", "status", "document_count", "size_bytes", copy_of)

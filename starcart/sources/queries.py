@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcart.functions.json_values import as_integer, as_money, as_object, as_string
 from starcart.functions.money import parse_money
 from starcart.functions.times import parse_instant
-from starcart.sources.array_parts import in_parts
+from starcart.sources.array_parts import array_blocks
 from starcart.sources.csv_files import parse_csv_exports
 from starcart.sources.order_files import audit_files, list_documents
 from starcart.sources.schema_drift import align_batches, field_history
@@ -18,7 +18,7 @@ from starcart.workspace import new_folder
 
 def read_order_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One row per document of each readable order file."""
-    return list_documents(in_parts(read_for_parsing(spark, data_dir, "order_files")), strict)
+    return list_documents(array_blocks(read_for_parsing(spark, data_dir, "order_files")), strict)
 
 
 def audit_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,7 @@ from starcart.operators.parsing import with_columns_once
 from starcart.sources.order_feed import feed_documents
 from starcart.workspace import session_settings
 
-# The widest aligned table. Rarer fields are kept, by name, in one map column.
-MAX_FIELD_COLUMNS = 256
-
-_OWN_COLUMNS = ("doc_seq", "batch", "other_fields")
+_OWN_COLUMNS = ("doc_seq", "batch")
 
 
 def _objects(feed: DataFrame) -> DataFrame:
@@ -27,8 +24,8 @@ def _objects(feed: DataFrame) -> DataFrame:
     return mapped.where(F.col("fields").isNotNull()).select("doc_seq", "fetched_at", "fields")
 
 
-def _field(key: str, fields: str = "fields") -> Column:
-    return F.try_element_at(fields, F.lit(key))
+def _field(key: str) -> Column:
+    return F.try_element_at("fields", F.lit(key))
 
 
 def field_history(feed: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def field_history(feed: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class AlignedOrders:
+class AlignedDocuments:
     """Documents of all batches in one table, and the column that holds each top-level key."""
 
     table: DataFrame
@@ -72,14 +69,14 @@ class AlignedOrders:
 
     def field(self, key: str) -> Column:
         """The VARIANT value of a key: null where a document lacks it, even if every document does."""
-        return F.col(self.columns[key]) if key in self.columns else _field(key, "other_fields")
+        return F.col(self.columns[key]) if key in self.columns else F.lit(None).cast("variant")
 
 
-def align_batches(feed: DataFrame, folder: str, max_columns: int = MAX_FIELD_COLUMNS) -> AlignedOrders:
+def align_batches(feed: DataFrame, folder: str) -> AlignedDocuments:
     """Combine the monthly batches of the feed by field name.
 
-    Writes `batch_fields`, which says what each batch used, and `orders`, which has every field of any batch. Fields
-    are stored as VARIANT, so one that changes its type needs no migration and loses no value.
+    Writes `batch_fields`, which says what each batch used, and `documents`, which has a column for every field of any
+    batch. Fields are stored as VARIANT, so one that changes its type needs no migration and loses no value.
     """
     spark = feed.sparkSession
     documents = _objects(feed).withColumn("batch", month_label(utc_date("fetched_at")))
@@ -87,26 +84,14 @@ def align_batches(feed: DataFrame, folder: str, max_columns: int = MAX_FIELD_COL
     per_batch = documents.select("batch", F.explode(F.map_keys("fields")).alias("field_name"))
     per_batch = per_batch.groupBy("batch", "field_name").agg(F.count("*").alias("documents"))
     per_batch.write.mode("overwrite").parquet(f"{folder}/batch_fields")
-    commonest = (
-        spark.read.schema(per_batch.schema)
-        .parquet(f"{folder}/batch_fields")
-        .groupBy("field_name")
-        .agg(F.sum("documents").alias("documents"))
-        .orderBy(F.desc("documents"), "field_name")
-        .limit(max_columns)
-    )
-    columns = {row.field_name: _column_name(row.field_name) for row in commonest.collect()}
+    seen = spark.read.schema(per_batch.schema).parquet(f"{folder}/batch_fields").select("field_name").distinct()
+    columns = {key: _column_name(key) for (key,) in sorted(seen.collect())}
 
-    combined = documents.select(
-        "doc_seq",
-        "batch",
-        *[_field(key).alias(name) for key, name in columns.items()],
-        F.map_filter("fields", lambda key, _: ~key.isin(list(columns))).alias("other_fields"),
-    )
+    combined = documents.select(*_OWN_COLUMNS, *[_field(key).alias(name) for key, name in columns.items()])
     # Shredding would store a field's integers as decimals once it has held a fraction.
     with session_settings(spark, {"spark.sql.variant.writeShredding.enabled": "false"}):
-        combined.write.mode("overwrite").parquet(f"{folder}/orders")
-    return AlignedOrders(spark.read.schema(combined.schema).parquet(f"{folder}/orders"), columns)
+        combined.write.mode("overwrite").parquet(f"{folder}/documents")
+    return AlignedDocuments(spark.read.schema(combined.schema).parquet(f"{folder}/documents"), columns)
 
 
 def _column_name(key: str) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,27 +27,39 @@ def file_id(uri: str = "_metadata.file_path") -> Column:
     return F.replace(F.col(uri), F.lit("file:///"), F.lit("file:/")).alias("file_id")
 
 
-def read_whole_files(spark: SparkSession, paths: str | list[str], max_bytes: int | None = None) -> DataFrame:
+def read_whole_files(
+    spark: SparkSession, paths: str | list[str], max_bytes: int | None = None, with_empty: bool = True
+) -> DataFrame:
     """One row per file under `paths`, each of which may be a file or a folder of any depth.
 
     With `max_bytes`, larger files are not opened; the caller reads them in another way.
     """
     scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     wanted = scan if max_bytes is None else scan.where(F.col("_metadata.file_size") <= max_bytes)
+    files = wanted.select(file_id(), F.col("value").alias("content"))
+    if not with_empty:
+        return files
 
     # Scans pass over files of no bytes, but a delivery that arrived empty has to be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(file_id("uri"))
     with_bytes = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(file_id())
-    blank = listed.join(with_bytes, "file_id", "left_anti")
-    return wanted.select(file_id(), F.col("value").alias("content")).unionByName(blank.withColumn("content", F.lit("")))
+    return files.unionByName(_listing(scan).join(with_bytes, "file_id", "left_anti").withColumn("content", F.lit("")))
 
 
-def report_unreadable(files: DataFrame, kind: str, strict: bool) -> None:
-    """Warn about the given unreadable files, or fail on them if `strict`."""
-    count, example = files.agg(F.count_distinct("file_id"), F.min("file_id")).first()
-    if not count:
-        return
-    message = f"{count} unreadable {kind} file(s), the first being {example}"
-    if strict:
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `file_id` of each file that Spark has listed for a scan. The names never leave the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(file_id("value"))
+
+
+def report_unreadable(files: DataFrame, kind: str, strict: bool, fault: Column | None = None) -> int:
+    """Count the given unreadable files and warn about them, or fail on them if `strict`."""
+    example = F.concat_ws(": ", F.min("file_id").cast("string"), *([] if fault is None else [F.min_by(fault, "file_id")]))
+    count, first = files.agg(F.count_distinct("file_id"), example).first()
+    message = f"{count} unreadable {kind} file(s), the first being {first}"
+    if count and strict:
         raise UnreadableFilesError(message)
-    log.warning("Set aside %s", message)
+    if count:
+        log.warning("Set aside %s", message)
+    return count

@@ -13,9 +13,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.json_values import as_integer, as_money, as_object, as_objects, as_string, is_given
+from starcart.functions.json_values import (
+    as_money,
+    as_object,
+    as_objects,
+    as_string,
+    as_whole_number,
+    beyond_cents,
+    is_blank,
+    is_given,
+)
 from starcart.functions.money import or_zero
-from starcart.functions.text import has_text
 from starcart.functions.times import month_label, order_calendar, parse_instant, utc_date
 from starcart.model import DEFAULT_CURRENCY, MONEY
 from starcart.operators.dedup import keep_least
@@ -29,41 +37,47 @@ BEFORE_SINCE = "before_since"
 _DOCUMENT_KEYS = ("order_id", "user_id", "amount", "currency", "created_at", "items", "metadata")
 _ITEM_KEYS = ("sku", "qty", "price")
 
-# Wide enough for the sum of any array of quantities times prices.
-_RUNNING_TOTAL = "DECIMAL(33,2)"
+# Wide enough for the sum of any array of quantities times prices: one type for the cents, one for what lies beyond.
+_RUNNING_CENTS = "DECIMAL(33,2)"
+_RUNNING_REST = "DECIMAL(37,26)"
 
 
 def check_documents(documents: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Check the VARIANT column `document`. Adds the `ORDER_COLUMNS` and `reject_reason`, null for a usable order.
 
-    The reasons, of which the first that applies is given:
+    The first of these reasons that applies is given. Blank means absent, null, false, zero or empty.
 
     - malformed_json: the document is no JSON object.
-    - missing_id: order_id or user_id is not a non-empty string.
-    - missing_created_at: created_at is absent, null or empty.
+    - missing_id: order_id or user_id is blank.
+    - missing_created_at: created_at is blank.
     - bad_created_at: it is no ISO 8601 text of a real instant.
-    - no_items: items is absent, null or an empty array.
-    - bad_type: amount, currency, items, an item or one of its fields has a type or size its column cannot hold.
+    - no_items: items is blank.
+    - bad_type: an id, amount, currency, items, an item or one of its fields has a type or size its column cannot hold.
     - unrepairable_amount: there is no amount, and an explicitly null quantity keeps it from being computed.
 
     Repairs: an absent currency is the default one and an absent quantity is 0, while explicit nulls stay null. A
-    missing amount is the sum over all items, those without a sku included, or null if that is not above 0.
+    missing amount is the sum over all items at their unrounded prices, those without a sku included, or null if that
+    is not above 0.
 
-    A document created before the UTC day `since` is read no further than its time, and marked `BEFORE_SINCE`.
+    A document with both ids and a time before the UTC day `since` is read no further, and marked `BEFORE_SINCE`.
     """
     steps, verdict = _rules(since)
     read = reduce(lambda rows, step: rows.withColumns(step), steps, documents)
-    return with_columns_once(read, verdict).drop("_sent", "_sent_items", "_created_text")
+    return with_columns_once(read, verdict).drop("_sent", "_sent_items", "_created_text", "_lacks_id")
 
 
 @lru_cache(maxsize=8)
 def _rules(since: dt.date | None) -> tuple[list[dict[str, Column]], dict[str, Column]]:
     """The columns that read a document, step by step, and those of the result. Built once, for all batches."""
     sent = F.col("_sent")
-    skipped = utc_date("created_at") < F.lit(since.isoformat()).cast("date") if since else F.lit(False)
+    is_early = utc_date("created_at") < F.lit(since.isoformat()).cast("date") if since else F.lit(False)
+    skipped = is_early & ~F.col("_lacks_id")
     steps = [
         {"_sent": as_object(F.col("document"), *_DOCUMENT_KEYS)},
-        {"_created_text": as_string(sent["created_at"])},
+        {
+            "_created_text": as_string(sent["created_at"]),
+            "_lacks_id": _is_blank_text(sent["order_id"]) | _is_blank_text(sent["user_id"]),
+        },
         {"created_at": parse_instant(F.col("_created_text"))},
         {"_sent": F.when(skipped, None).otherwise(sent)},
         {"_sent_items": as_objects(sent["items"], *_ITEM_KEYS)},
@@ -84,6 +98,11 @@ def _rules(since: dt.date | None) -> tuple[list[dict[str, Column]], dict[str, Co
     return steps, verdict
 
 
+def _is_blank_text(sent: Column) -> Column:
+    """`is_blank`, with a shortcut for the usual case of a string."""
+    return F.coalesce(as_string(sent) == "", is_blank(sent))
+
+
 def _unfit(sent: Column, read: Column) -> Column:
     """A value was sent but could not be read as its column's type."""
     return is_given(sent) & read.isNull()
@@ -92,7 +111,7 @@ def _unfit(sent: Column, read: Column) -> Column:
 def _read_item(item: Column) -> Column:
     return F.struct(
         as_string(item["sku"]).alias("sku"),
-        F.when(item["qty"].isNull(), 0).otherwise(as_integer(item["qty"])).alias("qty"),
+        F.when(item["qty"].isNull(), 0).otherwise(as_whole_number(item["qty"])).alias("qty"),
         as_money(item["price"]).alias("price"),
     )
 
@@ -102,28 +121,31 @@ def _unfit_item(sent: Column, read: Column) -> Column:
 
 
 def _amount_from_items() -> Column:
-    return F.aggregate(
-        "items",
-        F.lit(0).cast(_RUNNING_TOTAL),
-        lambda total, item: (total + item["qty"] * or_zero(item["price"])).cast(_RUNNING_TOTAL),
-        lambda total: F.when(total > 0, total.try_cast(MONEY)),
-    )
+    def total(prices: Column, sql_type: str) -> Column:
+        lines = F.zip_with("items.qty", prices, lambda qty, price: qty * price)
+        return F.aggregate(F.array_compact(lines), F.lit(0).cast(sql_type), lambda a, b: (a + b).try_cast(sql_type))
+
+    cents = total(F.col("items.price"), _RUNNING_CENTS).try_cast("DECIMAL(13,2)")
+    exact = cents + total(F.transform("_sent_items.price", beyond_cents), _RUNNING_REST)
+    return F.when(exact > F.lit(0).cast(_RUNNING_REST), exact.try_cast(MONEY))
 
 
 def _reject_reason(sent: Column) -> Column:
     items = F.col("items")
     bad_type = (
-        _unfit(sent["amount"], F.col("amount"))
+        F.isnull("order_id")
+        | F.isnull("user_id")
+        | _unfit(sent["amount"], F.col("amount"))
         | _unfit(sent["currency"], F.col("currency"))
         | _unfit(sent["items"], items)
         | F.array_contains(F.zip_with("_sent_items", items, _unfit_item), True)
     )
     return (
         F.when(sent.isNull(), "malformed_json")
-        .when(~has_text(F.col("order_id")) | ~has_text(F.col("user_id")), "missing_id")
-        .when(~is_given(sent["created_at"]) | (F.col("_created_text") == ""), "missing_created_at")
+        .when(F.col("_lacks_id"), "missing_id")
+        .when(F.col("created_at").isNull() & is_blank(sent["created_at"]), "missing_created_at")
         .when(F.col("created_at").isNull(), "bad_created_at")
-        .when(~is_given(sent["items"]) | (F.array_size(items) == 0), "no_items")
+        .when(F.coalesce(F.array_size(items) == 0, is_blank(sent["items"])), "no_items")
         .when(bad_type, "bad_type")
         .when(F.col("amount_missing") & F.exists(items["qty"], F.isnull), "unrepairable_amount")
     )

@@ -13,14 +13,19 @@ sent_items AS (
 typed_items AS (
     SELECT *,
         {{ functions/json_string(sku_json) }} AS sku,
-        CASE WHEN qty_json IS NULL THEN 0 ELSE TRY_CAST({{ functions/json_integer(qty_json) }} AS INT) END AS qty,
+        CASE
+            WHEN qty_json IS NULL THEN 0
+            WHEN {{ functions/json_number(qty_json) }} % 1 = 0
+            THEN TRY_CAST({{ functions/json_number(qty_json) }} AS INT)
+        END AS qty,
+        {{ functions/json_number(price_json) }} AS written_price,
         {{ functions/json_money(price_json) }} AS price
     FROM sent_items
 ),
 item_lists AS (
     SELECT doc_seq,
         list({'sku': sku, 'qty': qty, 'price': price} ORDER BY item_no) AS items,
-        sum(qty * CAST(price AS DECIMAL(26, 2))) AS items_total,
+        sum(CASE WHEN price IS NOT NULL THEN qty * written_price END) AS items_total,
         bool_or(qty IS NULL) AS has_null_qty,
         bool_or(
             json_type(item) IS DISTINCT FROM 'OBJECT'
@@ -39,6 +44,7 @@ typed AS (
         {{ functions/json_string(promo_json) }} AS promo_code,
         CASE WHEN currency_json IS NULL THEN 'USD' ELSE {{ functions/json_string(currency_json) }} END AS currency,
         {{ functions/json_money(amount_json) }} AS sent_amount,
+        {{ functions/json_blank(order_json) }} OR {{ functions/json_blank(user_json) }} AS lacks_id,
         NOT {{ functions/json_given(amount_json) }} AS amount_missing
     FROM sent LEFT JOIN item_lists USING (doc_seq)
 ),
@@ -51,11 +57,11 @@ SELECT doc_seq, fetched_at, order_id, user_id, created_at, currency, promo_code,
     END AS amount,
     CASE
         WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
-        WHEN coalesce(order_id, '') = '' OR coalesce(user_id, '') = '' THEN 'missing_id'
-        WHEN NOT {{ functions/json_given(created_json) }} OR created_text = '' THEN 'missing_created_at'
+        WHEN lacks_id THEN 'missing_id'
+        WHEN {{ functions/json_blank(created_json) }} THEN 'missing_created_at'
         WHEN created_at IS NULL THEN 'bad_created_at'
-        WHEN NOT {{ functions/json_given(items_json) }} OR CAST(items_json AS VARCHAR) = '[]' THEN 'no_items'
-        WHEN json_type(items_json) <> 'ARRAY' OR has_bad_item
+        WHEN {{ functions/json_blank(items_json) }} THEN 'no_items'
+        WHEN order_id IS NULL OR user_id IS NULL OR json_type(items_json) <> 'ARRAY' OR has_bad_item
             OR (NOT amount_missing AND sent_amount IS NULL)
             OR ({{ functions/json_given(currency_json) }} AND currency IS NULL) THEN 'bad_type'
         WHEN amount_missing AND has_null_qty THEN 'unrepairable_amount'

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from starcart.operators.skew import HOT_ROWS_SETTING
 from starcart.session import build_session
+from starcart.sources.whole_files import WHOLE_BYTES_SETTING
 from starcart.workspace import session_settings
 from tests.awkward_shop import awkward_tables
 from tests.support import write_tables
@@ -38,6 +39,19 @@ def hot_keys_everywhere(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=[None, 1, 7], ids=["whole", "blocks of 1", "blocks of 7"])
+def any_file_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[bool]:
+    """Read files whole, and then as if each were large, in many splits and blocks. Says whether they are cut."""
+    tiny = {
+        WHOLE_BYTES_SETTING: 1,
+        "spark.sql.files.maxPartitionBytes": 701,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": request.param,
+    }
+    with session_settings(spark, tiny if request.param else {}):
+        yield bool(request.param)
+
+
 @pytest.fixture(scope="session")
 def test_data() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -14,6 +14,8 @@ from starcart.star.facts import fact_rows, order_lines
 from starcart.star.orders import check_feed, current_orders
 from tests.support import day, feed, frame, order, rows_of, utc
 
+BLANKS = (..., None, False, 0, 0.0, -0.0, "", [], {})
+
 
 def checked(spark, documents, *columns):
     return rows_of(check_feed(feed(spark, *documents)).orderBy("doc_seq"), *columns)
@@ -34,15 +36,21 @@ def test_each_document_gets_its_first_reason(spark):
         *[(payload, "malformed_json") for payload in (None, "", "[]", "null", text[:-1], text + "x", text + text)],
         (text + "]", "malformed_json"),
         (text.replace("21", "NaN"), "malformed_json"),
-        *[(order(order_id=value), "missing_id") for value in (..., None, "", 7)],
-        *[(order(user_id=value, created_at=None, items=[]), "missing_id") for value in (..., None, "", 7)],
-        *[(order(created_at=value, items=[]), "missing_created_at") for value in (..., None, "")],
+        *[(order(order_id=value), "missing_id") for value in BLANKS],
+        *[(order(user_id=value, created_at=None, items=[]), "missing_id") for value in BLANKS],
+        *[(order(created_at=value, items=[]), "missing_created_at") for value in BLANKS],
         *[(order(created_at=value, items=[]), "bad_created_at") for value in ("01/03/2025", "2025-02-30", 1740960001)],
-        *[(order(items=value, amount="9"), "no_items") for value in (..., None, [])],
+        *[(order(items=value, amount="9"), "no_items") for value in BLANKS],
         *[(order(items=value), "bad_type") for value in ("[]", item(), [None], [item(), 3])],
         *[(order(items=[item(qty=value)]), "bad_type") for value in ("2", 1.5, 2**31, True)],
         *[(order(items=[item(price=value)]), "bad_type") for value in ("n/a", "2", 1e10)],
         (order(items=[item(sku=5)]), "bad_type"),
+        *[(order(**{key: value}), "bad_type") for key in ("order_id", "user_id") for value in (7, True, [0])],
+        (order(order_id=7, items=[]), "no_items"),
+        (text.replace('"o1"', "0e5"), "missing_id"),
+        (text.replace('"o1"', "0.000"), "missing_id"),
+        (order(order_id="false", user_id="[]", items=[item(qty=2.0)]), None),
+        (text.replace('"qty": 2', '"qty": 2e1'), None),
         (order(amount="21"), "bad_type"),
         (order(amount=1e21), "bad_type"),
         (order(currency=840), "bad_type"),
@@ -51,6 +59,16 @@ def test_each_document_gets_its_first_reason(spark):
     assert checked(spark, [document for document, _ in cases], "reject_reason") == [(reason,) for _, reason in cases]
 
 
+def test_size_and_depth_do_not_matter(spark):
+    def with_extra(text):
+        return json.dumps(order(metadata={"promo": "SPRING", "extra": "HERE"})).replace('"HERE"', text)
+
+    valid = [f'"{"n" * 21_000_000}"', "[" * 50_000 + "]" * 50_000, f'{{"{"k" * 60_000}": 1}}', "1" * 5_000]
+    broken = [f'"{"n" * 21_000_000}\\x"', "[" * 5_000 + "NaN" + "]" * 5_000, "[" * 5_000 + "}" * 5_000, "0" * 5_000]
+    found = checked(spark, map(with_extra, valid + broken), "reject_reason", "promo_code")
+    assert found == [(None, "SPRING")] * 4 + [("malformed_json", None)] * 4
+
+
 def test_missing_amount_is_the_sum_of_all_items_if_positive(spark):
     documents = [
         order(amount=None, items=[item(qty=3, price=1.005), item(sku=None, price=5), item(price=None), item(qty=...)]),
@@ -58,8 +76,10 @@ def test_missing_amount_is_the_sum_of_all_items_if_positive(spark):
         order(amount=..., items=[item(qty=2_000_000_000, price=99)]),
         order(amount=0),
         order(amount=-19.995),
+        order(amount=None, items=[item(price=0.004)]),
+        order(amount=None, items=[item(price=0.00499999999999999), item(qty=2, price=1)]),
     ]
-    amounts = [Decimal("8.03"), None, None, Decimal(0), Decimal(-20)]
+    amounts = [Decimal("8.02"), None, None, Decimal(0), Decimal(-20), Decimal(0), Decimal(2)]
     assert checked(spark, documents, "amount") == [(amount,) for amount in amounts]
 
 

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from starcart.quality.queries import dq_orphan_keys
 from starcart.reports import queries as reports
-from starcart.sources.tables import read_table
+from starcart.reports.charts import chart_points
+from starcart.sources import queries as sources
+from starcart.sources.tables import read_mart, read_table
 from starcart.star import queries as star
 from starcart.star.facts import fact_rows
 from starcart.star.history import USER_HISTORY
@@ -27,7 +30,20 @@ def test_documents_become_facts_with_one_parse_and_one_shuffle(spark, usual_shop
     text = plan(facts.where("order_id > 'A' AND qty > 1"))
     _, before_shuffle = text.split("Exchange")
     assert "partial_min_by" in before_shuffle
-    assert text.count("parseJson") == 1 and "Python" not in text
+    # The one Python step and the second parse see only long texts that the first parse has refused.
+    assert len(re.findall(r"parseJson\(concat\(\[, payload", text)) == 1 and text.count("parseJson") == 2
+    assert text.count("Python") == 1 and re.search(r"ArrowEvalPython.*isnull\(_as_sent", text)
+
+
+def test_reports_and_checks_do_not_scan_the_facts_again_and_again(spark, usual_shop, plan):
+    assert plan(reports.report_users_by_country(spark, usual_shop)).count("mart_fact_order") == 1
+    assert plan(dq_orphan_keys(spark, usual_shop)).count("mart_fact_order") == 2
+    assert "mart_fact_order" not in plan(chart_points(read_mart(spark, usual_shop)))
+
+
+@pytest.mark.parametrize("query", [sources.read_order_files, sources.audit_order_files, sources.read_users_csv])
+def test_results_of_files_are_not_parsed_again(spark, usual_shop, plan, query):
+    assert "FileScan" not in plan(query(spark, usual_shop))
 
 
 def test_a_top_list_reads_two_columns_and_sorts_nothing_whole(spark, usual_shop, plan):

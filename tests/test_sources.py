@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from starcart.definitions import definition
 from starcart.functions.json_values import as_integer
-from starcart.sources import queries
-from starcart.sources.array_parts import read_in_parts
+from starcart.sources import array_parts, queries
+from starcart.sources.array_parts import read_array_blocks
 from starcart.sources.csv_files import parse_csv_exports, read_csv_table
 from starcart.sources.database import Database, read_source
 from starcart.sources.order_feed import read_feed_files
 from starcart.sources.order_files import audit_files, file_documents, list_documents
 from starcart.sources.schema_drift import align_batches
 from starcart.sources.tables import PRODUCT_FIELDS, SCHEMAS, USER_FIELDS, read_table
-from starcart.sources.whole_files import WHOLE_BYTES_SETTING, UnreadableFilesError, read_whole_files
+from starcart.sources.whole_files import UnreadableFilesError, read_whole_files
 from starcart.workspace import session_settings
 from tests.support import assert_same, bag, feed, frame, order, rows_of, run_sql, utc, write_tables
 
@@ -46,6 +46,10 @@ def test_csv_exports_are_read_like_the_csv_module_does(spark, shop, kind, fields
     assert bag(parse_csv_exports(files, fields)) == Counter(expected)
 
 
+def test_cutting_the_exports_of_a_table_changes_no_record(spark, awkward_shop, any_file_size):
+    test_csv_exports_are_read_like_the_csv_module_does(spark, awkward_shop, "products", PRODUCT_FIELDS)
+
+
 def test_csv_queries_type_their_columns(spark, tmp_path):
     exports = [
         (1, "users", "country,user_id,created_at\r\nNA, ann,2024-02-29\r\n,bob,soon"),
@@ -87,26 +91,36 @@ def test_csv_table_is_matched_by_header(spark, tmp_path):
         read_csv_table(spark, str(path), PRODUCT_FIELDS)
 
 
-@pytest.mark.parametrize("whole_bytes", [1, 10_000])
-def test_a_csv_table_may_have_short_records_but_no_long_ones(spark, tmp_path, whole_bytes):
-    start = 'sku,name,price\r\n\r\n"a,b,c,d"\r\n'
-    (tmp_path / "short.csv").write_text(start + "mug,Mug,3\r\n", newline="")
-    (tmp_path / "long.csv").write_text(start + "mug,Mug, red,3\r\n", newline="")
-    with session_settings(spark, {WHOLE_BYTES_SETTING: whole_bytes}):
-        assert rows_of(read_csv_table(spark, str(tmp_path / "short.csv"), ["sku"])) == [("a,b,c,d",), ("mug",)]
-        with pytest.raises(Exception, match="longer than its header"):
-            read_csv_table(spark, str(tmp_path / "long.csv"), ["sku"]).collect()
+def test_a_csv_table_reads_the_same_at_any_size(spark, tmp_path, any_file_size):
+    texts = {
+        "sku,name\nann,DE\r\nbob,FR\r\n": [("ann", "DE"), ("bob", "FR")],
+        "sku,name\r\ncy,DE\ndee,FR": [("cy", "DE"), ("dee", "FR")],
+        "sku,name\nan\rn,DE\n   \n": [("an\rn", "DE"), ("   ", None)],
+        '\N{BYTE ORDER MARK}\n\n"x\ny",sku\n12" mug,"a,b\r\n""\n"\n"\0"\n': [('a,b\r\n"\n', None), (None, None)],
+        '\N{BYTE ORDER MARK}"sku"\n\N{BYTE ORDER MARK}"\n': [('\N{BYTE ORDER MARK}"', None)],
+        "": [],
+    }
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+    assert bag(read_csv_table(spark, str(tmp_path), ["sku", "name"])) == Counter(sum(texts.values(), []))
+
+
+@pytest.mark.parametrize(("last", "fault"), [("mug,Mug, red,3", "longer than its header"), ('mug,"Mug', "quote open")])
+def test_a_csv_table_with_a_faulty_record_fails_at_any_size(spark, tmp_path, any_file_size, last, fault):
+    (tmp_path / "products.csv").write_text("sku,name,price\n" + '"a,b,c,d"\n' * 9 + last + "\ncup\n")
+    with pytest.raises(UnreadableFilesError, match=fault):
+        read_csv_table(spark, str(tmp_path / "products.csv"), ["sku"])
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a "red", tall mug', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_a_field_has_a_line_break(spark, tmp_path, name, is_split):
-    records = [(f"sku{number}", name, None) for number in range(200)]
+def test_a_large_csv_is_split_though_every_record_has_line_breaks(spark, tmp_path, any_file_size):
+    pick = random.Random(1)
+    records = [(f"sku{number}", "".join(pick.choices('"\n\n,é', k=6)) + "\n", None) for number in range(200)]
     with open(tmp_path / "products.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([("sku", "name", "price"), *records])
-    with session_settings(spark, {WHOLE_BYTES_SETTING: 1, "spark.sql.files.maxPartitionBytes": 701}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         products = read_csv_table(spark, str(tmp_path / "products.csv"), ["sku", "name", "price"])
-        assert (products.rdd.getNumPartitions() > 1) == is_split
-        assert bag(products) == Counter(records)
+    assert (products.select(F.spark_partition_id()).distinct().count() > 1) == any_file_size
+    assert bag(products) == Counter(records)
 
 
 @pytest.fixture
@@ -133,26 +147,13 @@ def test_a_folder_of_order_files_is_audited_file_by_file(spark, order_folder):
 
 
 def test_unreadable_order_files_are_reported_and_fail_a_strict_read(spark, order_folder, caplog):
-    files = read_in_parts(spark, order_folder)
+    files = read_array_blocks(spark, order_folder)
     assert bag(list_documents(files), "doc_no", "order_id") == {(1, "o1"): 2, (2, None): 2, (3, "o2"): 2}
     assert "3 unreadable order file(s)" in caplog.text
     with pytest.raises(UnreadableFilesError, match="c.json"):
         list_documents(files, strict=True)
 
 
-@pytest.fixture(params=[1, 7])
-def tiny_parts(spark, request):
-    """Make every file count as large, and cut it into many splits and blocks."""
-    settings = {
-        WHOLE_BYTES_SETTING: 1,
-        "spark.sql.files.maxPartitionBytes": 701,
-        "spark.sql.files.openCostInBytes": 1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": request.param,
-    }
-    with session_settings(spark, settings):
-        yield
-
-
 def tangled_value(pick, depth=0):
     """A JSON value whose strings are full of what looks like structure."""
     text = "".join(pick.choices(['"', "\\", "{", "}", "[", "]", ",", "é", "},{"], k=pick.randrange(6)))
@@ -161,7 +162,7 @@ def tangled_value(pick, depth=0):
     return pick.choice([text, 7, None, children, members, members, members])
 
 
-def test_large_files_are_cut_exactly_between_their_elements(spark, tmp_path, tiny_parts):
+def test_large_files_are_cut_exactly_between_their_elements(spark, tmp_path, any_file_size):
     pick = random.Random(1)
     arrays = {f"{size}.json": [tangled_value(pick) for _ in range(size)] for size in (0, 1, 2, 3, 40, 150)}
     for name, elements in arrays.items():
@@ -169,20 +170,36 @@ def test_large_files_are_cut_exactly_between_their_elements(spark, tmp_path, tin
     start = "[" + ",".join(['{"a":{}}'] * 7)
     endings = ["", ",", ",]", "]}", "]]", "],{}]", "{}]", ",,{}]", ',"{}]', ",{]", "][{}]"]
     broken = {f"broken{number}.json": start + ending for number, ending in enumerate(endings)}
+    broken["marked.json"] = "\N{BYTE ORDER MARK}[{}, {}]"
     for name, text in broken.items():
         (tmp_path / name).write_text(text)
 
-    parts = read_in_parts(spark, str(tmp_path))
-    documents = file_documents(parts).where("doc_no IS NOT NULL").withColumn("text", F.to_json("document"))
-    listed = rows_of(documents, "file_id", "doc_no", "text")
-    found = {(Path(file).name, no): json.loads(text) for file, no, text in listed}
+    blocks = read_array_blocks(spark, str(tmp_path))
+    listed = rows_of(file_documents(blocks).withColumn("text", F.to_json("document")), "file_id", "doc_no", "text")
+    found = {(Path(file).name, no): json.loads(text) for file, no, text in listed if no}
     assert found == {(name, no): value for name, values in arrays.items() for no, value in enumerate(values, start=1)}
-    texts = sorted(rows_of(parts, "file_id", "part_no", "content"))
-    assert sum(file.endswith("150.json") for file, _, _ in texts) > 10
-    assert {name: "".join(text for file, _, text in texts if file.endswith(name)) for name in broken} == broken
+    assert sorted(Path(file).name for file, no, _ in listed if not no) == sorted(broken)
+    texts = sorted(rows_of(blocks, "file_id", "block_no", "content"))
+    assert (sum(file.endswith("150.json") for file, _, _ in texts) > 10) == any_file_size
+    for path in tmp_path.iterdir():
+        assert "".join(text for file, _, text in texts if Path(file).name == path.name) == path.read_text()
+
+
+def test_a_file_without_a_place_to_cut_is_never_put_together(spark, tmp_path, any_file_size, monkeypatch):
+    good = json.dumps([order(f"o{number}") for number in range(30)])
+    for number, text in enumerate([f'{{"data": {good}}}', good.replace('"o3"', '"o3'), good.replace('7"', "7", 2)]):
+        (tmp_path / f"{number}.json").write_text(text)
+    regroup = array_parts.regroup
+
+    def regroup_nothing(blocks, cuts):
+        assert cuts.isEmpty()
+        return regroup(blocks, cuts)
 
+    monkeypatch.setattr(array_parts, "regroup", regroup_nothing)
+    assert rows_of(file_documents(read_array_blocks(spark, str(tmp_path))), "doc_no") == [(None,)] * 3
 
-def test_cutting_the_files_of_a_table_changes_no_result(spark, awkward_shop, tiny_parts):
+
+def test_cutting_the_files_of_a_table_changes_no_result(spark, awkward_shop, any_file_size):
     for query, name in ((queries.read_order_files, "document_listing"), (queries.audit_order_files, "file_audit")):
         assert_same(query(spark, awkward_shop), run_sql(awkward_shop, definition(f"sources/{name}")))
 
@@ -191,7 +208,7 @@ def test_files_in_subfolders_are_found(spark, tmp_path):
     for name, text in {"files/2025/03/a.json": "[{}]", "files/b.json": "[{}]", "feed/day=1/a.json": "{}"}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    assert list_documents(read_in_parts(spark, str(tmp_path / "files")), strict=True).count() == 2
+    assert list_documents(read_array_blocks(spark, str(tmp_path / "files")), strict=True).count() == 2
     assert rows_of(read_feed_files(spark, str(tmp_path / "feed"))) == [(None, None, None)]
 
 
@@ -214,15 +231,19 @@ def test_feed_times_may_have_any_precision_and_zone(spark, tmp_path):
     assert fetched == [utc("2025-03-01"), utc("2025-03-01T00:00:00.5"), utc("2025-03-01T00:00:00.000001")]
 
 
-@pytest.mark.parametrize("max_columns", [2, 100])
-def test_alignment_keeps_every_field_whatever_its_name_or_type(spark, tmp_path, max_columns):
+def test_alignment_keeps_every_field_whatever_its_name_or_type(spark, tmp_path):
     documents = [{"store": 1, "Store": "A", "batch": True}, {"store": {"id": [2]}, "a.b c": 1.5, "": "blank"}, {}]
     keys = sorted({key for document in documents for key in document} | {"never sent"})
-    aligned = align_batches(feed(spark, *documents), str(tmp_path), max_columns)
+    aligned = align_batches(feed(spark, *documents), str(tmp_path))
     texts = aligned.table.orderBy("doc_seq").select(*[F.to_json(aligned.field(key)) for key in keys]).collect()
     assert [{key: json.loads(text) for key, text in zip(keys, row) if text} for row in texts] == documents
 
 
+def test_alignment_gives_every_key_a_column(spark, tmp_path):
+    document = {f"key_{number}": number for number in range(300)}
+    assert set(align_batches(feed(spark, document), str(tmp_path)).table.columns) == {"doc_seq", "batch", *document}
+
+
 def test_alignment_keeps_integers_apart_from_fractions(spark, tmp_path):
     aligned = align_batches(feed(spark, {"store": 16}, {"store": 16.0}).coalesce(1), str(tmp_path))
     stores = aligned.table.select("doc_seq", as_integer(aligned.field("store")))
@@ -239,14 +260,18 @@ def database_url(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def stored_users(spark, database_url):
-    users = [(None, "", " x ", "NA"), ("zoë", "é" * 40_000, None, "😀")] * 5
+    keys = ["", "a", "b'c", "d\\", "e", "f ", "zoë", "é"]
+    users = [(None, "", " x ", "NA")] * 2 + [(key, "é" * 40_000, None, "😀") for key in keys]
     numbers = [None, -5, 0, 0, 1, 2, 3, 50, 51, 10**12]
     rows = frame(spark, [(*user, no) for user, no in zip(users, numbers)], SCHEMAS["user_accounts"] + ", ROW_NO BIGINT")
-    rows.write.jdbc(database_url, "shop.users")
+    # Spark would send Derby a null key as a CLOB, which it can neither store there nor compare.
+    keyed = rows.dropna(subset="user_id").write.option("createTableColumnTypes", "user_id VARCHAR(64)")
+    keyed.jdbc(database_url, "shop.users")
+    rows.where("user_id IS NULL").drop("user_id").write.jdbc(database_url, "shop.users", "append")
     return Counter(users)
 
 
-@pytest.mark.parametrize(("split_column", "connections"), [(None, 1), ("ROW_NO", 2), ("ROW_NO", 7)])
+@pytest.mark.parametrize(("split_column", "connections"), [(None, 1), (None, 4), ("ROW_NO", 2), ("ROW_NO", 7)])
 def test_database_rows_survive_any_division_of_the_read(spark, database_url, stored_users, split_column, connections):
     users = read_source(spark, "users", USER_FIELDS, database=Database(database_url, "shop", split_column, connections))
     assert users.rdd.getNumPartitions() == connections

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """Existence checks, listings and small text files, through the session's Hadoop configuration."""
+    """Existence checks, listings, moves and small text files, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
+    @cached_property
+    def _path(self) -> Any:
+        return self._hadoop("Path")
+
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
         return system.exists(path)
@@ -26,9 +31,26 @@ class FileSystem:
         matches = system.listStatus(path, self._hadoop("GlobFilter")(pattern))
         return sorted(status.getPath().getName() for status in matches)
 
+    def data_names(self, folder: str) -> list[str]:
+        """The names in `folder` that Spark does not pass over as hidden."""
+        return self.names(folder, "[^_.]*")
+
+    def make_folder(self, folder: str) -> None:
+        system, path = self._resolve(folder)
+        system.mkdirs(path)
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder into place. If that is a folder already, the files join it. Nothing is replaced."""
+        system, path = self._resolve(target)
+        if system.isDirectory(path):
+            for name in self.data_names(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+        elif system.exists(path) or not (system.mkdirs(path.getParent()) and system.rename(self._path(source), path)):
+            raise OSError(f"Could not move {source} to {target}.")
+
     def usage(self, folder: str) -> tuple[int, int]:
         """How many files and bytes lie under `folder`, as the file system counts them; zeros if it is missing."""
-        path = self._hadoop("Path")(folder)
+        path = self._path(folder)
         system = path.getFileSystem(self._configuration)
         if not system.exists(path):
             return 0, 0
@@ -49,7 +71,7 @@ class FileSystem:
     def write_text(self, location: str, text: str) -> None:
         """Write a small file under another name first, so that nobody ever reads half of it."""
         system, path = self._resolve(location)
-        draft = self._hadoop("Path")(path.getParent(), f".{path.getName()}.draft")
+        draft = self._path(path.getParent(), f".{path.getName()}.draft")
         stream = system.create(draft, True)
         try:
             stream.write(bytearray(text.encode("utf-8")))
@@ -66,7 +88,7 @@ class FileSystem:
 
     def _resolve(self, location: str) -> tuple[Any, Any]:
         """The file system and the qualified path. Local files are handled without checksum side files."""
-        path = self._hadoop("Path")(location)
+        path = self._path(location)
         system = path.getFileSystem(self._configuration)
         path = system.makeQualified(path)
         return (system.getRawFileSystem() if path.toUri().getScheme() == "file" else system), path

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, Star, TableSpec
-from starcart.sinks.tables import DatedTable, WholeTable
+from starcart.sinks.tables import DatedTable, KeyedTable
 from starcart.star.dimensions import merge_products, merge_users
 from starcart.workspace import run_together
 
@@ -17,13 +17,13 @@ _MERGES = {DIM_USER.name: merge_users, DIM_PRODUCT.name: merge_products}
 
 
 class CuratedFolder:
-    """dim_user and dim_product as whole tables, and fact_order with one folder per order date."""
+    """dim_user, dim_product, and fact_order with one folder per order date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.dim_user = WholeTable(spark, path, DIM_USER)
-        self.dim_product = WholeTable(spark, path, DIM_PRODUCT)
+        self.dim_user = KeyedTable(spark, path, DIM_USER)
+        self.dim_product = KeyedTable(spark, path, DIM_PRODUCT)
         self.fact_order = DatedTable(spark, path, FACT_ORDER)
         self.tables = {table.spec.name: table for table in (self.dim_user, self.dim_product, self.fact_order)}
 

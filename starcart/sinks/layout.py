@@ -13,6 +13,16 @@ from starcart.workspace import run_together
 # Spark ends the name of a bucketed file with its bucket, as in part-00000-<id>_00007.c000.parquet.
 _BUCKET_IN_FILE_NAME = r"_([0-9]+)\.[^_]*$"
 
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+def bucket_count(fact_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """The least power of two, from 2 on, that gives so many stored bytes of facts an average bucket fit for one task.
+
+    All of a user's rows share a bucket, so a bucketed join still hands a shared account's lines to a single task.
+    """
+    return 1 << max(fact_bytes // bucket_bytes, 1).bit_length()
+
 
 class BucketedStar:
     """Three bucketed catalog tables in `database`, with their files under `location`."""
@@ -23,7 +33,7 @@ class BucketedStar:
         self.location = location
 
     def write(self, star: Star, buckets: int) -> None:
-        """Replace the tables. Choose `buckets` so that an average bucket of facts suits one task."""
+        """Replace the tables. See `bucket_count` for the number of `buckets`."""
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.database, "location": self.location},

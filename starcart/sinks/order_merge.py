@@ -1,6 +1,10 @@
-"""Merging into the fact table order by order, instead of replacing whole dates.
+"""Merging into the star schema order by order, instead of replacing whole dates.
 
-An order that comes late joins the others of its date, and an amended one leaves nothing behind on its old date.
+An order that comes late joins the others of its date, and an amended one leaves nothing behind: no line on its old
+date, and no user, first order or sku that only its old version had. An older or resent version changes nothing. So the
+three tables do not depend on how the documents were divided into batches.
+
+The ledger is written last. A merge that stops before that finds the same winners when it is repeated.
 """
 
 from __future__ import annotations
@@ -13,38 +17,84 @@ from pyspark.sql import functions as F
 
 from starcart.functions.times import utc_date
 from starcart.operators.skew import lookup_join
-from starcart.sinks.tables import DatedTable
-from starcart.star.facts import fact_rows
+from starcart.sinks.curated import CuratedFolder
+from starcart.sinks.ledger import VERSION_COLUMNS, Ledger, entries
+from starcart.star.dimensions import merge_products, merge_users, product_rows, user_rows
+from starcart.star.facts import fact_rows, sellable_items
 from starcart.star.orders import newest_first
-from starcart.workspace import cached, partition_count
-
+from starcart.workspace import checkpoint, run_together
 
-def stored_versions(table: DatedTable) -> DataFrame:
-    """The order versions that the fact table has lines of, each with its date."""
-    table.recover()
-    return table.read().select("order_id", "created_at", "order_date").distinct()
 
+def merge_purchases(
+    curated: CuratedFolder,
+    purchases: DataFrame,
+    sources: tuple[DataFrame, DataFrame] | None = None,
+    arrival: Sequence[str] = (),
+) -> list[dt.date]:
+    """Let each of `purchases` that beats all its known versions replace them. Returns the dates rewritten.
 
-def merge_orders(table: DatedTable, orders: DataFrame, known: DataFrame, arrival: Sequence[str] = ()) -> list[dt.date]:
-    """Let each of `orders` that beats all its `known` versions replace their lines. Returns the dates rewritten.
-
-    `orders` has one row per order and is read twice, so it should be cached or stored. `known` is like
-    `stored_versions`. A tie on created_at goes to the `arrival` columns of both, and then to the known version.
+    `purchases` has one row per order and should be cached or stored. A tie on created_at goes to the `arrival` column,
+    if that is doc_seq, and then to the known version. Without the user and product `sources`, only facts are merged.
     """
-    rank = newest_first(arrival)
-    reigning = (
-        known.join(orders, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.min(rank).alias("known_rank"), F.collect_set("order_date").alias("known_dates"))
-    )
-    wins = F.col("known_rank").isNull() | (rank < F.col("known_rank"))
-    with cached(orders.join(reigning, "order_id", "left").where(wins).coalesce(partition_count(orders))) as winners:
-        touched = F.explode(F.array_append(F.coalesce("known_dates", F.array()), utc_date("created_at")))
-        dates = sorted(day for (day,) in winners.select(touched).distinct().collect())
-
-        def replace_orders(stored: DataFrame) -> DataFrame:
-            untouched = lookup_join(stored, winners.select("order_id"), "order_id", "left_anti")
-            return untouched.unionByName(fact_rows(winners))
-
-        table.update(dates, replace_orders)
+    merge = _Merge(curated, purchases, arrival)
+    dates = sorted(day for (day,) in merge.planned.select("order_date").dropna().distinct().collect())
+    if dates:
+        dimensions = [lambda: merge.into_users(sources[0]), lambda: merge.into_products(sources[1])] if sources else []
+        run_together(curated.spark, lambda: merge.into_facts(dates), *dimensions)
+        merge.ledger.record(merge.planned)
     return dates
+
+
+class _Merge:
+    """A batch's `winners`, and the entries `planned` for them and for the versions that they displace."""
+
+    def __init__(self, curated: CuratedFolder, purchases: DataFrame, arrival: Sequence[str]) -> None:
+        self.curated, self.ledger, rank = curated, Ledger(curated), newest_first(arrival)
+        known = checkpoint(self.ledger.standing("order", purchases.select("order_id")))
+        reigning = known.groupBy("order_id").agg(F.min(rank).alias("known_rank"))
+        wins = F.col("known_rank").isNull() | (rank < F.col("known_rank"))
+        self.winners = checkpoint(purchases.join(reigning, "order_id", "left").where(wins))
+
+        described = {
+            "order_date": utc_date("created_at"),
+            "doc_seq": F.col("doc_seq") if arrival else F.lit(None).cast("bigint"),
+            "skus": F.array_distinct(sellable_items()["sku"]),
+        }
+        added = self.winners.withColumns(described).select(*VERSION_COLUMNS, F.lit(1).alias("change"))
+        displaced = known.join(self.winners, "order_id", "left_semi").select(*VERSION_COLUMNS, -F.col("change"))
+        self.planned = checkpoint(entries(added.union(displaced)))
+
+    def into_facts(self, dates: list[dt.date]) -> None:
+        def change(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, self.winners, "order_id", "left_anti").unionByName(fact_rows(self.winners))
+
+        self.curated.fact_order.update(dates, change)
+
+    def into_users(self, users: DataFrame) -> None:
+        touched = self._touched("user", "user_id")
+        displaced = touched.where(F.col("change") < 0).groupBy("user_id").agg(F.min("created_at").alias("since"))
+
+        def change(stored: DataFrame) -> DataFrame:
+            merged = checkpoint(merge_users(stored, user_rows(self.winners, users)))
+            # Only a user whose first order was displaced has to be looked up.
+            doubtful = merged.join(displaced, "user_id").where(F.col("first_order_date") >= F.col("since"))
+            doubtful = checkpoint(doubtful.select("user_id"))
+            standing = self.ledger.standing("user", doubtful, self.planned)
+            firsts = standing.groupBy("user_id").agg(F.min("created_at").alias("first_order_date"))
+            redated = merged.drop("first_order_date").join(firsts, "user_id")
+            return merged.join(doubtful, "user_id", "left_anti").unionByName(redated)
+
+        self.curated.dim_user.update_keys(touched, change)
+
+    def into_products(self, products: DataFrame) -> None:
+        touched = self._touched("sku", "sku")
+        doubtful = touched.where(F.col("change") < 0).select("sku")
+        lapsed = doubtful.join(self.ledger.standing("sku", doubtful, self.planned), "sku", "left_anti")
+
+        def change(stored: DataFrame) -> DataFrame:
+            return merge_products(stored, product_rows(self.winners, products)).join(lapsed, "sku", "left_anti")
+
+        self.curated.dim_product.update_keys(touched, change)
+
+    def _touched(self, kind: str, key: str) -> DataFrame:
+        return self.planned.where(F.col("kind") == kind).select(F.col("key").alias(key), "created_at", "change")

@@ -3,7 +3,7 @@
     raw/snapshot=NAME/        the input of each run, unchanged
     rejects/snapshot=NAME/    its unusable documents and files, with the reason
     curated/                  dim_user, dim_product and fact_order/order_date=YYYY-MM-DD
-    runs/NAME.json            counts, times and alerts of each finished run
+    runs/NAME.json            counts, times and alerts of each run, or its error
     staging/                  what scheduler tasks hand to each other
     .etl_state.json           the high-water mark
 """
@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from starcart.filesystem import FileSystem
 from starcart.sinks.curated import CuratedFolder
 from starcart.sinks.snapshots import SnapshotFolder, snapshot_name
 from starcart.sinks.state import StateFile
@@ -33,6 +34,7 @@ class OutputFolder:
 
     def free_run_name(self, run_time: dt.datetime) -> str:
         """The snapshot name for `run_time`, or for the next free second if a run has taken it."""
-        while self.raw.has(snapshot_name(run_time)):
+        files = FileSystem(self.spark)
+        while self.raw.has(name := snapshot_name(run_time)) or files.exists(f"{self.runs_path}/{name}.json"):
             run_time += dt.timedelta(seconds=1)
-        return snapshot_name(run_time)
+        return name

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcart.filesystem import FileSystem
 from starcart.model import FACT_ORDER
+from starcart.sinks.curated import CuratedFolder
 from starcart.sinks.inventory import inspect_output
-from starcart.sinks.layout import BucketedStar
-from starcart.sinks.order_merge import merge_orders, stored_versions
+from starcart.sinks.layout import BucketedStar, bucket_count
+from starcart.sinks.order_merge import merge_purchases
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.tables import DatedTable
 from starcart.sinks.warehouse import Warehouse
@@ -30,11 +32,10 @@ def scan_fact_date_range(spark: SparkSession, data_dir: str, days: tuple[dt.date
 
 def merge_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by date, and merge the feed into them so that each newer version replaces its order's lines."""
-    table = DatedTable(spark, new_folder(spark, "curated"), FACT_ORDER)
-    table.overwrite(read_facts(spark, data_dir))
-    orders = checkpoint(current_orders(check_feed(read_for_parsing(spark, data_dir, "order_feed"))))
-    merge_orders(table, orders, stored_versions(table))
-    return table.read()
+    curated = CuratedFolder(spark, new_folder(spark, "curated"))
+    curated.fact_order.overwrite(read_facts(spark, data_dir))
+    merge_purchases(curated, checkpoint(current_orders(check_feed(read_for_parsing(spark, data_dir, "order_feed")))))
+    return curated.fact_order.read()
 
 
 def inspect_output_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,10 @@ def inspect_output_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_fact_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart in as many buckets as the cluster has cores, and show where each user's rows lie."""
+    """Store the mart in as many buckets as the size of its facts calls for, and show where each user's rows lie."""
     tables = BucketedStar(spark, unique_name("bucketed"), new_folder(spark, "bucketed"))
-    tables.write(read_mart(spark, data_dir), buckets=spark.sparkContext.defaultParallelism)
+    _, fact_bytes = FileSystem(spark).usage(f"{data_dir}/mart_fact_order.parquet")
+    tables.write(read_mart(spark, data_dir), bucket_count(fact_bytes))
     return tables.placement()
 
 

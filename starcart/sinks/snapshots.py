@@ -41,10 +41,15 @@ class SnapshotFolder:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the snapshot `name` anew, leaving all others untouched."""
-        writer = rows.withColumn("snapshot", F.lit(name)).write.partitionBy("snapshot").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **JSON_OPTIONS).json(self.path)
+        # Always the same folder, so the next run overwrites whatever a killed one has left there.
+        target = self.folder(name) if self.has(name) else f"{self.path}/_pending"
+        rows.write.mode("overwrite").options(ignoreNullFields="false", **JSON_OPTIONS).json(target)
+        if target != self.folder(name):
+            FileSystem(self.spark).move(target, self.folder(name))
 
     def read(self, schema: str) -> DataFrame:
-        """The rows of all snapshots, led by the column `snapshot`."""
+        """The rows of all snapshots, if there are any, led by the column `snapshot`."""
+        if not self.names():
+            return self.spark.createDataFrame([], f"snapshot STRING, {schema}")
         rows = self.spark.read.schema(f"{schema}, snapshot STRING").options(**JSON_OPTIONS).json(self.path)
         return rows.select("snapshot", *rows.columns[:-1])

@@ -1,29 +1,42 @@
 """Plain Parquet folders that can be changed safely.
 
-Parquet has no transactions, and a table cannot be overwritten while it is being read. So a change that depends on the
-stored rows is first written in full to a pending folder beside the table. A small marker then commits it, the rows
-are copied into the table, and the marker is reset. Before the commit `read` gives the old table and after it the new
-one, wherever a run stops; the next writer finishes an interrupted copy. There is one writer at a time, and tools that
-read the folders directly should wait for it to finish.
+Parquet has no transactions, and a table cannot be overwritten while it is being read. So every change is first written
+in full to one fixed pending folder beside the table, and a small marker then commits it. What is new is moved into
+the table, and each folder that it replaces is overwritten. Before the commit `read` gives the old table and after it
+the new one, wherever a run stops. The next writer overwrites the same folders again, so nothing half-written is left.
+There is one writer at a time, and tools that read the folders directly should wait for it to finish.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.filesystem import FileSystem
 from starcart.model import TableSpec
+from starcart.operators.skew import lookup_join
+from starcart.workspace import run_together, unique_name
+
+PART_BYTES_SETTING = "spark.starcart.tables.partBytes"
+DEFAULT_PART_BYTES = 64 * 1024 * 1024
+
+# A part of a growing table is compacted once it has been added to so many times.
+MAX_ADDITIONS = 16
 
 Change = Callable[[DataFrame], DataFrame]
 
+# A table's parts are named by their folders, `column=value`. This name stands for the table's own folder.
+_WHOLE = ""
+_HASH_COLUMN = "hash_of_"
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
-class StoredTable(ABC):
+class StoredTable:
     """A table in the folder `parent`/`spec.name`."""
 
     def __init__(self, spark: SparkSession, parent: str, spec: TableSpec) -> None:
@@ -35,72 +48,156 @@ class StoredTable(ABC):
         self._files = FileSystem(spark)
 
     def exists(self) -> bool:
-        return self._files.exists(self.path) or self._committed() is not None
+        return self._files.exists(self.path) or self._replaced() is not None
 
     def scan(self) -> DataFrame:
         """The files in the table's folder as they are, with Spark's `_metadata` column. The folder must exist."""
-        return self.spark.read.schema(self.spec.schema).parquet(self.path)
+        return self._scan(self.path, [_WHOLE])
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
+        return self._read({_WHOLE})
+
+    @property
+    def revision(self) -> str | None:
+        """A name that changes when rows are put in from outside, and so tells what was derived from them is stale."""
+        return self._state().get("revision")
 
     def recover(self) -> None:
-        """Finish a change that was committed but not yet copied into the table."""
-        if (commit := self._committed()) is not None:
-            self._apply(commit)
-            self._reset()
+        """Finish a change that was committed but is not yet in the table."""
+        if (replaced := self._replaced()) is None:
+            return
+        run_together(self.spark, *[partial(self._replace, part) for part in replaced])
+        if _WHOLE not in replaced:
+            for name in set(self._files.data_names(self._pending)) - set(replaced):
+                self._files.move(f"{self._pending}/{name}", f"{self.path}/{name}")
+            self._files.make_folder(self.path)
+        self._files.write_text(self._marker, json.dumps({"revision": self.revision}))
+
+    def _change(self, rows: DataFrame, column: str | None, replaced: Iterable[str] | None, revision: str | None) -> None:
+        """Put in `rows`, partitioned by `column`, in place of the parts `replaced`; None means those that they bring."""
+        self._commit(rows, column, replaced, revision)
+        self.recover()
 
-    @abstractmethod
-    def _apply(self, commit: dict) -> None:
-        """Copy the pending rows into the table. Safe to repeat."""
+    def _commit(self, rows: DataFrame, column: str | None, replaced: Iterable[str] | None, revision: str | None) -> None:
+        _overwrite(rows, self._pending, column)
+        replaced = set(self._parts(self._pending) if replaced is None else replaced) & {_WHOLE, *self._parts(self.path)}
+        self._files.write_text(self._marker, json.dumps({"revision": revision, "replaced": sorted(replaced)}))
 
-    def _commit(self, rows: DataFrame, **details: object) -> None:
-        rows.write.mode("overwrite").parquet(self._pending)
-        self._files.write_text(self._marker, json.dumps(details))
+    def _replace(self, part: str) -> None:
+        """Overwrite a part with its pending rows, if any, in as many files."""
+        if part == _WHOLE and (parts := self._parts(self._pending)):
+            self._write(self._scan(self._pending, parts), self.path, parts[0].partition("=")[0])
+            return
+        rows = self._rows(self._pending, {part}).drop(*filter(None, [self.spec.partition_column]))
+        files = max(len(self._files.data_names(f"{self._pending}/{part}")), 1)
+        in_order = [name for name in self.spec.sort_key if name in rows.columns]
+        self._write(rows.coalesce(files).sortWithinPartitions(in_order), f"{self.path}/{part}", None)
 
-    def _committed(self) -> dict | None:
-        return json.loads(self._files.read_text(self._marker) or "null")
+    def _write(self, rows: DataFrame, folder: str, column: str | None) -> None:
+        _overwrite(rows, folder, column)
 
-    def _reset(self) -> None:
-        self._files.write_text(self._marker, "null")
+    def _read(self, parts: set[str]) -> DataFrame:
+        """These parts as of the last commit. Others are neither listed nor opened."""
+        if (replaced := self._replaced()) is None:
+            return self._rows(self.path, parts)
+        kept = set(self._parts(self.path)) if replaced and _WHOLE in parts else parts
+        kept = set() if _WHOLE in replaced else kept - set(replaced)
+        return self._rows(self.path, kept).unionByName(self._rows(self._pending, parts))
 
-    def _pending_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(self._pending)
+    def _rows(self, folder: str, parts: set[str]) -> DataFrame:
+        present = [part for part in sorted(parts) if self._files.exists(f"{folder}/{part}")]
+        return self._scan(folder, present).selectExpr(*self.spec.columns) if present else self.spec.empty(self.spark)
 
-    def _folder_rows(self) -> DataFrame:
-        if not self._files.exists(self.path):
-            return self.spec.empty(self.spark)
-        return self.scan().select(*self.spec.columns)
+    def _scan(self, folder: str, parts: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{part}" for part in parts])
 
+    def _parts(self, folder: str) -> list[str]:
+        return self._files.names(folder, "*=*")
 
-class WholeTable(StoredTable):
-    """A table that is always replaced as a whole, such as a dimension."""
+    def _state(self) -> dict:
+        return json.loads(self._files.read_text(self._marker) or "null") or {}
 
-    def read(self) -> DataFrame:
-        return self._folder_rows() if self._committed() is None else self._pending_rows()
+    def _replaced(self) -> list[str] | None:
+        """The parts that an unfinished change replaces; None if no change is unfinished."""
+        return self._state().get("replaced")
+
+
+class WholeTable(StoredTable):
+    """A table that is replaced as a whole, such as a dimension."""
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows that do not come from it. After a stop, simply repeat the call."""
+    def overwrite(self, rows: DataFrame, revision: str | None = None) -> None:
+        """Replace the table, all or nothing."""
         self.recover()
-        self._write(rows)
+        self._change(rows.select(*self.spec.columns), None, [_WHOLE] if self.exists() else [], revision)
 
     def update(self, change: Change) -> DataFrame:
         """Replace the table with `change(stored rows)`, all or nothing.
 
-        Returns what `change` gave, including columns that the table does not store, valid until the next update.
+        Returns what `change` gave, including columns that the table does not store, valid until the next change.
         """
         self.recover()
-        changed = change(self._folder_rows())
-        self._commit(changed)
-        self.recover()
+        changed = change(self.read())
+        self._change(changed, None, [_WHOLE], self.revision)
         return self.spark.read.schema(changed.schema).parquet(self._pending)
 
-    def _apply(self, commit: dict) -> None:
-        self._write(self._pending_rows())
 
-    def _write(self, rows: DataFrame) -> None:
-        rows.select(*self.spec.columns).write.mode("overwrite").parquet(self.path)
+class KeyedTable(WholeTable):
+    """A table in which a few keys can be read or changed at the cost of those, not of the table.
+
+    Once such changes find it larger than one part, it is split by a hash of its distribution key into folders
+    `hash_of_N=I`, and split further as it grows.
+    """
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys."""
+        self.recover()
+        return lookup_join(self._read(self._parts_of(keys)), keys, self.spec.distribution_key, "left_semi")
+
+    def update_keys(self, keys: DataFrame, change: Change) -> None:
+        """Replace the parts that hold these keys with `change(their rows)`, which must pass other keys through."""
+        self.fit()
+        self._update_parts(self._parts_of(keys), change)
+        self.fit()
+
+    def append(self, rows: DataFrame, compacted: Change) -> None:
+        """Add stored or cached rows as new files. Parts that have had many additions are then `compacted`."""
+        self.recover()
+        self._change(*self._hashed(rows, self._ways()), [], self.revision)
+        if crowded := {part for part in self._parts_of(rows) if self._additions(part) > MAX_ADDITIONS}:
+            self._update_parts(crowded, compacted)
+        self.fit()
+
+    def fit(self) -> None:
+        """Split the table further if its parts have outgrown their size."""
+        self.recover()
+        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        if (ways := 1 << (self._files.usage(self.path)[1] // part_bytes).bit_length()) > self._ways():
+            self._change(*self._hashed(self.read(), ways), [_WHOLE], self.revision)
+
+    def _update_parts(self, parts: set[str], change: Change) -> None:
+        self._change(*self._hashed(change(self._read(parts)), self._ways()), parts, self.revision)
+
+    def _ways(self) -> int:
+        parts = self._parts(self.path)
+        return int(parts[0].partition("=")[0].removeprefix(_HASH_COLUMN)) if parts else 1
+
+    def _hash(self, ways: int) -> Column:
+        return F.pmod(F.xxhash64(self.spec.distribution_key), F.lit(ways))
+
+    def _hashed(self, rows: DataFrame, ways: int) -> tuple[DataFrame, str | None]:
+        rows, column = rows.select(*self.spec.columns), f"{_HASH_COLUMN}{ways}"
+        return (rows, None) if ways == 1 else (rows.withColumn(column, self._hash(ways)).hint("rebalance", column), column)
+
+    def _parts_of(self, keys: DataFrame) -> set[str]:
+        if (ways := self._ways()) == 1:
+            return {_WHOLE}
+        return {f"{_HASH_COLUMN}{ways}={number}" for (number,) in keys.select(self._hash(ways)).distinct().collect()}
+
+    def _additions(self, part: str) -> int:
+        """Spark names the files of one write part-TASK-JOB-..., with the same job id."""
+        return len({name.split("-")[2] for name in self._files.names(f"{self.path}/{part}", "part-*")})
 
 
 class DatedTable(StoredTable):
@@ -112,21 +209,15 @@ class DatedTable(StoredTable):
 
     def dates(self) -> list[dt.date]:
         """The table's dates, from a listing of its top level."""
-        commit = self._committed()
-        return sorted(self._listed_dates() | (_dates_of(commit) if commit else set()))
+        parts = self._parts(self.path) + ([] if self._replaced() is None else self._parts(self._pending))
+        return sorted({dt.date.fromisoformat(part.partition("=")[2]) for part in parts})
 
     def folder(self, day: dt.date) -> str:
-        return f"{self.path}/{self.column}={day.isoformat()}"
-
-    def read(self) -> DataFrame:
-        return self._with_committed(self._folder_rows())
+        return f"{self.path}/{self._part(day)}"
 
     def read_dates(self, dates: Iterable[dt.date]) -> DataFrame:
         """The rows of these dates. Other dates' folders are neither listed nor opened."""
-        wanted = set(dates)
-        present = wanted & self._listed_dates()
-        rows = self.scan_dates(present).select(*self.spec.columns) if present else self.spec.empty(self.spark)
-        return self._with_committed(rows, wanted)
+        return self._read(set(map(self._part, dates)))
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """The rows from `first` to `last`, both included."""
@@ -134,61 +225,35 @@ class DatedTable(StoredTable):
 
     def scan_dates(self, dates: Iterable[dt.date]) -> DataFrame:
         """Like `scan`, for the folders of these dates only. Each of them must exist."""
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*[self.folder(day) for day in sorted(dates)])
+        return self._scan(self.path, map(self._part, sorted(dates)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace each date that occurs in `rows` and leave the others untouched. Safe to repeat."""
+    def overwrite(self, rows: DataFrame, dates: Iterable[dt.date] | None = None) -> None:
+        """Replace `dates`, by default those in `rows`, all or nothing. The other dates stay untouched."""
         self.recover()
-        self._write(self._balanced(rows))
+        replaced = None if dates is None else map(self._part, dates)
+        self._change(self._laid_out(rows), self.column, replaced, unique_name("revision"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates as new files. Many small additions call for a compaction."""
-        self.recover()
-        self._write(self._balanced(rows), "append")
+        self.overwrite(rows, dates=[])
 
     def update(self, dates: Iterable[dt.date], change: Change, distribute: Change | None = None) -> None:
         """Replace these dates with `change(their stored rows)`, all or nothing. A date may end up empty.
 
         `change` must give rows of these dates only. `distribute` decides which rows share a file.
         """
-        dates = sorted(set(dates))
         self.recover()
-        if not dates:
-            return
-        self._commit(change(self.read_dates(dates)), dates=[day.isoformat() for day in dates])
-        self._apply(self._committed(), distribute)
-        self._reset()
-
-    def _apply(self, commit: dict, distribute: Change | None = None) -> None:
-        rows = self._pending_rows()
-        self._write((distribute or self._balanced)(rows))
-        filled = {day for (day,) in rows.select(self.column).distinct().collect()}
-        no_rows = self.spec.empty(self.spark).drop(self.column)
-        for day in _dates_of(commit) - filled:
-            if self._files.exists(self.folder(day)):
-                no_rows.write.mode("overwrite").parquet(self.folder(day))
-
-    def _with_committed(self, rows: DataFrame, wanted: set[dt.date] | None = None) -> DataFrame:
-        """Take the dates of an unfinished change from the pending folder instead."""
-        if (commit := self._committed()) is None:
-            return rows
-        changed = _dates_of(commit) if wanted is None else _dates_of(commit) & wanted
-        is_changed = F.col(self.column).cast("string").isin([day.isoformat() for day in changed])
-        return rows.where(~is_changed).unionByName(self._pending_rows().where(is_changed))
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Small dates become one file each, while Spark splits a large date over as many tasks as it needs."""
-        return rows.hint("rebalance", self.column)
+        if parts := set(map(self._part, dates)):
+            self._change(self._laid_out(change(self._read(parts)), distribute), self.column, parts, self.revision)
 
-    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        writer = rows.select(*self.spec.columns).sortWithinPartitions(*self.spec.sort_key).write
-        writer.partitionBy(self.column).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _laid_out(self, rows: DataFrame, distribute: Change | None = None) -> DataFrame:
+        """Small dates become one file each, while Spark splits a large date over as many tasks as it needs."""
+        distributed = distribute(rows) if distribute else rows.hint("rebalance", self.column)
+        return distributed.select(*self.spec.columns).sortWithinPartitions(*self.spec.sort_key)
 
-    def _listed_dates(self) -> set[dt.date]:
-        names = self._files.names(self.path, f"{self.column}=*")
-        return {dt.date.fromisoformat(name.partition("=")[2]) for name in names}
+    def _part(self, day: dt.date) -> str:
+        return f"{self.column}={day.isoformat()}"
 
 
-def _dates_of(commit: dict) -> set[dt.date]:
-    return {dt.date.fromisoformat(day) for day in commit["dates"]}
+def _overwrite(rows: DataFrame, folder: str, column: str | None) -> None:
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode="overwrite", partitionBy=column)

@@ -1,8 +1,8 @@
 """A type 2 dimension kept current from extracts that arrive in any order.
 
 A late extract can split a period, move its start or cancel a version, and what follows depends on observations that
-changed nothing at the time. So all observations are logged. A batch rebuilds only the keys it touches, and reads the
-log only from its own earliest time on; what lies before is summed up exactly by the versions already stored.
+changed nothing at the time. So all observations are logged. A batch rebuilds only the keys it touches. Log and history
+are both split by key, so it reads and rewrites only the parts that hold those keys.
 """
 
 from __future__ import annotations
@@ -10,40 +10,38 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcart.functions.times import utc_date
+from starcart.model import TableSpec
 from starcart.operators.skew import hot_keys, lookup_join
-from starcart.sinks.tables import WholeTable
+from starcart.sinks.tables import KeyedTable
 from starcart.star.history import History
-from starcart.streaming.runner import BatchLog, arriving_rows, start_available
+from starcart.streaming.runner import arriving_rows, start_available
+from starcart.workspace import checkpoint
 
 
 def maintain_history(
     spark: SparkSession, history: History, extracts_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> WholeTable:
+) -> KeyedTable:
     """Merge the new extract files into the history table under `output_dir`, and return that table."""
     extracts = arriving_rows(spark, extracts_dir, history.extract_schema, files_per_batch)
     progress_dir = f"{output_dir}/_progress/{history.spec.name}"
     start_available(extracts, partial(apply_extracts, history, output_dir), progress_dir).awaitTermination()
-    return WholeTable(spark, output_dir, history.spec)
+    return KeyedTable(spark, output_dir, history.spec)
 
 
 def apply_extracts(history: History, output_dir: str, extracts: DataFrame, batch_no: int) -> None:
-    """Apply one batch. Repeating it gives the same log and the same table."""
+    """Apply one batch. Repeating it gives the same table, since an observation that is logged twice counts once."""
     spark, key = extracts.sparkSession, history.key
-    observed = history.observations(extracts).withColumn("day", utc_date("valid_from"))
-    log = BatchLog(spark, f"{output_dir}/{history.dimension.name}_observations", observed.schema.toDDL())
-    arrived = log.write(batch_no, observed)
-    (first_day,) = arrived.agg(F.min("day").cast("string")).first()
-    if first_day is None:
+    arrived = checkpoint(history.observations(extracts))
+    if arrived.isEmpty():
         return
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        settled = history.starts(stored.where(utc_date("valid_from") < first_day))
-        known = settled.unionByName(log.read().where(F.col("day") >= first_day).select(*settled.columns))
-        touched, hot = arrived.select(key).distinct(), hot_keys(known, key)
-        rebuilt = history.versions(history.settle_ties(lookup_join(known, touched, key, "left_semi", hot)), hot)
-        return lookup_join(stored, touched, key, "left_anti", hot).unionByName(rebuilt)
-
-    WholeTable(spark, output_dir, history.spec).update(rebuild)
+    moment = (key, "valid_from")
+    spec = TableSpec(f"{history.dimension.name}_observed", dict(arrived.dtypes), moment, key, sort_key=moment)
+    log, touched = KeyedTable(spark, output_dir, spec), arrived.select(key).distinct()
+    log.append(arrived, history.settle_ties)
+
+    known = checkpoint(history.settle_ties(log.read_keys(touched)))
+    rebuilt = history.versions(known, hot_keys(known, key))
+    KeyedTable(spark, output_dir, history.spec).update_keys(
+        touched, lambda stored: lookup_join(stored, touched, key, "left_anti").unionByName(rebuilt)
+    )

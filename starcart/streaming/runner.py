@@ -38,10 +38,6 @@ class BatchLog:
         self.path = path
         self.schema = schema
 
-    def has(self, batch_no: int) -> bool:
-        """Whether the writing of this batch has begun."""
-        return FileSystem(self.spark).exists(self._folder(batch_no))
-
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         folder = self._folder(batch_no)
@@ -52,9 +48,5 @@ class BatchLog:
         """All rows with their `batch_no`. At least one batch must have been written."""
         return self.spark.read.schema(f"{self.schema}, batch_no BIGINT").parquet(self.path)
 
-    def before(self, batch_no: int) -> DataFrame:
-        """The rows of all earlier batches, which stay the same when this one is repeated."""
-        return self.read().where(F.col("batch_no") < batch_no).drop("batch_no")
-
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/batch_no={batch_no}"

@@ -1,8 +1,6 @@
 """The star schema kept current from arriving feed files, without a schedule or a high-water mark.
 
-Each batch is merged order by order, and only the dates that change are rewritten. A narrow ledger lists the version
-that each batch brought for each order. It spares a scan of the fact table, and it remembers what that table cannot:
-the arrival numbers that settle ties, and winning versions that had no lines.
+Each batch is merged order by order, and only the dates and the parts of the dimensions that change are rewritten.
 """
 
 from __future__ import annotations
@@ -10,21 +8,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcart.functions.times import utc_date
-from starcart.model import DIM_PRODUCT, DIM_USER
 from starcart.plans.batch import open_batch
 from starcart.plans.inputs import OrderDelivery
-from starcart.sinks.order_merge import merge_orders, stored_versions
+from starcart.sinks.order_merge import merge_purchases
 from starcart.sinks.output import OutputFolder
+from starcart.sinks.takeover import take_over
 from starcart.sources.order_feed import FEED_ARRIVAL, FEED_SCHEMA
-from starcart.star.dimensions import product_rows, user_rows
-from starcart.streaming.runner import BatchLog, arriving_rows, start_available
+from starcart.streaming.runner import arriving_rows, start_available
 from starcart.workspace import run_together
 
-_LEDGER_SCHEMA = "order_id STRING, created_at TIMESTAMP, order_date DATE, doc_seq BIGINT"
-
 
 def load_arriving_orders(
     spark: SparkSession,
@@ -36,15 +29,10 @@ def load_arriving_orders(
 ) -> None:
     """Merge the new feed files into the output folder.
 
-    From an empty start, the fact table always equals one full load of all that has arrived, however it was divided or
+    From an empty start, the tables always equal one full load of all that has arrived, however it was divided or
     ordered. The job can also take over a folder that batch loads have filled; they must then leave it alone.
     """
-    output = OutputFolder(spark, output_dir)
-    ledger, facts = _ledger(output), output.curated.fact_order
-    if facts.exists() and not ledger.has(0):
-        # Without an arrival number they sort first, as befits versions that came before the stream.
-        ledger.write(-1, stored_versions(facts).withColumn("doc_seq", F.lit(None).cast("bigint")))
-
+    take_over(OutputFolder(spark, output_dir))
     feed = arriving_rows(spark, feed_dir, FEED_SCHEMA, files_per_batch)
     apply = partial(apply_feed, users, products, output_dir)
     start_available(feed, apply, f"{output_dir}/_progress/star").awaitTermination()
@@ -53,23 +41,11 @@ def load_arriving_orders(
 def apply_feed(users: DataFrame, products: DataFrame, output_dir: str, feed: DataFrame, batch_no: int) -> None:
     """Apply one batch. Repeating it, also after a stop halfway, gives the same output."""
     output = OutputFolder(feed.sparkSession, output_dir)
-    ledger, name = _ledger(output), f"batch_{batch_no:08d}"
+    name = f"batch_{batch_no:08d}"
     output.raw.add(name, feed)
     with open_batch(OrderDelivery(feed)) as batch:
-
-        def merge_facts() -> None:
-            order_date = utc_date("created_at").alias("order_date")
-            ledger.write(batch_no, batch.orders.select("order_id", "created_at", order_date, *FEED_ARRIVAL))
-            merge_orders(output.curated.fact_order, batch.orders, ledger.before(batch_no), FEED_ARRIVAL)
-
         run_together(
             output.spark,
             lambda: output.rejects.add(name, batch.rejects),
-            lambda: output.curated.upsert(DIM_USER, user_rows(batch.orders, users)),
-            lambda: output.curated.upsert(DIM_PRODUCT, product_rows(batch.orders, products)),
-            merge_facts,
+            lambda: merge_purchases(output.curated, batch.orders, (users, products), FEED_ARRIVAL),
         )
-
-
-def _ledger(output: OutputFolder) -> BatchLog:
-    return BatchLog(output.spark, f"{output.path}/order_ledger", _LEDGER_SCHEMA)

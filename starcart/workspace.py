@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_JOBS_AT_ONCE = 16
+
 T = TypeVar("T")
 
 
@@ -102,6 +104,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcart.model import FACT_ORDER
 from starcart.sources.tables import SCHEMAS
@@ -134,3 +135,8 @@ def physical_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
 def data_files(folder: str | Path) -> dict[str, bytes]:
     """The data files under a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("part-*")}
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows, but with a text column that fails whatever task computes it."""
+    return rows.repartition(2).withColumn(column, F.raise_error("source went away").cast("string"))

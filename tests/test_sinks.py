@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, Star
 from starcart.reports.charts import export_charts
+from starcart.sinks import tables
 from starcart.sinks.compaction import compact
 from starcart.sinks.inventory import inspect_output
-from starcart.sinks.layout import BucketedStar
+from starcart.sinks.layout import BucketedStar, bucket_count
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.state import RunState, state_from_table
 from starcart.sinks.warehouse import ReconciliationError, Warehouse
 from starcart.sources.tables import SCHEMAS, read_facts, read_mart, read_table
 from starcart.star.history import PRODUCT_HISTORY
 from starcart.workspace import checkpoint, unique_name
-from tests.support import bag, data_files, day, facts, frame, line, physical_plan, rows_of, utc
+from tests.support import bag, data_files, day, facts, failing, frame, line, physical_plan, rows_of, utc
 
 FIRST, SECOND, THIRD = "2025-03-01", "2025-03-02", "2025-03-03"
 
@@ -69,12 +70,40 @@ def test_a_range_read_knows_only_its_own_files(spark, output):
     assert bag(table.read_range(day("0001-01-01"), day("9999-12-31"))) == bag(table.read())
 
 
-def test_a_failed_merge_leaves_the_old_dimension(spark, output):
+@pytest.mark.parametrize("upsert", [False, True])
+def test_a_failed_merge_or_replacement_leaves_the_old_dimension(spark, output, upsert):
     output.curated.dim_product.overwrite(products(spark, "Mug"))
     with pytest.raises(Exception, match="source went away"):
-        failing = products(spark, "Cup").withColumn("name", F.raise_error("source went away").cast("string"))
-        output.curated.upsert(DIM_PRODUCT, failing)
-    assert bag(output.curated.dim_product.read()) == bag(products(spark, "Mug"))
+        output.curated.store(DIM_PRODUCT, failing(products(spark, "Cup"), "name"), is_empty=False, upsert=upsert)
+    assert bag(spark.read.parquet(output.curated.dim_product.path)) == bag(products(spark, "Mug"))
+
+
+@pytest.mark.parametrize("writes_before_the_kill", [0, 1])
+def test_nothing_half_written_survives_a_restart(spark, output, monkeypatch, writes_before_the_kill):
+    table, newer = output.curated.fact_order, facts(spark, line("new", at=FIRST), line("new", at=SECOND))
+    table.overwrite(facts(spark, line("old", at=FIRST)))
+
+    def die_halfway(rows, folder, column):
+        # What a killed process leaves, made up for the test.
+        Path(folder, "_temporary/0/attempt").mkdir(parents=True)
+        Path(folder, "_temporary/0/attempt/part-half.parquet").write_text("PAR1")
+        raise InterruptedError
+
+    writes = iter([tables._overwrite] * writes_before_the_kill + [die_halfway])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "_overwrite", lambda *arguments: next(writes)(*arguments))
+        table.overwrite(newer)
+    assert bag(table.read(), "order_id") == ({("new",): 2} if writes_before_the_kill else {("old",): 1})
+    table.overwrite(newer)
+    assert bag(table.read()) == bag(newer) and len(data_files(table.path)) == 2
+    assert not [*Path(output.path).rglob("_temporary"), *Path(output.path).rglob(".spark-staging*")]
+
+
+def test_a_table_that_is_added_to_stays_in_few_files(spark, output):
+    table = output.curated.dim_product
+    for _ in range(tables.MAX_ADDITIONS + 1):
+        table.append(products(spark, "Mug"), lambda rows: rows.distinct())
+    assert bag(table.read()) == bag(products(spark, "Mug")) and len(data_files(table.path)) == 1
 
 
 def test_a_merge_stopped_after_its_commit_leaves_the_new_dimension(spark, output):
@@ -96,10 +125,11 @@ def test_merging_a_batch_again_changes_nothing(spark, output, usual_shop, awkwar
     assert bag(table.read()) == once
 
 
-def test_merging_extracts_again_changes_no_history(spark, awkward_shop):
+def test_merging_extracts_again_changes_no_history(spark, awkward_shop, caplog):
     extracts = read_table(spark, awkward_shop, "product_extracts")
     history = checkpoint(PRODUCT_HISTORY.build(extracts))
     assert bag(PRODUCT_HISTORY.merge(history, extracts)) == bag(history)
+    assert "predate the current version" in caplog.text
 
 
 def test_an_update_can_empty_a_date(spark, output):
@@ -202,6 +232,10 @@ def test_bucketed_tables_are_whole_sorted_and_join_without_a_shuffle(spark, tmp_
     assert tables.placement().where(F.col("bucket") != F.pmod(F.hash("user_id"), F.lit(4))).isEmpty()
 
 
+def test_buckets_grow_with_the_data():
+    assert [bucket_count(size) for size in (0, 10**9, 10**14)] == [2, 8, 2**20]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, unique_name("warehouse"), str(tmp_path))

@@ -10,18 +10,22 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starcart.definitions import definition
+from starcart.model import DIM_PRODUCT, DIM_USER, Star
 from starcart.quality.constraints import orphan_keys, primary_key_violations
+from starcart.sinks.ledger import Ledger
 from starcart.sinks.output import OutputFolder
-from starcart.sinks.tables import DatedTable, WholeTable
+from starcart.sinks.tables import PART_BYTES_SETTING, DatedTable, StoredTable, WholeTable
 from starcart.sources.tables import SCHEMAS, read_table
 from starcart.star.history import PRODUCT_HISTORY, USER_HISTORY
-from starcart.streaming.history import maintain_history
+from starcart.streaming.history import apply_extracts, maintain_history
 from starcart.streaming.reject_alerts import read_reject_rates, watch_reject_rate
 from starcart.streaming.runner import BatchLog
 from starcart.streaming.star_load import load_arriving_orders
-from tests.support import assert_same, bag, data_files, day, facts, line, order, rows_of, run_sql, utc
+from starcart.workspace import session_settings
+from tests.support import assert_same, bag, data_files, day, facts, frame, line, order, rows_of, run_sql, utc
 
 
 @pytest.fixture
@@ -87,6 +91,9 @@ def test_streamed_star_equals_one_full_load(spark, awkward_shop, inbox, output,
     assert_same(star.fact_order, run_sql(awkward_shop, definition("star/fact_rows")))
     assert orphan_keys(star).isEmpty()
     assert primary_key_violations(star).where("table_name <> 'fact_order'").isEmpty()
+    for table, name in ((star.dim_user, "user_rows"), (star.dim_product, "product_rows")):
+        built = bag(run_sql(awkward_shop, definition(f"star/{name}")))
+        assert bag(table) <= built and table.count() == len({row[0] for row in built})
     copied = output.raw.read(SCHEMAS["order_feed"]).drop("snapshot")
     assert bag(copied) == bag(read_table(spark, awkward_shop, "order_feed"))
     rejected = f"SELECT doc_seq, reject_reason FROM ({definition('star/verdicts')}) WHERE reject_reason IS NOT NULL"
@@ -102,11 +109,12 @@ def test_a_newer_version_clears_its_old_date_and_an_older_one_touches_nothing(sp
     run()
     assert rows_of(table.read(), "order_id", "order_date") == [("moved", day("2025-03-03"))]
 
-    files = data_files(table.path)
-    deliver(inbox, [pull(5, order("moved", "2025-03-03", amount=99)), pull(6, order("emptied", "2025-03-03"))])
+    files = data_files(output.curated.path)
+    older = order("emptied", "2025-03-03", user_id="bob", items=[{"sku": "lamp"}])
+    deliver(inbox, [pull(5, order("moved", "2025-03-03", amount=99)), pull(6, older)])
     run()
     run()
-    assert data_files(table.path) == files
+    assert data_files(output.curated.path) == files
 
 
 def test_the_stream_takes_over_what_batch_loads_stored(spark, empty_shop, inbox, output):
@@ -138,3 +146,66 @@ def test_streamed_history_equals_one_build(spark, awkward_shop, inbox, output, h
         stop_after(WholeTable, "_commit"),
     )
     assert_same(table.read(), run_sql(awkward_shop, definition(f"star/{subject}_history")))
+
+
+def test_a_displaced_version_takes_its_user_sku_and_first_order_along(spark, empty_shop, inbox, output):
+    older = [order("o1", "2025-03-01"), order("o2", "2025-03-01", user_id="bob", items=[{"sku": "lamp"}])]
+    newer = [order("o1", "2025-03-05"), order("o2", "2025-03-06")]
+    for first_no, documents in ((1, older), (3, newer)):
+        deliver(inbox, [pull(*numbered) for numbered in enumerate(documents, start=first_no)])
+        star_job(spark, empty_shop, inbox, output)()
+    assert rows_of(output.curated.dim_user.read(), "user_id", "first_order_date") == [("ann", utc("2025-03-05"))]
+    assert rows_of(output.curated.dim_product.read(), "sku") == [("kettle",)]
+
+
+@pytest.fixture
+def small_parts(spark):
+    with session_settings(spark, {PART_BYTES_SETTING: 100_000}):
+        yield
+
+
+@contextmanager
+def at_a_small_cost(monkeypatch, *folders):
+    """Check that a block neither opens nor changes more than half of the parts of these tables."""
+    before, opened, scan = {folder: data_files(folder) for folder in folders}, set(), StoredTable._scan
+
+    def watched_scan(table, folder, parts):
+        opened.update((folder, part) for part in parts)
+        return scan(table, folder, parts)
+
+    monkeypatch.setattr(StoredTable, "_scan", watched_scan)
+    yield
+    for folder, files in before.items():
+        parts = {name.split("/")[0] for name in files}
+        changed = {name.split("/")[0] for name, _ in files.items() - data_files(folder).items()}
+        used = changed | {part for read, part in opened if read == folder}
+        assert used < parts and len(used) <= len(parts) / 2
+
+
+def test_a_small_batch_costs_a_small_share_of_a_large_star(spark, empty_shop, inbox, output, small_parts, monkeypatch):
+    name = F.md5(F.col("id").cast("string"))
+    lines = facts(spark, line()).crossJoin(spark.range(40_000)).withColumns(dict.fromkeys(("order_id", "user_id", "sku"), name))
+    users = lines.select("user_id", F.col("created_at").alias("first_order_date")).unionByName(DIM_USER.empty(spark), True)
+    output.curated.write(Star(users, lines.select("sku").unionByName(DIM_PRODUCT.empty(spark), True), lines))
+    run = star_job(spark, empty_shop, inbox, output)
+    deliver(inbox, [pull(1, order("o1", "2025-03-02"))])
+    run()
+
+    old_date = data_files(output.curated.fact_order.folder(day("2025-03-01")))
+    deliver(inbox, [pull(2, order("o1", "2025-03-03", user_id="bob"))])
+    tables = output.curated.dim_user, output.curated.dim_product, Ledger(output.curated).table
+    with at_a_small_cost(monkeypatch, *[table.path for table in tables]):
+        run()
+    assert data_files(output.curated.fact_order.folder(day("2025-03-01"))) == old_date
+    assert [table.count() for table in output.curated.read()] == [40_001] * 3
+
+
+def test_a_small_batch_costs_a_small_share_of_a_large_history(spark, output, small_parts, monkeypatch):
+    def extracts(count, country, at):
+        seen = frame(spark, [(None, None, None, country, utc(at))], SCHEMAS["user_extracts"])
+        return seen.crossJoin(spark.range(count)).withColumn("user_id", F.md5(F.col("id").cast("string")))
+
+    apply_extracts(USER_HISTORY, output.path, extracts(40_000, "DE", "2025-03-02"), 0)
+    with at_a_small_cost(monkeypatch, f"{output.path}/dim_user_history", f"{output.path}/dim_user_observed"):
+        apply_extracts(USER_HISTORY, output.path, extracts(3, "FR", "2025-03-01"), 1)
+    assert spark.read.parquet(f"{output.path}/dim_user_history").count() == 40_003

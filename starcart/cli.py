@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starcart.functions.times import parse_day
 from starcart.insights import baskets, prices, recommendations
 from starcart.model import Star
-from starcart.plans.inputs import read_products, read_users
+from starcart.plans.accounting import triage_rejects
+from starcart.plans.inputs import read_inputs, read_products, read_users
 from starcart.plans.load import run_load
-from starcart.plans.monitoring import phase_history
+from starcart.plans.monitoring import phase_history, run_history
+from starcart.plans.repair import repair_dates
 from starcart.plans.settings import DIMENSION_MODES, LoadSettings
 from starcart.plans.tasks import TASK_NAMES, StagedRun
 from starcart.quality import constraints, profiles
@@ -35,7 +37,7 @@ from starcart.streaming.star_load import load_arriving_orders
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "sales-by-day": lambda star: sales.sales_by_day(star.fact_order),
-    "orders-by-month": lambda star: sales.monthly_orders(star.fact_order),
+    "orders-by-month": lambda star: sales.order_count_per_month(star.fact_order),
     "order-totals": lambda star: sales.totals_per_order(star.fact_order),
     "last-updates": lambda star: sales.last_updates(star.fact_order),
     "products-by-category": lambda star: products.products_by_category(star.fact_order, star.dim_product),
@@ -110,9 +112,20 @@ def _sql(output: OutputFolder, args: argparse.Namespace) -> None:
 
 
 def _runs(output: OutputFolder, args: argparse.Namespace) -> None:
-    """Show or save the time and output of each phase of the finished loads."""
-    history = phase_history(output)
-    _deliver(history.orderBy(history.run_name.desc(), "phase_no"), args)
+    """Show or save the outcome, counts and alerts of past loads, or the time and output of their phases."""
+    history, order = (phase_history(output), ["phase_no"]) if args.phases else (run_history(output), [])
+    _deliver(history.orderBy(history.run_name.desc(), *order), args)
+
+
+def _rejects(output: OutputFolder, args: argparse.Namespace) -> None:
+    """Show or save the stored rejects, and whether each leaves its order missing or outdated."""
+    _deliver(triage_rejects(output), args)
+
+
+def _repair(output: OutputFolder, args: argparse.Namespace) -> None:
+    """Compare the stored facts with the whole source, and rewrite the dates that differ."""
+    settings = LoadSettings(args.input_dir, args.output_dir, database=_database(args))
+    repair_dates(read_inputs(output.spark, settings), output).orderBy("order_date").show(args.rows)
 
 
 def _charts(output: OutputFolder, args: argparse.Namespace) -> None:
@@ -169,6 +182,7 @@ def _settings(args: argparse.Namespace) -> LoadSettings:
         merge=args.merge,
         strict=args.strict,
         database=_database(args),
+        raw_copies=args.raw_copies,
     )
 
 
@@ -205,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--input-dir", required=True, help="the folder with the orders, users.csv and products.csv")
     sources.add_argument("--jdbc-url", help="the database to read users and products from if they have no CSV")
     sources.add_argument("--jdbc-schema", help="the schema that holds the two tables")
-    sources.add_argument("--jdbc-split-column", help="a numeric or date column by which to divide the reads")
+    sources.add_argument("--jdbc-split-column", help="the column by which to divide the reads (default: the key)")
     sources.add_argument("--jdbc-options", type=_json_file, default={}, metavar="FILE", help="JSON, e.g. credentials")
     start = loading.add_mutually_exclusive_group()
     start.add_argument("--since", type=_day_text, metavar="YYYY-MM-DD", help="load orders from this UTC day on")
@@ -213,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--dimensions", choices=DIMENSION_MODES, help="default: upsert if --last-processed or --merge")
     loading.add_argument("--merge", action="store_true", help="merge order by order instead of replacing dates")
     loading.add_argument("--strict", action="store_true", help="fail on an unreadable order file")
+    loading.add_argument("--raw-copies", metavar="FOLDER", help="take the documents from a raw copy or raw folder")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
     saved.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder as Parquet instead")
     dated.add_argument("--first-date", type=parse_day, default=dt.date.min, metavar="YYYY-MM-DD")
@@ -236,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     add("report", _report, shown, saved).add_argument("name", choices=REPORTS)
     add("sql", _sql, shown, saved).add_argument("query")
-    add("runs", _runs, shown, saved)
+    add("runs", _runs, shown, saved).add_argument("--phases", action="store_true", help="one row per run and phase")
+    add("rejects", _rejects, shown, saved)
+    add("repair", _repair, sources, shown)
     add("charts", _charts).add_argument("--save-dir", help="gets the folder charts (default: the output folder)")
     add("inspect", _inspect, shown)
     add("compact", _compact, dated, shown)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,14 @@ from starcart.functions.times import utc_date
 from starcart.plans.inputs import UNREADABLE_FILE, OrderDelivery
 from starcart.sources.whole_files import report_unreadable
 from starcart.star.facts import sellable_items
-from starcart.star.orders import BEFORE_SINCE, current_orders, is_rejected
-from starcart.workspace import cached, partition_count
+from starcart.star.orders import BEFORE_SINCE, ORDER_COLUMNS, current_orders, is_rejected
+from starcart.workspace import cached, checkpoint, partition_count, run_together
 
 log = logging.getLogger(__name__)
 
+# A reject keeps its order and time, to be matched with what is stored. All else is in its text.
+_UNRECORDED = set(ORDER_COLUMNS) - {"order_id", "created_at"}
+
 
 @dataclass(frozen=True)
 class BatchCounts:
@@ -39,9 +42,8 @@ class BatchCounts:
 
     @property
     def reject_rate(self) -> float:
-        """The rejected share of the documents that were due to be loaded."""
-        due = self.documents - self.before_since
-        return sum(self.rejected.values()) / due if due else 0.0
+        """The rejected share of all documents."""
+        return sum(self.rejected.values()) / self.documents if self.documents else 0.0
 
 
 @dataclass(frozen=True)
@@ -56,20 +58,26 @@ class Batch:
 @contextmanager
 def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bool = False) -> Iterator[Batch]:
     """Validate and deduplicate a delivery, skipping what was created before `since`. Cached until the block ends."""
-    with cached(delivery.checked(since)) as checked:
-        rejects = checked.where(is_rejected()).select(*delivery.arrival, "order_id", "reject_reason", "payload")
-        with cached(current_orders(checked, delivery.arrival).coalesce(partition_count(checked))) as orders:
-            counts = _count(checked, orders)
-            log.info("Batch from %s: %s", since or "the beginning", counts)
-            if counts.unpriced_lines:
-                log.warning("%d line(s) have no price and are stored with 0.", counts.unpriced_lines)
-            if UNREADABLE_FILE in counts.rejected:
-                report_unreadable(rejects.where(F.col("reject_reason") == UNREADABLE_FILE), "order", strict)
-            yield Batch(orders, rejects, counts)
-
-
-def _count(checked: DataFrame, orders: DataFrame) -> BatchCounts:
-    outcomes = dict(checked.groupBy("reject_reason").count().collect())
+    with ExitStack() as stack:
+        # All documents are held only until the current versions, the rejects and the counts are drawn from them.
+        with cached(delivery.checked(since)) as checked:
+            outcomes = dict(checked.groupBy("reject_reason").count().collect())
+            current = current_orders(checked, delivery.arrival).coalesce(partition_count(checked))
+            orders = stack.enter_context(cached(current))
+            rejects, counts = run_together(
+                checked.sparkSession,
+                lambda: checkpoint(checked.where(is_rejected()).drop(*_UNRECORDED)),
+                lambda: _count(outcomes, orders),
+            )
+        log.info("Batch from %s: %s", since or "the beginning", counts)
+        if counts.unpriced_lines:
+            log.warning("%d line(s) have no price and are stored with 0.", counts.unpriced_lines)
+        if UNREADABLE_FILE in counts.rejected:
+            report_unreadable(rejects.where(F.col("reject_reason") == UNREADABLE_FILE), "order", strict)
+        yield Batch(orders, rejects, counts)
+
+
+def _count(outcomes: dict[str | None, int], orders: DataFrame) -> BatchCounts:
     days = (
         orders.select(utc_date("created_at").alias("day"), sellable_items()["price"].alias("prices"))
         .groupBy("day")

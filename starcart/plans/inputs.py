@@ -11,27 +11,31 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.filesystem import FileSystem
 from starcart.plans.settings import LoadSettings
-from starcart.sources.array_parts import read_in_parts
+from starcart.sources.array_parts import read_array_blocks
 from starcart.sources.database import read_source
 from starcart.sources.order_feed import FEED_ARRIVAL, read_feed_files
 from starcart.sources.order_files import FILE_ARRIVAL, file_documents
+from starcart.sources.raw_copies import read_raw_copies
 from starcart.sources.tables import PRODUCT_FIELDS, USER_FIELDS
 from starcart.star.orders import ORDER_COLUMNS, check_documents, check_feed, is_rejected
+from starcart.workspace import run_together
 
 UNREADABLE_FILE = "unreadable_file"
 
 
 @dataclass(frozen=True)
 class OrderDelivery:
-    """Orders as they were received: either feed rows or order files in parts."""
+    """Orders as they were received: either feed rows or the blocks of order files."""
 
     received: DataFrame
+    is_raw_copy: bool = False
 
     @property
     def is_feed(self) -> bool:
@@ -45,16 +49,21 @@ class OrderDelivery:
     def checked(self, since: dt.date | None = None) -> DataFrame:
         """Every document with its verdict. Only rejected ones keep their text, in `payload`.
 
-        An unreadable file counts as a rejected document, so files are parsed once and nothing goes unrecorded.
+        An unreadable file counts as one rejected document, so files are parsed once and nothing goes unrecorded.
         """
-        if self.is_feed:
-            checked, text = check_feed(self.received, since), F.col("payload")
-        else:
+
+        def verdicts(checked: DataFrame, text: Column, *more: str) -> DataFrame:
+            evidence = F.when(is_rejected(), text).alias("payload")
+            return checked.select(*self.arrival, *more, *ORDER_COLUMNS, "reject_reason", evidence)
+
+        def check_filed(documents: DataFrame) -> DataFrame:
             reason = F.when(F.col("doc_no").isNull(), UNREADABLE_FILE).otherwise(F.col("reject_reason"))
-            checked = check_documents(file_documents(self.received), since).withColumn("reject_reason", reason)
-            text = F.coalesce("unreadable_content", F.to_json("document"))
-        evidence = F.when(is_rejected(), text).alias("payload")
-        return checked.select(*self.arrival, *ORDER_COLUMNS, "reject_reason", evidence)
+            checked = check_documents(documents, since).withColumn("reject_reason", reason)
+            return verdicts(checked, F.coalesce("unreadable_content", F.to_json("document")))
+
+        if self.is_feed:
+            return verdicts(check_feed(self.received, since), F.col("payload"), "fetched_at")
+        return file_documents(self.received, check_filed)
 
 
 @dataclass(frozen=True)
@@ -68,17 +77,20 @@ class Inputs:
 
 def read_inputs(spark: SparkSession, settings: LoadSettings) -> Inputs:
     """Open all sources. Fails if one is missing."""
-    return Inputs(read_orders(spark, settings), read_users(spark, settings), read_products(spark, settings))
+    readers = [partial(read, spark, settings) for read in (read_orders, read_users, read_products)]
+    return Inputs(*run_together(spark, *readers))
 
 
 def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
-    """The orders in the first of their three forms that the input folder has."""
+    """The raw copies if any are named, else the first of the three forms of documents that the input folder has."""
+    if settings.raw_copies:
+        return OrderDelivery(read_raw_copies(spark, settings.raw_copies), is_raw_copy=True)
     files, folder = FileSystem(spark), settings.input_dir
     if files.exists(f"{folder}/order_feed"):
         return OrderDelivery(read_feed_files(spark, f"{folder}/order_feed"))
     for pattern in ("order_files", "*orders.json"):
         if names := files.names(folder, pattern):
-            return OrderDelivery(read_in_parts(spark, [f"{folder}/{name}" for name in names]))
+            return OrderDelivery(read_array_blocks(spark, [f"{folder}/{name}" for name in names]))
     raise FileNotFoundError(f"{folder} has no order_feed, order_files or orders.json.")
 
 

@@ -19,10 +19,11 @@ from starcart.plans.inputs import Inputs, read_inputs
 from starcart.plans.monitoring import RunMonitor, RunRecord, Written
 from starcart.plans.settings import LoadSettings
 from starcart.sinks.curated import CuratedFolder
-from starcart.sinks.order_merge import merge_orders, stored_versions
+from starcart.sinks.order_merge import merge_purchases
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.snapshots import SnapshotFolder
 from starcart.sinks.state import RunState
+from starcart.sinks.takeover import take_over
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows
 from starcart.workspace import run_together
@@ -37,48 +38,46 @@ def run_load(
     """Load the input folder into the output folder. See `RunMonitor` for `budgets` and `on_phase`."""
     output = OutputFolder(spark, settings.output_dir)
     monitor = RunMonitor(output, budgets, on_phase)
-    with monitor.phase("extract"):
-        inputs = read_inputs(spark, settings)
-    since = settings.start_date(output.state)
-    modes = {"upsert": settings.upserts, "merge": settings.merge, "strict": settings.strict}
-    return load_inputs(inputs, output, since=since, monitor=monitor, **modes)
-
-
-def load_inputs(
-    inputs: Inputs,
-    output: OutputFolder,
-    *,
-    since: dt.date | None = None,
-    upsert: bool = False,
-    merge: bool = False,
-    strict: bool = False,
-    monitor: RunMonitor | None = None,
-) -> RunRecord:
-    """The same load for sources that are already DataFrames."""
-    monitor = monitor or RunMonitor(output)
-    started = dt.datetime.now(dt.UTC)
-    name = output.free_run_name(started)
-    monitor.write("raw_copy", partial(_save_snapshot, output.raw, name, inputs.orders.received))
+    with monitor.recording_failure():
+        with monitor.phase("extract"):
+            inputs = read_inputs(spark, settings)
+            if settings.upserts:
+                take_over(output)
+        return _load(inputs, output, settings, monitor)
+
+
+def load_inputs(inputs: Inputs, output: OutputFolder) -> RunRecord:
+    """A full load of sources that are already DataFrames."""
+    monitor = RunMonitor(output)
+    with monitor.recording_failure():
+        return _load(inputs, output, LoadSettings("", output.path), monitor)
+
+
+def _load(inputs: Inputs, output: OutputFolder, settings: LoadSettings, monitor: RunMonitor) -> RunRecord:
+    since, curated = settings.start_date(output.state), output.curated
+    if not inputs.orders.is_raw_copy:
+        monitor.write("raw_copy", partial(_save_snapshot, output.raw, monitor.name, inputs.orders.received))
 
     with ExitStack() as stack:
         with monitor.phase("transform"):
-            batch = stack.enter_context(open_batch(inputs.orders, since, strict))
-        counts = batch.counts
-        users, products = user_rows(batch.orders, inputs.users), product_rows(batch.orders, inputs.products)
-        save_dimension = partial(_save_dimension, output.curated, upsert=upsert)
-        # Any order gives a user, but only its usable items give products and facts.
-        writes = {
-            "rejects": partial(_save_snapshot, output.rejects, name, batch.rejects, sum(counts.rejected.values())),
-            DIM_USER.name: partial(save_dimension, DIM_USER, users, is_empty=not counts.orders),
-            DIM_PRODUCT.name: partial(save_dimension, DIM_PRODUCT, products, is_empty=not counts.lines),
-            FACT_ORDER.name: partial(_merge_facts if merge else _replace_dates, output.curated, batch),
-        }
+            batch = stack.enter_context(open_batch(inputs.orders, since, settings.strict))
+        counts, rejected = batch.counts, sum(batch.counts.rejected.values())
+        writes = {"rejects": partial(_save_snapshot, output.rejects, monitor.name, batch.rejects, rejected)}
+        if settings.merge:
+            writes["merge"] = partial(_merge, curated, batch, inputs)
+        else:
+            users, products = user_rows(batch.orders, inputs.users), product_rows(batch.orders, inputs.products)
+            save_dimension = partial(_save_dimension, curated, upsert=settings.upserts)
+            # Any order gives a user, but only its usable items give products and facts.
+            writes[DIM_USER.name] = partial(save_dimension, DIM_USER, users, is_empty=not counts.orders)
+            writes[DIM_PRODUCT.name] = partial(save_dimension, DIM_PRODUCT, products, is_empty=not counts.lines)
+            writes[FACT_ORDER.name] = partial(_replace_dates, curated, batch)
         run_together(output.spark, *[partial(monitor.write, phase, write) for phase, write in writes.items()])
 
     with monitor.phase("state"):
         if counts.dates:
-            output.state.advance(RunState(counts.dates[-1], started.isoformat(timespec="seconds")))
-    return monitor.finish(name, since, counts)
+            output.state.advance(RunState(counts.dates[-1], monitor.started.isoformat(timespec="seconds")))
+    return monitor.finish(since, counts)
 
 
 def _save_snapshot(folder: SnapshotFolder, name: str, rows: DataFrame, row_count: int | None = None) -> Written:
@@ -97,7 +96,6 @@ def _replace_dates(curated: CuratedFolder, batch: Batch) -> Written:
     return Written([curated.fact_order.folder(day) for day in batch.counts.dates], batch.counts.lines)
 
 
-def _merge_facts(curated: CuratedFolder, batch: Batch) -> Written:
-    table = curated.fact_order
-    dates = merge_orders(table, batch.orders, stored_versions(table))
+def _merge(curated: CuratedFolder, batch: Batch, inputs: Inputs) -> Written:
+    table, dates = curated.fact_order, merge_purchases(curated, batch.orders, (inputs.users, inputs.products))
     return Written([table.folder(day) for day in dates], table.read_dates(dates).count())

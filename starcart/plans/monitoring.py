@@ -1,4 +1,4 @@
-"""What each run leaves on record: time and output per phase, counts, and alerts."""
+"""What each run leaves on record: time and output per phase, counts and alerts, or else its error."""
 
 from __future__ import annotations
 
@@ -7,18 +7,19 @@ import json
 import logging
 import statistics
 import time
+import traceback
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.filesystem import FileSystem
 from starcart.plans.batch import BatchCounts
-from starcart.quality.feed import MAX_REJECT_RATE
+from starcart.quality.feed import MAX_REJECT_RATE, is_above_reject_limit
 from starcart.sinks.output import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,11 @@ GRACE_SECONDS = 5.0
 RECENT_RUNS = 10
 
 _RECORD_SCHEMA = """
-    name STRING, alerts ARRAY<STRING>,
+    name STRING, state_date DATE, failed_phase STRING, error STRING, traceback STRING, alerts ARRAY<STRING>,
+    counts STRUCT<
+        documents: BIGINT, before_since: BIGINT, rejected: MAP<STRING, BIGINT>,
+        superseded: BIGINT, orders: BIGINT, lines: BIGINT
+    >,
     phases ARRAY<STRUCT<
         phase: STRING, seconds: DOUBLE, expected_seconds: DOUBLE,
         row_count: BIGINT, file_count: BIGINT, total_bytes: BIGINT
@@ -71,6 +76,17 @@ class RunRecord:
     alerts: list[str]
 
 
+@dataclass(frozen=True)
+class FailedRun:
+    """A run that raised an error."""
+
+    name: str
+    failed_phase: str | None
+    error: str
+    traceback: str
+    phases: list[PhaseRecord]
+
+
 class RunMonitor:
     """Times the phases of one run and saves its record.
 
@@ -84,11 +100,25 @@ class RunMonitor:
         budgets: Mapping[str, float] | None = None,
         on_phase: Callable[[str], None] | None = None,
     ) -> None:
+        self.started = dt.datetime.now(dt.UTC)
+        self.name = output.free_run_name(self.started)
         self._output = output
         self._files = FileSystem(output.spark)
         self._expected = {**self._expectations_from_history(), **(budgets or {})}
         self._on_phase = on_phase
         self._phases: list[PhaseRecord] = []
+        self._failed_phase: str | None = None
+
+    @contextmanager
+    def recording_failure(self) -> Iterator[None]:
+        """Save the error that ends a block as the run's record, and raise it on."""
+        try:
+            yield
+        except Exception as error:
+            log.exception("Run %s failed in phase %s.", self.name, self._failed_phase)
+            summary = f"{type(error).__name__}: {error}".splitlines()[0]
+            self._save(FailedRun(self.name, self._failed_phase, summary, traceback.format_exc(), self._phases))
+            raise
 
     @contextmanager
     def phase(self, name: str) -> Iterator[PhaseRecord]:
@@ -101,9 +131,10 @@ class RunMonitor:
                 self._on_phase(name)
             yield record
         except Exception:
-            log.error("The run failed in phase %s.", name)
+            self._failed_phase = self._failed_phase or name
             raise
-        record.seconds = time.monotonic() - started
+        finally:
+            record.seconds = time.monotonic() - started
         log.info("Phase %s took %.1f s.", name, record.seconds)
 
     def write(self, name: str, action: Callable[[], Written]) -> None:
@@ -114,14 +145,18 @@ class RunMonitor:
             record.file_count += file_count
             record.total_bytes += total_bytes
 
-    def finish(self, name: str, since: dt.date | None, counts: BatchCounts) -> RunRecord:
+    def finish(self, since: dt.date | None, counts: BatchCounts) -> RunRecord:
         """Raise the run's alerts in the log and save its record."""
-        record = RunRecord(name, since, counts, self._phases, self._alerts(counts))
+        record = RunRecord(self.name, since, counts, self._phases, self._alerts(counts))
         for alert in record.alerts:
-            log.warning("Run %s: %s", name, alert)
-        self._files.write_text(f"{self._output.runs_path}/{name}.json", json.dumps(asdict(record), default=str))
+            log.warning("Run %s: %s", self.name, alert)
+        self._save(record)
         return record
 
+    def _save(self, record: RunRecord | FailedRun) -> None:
+        saved = asdict(record) | {"state_date": self._output.state.date()}
+        self._files.write_text(f"{self._output.runs_path}/{self.name}.json", json.dumps(saved, default=str))
+
     def _alerts(self, counts: BatchCounts) -> list[str]:
         alerts = [
             f"{phase.phase} took {phase.seconds:.1f} s, expected at most {phase.expected_seconds:.1f} s"
@@ -139,17 +174,49 @@ class RunMonitor:
     def _expectations_from_history(self) -> dict[str, float]:
         seconds = defaultdict(list)
         for name in self._files.names(self._output.runs_path, "*.json")[-RECENT_RUNS:]:
-            for phase in json.loads(self._files.read_text(f"{self._output.runs_path}/{name}"))["phases"]:
+            record = json.loads(self._files.read_text(f"{self._output.runs_path}/{name}"))
+            for phase in [] if "error" in record else record["phases"]:
                 seconds[phase["phase"]].append(phase["seconds"])
         return {phase: SLOWDOWN_FACTOR * statistics.median(taken) + GRACE_SECONDS for phase, taken in seconds.items()}
 
 
+def run_history(output: OutputFolder) -> DataFrame:
+    """One row per run, failed ones included: its outcome, the saved date afterwards, its counts and its alerts."""
+    counts = F.col("counts")
+    rejected = F.aggregate(F.map_values(counts["rejected"]), F.lit(0).cast("bigint"), lambda total, count: total + count)
+    # A record per run is a small table, however large the data.
+    run_no = F.row_number().over(Window.orderBy("name"))
+    runs = _records(output).select(
+        run_no.alias("run_no"),
+        F.col("name").alias("run_name"),
+        F.when(F.isnull("error"), "succeeded").otherwise("failed").alias("status"),
+        "failed_phase",
+        "error",
+        "state_date",
+        counts["documents"].alias("documents"),
+        counts["before_since"].alias("skipped"),
+        rejected.alias("rejected"),
+        counts["superseded"].alias("superseded"),
+        counts["orders"].alias("kept"),
+        counts["lines"].alias("fact_rows"),
+        "alerts",
+    )
+    reject_alert = F.when(F.isnull("error"), is_above_reject_limit())
+    return runs.withColumns({"reject_alert": reject_alert, "empty_alert": F.col("fact_rows") == 0})
+
+
 def phase_history(output: OutputFolder) -> DataFrame:
     """One row per finished run and phase: time taken and expected, what it wrote, and whether it was too slow."""
     return (
-        output.spark.read.schema(_RECORD_SCHEMA)
-        .json(output.runs_path)
+        _records(output)
+        .where(F.isnull("error"))
         .select(F.col("name").alias("run_name"), F.posexplode("phases").alias("index", "record"))
         .select("run_name", (F.col("index") + 1).alias("phase_no"), "record.*")
         .withColumn("slow_alert", F.coalesce(F.col("seconds") > F.col("expected_seconds"), F.lit(False)))
     )
+
+
+def _records(output: OutputFolder) -> DataFrame:
+    if not FileSystem(output.spark).exists(output.runs_path):
+        return output.spark.createDataFrame([], _RECORD_SCHEMA)
+    return output.spark.read.schema(_RECORD_SCHEMA).json(output.runs_path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcart.plans.inputs import Inputs, OrderDelivery
 from starcart.plans.load import load_inputs
 from starcart.sinks.output import OutputFolder
-from starcart.sources.array_parts import in_parts
+from starcart.sources.array_parts import array_blocks
 from starcart.sources.tables import read_for_parsing, read_table
 from starcart.workspace import new_folder
 
@@ -15,7 +15,7 @@ from starcart.workspace import new_folder
 def replay_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema anew from all saved order files, which may overlap, and return its fact table."""
     inputs = Inputs(
-        orders=OrderDelivery(in_parts(read_for_parsing(spark, data_dir, "order_files"))),
+        orders=OrderDelivery(array_blocks(read_for_parsing(spark, data_dir, "order_files"))),
         users=read_table(spark, data_dir, "user_accounts"),
         products=read_table(spark, data_dir, "product_catalog"),
     )

@@ -22,9 +22,10 @@ class LoadSettings:
     since: load orders created on this UTC day (YYYY-MM-DD) or later.
     last_processed: take that day from the saved state instead.
     dimensions: 'replace' or 'upsert'. By default last-processed and merging runs upsert, and all others replace.
-    merge: merge the facts order by order instead of replacing the batch's dates whole.
+    merge: merge all three tables order by order instead of replacing the batch's dates whole.
     strict: fail on an unreadable order file instead of setting it aside.
     database: where users and products come from if the input folder has no CSV for them.
+    raw_copies: take the documents from this raw copy or raw folder of earlier runs, not from the input folder.
     """
 
     input_dir: str
@@ -35,6 +36,7 @@ class LoadSettings:
     merge: bool = False
     strict: bool = False
     database: Database | None = None
+    raw_copies: str | None = None
 
     def __post_init__(self) -> None:
         if self.since is not None:
@@ -43,6 +45,8 @@ class LoadSettings:
                 raise ValueError("Give either a since date or last-processed, not both.")
         if self.dimensions not in (None, *DIMENSION_MODES):
             raise ValueError(f"dimensions must be one of {DIMENSION_MODES}, got {self.dimensions!r}.")
+        if self.merge and not self.upserts:
+            raise ValueError("A merge keeps earlier facts, so it cannot replace the dimensions.")
 
     @property
     def upserts(self) -> bool:

@@ -21,10 +21,11 @@ from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, TableSpec
 from starcart.plans.batch import open_batch
 from starcart.plans.inputs import OrderDelivery, read_orders, read_products, read_users
 from starcart.plans.settings import LoadSettings
-from starcart.sinks.order_merge import merge_orders, stored_versions
+from starcart.sinks.order_merge import merge_purchases
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.snapshots import snapshot_name
 from starcart.sinks.state import RunState
+from starcart.sinks.takeover import take_over
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows
 from starcart.workspace import run_together
@@ -97,6 +98,8 @@ class StagedRun:
         return {"rows": self._stage("products", read_products(self.spark, self.settings))}
 
     def _save_raw_copy(self) -> dict:
+        if self.settings.upserts:
+            take_over(self.output)
         self.output.raw.add(self.name, self.staged("orders"))
         return {"snapshot": self.name}
 
@@ -131,8 +134,8 @@ class StagedRun:
 
     def _load_fact_order(self) -> dict:
         if self.settings.merge:
-            table = self.output.curated.fact_order
-            dates = merge_orders(table, self.staged("current_orders"), stored_versions(table))
+            sources = self.staged("users"), self.staged("products")
+            dates = merge_purchases(self.output.curated, self.staged("current_orders"), sources)
             report = {"dates_rewritten": len(dates)}
         else:
             report = self._load(FACT_ORDER)
@@ -147,6 +150,9 @@ class StagedRun:
         return {"latest_date": latest}
 
     def _load(self, spec: TableSpec) -> dict:
+        if self.settings.merge:
+            # The dimensions follow the versions that win, so they are merged together with the facts.
+            return {"rows": 0}
         rows = self.receipt("transform")[spec.name]
         self.output.curated.store(spec, self.staged(spec.name), is_empty=not rows, upsert=self.settings.upserts)
         return {"rows": rows}

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from starcart.model import DIM_PRODUCT, DIM_USER, TableSpec
 from starcart.sinks.curated import CuratedFolder
-from starcart.sinks.tables import WholeTable
+from starcart.sinks.tables import DatedTable, WholeTable
 from starcart.sources.tables import read_facts, read_for_parsing, read_table
 from starcart.star.dimensions import product_rows, user_rows
 from starcart.star.facts import fact_rows, one_row_per_key, order_lines
-from starcart.star.history import PRODUCT_HISTORY, USER_HISTORY
+from starcart.star.history import LINKED_FACTS, PRODUCT_HISTORY, USER_HISTORY, link_facts
 from starcart.star.orders import check_feed, current_orders, is_usable, order_times
-from starcart.workspace import cached, new_folder
+from starcart.workspace import cached, new_folder, run_together
 
 HISTORY_CUTOVER = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
@@ -28,19 +28,20 @@ def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_times(read_for_parsing(spark, data_dir, "order_feed"))
 
 
-def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every document: its first reason for rejection, or null."""
     return _checked(spark, data_dir).select("doc_seq", "order_id", "reject_reason")
 
 
-def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable document, typed and repaired, with all versions and resends."""
     return _headers(_checked(spark, data_dir).where(is_usable()))
 
 
-def dedup_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one document that counts for each order."""
-    return _headers(_current(spark, data_dir))
+    headers = _headers(_current(spark, data_dir))
+    return headers.select("order_id", *headers.drop("order_id").columns)
 
 
 def explode_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,26 @@ def scd2_dim_product(spark: SparkSession, data_dir: str, cutover: dt.datetime =
     return table.read()
 
 
+def link_facts_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a type 2 star, and give each line the country and category that held when it was ordered."""
+    folder = new_folder(spark, "history")
+    users, products = WholeTable(spark, folder, USER_HISTORY.spec), WholeTable(spark, folder, PRODUCT_HISTORY.spec)
+    run_together(
+        spark,
+        lambda: users.overwrite(USER_HISTORY.build(read_table(spark, data_dir, "user_extracts"))),
+        lambda: products.overwrite(PRODUCT_HISTORY.build(read_table(spark, data_dir, "product_extracts"))),
+    )
+    facts = DatedTable(spark, folder, LINKED_FACTS)
+    facts.overwrite(link_facts(read_facts(spark, data_dir), users.read(), products.read()))
+
+    countries = users.read().selectExpr("user_id", "version_no AS user_version_no", "country")
+    categories = products.read().selectExpr("sku", "version_no AS product_version_no", "category")
+    described = facts.read().join(countries, countries.columns[:2], "left").join(categories, categories.columns[:2], "left")
+    return described.select(
+        "order_id", "user_id", "sku", "created_at", "line_total", *countries.columns[1:], *categories.columns[1:]
+    )
+
+
 def enforce_fact_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts reduced to one row per order and sku."""
     return one_row_per_key(read_facts(spark, data_dir))
@@ -107,7 +128,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _headers(orders: DataFrame) -> DataFrame:
     item_count = F.array_size("items").alias("item_count")
-    return orders.select("doc_seq", "order_id", "user_id", "amount", "currency", "created_at", "promo_code", item_count)
+    return orders.select("doc_seq", "order_id", "user_id", "amount", "currency", "created_at", item_count, "promo_code")
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
-SELECT doc_seq, order_id, user_id, amount, currency, created_at, promo_code, CAST(len(items) AS INT) AS item_count
+SELECT order_id, doc_seq, user_id, amount, currency, created_at, CAST(len(items) AS INT) AS item_count, promo_code
 FROM {{ star/current_orders }}

@@ -63,7 +63,12 @@ def test_maintenance_commands_keep_to_the_chosen_dates(run, tmp_path):
 def test_charts_and_run_history(run, tmp_path):
     run("charts", "--save-dir", tmp_path)
     assert len(list(tmp_path.glob("charts/chart=*"))) == 11
-    assert "raw_copy" in run("runs")
+    assert "raw_copy" in run("runs", "--phases") and "25.0% of the documents" in run("runs")
+
+
+def test_rejects_are_shown_and_a_sound_mart_needs_no_repair(run, tmp_path):
+    assert "missing_created_at" in run("rejects")
+    assert run("repair", "--input-dir", write_input(tmp_path / "input")).count("kept") == 3
 
 
 def test_a_task_prints_its_report(run, tmp_path):

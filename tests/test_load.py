@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from starcart.plans.accounting import file_contributions, triage_rejects
 from starcart.plans.batch import BatchCounts
+from starcart.plans.inputs import read_inputs
 from starcart.plans.load import run_load
-from starcart.plans.monitoring import phase_history
+from starcart.plans.monitoring import phase_history, run_history
+from starcart.plans.repair import repair_dates
 from starcart.plans.settings import LoadSettings
 from starcart.plans.tasks import TASK_NAMES, StagedRun, TaskOrderError
 from starcart.sinks.output import OutputFolder
+from starcart.sinks.takeover import IncompleteMartError
 from starcart.sources.whole_files import UnreadableFilesError
 from tests.small_shop import ORDERS, contents, write_input
 from tests.support import data_files, day, order, rows_of, utc
@@ -117,7 +123,8 @@ def test_since_includes_its_midnight_and_skips_earlier_documents_silently(spark,
 @pytest.mark.parametrize(
     "wrong",
     [{"since": text} for text in ("", "yesterday", "2025-02-30", "2025-03-01T10:00:00", "20250301")]
-    + [{"since": "2025-03-01", "last_processed": True}, {"dimensions": "append"}],
+    + [{"since": "2025-03-01", "last_processed": True}, {"dimensions": "append"}]
+    + [{"merge": True, "dimensions": "replace"}],
 )
 def test_wrong_settings_are_refused_before_anything_runs(wrong):
     with pytest.raises(ValueError):
@@ -125,11 +132,13 @@ def test_wrong_settings_are_refused_before_anything_runs(wrong):
 
 
 @pytest.mark.parametrize("name", ["orders.json", "users.csv", "products.csv"])
-def test_a_missing_source_fails_before_any_write(spark, settings, name):
+def test_a_missing_source_leaves_nothing_but_the_record_of_a_failed_run(spark, settings, output, name):
     Path(settings.input_dir, name).unlink()
     with pytest.raises(FileNotFoundError):
         run_load(spark, settings)
-    assert not Path(settings.output_dir).exists()
+    (record,) = Path(output.path).rglob("*.*")
+    assert name in json.loads(record.read_text())["traceback"]
+    assert rows_of(run_history(output), "status", "failed_phase", "documents") == [("failed", "extract", None)]
 
 
 def test_an_empty_batch_writes_no_table_and_no_state(spark, settings, output, caplog):
@@ -181,7 +190,15 @@ def test_a_merge_takes_late_and_amended_orders_without_the_rest_of_their_dates(s
         ("o2", day("2025-03-03"), 21),
         ("o3", day("2025-03-03"), 21),
     ]
-    assert output.curated.dim_user.read().count() == 3
+    assert sorted(rows_of(output.curated.dim_user.read(), "user_id")) == [("ann",), ("dee",)]
+    assert rows_of(output.curated.dim_product.read(), "sku") == [("kettle",)]
+
+
+def test_a_merge_sees_what_a_plain_load_has_stored_since_the_last_merge(spark, settings, output):
+    for created_at, merge in (("2025-03-01", True), ("2025-03-03", False), ("2025-03-02", True), ("2025-03-04", True)):
+        write_input(Path(settings.input_dir), [order("o1", created_at)])
+        run_load(spark, replace(settings, merge=merge))
+    assert rows_of(output.curated.fact_order.read(), "order_date") == [(day("2025-03-04"),)]
 
 
 def test_an_increment_without_usable_state_loads_everything(spark, settings, output, full_load, caplog):
@@ -251,3 +268,91 @@ def test_state_follows_what_was_loaded_and_not_what_was_staged_since(spark, sett
     for task in ("extract_orders", "transform", "save_state"):
         run.run_task(task)
     assert output.state.date() == day("2025-03-03")
+
+
+def test_file_size_changes_no_table_count_or_raw_text_and_a_raw_copy_reloads(
+    spark, settings, output, full_load, any_file_size, tmp_path
+):
+    # A wrapped file and one with a lost quote, made up for the test.
+    Path(settings.input_dir, "wrapped_orders.json").write_text(json.dumps({"data": NEWER * 3}))
+    Path(settings.input_dir, "torn_orders.json").write_text(json.dumps(NEWER * 3).replace('"o7"', '"o7', 1))
+    record = run_load(spark, settings)
+    rejected = full_load[0].counts.rejected | {"unreadable_file": 2}
+    assert record.counts == replace(full_load[0].counts, documents=10, rejected=rejected)
+    assert record.alerts == ["40.0% of the documents were rejected"]
+
+    rebuilding = replace(settings, output_dir=str(tmp_path / "rebuilt"), raw_copies=output.raw.path)
+    assert run_load(spark, rebuilding).counts == record.counts
+    assert contents(output) == contents(OutputFolder(spark, rebuilding.output_dir)) == contents(full_load[1])
+    digests = [hashlib.sha256(path.read_bytes()).hexdigest() for path in sorted(Path(settings.input_dir).glob("*.json"))]
+    copied = file_contributions(read_inputs(spark, rebuilding).orders).orderBy("file_id")
+    assert rows_of(copied, "content_sha256", "documents", "kept") == list(zip(digests, (8, None, None), (4, 0, 0)))
+
+
+def test_the_history_accounts_for_every_document_of_every_run(after_increment):
+    columns = ("run_no", "state_date", "documents", "skipped", "rejected", "superseded", "kept", "reject_alert")
+    assert sorted(rows_of(run_history(after_increment), *columns)) == [
+        (1, day("2025-03-03"), 8, 0, 2, 2, 4, True),
+        (2, day("2025-03-05"), 11, 6, 1, 0, 4, False),
+    ]
+
+
+def test_a_document_without_an_id_is_rejected_however_old_it_is(spark, settings):
+    write_input(Path(settings.input_dir), [order(None), order(items=[])])
+    counts = run_load(spark, replace(settings, since="2025-03-02")).counts
+    assert (counts.before_since, counts.rejected) == (1, {"missing_id": 1})
+
+
+def test_rejects_are_matched_with_what_is_stored(spark, settings, output):
+    assert triage_rejects(output).isEmpty() and run_history(output).isEmpty()
+    times = [None, "2025-03-03", "2025-03-02"]
+    unusable = [order(""), order("o2", items=[]), *[order("o1", created_at, items=[]) for created_at in times]]
+    write_input(Path(settings.input_dir), [*unusable, order("o1", "2025-03-02")])
+    run_load(spark, settings)
+    outcomes = [outcome for _, outcome in sorted(rows_of(triage_rejects(output), "doc_no", "outcome"))]
+    assert outcomes == ["unidentified", "missing", "undated", "outdated", "covered"]
+
+
+def test_a_repair_rewrites_only_the_dates_that_differ(spark, settings, output):
+    run_load(spark, settings)
+    table = output.curated.fact_order
+    sound = data_files(table.folder(day("2025-03-02")))
+    write_input(Path(settings.input_dir), [*ORDERS, order("late", "2025-03-01", user_id="cy"), order("o3", "2025-03-06")])
+    drift = repair_dates(read_inputs(spark, settings), output).orderBy("order_date")
+    assert rows_of(drift, "missing_rows", "surplus_rows", "action", "rows_after") == [
+        (1, 0, "replaced", 2),
+        (0, 0, "kept", 2),
+        (0, 1, "removed", 0),
+        (1, 0, "added", 1),
+    ]
+    assert data_files(table.folder(day("2025-03-02"))) == sound
+    assert ("cy",) in rows_of(output.curated.dim_user.read(), "user_id")
+    assert set(rows_of(repair_dates(read_inputs(spark, settings), output), "action")) == {("kept",)}
+
+
+def test_a_mart_of_single_files_is_continued_and_one_without_dimensions_refused(
+    spark, settings, output, full_load, after_increment
+):
+    def save(rows, name):
+        """With the types that pandas chooses: floats, 64-bit integers and nanoseconds."""
+        types = {"decimal(12,2)": "float64", "int": "int64", "timestamp": "datetime64[ns, UTC]"}
+        table = pd.DataFrame(rows_of(rows), columns=rows.columns)
+        Path(output.curated.path, name).parent.mkdir(parents=True, exist_ok=True)
+        table.astype({column: types.get(kind, object) for column, kind in rows.dtypes}).to_parquet(
+            Path(output.curated.path, name)
+        )
+
+    star, continuing = full_load[1].curated.read(), replace(settings, last_processed=True)
+    for date in full_load[0].counts.dates:
+        save(star.fact_order.where(f"order_date = '{date}'"), f"fact_order/order_date={date}/data.parquet")
+    output.state.advance(full_load[1].state.read())
+    save(star.dim_user, "dim_user.parquet")
+    write_input(Path(settings.input_dir), ORDERS + NEWER)
+    with pytest.raises(IncompleteMartError, match="no dim_product"):
+        run_load(spark, continuing)
+    assert not output.raw.names() and not output.curated.dim_user.exists()
+
+    save(star.dim_product, "dim_product.parquet")
+    save(star.fact_order, "fact_order.parquet")
+    run_load(spark, continuing)
+    assert contents(output) == contents(after_increment)

@@ -33,11 +33,11 @@ from starcart.sources.database import Database
 from starcart.star.history import PRODUCT_HISTORY, USER_HISTORY
 from starcart.streaming.history import maintain_history
 from starcart.streaming.reject_alerts import watch_reject_rate
-from starcart.streaming.star_load import load_arriving_orders
+from starcart.streaming.star_load import load_arriving_feed
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "sales-by-day": lambda star: sales.sales_by_day(star.fact_order),
-    "orders-by-month": lambda star: sales.order_count_per_month(star.fact_order),
+    "purchases-by-month": lambda star: sales.order_count_per_month(star.fact_order),
     "order-totals": lambda star: sales.totals_per_order(star.fact_order),
     "last-updates": lambda star: sales.last_updates(star.fact_order),
     "products-by-category": lambda star: products.products_by_category(star.fact_order, star.dim_product),
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(output: OutputFolder, args: argparse.Namespace) -> None:
-    """Load orders, users and products into the star schema."""
+    """Load purchases, users and products into the star schema."""
     record = run_load(output.spark, _settings(args), budgets=dict(args.budget))
     print(json.dumps(asdict(record), default=str))
 
@@ -89,7 +89,7 @@ def _stream(output: OutputFolder, args: argparse.Namespace) -> None:
     if args.job == "star":
         settings = LoadSettings(args.input_dir, args.output_dir, database=_database(args))
         sources = read_users(spark, settings), read_products(spark, settings)
-        load_arriving_orders(spark, feed_dir, *sources, output.path, args.files_per_batch)
+        load_arriving_feed(spark, feed_dir, *sources, output.path, args.files_per_batch)
     elif args.job == "reject-rate":
         watch_reject_rate(spark, feed_dir, output.path, args.files_per_batch)
     elif args.job == "user-history":
@@ -216,14 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output-dir", default="output", help="the folder that loads write to (default: output)")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--log-file", help="also write the log to this file")
-    sources.add_argument("--input-dir", required=True, help="the folder with the orders, users.csv and products.csv")
+    sources.add_argument("--input-dir", required=True, help="the folder with the purchases, users.csv and products.csv")
     sources.add_argument("--jdbc-url", help="the database to read users and products from if they have no CSV")
     sources.add_argument("--jdbc-schema", help="the schema that holds the two tables")
     sources.add_argument("--jdbc-split-column", help="the column by which to divide the reads (default: the key)")
     sources.add_argument("--jdbc-options", type=_json_file, default={}, metavar="FILE", help="JSON, e.g. credentials")
     start = loading.add_mutually_exclusive_group()
-    start.add_argument("--since", type=_day_text, metavar="YYYY-MM-DD", help="load orders from this UTC day on")
-    start.add_argument("--last-processed", action="store_true", help="load orders from the saved day on")
+    start.add_argument("--since", type=_day_text, metavar="YYYY-MM-DD", help="load purchases from this UTC day on")
+    start.add_argument("--last-processed", action="store_true", help="load purchases from the saved day on")
     loading.add_argument("--dimensions", choices=DIMENSION_MODES, help="default: upsert if --last-processed or --merge")
     loading.add_argument("--merge", action="store_true", help="merge order by order instead of replacing dates")
     loading.add_argument("--strict", action="store_true", help="fail on an unreadable order file")

@@ -80,7 +80,7 @@ def as_whole_number(value: Column) -> Column:
 
 
 def as_decimal(value: Column, sql_type: str) -> Column:
-    """A JSON number rounded to a decimal type, halves away from zero; null for other types and for numbers too large."""
+    """A JSON number rounded to a decimal type, halves away from zero; null for other types or if too large."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
 
 

@@ -14,7 +14,7 @@ from starcart.insights.prices import estimate_prices
 from starcart.insights.recommendations import recommend
 from starcart.sources.tables import read_facts, read_table
 
-# Orders from this day on are kept out of training, so that the lists can be checked against them.
+# Purchases from this day on are kept out of training, so that the lists can be checked against them.
 HOLDOUT_START = dt.date(2025, 2, 1)
 
 

@@ -1 +1 @@
-"""DataFrame building blocks that know nothing about orders and stay balanced when one key is hot."""
+"""DataFrame building blocks that know nothing about purchases and stay balanced when one key is hot."""

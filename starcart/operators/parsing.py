@@ -26,7 +26,8 @@ def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     text = F.col(text_column)
     parsed = _with_strict_value(rows, text, "_as_sent")
     refused = F.when(F.isnull("_as_sent") & (F.octet_length(text) > MAX_NUMBER_LENGTH), text)
-    retried = _with_strict_value(parsed.withColumn("_trimmed", within_limits(refused)), F.col("_trimmed"), "_as_trimmed")
+    trimmed = parsed.withColumn("_trimmed", within_limits(refused))
+    retried = _with_strict_value(trimmed, F.col("_trimmed"), "_as_trimmed")
     value = F.coalesce("_as_sent", "_as_trimmed")
     return with_columns_once(retried, {name: value}).drop("_as_sent", "_trimmed", "_as_trimmed")
 

@@ -61,7 +61,8 @@ def with_group_values(rows: DataFrame, key: str, aggregates: dict[str, Column],
     if hot is None:
         return rows.withColumns(windowed)
     hot_rows, other_rows = split_hot(rows, key, hot)
-    return other_rows.withColumns(windowed).unionByName(hot_rows.join(totals_for_join(hot_rows, key, **aggregates), key))
+    joined = hot_rows.join(totals_for_join(hot_rows, key, **aggregates), key)
+    return other_rows.withColumns(windowed).unionByName(joined)
 
 
 def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,8 +11,8 @@ from starcart.plans.inputs import OrderDelivery
 from starcart.sinks.output import OutputFolder
 from starcart.sources.order_feed import FEED_SCHEMA
 from starcart.sources.raw_copies import content_digests
+from starcart.star.documents import current_versions
 from starcart.star.facts import order_lines
-from starcart.star.orders import current_orders
 from starcart.workspace import checkpoint
 
 _REJECTS = f"{FEED_SCHEMA}, file_id STRING, doc_no INT, reject_reason STRING, order_id STRING, created_at TIMESTAMP"
@@ -46,7 +46,7 @@ def file_contributions(delivery: OrderDelivery) -> DataFrame:
     `documents` and `rejected` are null for an unreadable file.
     """
     checked = delivery.checked()
-    kept = checkpoint(current_orders(checked, delivery.arrival))
+    kept = checkpoint(current_versions(checked, delivery.arrival))
     events = (
         content_digests(delivery.received)
         .unionByName(checked.select("file_id", "doc_no", "reject_reason"), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""One batch of orders, parsed once and shared by everything that is written from it."""
+"""One batch of purchases, parsed once and shared by everything that is written from it."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starcart.functions.times import utc_date
 from starcart.plans.inputs import UNREADABLE_FILE, OrderDelivery
 from starcart.sources.whole_files import report_unreadable
+from starcart.star.documents import BEFORE_SINCE, ORDER_COLUMNS, current_versions, is_rejected
 from starcart.star.facts import sellable_items
-from starcart.star.orders import BEFORE_SINCE, ORDER_COLUMNS, current_orders, is_rejected
 from starcart.workspace import cached, checkpoint, partition_count, run_together
 
 log = logging.getLogger(__name__)
@@ -26,16 +26,16 @@ _UNRECORDED = set(ORDER_COLUMNS) - {"order_id", "created_at"}
 
 @dataclass(frozen=True)
 class BatchCounts:
-    """Where a batch's documents went: `documents` = `before_since` + rejected + `superseded` + `orders`.
+    """Where a batch's documents went: `documents` = `before_since` + rejected + `superseded` + `purchases`.
 
-    The orders give `lines` fact rows, which fall on the sorted `dates`.
+    The purchases give `lines` fact rows, which fall on the sorted `dates`.
     """
 
     documents: int
     before_since: int
     rejected: dict[str, int]
     superseded: int
-    orders: int
+    purchases: int
     lines: int
     unpriced_lines: int
     dates: list[dt.date]
@@ -50,7 +50,7 @@ class BatchCounts:
 class Batch:
     """The current version of each order, the documents that were turned away, and their numbers."""
 
-    orders: DataFrame
+    purchases: DataFrame
     rejects: DataFrame
     counts: BatchCounts
 
@@ -62,39 +62,39 @@ def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bo
         # All documents are held only until the current versions, the rejects and the counts are drawn from them.
         with cached(delivery.checked(since)) as checked:
             outcomes = dict(checked.groupBy("reject_reason").count().collect())
-            current = current_orders(checked, delivery.arrival).coalesce(partition_count(checked))
-            orders = stack.enter_context(cached(current))
+            current = current_versions(checked, delivery.arrival).coalesce(partition_count(checked))
+            purchases = stack.enter_context(cached(current))
             rejects, counts = run_together(
                 checked.sparkSession,
                 lambda: checkpoint(checked.where(is_rejected()).drop(*_UNRECORDED)),
-                lambda: _count(outcomes, orders),
+                lambda: _count(outcomes, purchases),
             )
         log.info("Batch from %s: %s", since or "the beginning", counts)
         if counts.unpriced_lines:
             log.warning("%d line(s) have no price and are stored with 0.", counts.unpriced_lines)
         if UNREADABLE_FILE in counts.rejected:
             report_unreadable(rejects.where(F.col("reject_reason") == UNREADABLE_FILE), "order", strict)
-        yield Batch(orders, rejects, counts)
+        yield Batch(purchases, rejects, counts)
 
 
-def _count(outcomes: dict[str | None, int], orders: DataFrame) -> BatchCounts:
+def _count(outcomes: dict[str | None, int], purchases: DataFrame) -> BatchCounts:
     days = (
-        orders.select(utc_date("created_at").alias("day"), sellable_items()["price"].alias("prices"))
+        purchases.select(utc_date("created_at").alias("day"), sellable_items()["price"].alias("prices"))
         .groupBy("day")
         .agg(
-            F.count("*").alias("orders"),
+            F.count("*").alias("purchases"),
             F.sum(F.array_size("prices")).alias("lines"),
             F.sum(F.array_size(F.filter("prices", F.isnull))).alias("unpriced_lines"),
         )
         .collect()
     )
-    kept = sum(day.orders for day in days)
+    kept = sum(day.purchases for day in days)
     return BatchCounts(
         documents=sum(outcomes.values()),
         before_since=outcomes.get(BEFORE_SINCE, 0),
         rejected={reason: outcomes[reason] for reason in sorted(outcomes.keys() - {None, BEFORE_SINCE})},
         superseded=outcomes.get(None, 0) - kept,
-        orders=kept,
+        purchases=kept,
         lines=sum(day.lines for day in days),
         unpriced_lines=sum(day.unpriced_lines for day in days),
         dates=sorted(day.day for day in days if day.lines),

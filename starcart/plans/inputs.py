@@ -24,7 +24,7 @@ from starcart.sources.order_feed import FEED_ARRIVAL, read_feed_files
 from starcart.sources.order_files import FILE_ARRIVAL, file_documents
 from starcart.sources.raw_copies import read_raw_copies
 from starcart.sources.tables import PRODUCT_FIELDS, USER_FIELDS
-from starcart.star.orders import ORDER_COLUMNS, check_documents, check_feed, is_rejected
+from starcart.star.documents import ORDER_COLUMNS, check_documents, check_feed, is_rejected
 from starcart.workspace import run_together
 
 UNREADABLE_FILE = "unreadable_file"
@@ -32,7 +32,7 @@ UNREADABLE_FILE = "unreadable_file"
 
 @dataclass(frozen=True)
 class OrderDelivery:
-    """Orders as they were received: either feed rows or the blocks of order files."""
+    """Purchases as they were received: either feed rows or the blocks of order files."""
 
     received: DataFrame
     is_raw_copy: bool = False
@@ -70,18 +70,18 @@ class OrderDelivery:
 class Inputs:
     """The three sources of a load."""
 
-    orders: OrderDelivery
+    delivery: OrderDelivery
     users: DataFrame
     products: DataFrame
 
 
 def read_inputs(spark: SparkSession, settings: LoadSettings) -> Inputs:
     """Open all sources. Fails if one is missing."""
-    readers = [partial(read, spark, settings) for read in (read_orders, read_users, read_products)]
+    readers = [partial(read, spark, settings) for read in (read_delivery, read_users, read_products)]
     return Inputs(*run_together(spark, *readers))
 
 
-def read_orders(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
+def read_delivery(spark: SparkSession, settings: LoadSettings) -> OrderDelivery:
     """The raw copies if any are named, else the first of the three forms of documents that the input folder has."""
     if settings.raw_copies:
         return OrderDelivery(read_raw_copies(spark, settings.raw_copies), is_raw_copy=True)

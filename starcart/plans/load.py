@@ -6,7 +6,6 @@ whether after success or after a stop at any point, gives the same tables as one
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from functools import partial
@@ -55,21 +54,21 @@ def load_inputs(inputs: Inputs, output: OutputFolder) -> RunRecord:
 
 def _load(inputs: Inputs, output: OutputFolder, settings: LoadSettings, monitor: RunMonitor) -> RunRecord:
     since, curated = settings.start_date(output.state), output.curated
-    if not inputs.orders.is_raw_copy:
-        monitor.write("raw_copy", partial(_save_snapshot, output.raw, monitor.name, inputs.orders.received))
+    if not inputs.delivery.is_raw_copy:
+        monitor.write("raw_copy", partial(_save_snapshot, output.raw, monitor.name, inputs.delivery.received))
 
     with ExitStack() as stack:
         with monitor.phase("transform"):
-            batch = stack.enter_context(open_batch(inputs.orders, since, settings.strict))
+            batch = stack.enter_context(open_batch(inputs.delivery, since, settings.strict))
         counts, rejected = batch.counts, sum(batch.counts.rejected.values())
         writes = {"rejects": partial(_save_snapshot, output.rejects, monitor.name, batch.rejects, rejected)}
         if settings.merge:
             writes["merge"] = partial(_merge, curated, batch, inputs)
         else:
-            users, products = user_rows(batch.orders, inputs.users), product_rows(batch.orders, inputs.products)
+            users, products = user_rows(batch.purchases, inputs.users), product_rows(batch.purchases, inputs.products)
             save_dimension = partial(_save_dimension, curated, upsert=settings.upserts)
             # Any order gives a user, but only its usable items give products and facts.
-            writes[DIM_USER.name] = partial(save_dimension, DIM_USER, users, is_empty=not counts.orders)
+            writes[DIM_USER.name] = partial(save_dimension, DIM_USER, users, is_empty=not counts.purchases)
             writes[DIM_PRODUCT.name] = partial(save_dimension, DIM_PRODUCT, products, is_empty=not counts.lines)
             writes[FACT_ORDER.name] = partial(_replace_dates, curated, batch)
         run_together(output.spark, *[partial(monitor.write, phase, write) for phase, write in writes.items()])
@@ -92,10 +91,10 @@ def _save_dimension(curated: CuratedFolder, spec: TableSpec, rows: DataFrame, is
 
 
 def _replace_dates(curated: CuratedFolder, batch: Batch) -> Written:
-    curated.store(FACT_ORDER, fact_rows(batch.orders), is_empty=not batch.counts.lines)
+    curated.store(FACT_ORDER, fact_rows(batch.purchases), is_empty=not batch.counts.lines)
     return Written([curated.fact_order.folder(day) for day in batch.counts.dates], batch.counts.lines)
 
 
 def _merge(curated: CuratedFolder, batch: Batch, inputs: Inputs) -> Written:
-    table, dates = curated.fact_order, merge_purchases(curated, batch.orders, (inputs.users, inputs.products))
+    table, dates = curated.fact_order, merge_purchases(curated, batch.purchases, (inputs.users, inputs.products))
     return Written([table.folder(day) for day in dates], table.read_dates(dates).count())

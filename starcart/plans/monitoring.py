@@ -33,7 +33,7 @@ _RECORD_SCHEMA = """
     name STRING, state_date DATE, failed_phase STRING, error STRING, traceback STRING, alerts ARRAY<STRING>,
     counts STRUCT<
         documents: BIGINT, before_since: BIGINT, rejected: MAP<STRING, BIGINT>,
-        superseded: BIGINT, orders: BIGINT, lines: BIGINT
+        superseded: BIGINT, purchases: BIGINT, lines: BIGINT
     >,
     phases ARRAY<STRUCT<
         phase: STRING, seconds: DOUBLE, expected_seconds: DOUBLE,
@@ -183,7 +183,7 @@ class RunMonitor:
 def run_history(output: OutputFolder) -> DataFrame:
     """One row per run, failed ones included: its outcome, the saved date afterwards, its counts and its alerts."""
     counts = F.col("counts")
-    rejected = F.aggregate(F.map_values(counts["rejected"]), F.lit(0).cast("bigint"), lambda total, count: total + count)
+    rejected = F.aggregate(F.map_values(counts["rejected"]), F.lit(0).cast("bigint"), lambda total, more: total + more)
     # A record per run is a small table, however large the data.
     run_no = F.row_number().over(Window.orderBy("name"))
     runs = _records(output).select(
@@ -197,7 +197,7 @@ def run_history(output: OutputFolder) -> DataFrame:
         counts["before_since"].alias("skipped"),
         rejected.alias("rejected"),
         counts["superseded"].alias("superseded"),
-        counts["orders"].alias("kept"),
+        counts["purchases"].alias("kept"),
         counts["lines"].alias("fact_rows"),
         "alerts",
     )

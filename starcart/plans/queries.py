@@ -15,7 +15,7 @@ from starcart.workspace import new_folder
 def replay_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema anew from all saved order files, which may overlap, and return its fact table."""
     inputs = Inputs(
-        orders=OrderDelivery(array_blocks(read_for_parsing(spark, data_dir, "order_files"))),
+        delivery=OrderDelivery(array_blocks(read_for_parsing(spark, data_dir, "order_files"))),
         users=read_table(spark, data_dir, "user_accounts"),
         products=read_table(spark, data_dir, "product_catalog"),
     )

@@ -30,12 +30,12 @@ def repair_dates(inputs: Inputs, output: OutputFolder) -> DataFrame:
     """
     take_over(output)
     curated = output.curated
-    with open_batch(inputs.orders) as batch:
-        drift = checkpoint(date_drift(curated.fact_order.read(), fact_rows(batch.orders)))
+    with open_batch(inputs.delivery) as batch:
+        drift = checkpoint(date_drift(curated.fact_order.read(), fact_rows(batch.purchases)))
         dates = [row.order_date for row in drift.where(F.col("action") != "kept").collect()]
         log.info("Repairing %d date(s).", len(dates))
         if dates:
-            due = batch.orders.where(utc_date("created_at").cast("string").isin([day.isoformat() for day in dates]))
+            due = batch.purchases.where(utc_date("created_at").cast("string").isin([day.isoformat() for day in dates]))
             # Dimensions come first, because a date that is right already would not be looked at after a stop.
             run_together(
                 output.spark,

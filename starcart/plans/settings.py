@@ -19,7 +19,7 @@ DIMENSION_MODES = ("replace", "upsert")
 class LoadSettings:
     """The arguments of a load. They are checked here, before anything is read or written.
 
-    since: load orders created on this UTC day (YYYY-MM-DD) or later.
+    since: load purchases created on this UTC day (YYYY-MM-DD) or later.
     last_processed: take that day from the saved state instead.
     dimensions: 'replace' or 'upsert'. By default last-processed and merging runs upsert, and all others replace.
     merge: merge all three tables order by order instead of replacing the batch's dates whole.

@@ -19,7 +19,7 @@ from starcart.filesystem import FileSystem
 from starcart.functions.times import parse_day
 from starcart.model import DIM_PRODUCT, DIM_USER, FACT_ORDER, TableSpec
 from starcart.plans.batch import open_batch
-from starcart.plans.inputs import OrderDelivery, read_orders, read_products, read_users
+from starcart.plans.inputs import OrderDelivery, read_delivery, read_products, read_users
 from starcart.plans.settings import LoadSettings
 from starcart.sinks.order_merge import merge_purchases
 from starcart.sinks.output import OutputFolder
@@ -33,7 +33,7 @@ from starcart.workspace import run_together
 log = logging.getLogger(__name__)
 
 TASK_STAGES = (
-    ("extract_orders", "extract_users", "extract_products"),
+    ("extract_documents", "extract_users", "extract_products"),
     ("save_raw_copy",),
     ("resolve_start_date",),
     ("transform",),
@@ -88,8 +88,8 @@ class StagedRun:
         """A table that an earlier task has handed over."""
         return self.spark.read.parquet(f"{self.staging}/{name}")
 
-    def _extract_orders(self) -> dict:
-        return {"rows": self._stage("orders", read_orders(self.spark, self.settings).received)}
+    def _extract_documents(self) -> dict:
+        return {"rows": self._stage("documents", read_delivery(self.spark, self.settings).received)}
 
     def _extract_users(self) -> dict:
         return {"rows": self._stage("users", read_users(self.spark, self.settings))}
@@ -100,7 +100,7 @@ class StagedRun:
     def _save_raw_copy(self) -> dict:
         if self.settings.upserts:
             take_over(self.output)
-        self.output.raw.add(self.name, self.staged("orders"))
+        self.output.raw.add(self.name, self.staged("documents"))
         return {"snapshot": self.name}
 
     def _resolve_start_date(self) -> dict:
@@ -109,16 +109,16 @@ class StagedRun:
 
     def _transform(self) -> dict:
         since = self.receipt("resolve_start_date")["since"]
-        delivery = OrderDelivery(self.staged("orders"))
+        delivery = OrderDelivery(self.staged("documents"))
         with open_batch(delivery, parse_day(since) if since else None, self.settings.strict) as batch:
             tables = {
-                DIM_USER.name: user_rows(batch.orders, self.staged("users")),
-                DIM_PRODUCT.name: product_rows(batch.orders, self.staged("products")),
-                FACT_ORDER.name: fact_rows(batch.orders),
+                DIM_USER.name: user_rows(batch.purchases, self.staged("users")),
+                DIM_PRODUCT.name: product_rows(batch.purchases, self.staged("products")),
+                FACT_ORDER.name: fact_rows(batch.purchases),
             }
             if self.settings.merge:
-                # A version without lines displaces older ones too, so a merge needs the orders themselves.
-                tables["current_orders"] = batch.orders
+                # A version without lines displaces older ones too, so a merge needs the purchases themselves.
+                tables["current_versions"] = batch.purchases
             *rows, _ = run_together(
                 self.spark,
                 *[partial(self._stage, name, table) for name, table in tables.items()],
@@ -135,7 +135,7 @@ class StagedRun:
     def _load_fact_order(self) -> dict:
         if self.settings.merge:
             sources = self.staged("users"), self.staged("products")
-            dates = merge_purchases(self.output.curated, self.staged("current_orders"), sources)
+            dates = merge_purchases(self.output.curated, self.staged("current_versions"), sources)
             report = {"dates_rewritten": len(dates)}
         else:
             report = self._load(FACT_ORDER)

@@ -10,8 +10,8 @@ from starcart.functions.times import hour_number, hour_start, utc_date
 from starcart.operators.bins import full_range
 from starcart.operators.dedup import keep_least
 from starcart.operators.timeline import as_of_by_hour
+from starcart.star.documents import check_feed, current_versions, is_rejected, is_usable, newest_first
 from starcart.star.facts import sellable_items
-from starcart.star.orders import check_feed, current_orders, is_rejected, is_usable, newest_first
 from starcart.workspace import checkpoint
 
 MAX_REJECT_RATE = 0.10
@@ -82,14 +82,14 @@ def hourly_alerts(feed: DataFrame) -> DataFrame:
 
 
 def repairs_by_day(feed: DataFrame) -> DataFrame:
-    """Per order date, how often the loader had to fill in or leave out something in the orders that it keeps."""
-    orders = current_orders(check_feed(feed)).withColumn("lines", sellable_items())
+    """Per order date, how often the loader had to fill in or leave out something in the purchases that it keeps."""
+    purchases = current_versions(check_feed(feed)).withColumn("lines", sellable_items())
     missing = F.col("amount_missing")
 
     def lines_without(field: str) -> Column:
         return F.sum(F.array_size(F.filter(F.col("lines")[field], F.isnull)))
 
-    return orders.groupBy(utc_date("created_at").alias("order_date")).agg(
+    return purchases.groupBy(utc_date("created_at").alias("order_date")).agg(
         F.count("*").alias("orders"),
         F.count_if(missing & F.col("amount").isNotNull()).alias("amounts_computed"),
         F.count_if(missing & F.col("amount").isNull()).alias("amounts_unknown"),
@@ -100,9 +100,9 @@ def repairs_by_day(feed: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(feed: DataFrame) -> DataFrame:
-    """Orders whose latest documents share their time but not their content, so that only arrival picks the winner.
+    """Purchases whose latest documents share their time but not their content, so that only arrival picks the winner.
 
-    Content is what would reach the fact table. It is compared by digest, so large orders are not shuffled.
+    Content is what would reach the fact table. It is compared by digest, so large purchases are not shuffled.
     """
     lines = F.transform(sellable_items(), lambda item: item.withField("price", or_zero(item["price"])))
     content = F.sha2(F.to_json(F.struct("user_id", "amount", "currency", "promo_code", lines.alias("lines"))), 256)

@@ -31,7 +31,7 @@ def dq_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose latest documents tie on time but disagree."""
+    """Purchases whose latest documents tie on time but disagree."""
     return feed.conflicting_versions(read_for_parsing(spark, data_dir, "order_feed"))
 
 

@@ -4,5 +4,5 @@ SELECT order_date, count(DISTINCT order_id) AS orders,
     count(*) FILTER (coalesce(item.sku, '') = '') AS items_without_sku,
     count(*) FILTER (item.sku <> '' AND item.price IS NULL) AS lines_without_price,
     count(*) FILTER (item.sku <> '' AND item.qty IS NULL) AS lines_without_qty
-FROM (SELECT *, unnest(items) AS item FROM {{ star/current_orders }})
+FROM (SELECT *, unnest(items) AS item FROM {{ star/current_versions }})
 GROUP BY order_date

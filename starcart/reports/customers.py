@@ -46,7 +46,7 @@ def _country_totals(users: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def users_by_country(users: DataFrame, facts: DataFrame) -> DataFrame:
-    """Users, orders and revenue per country, users without orders included. Countries without revenue come first.
+    """Users, purchases and revenue per country, users without purchases included. Countries without revenue come first.
 
     `avg_order_value` averages the order's amount over lines.
     """

@@ -11,12 +11,12 @@ from starcart.workspace import new_folder
 
 
 def report_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, lines, revenue and average order value per date."""
+    """Purchases, lines, revenue and average order value per date."""
     return sales.sales_by_day(read_facts(spark, data_dir))
 
 
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders per calendar month."""
+    """Distinct purchases per calendar month."""
     return sales.order_count_per_month(read_facts(spark, data_dir))
 
 
@@ -66,7 +66,7 @@ def discounts_against_list_price(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def report_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users, orders, revenue and average order value per country."""
+    """Users, purchases, revenue and average order value per country."""
     return customers.users_by_country(read_table(spark, data_dir, "mart_dim_user"), read_facts(spark, data_dir))
 
 

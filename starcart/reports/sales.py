@@ -16,7 +16,7 @@ HISTOGRAM_BINS = 20
 
 
 def sales_by_day(facts: DataFrame) -> DataFrame:
-    """Orders, lines and revenue per date, newest first.
+    """Purchases, lines and revenue per date, newest first.
 
     `avg_order_value` averages the order's amount over lines, so an order weighs as much as it has lines.
     """
@@ -42,7 +42,7 @@ def daily_totals(facts: DataFrame) -> DataFrame:
 
 
 def order_count_per_month(facts: DataFrame) -> DataFrame:
-    """Distinct orders per calendar month, oldest first."""
+    """Distinct purchases per calendar month, oldest first."""
     months = facts.groupBy(F.trunc("order_date", "month").alias("month"))
     counted = months.agg(F.count_distinct("order_id").alias("total_orders"))
     return counted.select(month_label("month").alias("month_label"), "total_orders").orderBy("month_label")
@@ -61,10 +61,10 @@ def totals_per_order(facts: DataFrame) -> DataFrame:
 
 
 def units_histogram(facts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """How many orders have how many units."""
+    """How many purchases have how many units."""
     return histogram(totals_per_order(facts), "total_qty", bins, "order_count")
 
 
 def value_histogram(facts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """How many orders have which value. Orders without an amount are left out."""
+    """How many purchases have which value. Purchases without an amount are left out."""
     return histogram(totals_per_order(facts), "order_value", bins, "order_count")

@@ -2,7 +2,7 @@ WITH days AS (
     SELECT *, row_number() OVER (ORDER BY order_date) AS position, CAST(order_date AS VARCHAR) AS label
     FROM {{ reports/sales_by_day }}
 ),
-months AS (SELECT *, row_number() OVER (ORDER BY month_label) AS position FROM {{ reports/monthly_orders }}),
+months AS (SELECT *, row_number() OVER (ORDER BY month_label) AS position FROM {{ reports/monthly_counts }}),
 countries AS {{ reports/country_shares }},
 points (chart, position, label, value) AS (
     SELECT 'daily_revenue', position, label, CAST(coalesce(total_revenue, 0) AS DOUBLE) FROM days

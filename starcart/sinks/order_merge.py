@@ -20,8 +20,8 @@ from starcart.operators.skew import lookup_join
 from starcart.sinks.curated import CuratedFolder
 from starcart.sinks.ledger import VERSION_COLUMNS, Ledger, entries
 from starcart.star.dimensions import merge_products, merge_users, product_rows, user_rows
+from starcart.star.documents import newest_first
 from starcart.star.facts import fact_rows, sellable_items
-from starcart.star.orders import newest_first
 from starcart.workspace import checkpoint, run_together
 
 

@@ -16,7 +16,7 @@ from starcart.sinks.output import OutputFolder
 from starcart.sinks.tables import DatedTable
 from starcart.sinks.warehouse import Warehouse
 from starcart.sources.tables import read_facts, read_for_parsing, read_mart
-from starcart.star.orders import check_feed, current_orders
+from starcart.star.documents import check_feed, current_versions
 from starcart.workspace import checkpoint, new_folder, unique_name
 
 # Thanksgiving to Cyber Monday.
@@ -34,7 +34,7 @@ def merge_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by date, and merge the feed into them so that each newer version replaces its order's lines."""
     curated = CuratedFolder(spark, new_folder(spark, "curated"))
     curated.fact_order.overwrite(read_facts(spark, data_dir))
-    merge_purchases(curated, checkpoint(current_orders(check_feed(read_for_parsing(spark, data_dir, "order_feed")))))
+    merge_purchases(curated, checkpoint(current_versions(check_feed(read_for_parsing(spark, data_dir, "order_feed")))))
     return curated.fact_order.read()
 
 

@@ -29,6 +29,7 @@ DEFAULT_PART_BYTES = 64 * 1024 * 1024
 MAX_ADDITIONS = 16
 
 Change = Callable[[DataFrame], DataFrame]
+Parts = Iterable[str]
 
 # A table's parts are named by their folders, `column=value`. This name stands for the table's own folder.
 _WHOLE = ""
@@ -74,12 +75,12 @@ class StoredTable:
             self._files.make_folder(self.path)
         self._files.write_text(self._marker, json.dumps({"revision": self.revision}))
 
-    def _change(self, rows: DataFrame, column: str | None, replaced: Iterable[str] | None, revision: str | None) -> None:
-        """Put in `rows`, partitioned by `column`, in place of the parts `replaced`; None means those that they bring."""
+    def _change(self, rows: DataFrame, column: str | None, replaced: Parts | None, revision: str | None) -> None:
+        """Put in `rows`, partitioned by `column`, in place of the parts `replaced`, or else of those they bring."""
         self._commit(rows, column, replaced, revision)
         self.recover()
 
-    def _commit(self, rows: DataFrame, column: str | None, replaced: Iterable[str] | None, revision: str | None) -> None:
+    def _commit(self, rows: DataFrame, column: str | None, replaced: Parts | None, revision: str | None) -> None:
         _overwrite(rows, self._pending, column)
         replaced = set(self._parts(self._pending) if replaced is None else replaced) & {_WHOLE, *self._parts(self.path)}
         self._files.write_text(self._marker, json.dumps({"revision": revision, "replaced": sorted(replaced)}))
@@ -109,7 +110,7 @@ class StoredTable:
         present = [part for part in sorted(parts) if self._files.exists(f"{folder}/{part}")]
         return self._scan(folder, present).selectExpr(*self.spec.columns) if present else self.spec.empty(self.spark)
 
-    def _scan(self, folder: str, parts: Iterable[str]) -> DataFrame:
+    def _scan(self, folder: str, parts: Parts) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
         return reader.parquet(*[f"{folder}/{part}" for part in parts])
 
@@ -188,7 +189,9 @@ class KeyedTable(WholeTable):
 
     def _hashed(self, rows: DataFrame, ways: int) -> tuple[DataFrame, str | None]:
         rows, column = rows.select(*self.spec.columns), f"{_HASH_COLUMN}{ways}"
-        return (rows, None) if ways == 1 else (rows.withColumn(column, self._hash(ways)).hint("rebalance", column), column)
+        if ways == 1:
+            return rows, None
+        return rows.withColumn(column, self._hash(ways)).hint("rebalance", column), column
 
     def _parts_of(self, keys: DataFrame) -> set[str]:
         if (ways := self._ways()) == 1:

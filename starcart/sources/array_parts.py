@@ -82,7 +82,8 @@ def _cuts(blocks: DataFrame) -> DataFrame:
     measured = blocks.withColumns({"opens_well": opens_well, "measures": _measures()}).drop("content")
     quotes, depth = F.col("quotes_before"), sum_before("nesting.rise")
     lowest = depth + F.col("nesting.lowest")
-    ends_well = ~is_last_block() | (((quotes + F.col("measures.quotes")) % 2 == 0) & (depth + F.col("nesting.rise") == 0))
+    closes_all = ((quotes + F.col("measures.quotes")) % 2 == 0) & (depth + F.col("nesting.rise") == 0)
+    ends_well = ~is_last_block() | closes_all
     fits = F.col("opens_well") & F.col("nesting.is_clean") & F.coalesce(lowest >= 1, F.lit(True)) & ends_well
     return (
         measured.withColumn("quotes_before", sum_before("measures.quotes"))

@@ -39,7 +39,8 @@ def in_blocks(files: DataFrame, separator: str, where: Column | None = None) ->
     limit = max_whole_bytes(files.sparkSession)
     is_large = (F.octet_length("content") > limit) & (F.lit(True) if where is None else where)
     block = rf"(?s).{{1,{limit // 16 + 1}}}+[^{separator}]*+[{separator}]?"
-    return _numbered(files, F.when(is_large, F.regexp_extract_all("content", F.lit(block), 0)).otherwise(F.array("content")))
+    divided = F.regexp_extract_all("content", F.lit(block), 0)
+    return _numbered(files, F.when(is_large, divided).otherwise(F.array("content")))
 
 
 def _numbered(files: DataFrame, contents: Column) -> DataFrame:
@@ -56,7 +57,8 @@ def _rejoined(pieces: DataFrame, separator: bytes) -> DataFrame:
             for split, run in batch.groupby(["file_id", "size", "start"]):
                 yield pd.DataFrame([(*split, serial, separator.join(run["value"]) + separator)])
 
-    runs = checkpoint(pieces.mapInPandas(join_runs, "file_id STRING, size BIGINT, start BIGINT, serial BIGINT, text BINARY"))
+    schema = "file_id STRING, size BIGINT, start BIGINT, serial BIGINT, text BINARY"
+    runs = checkpoint(pieces.mapInPandas(join_runs, schema))
     file = Window.partitionBy("file_id")
     places = runs.select(*_RUN_KEY, "size", F.length("text").alias("bytes")).select(
         *_RUN_KEY,

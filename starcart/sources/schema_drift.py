@@ -29,7 +29,7 @@ def _field(key: str) -> Column:
 
 
 def field_history(feed: DataFrame) -> DataFrame:
-    """Per field and JSON type of orders, their metadata and their items: how many documents had it, and when."""
+    """Per field and JSON type of purchases, their metadata and their items: how many documents had it, and when."""
 
     def sightings(scope: str, fields: Column) -> Column:
         described = F.transform(

@@ -55,7 +55,8 @@ def _listing(scan: DataFrame) -> DataFrame:
 
 def report_unreadable(files: DataFrame, kind: str, strict: bool, fault: Column | None = None) -> int:
     """Count the given unreadable files and warn about them, or fail on them if `strict`."""
-    example = F.concat_ws(": ", F.min("file_id").cast("string"), *([] if fault is None else [F.min_by(fault, "file_id")]))
+    reasons = [] if fault is None else [F.min_by(fault, "file_id")]
+    example = F.concat_ws(": ", F.min("file_id").cast("string"), *reasons)
     count, first = files.agg(F.count_distinct("file_id"), example).first()
     message = f"{count} unreadable {kind} file(s), the first being {first}"
     if count and strict:

@@ -1,4 +1,4 @@
-"""The user and product dimensions: building them for a batch of orders, and merging that into the stored ones."""
+"""The user and product dimensions: building them for a batch of purchases, and merging that into the stored ones."""
 
 from __future__ import annotations
 
@@ -40,16 +40,16 @@ def clean_products(products: DataFrame) -> DataFrame:
     )
 
 
-def user_rows(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """dim_user for everyone in `orders`: one row per source row of theirs, or one of placeholders if there is none."""
-    buyers = orders.groupBy("user_id").agg(F.min("created_at").alias("first_order_date"))
+def user_rows(purchases: DataFrame, users: DataFrame) -> DataFrame:
+    """dim_user for everyone in `purchases`: one row per source row of theirs, or else one of placeholders."""
+    buyers = purchases.groupBy("user_id").agg(F.min("created_at").alias("first_order_date"))
     described = users.where(has_text(F.col("user_id"))).join(buyers, "user_id", "right")
     return clean_users(described).select(*DIM_USER.columns)
 
 
-def product_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """dim_product for every sku in `orders`: one row per source row of it, or one of placeholders if there is none."""
-    ordered = order_lines(orders).select("sku").distinct()
+def product_rows(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """dim_product for every sku in `purchases`: one row per source row of it, or else one of placeholders."""
+    ordered = order_lines(purchases).select("sku").distinct()
     described = products.where(has_text(F.col("sku"))).join(ordered, "sku", "right")
     return clean_products(described).select(*DIM_PRODUCT.columns)
 

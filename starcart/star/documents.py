@@ -23,7 +23,6 @@ from starcart.functions.json_values import (
     is_blank,
     is_given,
 )
-from starcart.functions.money import or_zero
 from starcart.functions.times import month_label, order_calendar, parse_instant, utc_date
 from starcart.model import DEFAULT_CURRENCY, MONEY
 from starcart.operators.dedup import keep_least
@@ -171,7 +170,7 @@ def newest_first(arrival: Sequence[str] = FEED_ARRIVAL) -> Column:
     return F.struct((-F.unix_micros("created_at")).alias("age"), *arrival)
 
 
-def current_orders(checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
+def current_versions(checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
     """The winning version of each order. Only usable documents compete, so a broken amendment hides nothing."""
     usable = checked.where(is_usable()).select(*arrival, *ORDER_COLUMNS)
     return keep_least(usable, ["order_id"], newest_first(arrival))

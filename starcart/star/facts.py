@@ -17,11 +17,11 @@ def sellable_items() -> Column:
     return F.filter("items", lambda item: has_text(item["sku"]))
 
 
-def order_lines(orders: DataFrame) -> DataFrame:
+def order_lines(purchases: DataFrame) -> DataFrame:
     """One row per item with a sku, carrying its order's columns. `item_no` is the item's place in the document."""
     price = or_zero("item.price")
     return (
-        orders.select("*", F.posexplode("items").alias("index", "item"))
+        purchases.select("*", F.posexplode("items").alias("index", "item"))
         .where(has_text(F.col("item.sku")))
         .withColumns(
             {
@@ -37,9 +37,9 @@ def order_lines(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(orders: DataFrame) -> DataFrame:
-    """The rows that `orders` add to fact_order. A sku that an order lists twice stays two rows."""
-    return order_lines(orders.withColumns(order_calendar("created_at"))).select(*FACT_ORDER.columns)
+def fact_rows(purchases: DataFrame) -> DataFrame:
+    """The rows that `purchases` add to fact_order. A sku that an order lists twice stays two rows."""
+    return order_lines(purchases.withColumns(order_calendar("created_at"))).select(*FACT_ORDER.columns)
 
 
 def latest_version_lines(facts: DataFrame, *columns: str) -> DataFrame:

@@ -15,9 +15,9 @@ from starcart.sinks.curated import CuratedFolder
 from starcart.sinks.tables import DatedTable, WholeTable
 from starcart.sources.tables import read_facts, read_for_parsing, read_table
 from starcart.star.dimensions import product_rows, user_rows
+from starcart.star.documents import check_feed, current_versions, is_usable, order_times
 from starcart.star.facts import fact_rows, one_row_per_key, order_lines
 from starcart.star.history import LINKED_FACTS, PRODUCT_HISTORY, USER_HISTORY, link_facts
-from starcart.star.orders import check_feed, current_orders, is_usable, order_times
 from starcart.workspace import cached, new_folder, run_together
 
 HISTORY_CUTOVER = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
@@ -45,7 +45,7 @@ def dedup_latest_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item lines of the current orders, with defaults and line totals."""
+    """The item lines of the current purchases, with defaults and line totals."""
     return order_lines(_current(spark, data_dir)).select(
         "order_id", "item_no", "user_id", "created_at", "sku", "qty", "price", "price_missing", "line_total"
     )
@@ -107,8 +107,8 @@ def link_facts_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     countries = users.read().selectExpr("user_id", "version_no AS user_version_no", "country")
     categories = products.read().selectExpr("sku", "version_no AS product_version_no", "category")
-    described = facts.read().join(countries, countries.columns[:2], "left").join(categories, categories.columns[:2], "left")
-    return described.select(
+    with_countries = facts.read().join(countries, ["user_id", "user_version_no"], "left")
+    return with_countries.join(categories, ["sku", "product_version_no"], "left").select(
         "order_id", "user_id", "sku", "created_at", "line_total", *countries.columns[1:], *categories.columns[1:]
     )
 
@@ -123,12 +123,13 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(_checked(spark, data_dir))
+    return current_versions(_checked(spark, data_dir))
 
 
-def _headers(orders: DataFrame) -> DataFrame:
+def _headers(purchases: DataFrame) -> DataFrame:
     item_count = F.array_size("items").alias("item_count")
-    return orders.select("doc_seq", "order_id", "user_id", "amount", "currency", "created_at", item_count, "promo_code")
+    header = "doc_seq", "order_id", "user_id", "amount", "currency", "created_at"
+    return purchases.select(*header, item_count, "promo_code")
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:

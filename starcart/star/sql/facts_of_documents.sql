@@ -6,4 +6,4 @@ SELECT order_id, user_id, sku, qty, price, line_total, amount, currency, order_d
     CAST(month(order_date) AS INT) AS order_month,
     CAST(day(order_date) AS INT) AS order_day,
     created_at, promo_code
-FROM {{ star/lines_of_orders(kept) }}
+FROM {{ star/lines_of_versions(kept) }}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcart.operators.dedup import keep_least
 from starcart.quality.feed import MAX_REJECT_RATE, is_above_reject_limit, reject_rate
 from starcart.sources.order_feed import FEED_SCHEMA
-from starcart.star.orders import check_feed, is_rejected
+from starcart.star.documents import check_feed, is_rejected
 from starcart.streaming.runner import BatchLog, arriving_rows, start_available
 from starcart.workspace import session_settings
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcart.filesystem import FileSystem
 from starcart.formats import JSON_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]

@@ -19,7 +19,7 @@ from starcart.streaming.runner import arriving_rows, start_available
 from starcart.workspace import run_together
 
 
-def load_arriving_orders(
+def load_arriving_feed(
     spark: SparkSession,
     feed_dir: str,
     users: DataFrame,
@@ -47,5 +47,5 @@ def apply_feed(users: DataFrame, products: DataFrame, output_dir: str, feed: Dat
         run_together(
             output.spark,
             lambda: output.rejects.add(name, batch.rejects),
-            lambda: merge_purchases(output.curated, batch.orders, (users, products), FEED_ARRIVAL),
+            lambda: merge_purchases(output.curated, batch.purchases, (users, products), FEED_ARRIVAL),
         )

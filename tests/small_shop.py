@@ -1,4 +1,4 @@
-"""An input folder small enough to work out by hand. Its people and orders are made up for the tests."""
+"""An input folder small enough to work out by hand. Its people and purchases are made up for the tests."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tests.support import bag, order
 USERS_CSV = "user_id,email,created_at,country\nann,ann@x.test,2024-01-15,NA\nbob,,soon,\ncy,cy@x.test,2024-02-01,US\n"
 PRODUCTS_CSV = "sku,name,category,price\nkettle,Kettle,Kitchen,10.50\nmug,,,on request\nlamp,Lamp,Lighting,30\n"
 
-ORDERS = [
+DOCUMENTS = [
     order("o1", "2025-03-01T10:00:00Z"),
     order("o1", "2025-03-01T10:00:00Z"),
     order("o2", "2025-03-01T11:00:00Z", user_id="cy"),
@@ -31,9 +31,9 @@ ORDERS = [
 ]
 
 
-def write_input(folder: Path, orders: list[dict] = ORDERS) -> str:
+def write_input(folder: Path, documents: list[dict] = DOCUMENTS) -> str:
     folder.mkdir(exist_ok=True)
-    (folder / "orders.json").write_text(json.dumps(orders, indent=2))
+    (folder / "orders.json").write_text(json.dumps(documents, indent=2))
     (folder / "users.csv").write_text(USERS_CSV)
     (folder / "products.csv").write_text(PRODUCTS_CSV)
     return str(folder)

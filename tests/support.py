@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results. All users, products and orders here are made up for the tests."""
+"""Building small inputs and comparing results. All users, products and purchases here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ import pytest
 from starcart.cli import REPORTS, main
 from starcart.sinks.output import OutputFolder
 from starcart.workspace import unique_name
-from tests.small_shop import ORDERS, contents, write_input
+from tests.small_shop import DOCUMENTS, contents, write_input
 
 NOON = "2025-03-05T12:00:00Z"
 
@@ -76,11 +76,11 @@ def test_a_task_prints_its_report(run, tmp_path):
     assert json.loads(run("task", "extract_users", *arguments, output_dir=tmp_path)) == {"rows": 3}
 
 
-def test_streaming_the_same_orders_gives_the_same_tables(spark, run, loaded, tmp_path):
+def test_streaming_the_same_documents_gives_the_same_tables(spark, run, loaded, tmp_path):
     input_dir = write_input(tmp_path / "input")
     pulls = [
         {"doc_seq": number, "fetched_at": NOON, "payload": json.dumps(document)}
-        for number, document in enumerate(ORDERS)
+        for number, document in enumerate(DOCUMENTS)
     ]
     (tmp_path / "input/order_feed").mkdir()
     (tmp_path / "input/order_feed/pull.json").write_text("\n".join(map(json.dumps, pulls)))

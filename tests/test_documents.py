@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starcart.functions.money import parse_money
 from starcart.functions.text import money_label, percent_label
 from starcart.functions.times import parse_instant
+from starcart.star.documents import check_feed, current_versions
 from starcart.star.facts import fact_rows, order_lines
-from starcart.star.orders import check_feed, current_orders
 from tests.support import day, feed, frame, order, rows_of, utc
 
 BLANKS = (..., None, False, 0, 0.0, -0.0, "", [], {})
@@ -105,14 +105,14 @@ def test_latest_usable_version_wins_and_ties_go_to_the_first_arrival(spark):
         order("broken later", "2025-03-02T10:00:00Z", items=[]),
         order("Tied", "2025-03-01T10:00:00Z"),
     ]
-    kept = dict(rows_of(current_orders(check_feed(feed(spark, *documents))), "order_id", "doc_seq"))
+    kept = dict(rows_of(current_versions(check_feed(feed(spark, *documents))), "order_id", "doc_seq"))
     assert kept == {"amended": 2, "tied": 3, "broken later": 5, "Tied": 7}
 
 
 def test_lines_keep_their_place_and_get_defaults(spark):
     items = [item(sku=""), item(qty=...), item(qty=None), item(price=None)]
     items += [item(qty=2_000_000_000, price=99), item(qty=-2)]
-    lines = order_lines(current_orders(check_feed(feed(spark, order(items=items))))).orderBy("item_no")
+    lines = order_lines(current_versions(check_feed(feed(spark, order(items=items))))).orderBy("item_no")
     assert rows_of(lines, "item_no", "qty", "price", "price_missing", "line_total") == [
         (2, 0, 2, False, 0),
         (3, None, 2, False, None),
@@ -123,7 +123,7 @@ def test_lines_keep_their_place_and_get_defaults(spark):
 
 
 def test_order_date_is_the_utc_day(spark):
-    facts = fact_rows(current_orders(check_feed(feed(spark, order(created_at="2024-12-31T20:00:00-05:00")))))
+    facts = fact_rows(current_versions(check_feed(feed(spark, order(created_at="2024-12-31T20:00:00-05:00")))))
     assert rows_of(facts, "order_date", "order_year", "order_month", "order_day") == [(day("2025-01-01"), 2025, 1, 1)]
 
 

@@ -39,16 +39,16 @@ def latest_lines(shop, *columns):
 
 
 def test_frequent_baskets_equal_intersecting_order_sets(spark, shop):
-    orders_of = grouped(latest_lines(shop, "sku", "order_id"))
-    all_orders = set().union(*orders_of.values())
+    baskets_of = grouped(latest_lines(shop, "sku", "order_id"))
+    all_baskets = set().union(*baskets_of.values())
 
     def extend(skus, holders):
-        for sku in sorted(orders_of):
-            if (not skus or sku > skus[-1]) and len(shared := holders & orders_of[sku]) >= 5:
-                yield [*skus, sku], len(skus) + 1, len(shared), len(shared) / len(all_orders)
+        for sku in sorted(baskets_of):
+            if (not skus or sku > skus[-1]) and len(shared := holders & baskets_of[sku]) >= 5:
+                yield [*skus, sku], len(skus) + 1, len(shared), len(shared) / len(all_baskets)
                 yield from extend([*skus, sku], shared)
 
-    expected = [row for row in extend([], all_orders) if row[1] > 1]
+    expected = [row for row in extend([], all_baskets) if row[1] > 1]
     assert sorted(rows_of(queries.frequent_baskets(spark, shop))) == expected
 
 
@@ -164,7 +164,7 @@ def test_lists_are_full_and_hold_only_new_products(spark, shop):
     assert all(len(lists[user]) == min(10, len(catalog - skus)) for user, skus in owned.items())
 
 
-def test_later_orders_influence_no_list(spark, usual_shop):
+def test_later_purchases_influence_no_list(spark, usual_shop):
     earlier = read_facts(spark, usual_shop).where("order_date < '2025-02-01'").repartition(3)
     assert bag(recommend(earlier)) == bag(queries.recommend_products(spark, usual_shop))
 

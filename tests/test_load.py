@@ -22,7 +22,7 @@ from starcart.plans.tasks import TASK_NAMES, StagedRun, TaskOrderError
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.takeover import IncompleteMartError
 from starcart.sources.whole_files import UnreadableFilesError
-from tests.small_shop import ORDERS, contents, write_input
+from tests.small_shop import DOCUMENTS, contents, write_input
 from tests.support import data_files, day, order, rows_of, utc
 
 REJECTS = "file_id STRING, doc_no INT, reject_reason STRING, payload STRING"
@@ -46,17 +46,17 @@ def full_load(spark, tmp_path_factory):
     return run_load(spark, LoadSettings(write_input(folder / "input"), output.path)), output
 
 
-def continue_with_newer_orders(spark, folder):
-    """Load the small shop, deliver more orders, and return the settings of the run that is then due."""
+def continue_with_newer_documents(spark, folder):
+    """Load the small shop, deliver more purchases, and return the settings of the run that is then due."""
     settings = LoadSettings(write_input(folder / "input"), str(folder / "output"))
     run_load(spark, settings)
-    write_input(folder / "input", ORDERS + NEWER)
+    write_input(folder / "input", DOCUMENTS + NEWER)
     return replace(settings, last_processed=True)
 
 
 @pytest.fixture(scope="module")
 def after_increment(spark, tmp_path_factory):
-    settings = continue_with_newer_orders(spark, tmp_path_factory.mktemp("increment"))
+    settings = continue_with_newer_documents(spark, tmp_path_factory.mktemp("increment"))
     run_load(spark, settings, budgets={"transform": 0.0})
     return OutputFolder(spark, settings.output_dir)
 
@@ -88,11 +88,11 @@ def test_full_load_accounts_for_every_document(full_load):
     assert record.counts == BatchCounts(8, 0, {"missing_created_at": 1, "no_items": 1}, 2, 4, 4, 1, dates)
     assert record.alerts == ["25.0% of the documents were rejected"]
     assert output.state.date() == dates[-1]
-    assert [json.loads(text) for (text,) in rows_of(output.raw.read("content STRING"), "content")] == [ORDERS]
+    assert [json.loads(text) for (text,) in rows_of(output.raw.read("content STRING"), "content")] == [DOCUMENTS]
     rejects = sorted(rows_of(output.rejects.read(REJECTS), "doc_no", "reject_reason", "payload"))
     assert [(no, reason, json.loads(text)) for no, reason, text in rejects] == [
-        (7, "missing_created_at", ORDERS[6]),
-        (8, "no_items", ORDERS[7]),
+        (7, "missing_created_at", DOCUMENTS[6]),
+        (8, "no_items", DOCUMENTS[7]),
     ]
 
 
@@ -116,8 +116,8 @@ def test_since_includes_its_midnight_and_skips_earlier_documents_silently(spark,
     counts = run_load(spark, replace(settings, since="2025-03-02")).counts
     assert (counts.before_since, counts.rejected) == (4, {"missing_created_at": 1})
     assert output.curated.fact_order.dates() == [day("2025-03-02"), day("2025-03-03")]
-    first_orders = dict(rows_of(output.curated.dim_user.read(), "user_id", "first_order_date"))
-    assert first_orders["ann"] == utc("2025-03-03T23:59:59")
+    first_dates = dict(rows_of(output.curated.dim_user.read(), "user_id", "first_order_date"))
+    assert first_dates["ann"] == utc("2025-03-03T23:59:59")
 
 
 @pytest.mark.parametrize(
@@ -169,13 +169,13 @@ def test_unreadable_files_are_set_aside_unless_the_run_is_strict(spark, settings
 def test_an_increment_reloads_the_saved_date_and_keeps_older_rows(after_increment):
     star = after_increment.curated.read()
     assert {order_id for (order_id,) in rows_of(star.fact_order, "order_id")} == {"o1", "o2", "o3", "o7", "o8"}
-    first_orders = dict(rows_of(star.dim_user, "user_id", "first_order_date"))
-    assert first_orders.keys() == {"ann", "bob", "cy", "dee"} and first_orders["ann"] == utc("2025-03-01T10:00:00")
+    first_dates = dict(rows_of(star.dim_user, "user_id", "first_order_date"))
+    assert first_dates.keys() == {"ann", "bob", "cy", "dee"} and first_dates["ann"] == utc("2025-03-01T10:00:00")
     assert after_increment.state.date() == day("2025-03-05")
 
 
 @pytest.mark.parametrize("as_tasks", [False, True])
-def test_a_merge_takes_late_and_amended_orders_without_the_rest_of_their_dates(spark, settings, output, as_tasks):
+def test_a_merge_takes_late_and_amended_documents_without_the_rest_of_their_dates(spark, settings, output, as_tasks):
     run_load(spark, settings)
     changes = [order("late", "2025-03-01"), order("o2", "2025-03-03"), order("o3", "2025-02-01"), order("o1", amount=1)]
     write_input(Path(settings.input_dir), changes)
@@ -211,7 +211,7 @@ def test_an_increment_without_usable_state_loads_everything(spark, settings, out
 
 @pytest.mark.parametrize("stop_at", ["transform", "dim_user", "fact_order", "state"])
 def test_a_restart_ends_like_an_undisturbed_run(spark, tmp_path, after_increment, stop_at):
-    settings = continue_with_newer_orders(spark, tmp_path)
+    settings = continue_with_newer_documents(spark, tmp_path)
     output = OutputFolder(spark, settings.output_dir)
     state, old_date = output.state.read(), data_files(f"{output.curated.fact_order.path}/order_date=2025-03-01")
 
@@ -264,8 +264,8 @@ def test_state_is_saved_only_after_all_three_loads(spark, settings, output):
 def test_state_follows_what_was_loaded_and_not_what_was_staged_since(spark, settings, output):
     run = StagedRun(spark, settings, utc("2025-03-05"))
     run.run_all()
-    write_input(Path(settings.input_dir), ORDERS + NEWER)
-    for task in ("extract_orders", "transform", "save_state"):
+    write_input(Path(settings.input_dir), DOCUMENTS + NEWER)
+    for task in ("extract_documents", "transform", "save_state"):
         run.run_task(task)
     assert output.state.date() == day("2025-03-03")
 
@@ -284,8 +284,9 @@ def test_file_size_changes_no_table_count_or_raw_text_and_a_raw_copy_reloads(
     rebuilding = replace(settings, output_dir=str(tmp_path / "rebuilt"), raw_copies=output.raw.path)
     assert run_load(spark, rebuilding).counts == record.counts
     assert contents(output) == contents(OutputFolder(spark, rebuilding.output_dir)) == contents(full_load[1])
-    digests = [hashlib.sha256(path.read_bytes()).hexdigest() for path in sorted(Path(settings.input_dir).glob("*.json"))]
-    copied = file_contributions(read_inputs(spark, rebuilding).orders).orderBy("file_id")
+    files = sorted(Path(settings.input_dir).glob("*.json"))
+    digests = [hashlib.sha256(file.read_bytes()).hexdigest() for file in files]
+    copied = file_contributions(read_inputs(spark, rebuilding).delivery).orderBy("file_id")
     assert rows_of(copied, "content_sha256", "documents", "kept") == list(zip(digests, (8, None, None), (4, 0, 0)))
 
 
@@ -317,7 +318,8 @@ def test_a_repair_rewrites_only_the_dates_that_differ(spark, settings, output):
     run_load(spark, settings)
     table = output.curated.fact_order
     sound = data_files(table.folder(day("2025-03-02")))
-    write_input(Path(settings.input_dir), [*ORDERS, order("late", "2025-03-01", user_id="cy"), order("o3", "2025-03-06")])
+    missed = [order("late", "2025-03-01", user_id="cy"), order("o3", "2025-03-06")]
+    write_input(Path(settings.input_dir), DOCUMENTS + missed)
     drift = repair_dates(read_inputs(spark, settings), output).orderBy("order_date")
     assert rows_of(drift, "missing_rows", "surplus_rows", "action", "rows_after") == [
         (1, 0, "replaced", 2),
@@ -347,7 +349,7 @@ def test_a_mart_of_single_files_is_continued_and_one_without_dimensions_refused(
         save(star.fact_order.where(f"order_date = '{date}'"), f"fact_order/order_date={date}/data.parquet")
     output.state.advance(full_load[1].state.read())
     save(star.dim_user, "dim_user.parquet")
-    write_input(Path(settings.input_dir), ORDERS + NEWER)
+    write_input(Path(settings.input_dir), DOCUMENTS + NEWER)
     with pytest.raises(IncompleteMartError, match="no dim_product"):
         run_load(spark, continuing)
     assert not output.raw.names() and not output.curated.dim_user.exists()

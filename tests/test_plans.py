@@ -12,9 +12,9 @@ from starcart.reports.charts import chart_points
 from starcart.sources import queries as sources
 from starcart.sources.tables import read_mart, read_table
 from starcart.star import queries as star
+from starcart.star.documents import check_feed, current_versions
 from starcart.star.facts import fact_rows
 from starcart.star.history import USER_HISTORY
-from starcart.star.orders import check_feed, current_orders
 from starcart.workspace import session_settings
 from tests.support import physical_plan
 
@@ -26,7 +26,7 @@ def plan(spark, capsys):
 
 
 def test_documents_become_facts_with_one_parse_and_one_shuffle(spark, usual_shop, plan):
-    facts = fact_rows(current_orders(check_feed(read_table(spark, usual_shop, "order_feed"))))
+    facts = fact_rows(current_versions(check_feed(read_table(spark, usual_shop, "order_feed"))))
     text = plan(facts.where("order_id > 'A' AND qty > 1"))
     _, before_shuffle = text.split("Exchange")
     assert "partial_min_by" in before_shuffle

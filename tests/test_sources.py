@@ -126,7 +126,7 @@ def test_a_large_csv_is_split_though_every_record_has_line_breaks(spark, tmp_pat
 @pytest.fixture
 def order_folder(tmp_path):
     good = json.dumps([order("o1"), 7, order("o2")], indent=2)
-    folder = tmp_path / "orders of today"
+    folder = tmp_path / "purchases of today"
     folder.mkdir()
     for name, content in {"a 1%": good, "b": good, "c": good[:-1], "d é": "", "e": "[]", "f": '{"error": 1}'}.items():
         (folder / f"{name}.json").write_text(content)

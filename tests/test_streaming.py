@@ -23,7 +23,7 @@ from starcart.star.history import PRODUCT_HISTORY, USER_HISTORY
 from starcart.streaming.history import apply_extracts, maintain_history
 from starcart.streaming.reject_alerts import read_reject_rates, watch_reject_rate
 from starcart.streaming.runner import BatchLog
-from starcart.streaming.star_load import load_arriving_orders
+from starcart.streaming.star_load import load_arriving_feed
 from starcart.workspace import session_settings
 from tests.support import assert_same, bag, data_files, day, facts, frame, line, order, rows_of, run_sql, utc
 
@@ -80,7 +80,7 @@ def run_with_a_stop(run, inbox, parts, stop):
 
 def star_job(spark, shop, inbox, output):
     sources = read_table(spark, shop, "user_accounts"), read_table(spark, shop, "product_catalog")
-    return lambda: load_arriving_orders(spark, str(inbox), *sources, output.path, files_per_batch=1)
+    return lambda: load_arriving_feed(spark, str(inbox), *sources, output.path, files_per_batch=1)
 
 
 def test_streamed_star_equals_one_full_load(spark, awkward_shop, inbox, output, hot_keys_everywhere):
@@ -183,9 +183,9 @@ def at_a_small_cost(monkeypatch, *folders):
 
 
 def test_a_small_batch_costs_a_small_share_of_a_large_star(spark, empty_shop, inbox, output, small_parts, monkeypatch):
-    name = F.md5(F.col("id").cast("string"))
-    lines = facts(spark, line()).crossJoin(spark.range(40_000)).withColumns(dict.fromkeys(("order_id", "user_id", "sku"), name))
-    users = lines.select("user_id", F.col("created_at").alias("first_order_date")).unionByName(DIM_USER.empty(spark), True)
+    keys = dict.fromkeys(("order_id", "user_id", "sku"), F.md5(F.col("id").cast("string")))
+    lines = facts(spark, line()).crossJoin(spark.range(40_000)).withColumns(keys)
+    users = lines.selectExpr("user_id", "created_at AS first_order_date").unionByName(DIM_USER.empty(spark), True)
     output.curated.write(Star(users, lines.select("sku").unionByName(DIM_PRODUCT.empty(spark), True), lines))
     run = star_job(spark, empty_shop, inbox, output)
     deliver(inbox, [pull(1, order("o1", "2025-03-02"))])

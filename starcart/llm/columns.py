@@ -29,14 +29,14 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply `function` to Arrow batches of `whole_text`."""
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: str | None = None) -> Column:
+    """Apply `function` to Arrow batches of column `texts`, by default of `whole_text`."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return function(texts)
 
     # The mark keeps Spark from running the function once more inside a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(apply, result_type).asNondeterministic()(texts or whole_text())
 
 
 def wrapped(rows: DataFrame, **keys: Column) -> DataFrame:

@@ -67,7 +67,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel | None:
     """Learn `lang` from `text`. Rows in which either is null teach nothing; without any others there is no model."""
     labels = docs.select("doc_id", "lang", F.col("lang").alias("label"))
-    sample = training_sample(docs, labels, settings.sample_rows, settings.sample_bytes)
+    sample = training_sample(docs, labels, settings.sample_rows, settings.sample_bytes).toArrow().sort_by("turn")
     if not len(sample):
         return None
     languages, classes = np.unique(sample["label"].to_pylist(), return_inverse=True)

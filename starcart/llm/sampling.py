@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from starcart.operators.skew import totals_for_join
 from starcart.workspace import store
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Collect `text` and `label` of at most `max_rows` whole texts with at most `max_bytes` in all.
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """`text`, `label` and a unique `turn` of at most `max_rows` whole texts with at most `max_bytes` in all.
 
     `labels` has a column `label`, and its other columns name a document. Labels are drawn in turn, so a rare one is
     taken whole before a common one fills the sample. Copies count once. Null labels, empty texts and texts that would
@@ -42,4 +41,4 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     )
     sizes = examples.select("turn", F.octet_length("text").alias("size")).orderBy("turn").limit(max_rows).collect()
     fitting = [row.turn for row, total in zip(sizes, accumulate(row.size for row in sizes)) if total <= max_bytes]
-    return examples.where(F.col("turn") <= max(fitting, default=-1.0)).toArrow().sort_by("turn").drop_columns("turn")
+    return examples.where(F.col("turn") <= max(fitting, default=-1.0))

@@ -5,12 +5,16 @@ one is. The machine learns which, in the manner of Andrews et al., "Support Vect
 Learning" (NeurIPS 2002). A text is as toxic as its worst word, so no amount of clean prose hides an insult.
 
 The kernel forgives inserted characters, as in `idiiot`. Letters parted by marks or spaces, as in `id.i.ot` or
-`i d i o t`, are also read joined. Only the training sample is shuffled.
+`i d i o t`, are also read joined.
+
+Spark counts and scores the words of the training sample, and only the few thousand that decide the fit are collected.
+Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -20,11 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.llm.arrays import bounds_of, owners, ranges, run_starts, text_portions
+from starcart.llm.arrays import bounds_of, ranges, run_starts, text_portions
 from starcart.llm.columns import over_texts
 from starcart.llm.sampling import training_sample
 from starcart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from starcart.llm.words import CodedWords, code_words
+from starcart.operators.skew import totals_for_join
+from starcart.workspace import store
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -42,16 +48,17 @@ _TEXT_BYTES_AT_ONCE = 1 << 24
 class ToxicitySettings:
     """Training sees at most `sample_rows` labelled texts of `sample_bytes` in all.
 
-    Each of the `refits` adds the `hard_words` clean words that came closest to being taken for insults.
+    The machine is fitted on at most `fit_words` insults and as many clean words. Each of the `refits` adds as many
+    again: the clean words that came closest to being taken for insults.
     """
 
-    sample_rows: int = 8_000
-    sample_bytes: int = 28 << 20
+    sample_rows: int = 20_000
+    sample_bytes: int = 80 << 20
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 256
     cost: float = 8.0
     refits: int = 2
-    hard_words: int = 4_000
+    fit_words: int = 4_000
     seed: int = 0
 
 
@@ -77,8 +84,21 @@ def train_toxicity_model(
         .agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = training_sample(texts, verdicts, settings.sample_rows, settings.sample_bytes)
-    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings) if len(sample) else None
+    insults, harmless = _word_classes(training_sample(texts, verdicts, settings.sample_rows, settings.sample_bytes))
+
+    def top(words: DataFrame, figure: Column) -> pa.Table:
+        ranked = words.withColumn("figure", figure).orderBy(F.desc("figure"), "word")
+        return ranked.limit(settings.fit_words).drop("figure").toArrow()
+
+    toxic, clean = top(insults, F.col("seen")), top(harmless, F.col("seen"))
+    if not len(toxic) or not len(clean):
+        return None
+    machine = _fit(toxic, clean, settings)
+    for _ in range(settings.refits):
+        hardest = top(harmless, _margin(machine))
+        clean = pa.concat_tables([hardest, clean.filter(~pc.field("word").isin(hardest["word"]))])
+        machine = _fit(toxic, clean, settings)
+    return machine
 
 
 def toxicity_score(model: KernelMachine | None) -> Column:
@@ -128,88 +148,71 @@ def _with_spelled_words(tokens: CodedWords) -> _Readings:
     return _Readings(vocabulary, np.concatenate([text, text[firsts]]), np.concatenate([tokens.codes, added]))
 
 
-def _fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> KernelMachine | None:
-    """Take the most telling words of toxic texts for insults, and fit anew against the machine's near mistakes."""
-    readings = _independent(_read(texts))
-    vocabulary, in_toxic_text = readings.vocabulary, is_toxic[readings.text]
-    toxic = _Readings(vocabulary, readings.text[in_toxic_text], readings.word[in_toxic_text])
-    in_toxic = np.bincount(toxic.word, minlength=len(vocabulary))
-    in_clean = np.bincount(readings.word, minlength=len(vocabulary)) - in_toxic
-    if not in_toxic.any() or not in_clean.any():
-        return None
-
-    # A rare form of a word draws a little on the evidence of all words that begin alike.
-    stem = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
-    own, of_stem = _evidence(in_toxic, in_clean), _evidence(np.bincount(stem, in_toxic), np.bincount(stem, in_clean))
-    beyond_doubt = np.flatnonzero(own > np.log(len(vocabulary)))
-    insults = np.union1d(beyond_doubt, _witnesses(toxic, np.where(own > 0, own + np.log1p(of_stem[stem]), 0)))
-    harmless = np.setdiff1d(np.flatnonzero(in_clean), beyond_doubt, assume_unique=True)
-    if not len(insults) or not len(harmless):
-        return None
-
-    hardest = against = _top(harmless, in_clean, settings.hard_words)
-    machine = _fit_words(vocabulary, in_toxic, in_clean, insults, hardest, against, settings)
-    for _ in range(settings.refits):
-        hardest = _top(harmless, machine.margins(vocabulary), settings.hard_words)
-        against = np.union1d(against, hardest)
-        machine = _fit_words(vocabulary, in_toxic, in_clean, insults, hardest, against, settings)
-    return machine
-
+def _different_words(texts: pa.Array) -> pa.Array:
+    """The words that can be read in each text, each once."""
+    lists = []
+    for portion in text_portions(texts, _TEXT_BYTES_AT_ONCE // 16):
+        vocabulary, text, word = _read(portion)
+        pairs = np.sort(text.astype(np.int64) << 32 | word)
+        pairs = pairs[run_starts(pairs)]
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(portion) + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(bounds, vocabulary.take(pairs.astype(np.int32))))
+    return pa.concat_arrays(lists)
 
-def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio against chance of each word's lean to toxic texts; 0 unless that lean is strong."""
-    chance, share = in_toxic.sum() / (in_toxic + in_clean).sum(), in_toxic / (in_toxic + in_clean).clip(1)
-    ratio = in_toxic * np.log(share.clip(1e-9) / chance) + in_clean * np.log((1 - share).clip(1e-9) / (1 - chance))
-    return np.where(share > (1 + chance) / 2, ratio, 0)
 
+def _word_classes(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The insults and the harmless words of a sample, each `word` with the number of its class's texts it is `seen` in.
 
-def _witnesses(toxic: _Readings, evidence: np.ndarray) -> np.ndarray:
-    """The word with the most evidence in each toxic text that has any."""
-    text, word = toxic.text[evidence[toxic.word] > 0], toxic.word[evidence[toxic.word] > 0]
-    return word[np.lexsort((-evidence[word], text))][run_starts(text)]
+    Insults are the words whose evidence is beyond doubt, and each toxic text's witness: its word with the most.
+    """
+    # Texts with nearly the same words mostly share their least hashes. They count once, lest copies pass for evidence.
+    least_hashes = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 4)
+    read = sample.select(F.struct("turn", "label").alias("text"), over_texts(_different_words, "array<string>").alias("words"))
+    bags = store(read.groupBy(least_hashes).agg(F.min(F.struct("text.*", "words")).alias("bag")).select("bag.*"), "bags")
+    sightings = bags.select("turn", "label", F.explode("words").alias("word"))
+    sides = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
+    counts = store(sightings.groupBy("word", F.substring("word", 1, _STEM_LETTERS).alias("stem")).agg(*sides), "words")
+
+    size, chance = counts.agg(F.count("*"), F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()
+    evidence = _evidence(F.col("toxic"), F.col("clean"), F.lit(chance))
+    beyond_doubt = evidence > F.log(F.lit(size))
+    # A rare form of a word draws a little on the evidence of all words that begin alike.
+    stems = totals_for_join(counts, "stem", support=F.log1p(_evidence(F.sum("toxic"), F.sum("clean"), F.lit(chance))))
+    suspects = counts.where(evidence > 0).join(stems, "stem")
+    most_telling = F.max(F.struct(evidence + F.col("support"), "word", "toxic")).alias("witness")
+    witnesses = sightings.where("label").join(suspects, "word").groupBy("turn").agg(most_telling)
+    insults = witnesses.select("witness.word", "witness.toxic").union(counts.where(beyond_doubt).select("word", "toxic"))
+    harmless = counts.where((F.col("clean") > 0) & ~beyond_doubt).select("word", "clean")
+    return insults.distinct().toDF("word", "seen"), harmless.toDF("word", "seen")
 
 
-def _independent(readings: _Readings) -> _Readings:
-    """Each word once per text, and one of the texts with nearly the same words, lest their copies pass for evidence."""
-    pairs = np.sort(readings.text.astype(np.int64) << 32 | readings.word)
-    pairs = pairs[run_starts(pairs)]
-    text, word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-    starts, random = run_starts(text), np.random.default_rng(0)
-    least = [np.minimum.reduceat(random.permutation(len(readings.vocabulary))[word], starts) for _ in range(4)]
-    kept = np.isin(text, text[starts[np.unique(least, axis=1, return_index=True)[1]]])
-    return _Readings(readings.vocabulary, text[kept], word[kept])
+def _evidence(toxic: Column, clean: Column, chance: Column) -> Column:
+    """The log-likelihood ratio of a word's lean to toxic texts against `chance`; 0 unless that lean is strong."""
+    share = toxic / (toxic + clean)
+    ratio = toxic * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0.0))
+    return F.when(share > (1 + chance) / 2, ratio).otherwise(0.0)
 
 
-def _top(words: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return words[np.argsort(-values[words], kind="stable")[:count]]
+def _margin(machine: KernelMachine) -> Column:
+    return over_texts(lambda words: pa.array(machine.margins(words)), "double", "word")
 
 
-def _fit_words(
-    vocabulary: pa.Array,
-    in_toxic: np.ndarray,
-    in_clean: np.ndarray,
-    insults: np.ndarray,
-    hardest: np.ndarray,
-    against: np.ndarray,
-    settings: ToxicitySettings,
-) -> KernelMachine:
-    """Separate `insults` and disguises of them from the words `against`.
+def _fit(toxic: pa.Table, clean: pa.Table, settings: ToxicitySettings) -> KernelMachine:
+    """Separate the `toxic` words and disguises of them from the `clean` ones. The first of each are the landmarks.
 
-    The landmarks are the insults seen most often and the `hardest` clean words. A word seen once may rest on a wrong
-    label, and costs less to miss.
+    A word seen once may rest on a wrong label, and costs less to miss.
     """
-    landmarks = np.concatenate([_top(insults, in_toxic, settings.landmarks * 3 // 4), hardest])[: settings.landmarks]
-    plain, random = vocabulary.take(insults).to_pylist(), np.random.default_rng(settings.seed)
-    spellings = [[word, *_disguises(word, random)] for word in plain]
-    counts = np.array([len(each) for each in spellings])
-    trust = np.minimum(in_toxic[insults] / 5, 1)[owners(counts)]
-    shares = np.where(ranges(0, counts) == 0, 1, 5 / np.repeat(counts, counts))
-
-    toxic_words = pa.array([word for each in spellings for word in each], vocabulary.type)
-    words = pa.concat_arrays([toxic_words, vocabulary.take(against)])
-    signs = np.repeat([1.0, -1.0], [len(toxic_words), len(against)])
-    costs = settings.cost * np.concatenate([2 * trust * shares, np.minimum(in_clean[against], 5)])
-    return fit_machine(settings.kernel, vocabulary.take(landmarks), words, signs, costs)
+    insults, harmless = toxic["word"].to_pylist(), clean["word"].to_pylist()
+    landmarks = (insults[: settings.landmarks * 3 // 4] + harmless)[: settings.landmarks]
+    random = np.random.default_rng(settings.seed)
+    disguises = [_disguises(word, random) for word in insults]
+    counts = np.array([len(each) for each in disguises])
+
+    words = [*insults, *chain.from_iterable(disguises), *harmless]
+    signs = np.repeat([1.0, -1.0], [len(words) - len(harmless), len(harmless)])
+    toxic_trust, clean_trust = (np.minimum(side["seen"].to_numpy(), 5) for side in (toxic, clean))
+    costs = np.concatenate([0.4 * toxic_trust, np.repeat(2 * toxic_trust / (counts + 1), counts), clean_trust])
+    return fit_machine(settings.kernel, pa.array(landmarks), pa.array(words), signs, settings.cost * costs)
 
 
 def _disguises(word: str, random: np.random.Generator) -> list[str]:

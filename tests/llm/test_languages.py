@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -12,7 +10,7 @@ from starcart.llm.byte_network import ByteNetwork
 from starcart.llm.languages import LanguageSettings, train_language_model, with_language
 from starcart.llm.sampling import training_sample
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.support import bag, rows_of
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING"
 ALPHABETS = {"aa": "abcdef", "bb": "defghi", "el": "αβγδε"}
@@ -61,9 +59,9 @@ def test_the_sample_is_bounded_balanced_and_stable(spark):
     docs = documents(spark, rows, SCHEMA)
     labels = docs.selectExpr("doc_id", "lang AS label")
     sample = training_sample(docs, labels, 100, 10_000)
-    assert Counter(sample["label"].to_pylist())["rare"] == 10 and 80 <= len(sample) <= 100
-    assert sample == training_sample(docs.repartition(5), labels, 100, 10_000)
-    assert len(training_sample(docs, labels, 100, 255)) == 25
+    assert bag(sample, "label")[("rare",)] == 10 and 80 <= sample.count() <= 100
+    assert bag(sample) == bag(training_sample(docs.repartition(5), labels, 100, 10_000))
+    assert training_sample(docs, labels, 100, 255).count() == 25
 
 
 def test_query_is_right_for_held_out_documents(spark, corpus):

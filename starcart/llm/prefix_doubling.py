@@ -16,17 +16,17 @@ from starcart.operators.skew import totals_for_join
 _PAIR = ("group", "position", "first", "second")
 
 
-def repeated_positions(strings: DataFrame, length: int, split_groups: bool) -> DataFrame:
+def repeated_positions(strings: DataFrame, length: int, tasks: int, split_groups: bool) -> DataFrame:
     """`group`, `string` and `position` wherever another string of the group has the same `length` bytes there.
 
     `strings` has BIGINTs `group` and `string`, its `bytes`, and `origin`, the position of their first. `length` is a
-    power of two from 4 on. A group stays in one task through all passes, which then need no shuffle. With
+    power of two from 4 on. A group stays in one of `tasks` tasks through all passes, which then need no shuffle. With
     `split_groups`, each pass shuffles instead, and a group may have any size.
     """
     covered = length // 4
     offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - 2 * covered)).alias("offset")
     pairs = (
-        strings.repartition("string" if split_groups else "group")
+        strings.repartition(tasks, "string" if split_groups else "group")
         .select("*", offsets)
         .select(
             "group",

@@ -33,12 +33,12 @@ _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 _ROWS_AT_ONCE = 1 << 14
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, task_segments: int = 2_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 200, task_segments: int = 8_000) -> DataFrame:
     """Remove each byte covered by a string of `min_length` bytes that also starts anywhere else in any text.
 
     Each row gives `doc_id`, `n_bytes`, `removed` (its maximal runs as byte offsets `start` and `end`) and `kept`. That
     is binary, since a run may end inside a character. All occurrences go, overlapping ones too, and no string crosses
-    texts. A core with more than `task_segments` different segments is sorted by many tasks.
+    texts. A task sorts up to about `task_segments` segments, and a core with more than a task's share is split.
 
     A null text is empty. Every row is a text of its own, whatever its id, so repeated rows remove each other. An empty
     table gives no rows. Cores and texts are compared by 128-bit digests, the bytes around a core as they are.
@@ -117,9 +117,12 @@ def _repeated_spans(occurrences: DataFrame, shape: Windows, task_segments: int)
         ),
         "open_segments",
     )
-    is_large = F.col("size") > task_segments
-    runs = _runs(repeated_positions(strings.where(~is_large), shape.flank, split_groups=False)).unionByName(
-        _runs(repeated_positions(strings.where(is_large), shape.flank, split_groups=True))
+    # A segment becomes a hundred rows, so tasks are sized here and not by the bytes that they read.
+    total, spark = strings.count(), strings.sparkSession
+    tasks = max(total // task_segments, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    is_large = F.col("size") > total / tasks
+    runs = _runs(repeated_positions(strings.where(~is_large), shape.flank, tasks, split_groups=False)).unionByName(
+        _runs(repeated_positions(strings.where(is_large), shape.flank, tasks, split_groups=True))
     )
     verdicts = different.join(store(runs, "repeated_runs"), "string", "left").where("is_repeated OR first IS NOT NULL")
 

@@ -3,6 +3,9 @@
 The method is that of Abbas et al., "SemDeDup" (2023). So that a border between cells loses few links, each vector
 lives in its nearest cell and also visits the next nearest. A cell is compared in tiles of bounded size, one matrix
 product each. A tile reports link counts and one link per vector that keeps its groups connected, never its pairs.
+
+A crowd of near copies gets one cell and draws its centre close. Any two vectors within half a link's angle of a
+centre are linked for certain, so that core of a cell is counted without being compared with itself.
 """
 
 from __future__ import annotations
@@ -50,9 +53,10 @@ def similar_groups(embeddings: DataFrame, settings: CellSettings = CellSettings(
     one row, a null id none, and an empty table none.
     """
     vectors = Vectors.of(embeddings)
-    reports = store(_compare_cells(_with_cells(vectors, settings), vectors.dimension, settings), "cell_reports")
-    own_copies = vectors.points.select("node", (F.col("weight") - 1).alias("links"))
-    links = reports.drop("anchor").unionByName(own_copies).groupBy("node").agg(F.sum("links").alias("links"))
+    points = _with_cells(vectors, settings)
+    compared = store(_compare_cells(points, vectors.dimension, settings), "tile_reports")
+    reports = compared.unionByName(store(_certain_links(points), "certain_links"))
+    links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     per_node = store(links.join(component_roots(reports.select("node", "anchor")), "node", "left"), "groups")
     return vectors.members.join(per_node, "node", "left").select(
         "vec_id",
@@ -67,10 +71,17 @@ def drop_similar(embeddings: DataFrame, settings: CellSettings = CellSettings())
     return wrapped(embeddings, vec_id=F.col("vec_id")).join(followers, "vec_id", "anti").select("row.*")
 
 
-def spherical_k_means(sample: np.ndarray, cells: int, iterations: int) -> np.ndarray:
-    """Unit centres for unit rows in random order. A centre that attracts nothing stays where it is."""
-    centres = sample[:cells].copy()
+def spherical_k_means(sample: np.ndarray, cells: int, iterations: int, too_close: float) -> np.ndarray:
+    """Unit centres for unit rows in random order. A centre that attracts nothing stays where it is.
+
+    A centre with a cosine of `too_close` to an earlier one goes, since the two would only cut a group apart.
+    """
+    centres = sample[:cells]
     for _ in range(iterations):
+        is_first = np.ones(len(centres), bool)
+        for numbers in _blocks(np.arange(len(centres)), len(centres)):
+            is_first[numbers] = ~np.tril(centres[numbers] @ centres.T >= too_close, numbers[0] - 1).any(axis=1)
+        centres = centres[is_first]
         sums = np.zeros_like(centres)
         for rows in _blocks(sample, len(centres)):
             np.add.at(sums, (rows @ centres.T).argmax(axis=1), rows)
@@ -84,10 +95,10 @@ def _blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
 
 
 def _with_cells(vectors: Vectors, settings: CellSettings) -> DataFrame:
-    """The points with their `cells`, the home cell first."""
+    """The points with their `cells`, the home cell first, and whether each `is_central` there."""
     count = min(round(vectors.count**0.5), settings.max_cells)
     sample = vectors.sample(min(count * settings.sample_per_cell, settings.sample_rows), settings.seed)
-    centres = spherical_k_means(unit_rows(sample), count, settings.iterations)
+    centres = spherical_k_means(unit_rows(sample), count, settings.iterations, settings.threshold)
     probes, half_link = min(settings.probes, len(centres)), (2 - 2 * settings.threshold) ** 0.5 / 2
 
     def nearest_cells(rows: np.ndarray) -> pa.Array:
@@ -98,24 +109,42 @@ def _with_cells(vectors: Vectors, settings: CellSettings) -> DataFrame:
         # Of two linked vectors in different cells, one is within half a link's length of the border between them.
         apart = np.column_stack([np.linalg.norm(centres[cell] - centres[cells[:, 0]], axis=1) for cell in cells.T])
         is_near = cosines[:, :1] - cosines <= half_link * apart + 1e-9
-        return pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)).astype(np.int32), cells[is_near].astype(np.int32))
+        probed = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)).astype(np.int32), cells[is_near])
+        is_central = cosines[:, 0] >= ((1 + settings.threshold) / 2) ** 0.5 + 1e-9
+        return pa.StructArray.from_arrays([probed, is_central], ["cells", "is_central"])
 
     def assign(rows: np.ndarray) -> pa.Array:
         return pa.concat_arrays([nearest_cells(block) for block in _blocks(unit_rows(rows), len(centres))])
 
-    return store(vectors.points.withColumn("cells", over_embeddings(assign, vectors.dimension, "array<int>")), "cells")
+    placed = over_embeddings(assign, vectors.dimension, "struct<cells: array<bigint>, is_central: boolean>")
+    return store(vectors.points.withColumn("placed", placed).select(*vectors.points.columns, "placed.*"), "cells")
+
+
+def _certain_links(points: DataFrame) -> DataFrame:
+    """Reports of the links that need no product: those among equal vectors, and those inside each cell's core."""
+    cored = points.withColumn("core", F.when(F.col("is_central"), F.get("cells", 0)))
+    # At most one row per cell.
+    cores = cored.dropna(subset="core").groupBy("core").agg(F.sum("weight").alias("all"), F.min("node").alias("anchor"))
+    links = (F.coalesce("all", "weight") - 1).alias("links")
+    return cored.join(F.broadcast(cores), "core", "left").select("node", links, "anchor").where(F.col("links") > 0)
 
 
 def _compare_cells(points: DataFrame, dimension: int, settings: CellSettings) -> DataFrame:
-    """Cut each cell's residents into parts and all who look there into lanes, and compare each part with each lane."""
+    """Cut each zone's residents into parts and all who look there into lanes, and compare each part with each lane.
+
+    A cell has two zones, its core and the rest.
+    """
+    is_resident = (F.col("choice") == 0) & (F.col("is_central") == F.col("is_core"))
+    is_seeker = ~(is_resident & F.col("is_core"))
     visits = points.select("*", F.posexplode("cells").alias("choice", "cell"))
-    # One row per cell, so at most max_cells.
+    visits = visits.withColumn("is_core", F.explode(F.lit([False, True])))
+    # At most two rows per cell.
     sizes = F.broadcast(
-        visits.groupBy("cell").agg(
-            F.ceil(F.count_if(F.col("choice") == 0) / settings.tile_rows).alias("parts"),
-            F.ceil(F.count("*") / (settings.tile_rows * settings.probes)).alias("lanes"),
+        visits.groupBy("cell", "is_core").agg(
+            F.ceil(F.count_if(is_resident) / settings.tile_rows).alias("parts"),
+            F.ceil(F.count_if(is_seeker) / (settings.tile_rows * settings.probes)).alias("lanes"),
         )
-    ).where(F.col("parts") > 0)
+    ).where((F.col("parts") > 0) & (F.col("lanes") > 0))
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
@@ -127,11 +156,11 @@ def _compare_cells(points: DataFrame, dimension: int, settings: CellSettings) ->
         is_resident = rows["is_resident"].to_numpy()
         return _compare_tile(rows.filter(~is_resident), rows.filter(is_resident), dimension, settings)
 
-    sized = visits.join(sizes, "cell")
-    seekers = sized.withColumns({"part": every("parts"), "lane": one_of("lanes"), "is_resident": F.lit(False)})
-    residents = sized.where(F.col("choice") == 0)
-    residents = residents.withColumns({"part": one_of("parts"), "lane": every("lanes"), "is_resident": F.lit(True)})
-    tiles = seekers.unionByName(residents).drop("choice", "parts", "lanes").groupBy("cell", "part", "lane")
+    sized = visits.join(sizes, ["cell", "is_core"])
+    seeking = {"part": every("parts"), "lane": one_of("lanes"), "is_resident": F.lit(False)}
+    residing = {"part": one_of("parts"), "lane": every("lanes"), "is_resident": F.lit(True)}
+    both = sized.where(is_seeker).withColumns(seeking).unionByName(sized.where(is_resident).withColumns(residing))
+    tiles = both.drop("choice", "is_central", "parts", "lanes").groupBy("cell", "is_core", "part", "lane")
     return tiles.applyInArrow(compare, "node long, links long, anchor long")
 
 

@@ -39,6 +39,13 @@ def test_pairs_just_above_the_threshold_are_found_in_many_dimensions(spark):
     assert groups.where("n_links = 1").count() >= 0.98 * 10_000 and groups.where("n_links > 1").isEmpty()
 
 
+def test_a_crowd_of_near_copies_keeps_every_link(spark):
+    random = np.random.default_rng(3)
+    vectors = [*(1 + 0.05 * random.normal(size=(30_000, 32))), *random.normal(size=(10_000, 32))]
+    groups = similar_groups(embeddings(spark, enumerate(vectors))).where("n_links > 0")
+    assert bag(groups, "n_links", "component_id") == {(29_999, 0): 30_000}
+
+
 def test_unusable_vectors_and_repeated_ids(spark):
     unusable = [(1, None), (2, []), (3, [0, 0]), (4, [0, 0]), (5, [1, None]), (6, [np.nan, 1]), (7, [np.inf, 1])]
     others = [(8, [1, 0]), (8, [1, 0]), (None, [1, 0]), (9, [2]), (10, [1e30, 1e-30])]

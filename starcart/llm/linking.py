@@ -50,7 +50,8 @@ def spanning_links(members: DataFrame, items: DataFrame, matcher: Matcher) -> Da
     visitors = strays.join(lanes, "group").withColumns({"chunk": F.explode(_every("chunks")), "lane": _one_of("lanes")})
     hosts = placed.where(F.col("chunks") > 1).join(lanes, "group")
     hosts = hosts.withColumns({"chunk": _one_of("chunks"), "lane": F.explode(_every("lanes"))})
-    return first.unionByName(_compare(visitors.unionByName(hosts), items, matcher)).select("node", "anchor")
+    second = store(_compare(visitors.unionByName(hosts), items, matcher), "tiles")
+    return first.unionByName(second).select("node", "anchor")
 
 
 def _every(count: str) -> Column:

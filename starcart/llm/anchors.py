@@ -2,7 +2,9 @@
 
 Each window picks an anchor by its own content alone, and neighbouring windows mostly pick the same. Those that do are
 a segment, and all contain its core, the bytes from the anchor on. Equal windows thus lie in segments with equal cores,
-at the same distance from them. The choice of anchors is from Groot Koerkamp and Pibiri, "The mod-minimizer" (WABI 2024).
+at the same distance from them.
+
+The choice of anchors is from Groot Koerkamp and Pibiri, "The mod-minimizer" (WABI 2024).
 """
 
 from __future__ import annotations

@@ -105,13 +105,15 @@ def _sign(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 def _families(originals: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """`group`, `node` and `bytes` of the texts whose signatures connect them with another."""
     width = 2 * settings.band_size
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
-    buckets = originals.select(F.explode(F.array(keys)).alias("group"), "node", F.lit(1 / settings.tile_rows).alias("load"))
+    starts = range(1, settings.bands * width, width)
+    keys = F.array([F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts])
+    buckets = originals.select(F.explode(keys).alias("group"), "node", F.lit(1 / settings.tile_rows).alias("load"))
     matcher = Matcher(
-        lambda items: flat_bytes(items)[0].view("<u2").reshape(-1, settings.components),
+        lambda packed: flat_bytes(packed)[0].view("<u2").reshape(-1, settings.components),
         lambda rows: agreements(rows) >= settings.least_agreement,
     )
-    roots = component_roots(spanning_links(buckets, originals.select("node", F.col("signature").alias("item")), matcher))
+    items = originals.select("node", F.col("signature").alias("item"))
+    roots = component_roots(spanning_links(buckets, items, matcher))
     members = roots.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
     return members.join(originals.select("node", "bytes"), "node")
 

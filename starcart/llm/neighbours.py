@@ -62,8 +62,8 @@ class CurveIndex:
         members = self._vectors.members.dropna()
         asking = members.join(query_ids.select("vec_id"), "vec_id", "left_semi")
         queries = store(self._points.join(asking, "node", "left_semi"), "queries")
-        # One more than k, since a query's own vector is its nearest, and may be that of other rows too.
         radius = self.radius_for(queries, k) if radius is None else radius
+        # One more than k, since a query's own vector is its nearest, and may be that of other rows too.
         found = _search_windows(self._points, queries, k + 1, max(radius, k), self._vectors.dimension, self._settings)
 
         holders = _first(members, "node", ["vec_id"], k + 1).drop("rank")
@@ -119,7 +119,8 @@ def _search_windows(
     block_rows, lane_rows = settings.block_rows, settings.block_rows * settings.lane_blocks
 
     def touched(first: Column, last: Column, size: int) -> Column:
-        return F.explode(F.sequence(F.floor(F.greatest(first - radius, F.lit(0)) / size), F.floor((last + radius) / size)))
+        lowest, highest = F.greatest(first - radius, F.lit(0)), last + radius
+        return F.explode(F.sequence(F.floor(lowest / size), F.floor(highest / size)))
 
     def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
         query, point, scores = _nearest(asking["embedding"], block["embedding"], k, dimension)
@@ -138,7 +139,8 @@ def _search_windows(
         .withColumn("block", touched(position, position, block_rows))
     )
     tile = ["curve", "block", "lane"]
-    found = visits.groupBy(tile).cogroup(blocks.groupBy(tile)).applyInArrow(compare, "query long, node long, score double")
+    tiles = visits.groupBy(tile).cogroup(blocks.groupBy(tile))
+    found = tiles.applyInArrow(compare, "query long, node long, score double")
     place = F.dense_rank().over(Window.partitionBy("query").orderBy("score", "node"))
     return found.withColumn("place", place).where(F.col("place") <= k).drop("place").distinct()
 

@@ -60,8 +60,9 @@ def _rerank(pairs: DataFrame, split_groups: bool) -> DataFrame:
 def _pair_up(ranked: DataFrame, offset: int) -> DataFrame:
     """Pair each rank with that `offset` further on. If a position between them was unique, so is the pair."""
     along = Window.partitionBy("string", "group").orderBy("position")
+    further_on = {"second": F.lead("rank", offset).over(along), "end": F.lead("position", offset).over(along)}
     return (
-        ranked.withColumns({"second": F.lead("rank", offset).over(along), "end": F.lead("position", offset).over(along)})
+        ranked.withColumns(further_on)
         .where(F.col("end") == F.col("position") + offset)
         .select("group", "string", "position", F.col("rank").alias("first"), "second")
     )

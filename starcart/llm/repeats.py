@@ -110,7 +110,8 @@ def _repeated_spans(occurrences: DataFrame, shape: Windows, task_segments: int)
         .withColumn("string", F.monotonically_increasing_id()),
         "different_segments",
     )
-    cores = totals_for_join(different, "core", group=F.min("string"), size=F.count("*"), is_settled=F.min("is_repeated"))
+    figures = {"group": F.min("string"), "size": F.count("*"), "is_settled": F.min("is_repeated")}
+    cores = totals_for_join(different, "core", **figures)
     strings = store(
         different.join(cores.where((F.col("size") > 1) & ~F.col("is_settled")), "core").select(
             "group", "string", "size", F.col("flanks").alias("bytes"), (-F.col("lead")).alias("origin")

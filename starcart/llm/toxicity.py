@@ -29,6 +29,7 @@ from starcart.llm.columns import over_texts
 from starcart.llm.sampling import training_sample
 from starcart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from starcart.llm.words import CodedWords, code_words
+from starcart.operators.dedup import keep_least
 from starcart.operators.skew import totals_for_join
 from starcart.workspace import store
 
@@ -38,6 +39,12 @@ DEFAULT_THRESHOLD = 0.7
 _CLEAN_MARGIN = -1.5
 _SLOPE = 2.5
 
+# What it costs to miss an insult, and all its disguises together, if mistaking a clean word costs 1. Each cost grows
+# with the word's sightings, up to so many.
+_PLAIN_COST = 0.4
+_DISGUISES_COST = 2.0
+_TRUSTED_SIGHTINGS = 5
+
 _NOT_OF_A_WORD = r"[^\pL\pM\pN]+"
 _OVERLONG = r"(\S{20})"
 _STEM_LETTERS = 5
@@ -142,7 +149,8 @@ def _with_spelled_words(tokens: CodedWords) -> _Readings:
     starts = run_starts(letters - np.arange(len(letters)), text[letters])
     lengths = np.diff(starts, append=len(letters))
     firsts, lengths = letters[starts[lengths >= 3]], lengths[lengths >= 3]
-    runs = pa.LargeListArray.from_arrays(bounds_of(lengths), tokens.vocabulary.take(tokens.codes[ranges(firsts, lengths)]))
+    spelled = tokens.vocabulary.take(tokens.codes[ranges(firsts, lengths)])
+    runs = pa.LargeListArray.from_arrays(bounds_of(lengths), spelled)
     vocabulary = pa.concat_arrays([tokens.vocabulary, pc.binary_join(runs, pa.scalar("", tokens.vocabulary.type))])
     added = np.arange(len(tokens.vocabulary), len(vocabulary), dtype=np.int32)
     return _Readings(vocabulary, np.concatenate([text, text[firsts]]), np.concatenate([tokens.codes, added]))
@@ -167,8 +175,8 @@ def _word_classes(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # Texts with nearly the same words mostly share their least hashes. They count once, lest copies pass for evidence.
     least_hashes = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 4)
-    read = sample.select(F.struct("turn", "label").alias("text"), over_texts(_different_words, "array<string>").alias("words"))
-    bags = store(read.groupBy(least_hashes).agg(F.min(F.struct("text.*", "words")).alias("bag")).select("bag.*"), "bags")
+    read = sample.select("turn", "label", over_texts(_different_words, "array<string>").alias("words"))
+    bags = store(keep_least(read.withColumn("hashes", least_hashes), ["hashes"], F.col("turn")), "bags")
     sightings = bags.select("turn", "label", F.explode("words").alias("word"))
     sides = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     counts = store(sightings.groupBy("word", F.substring("word", 1, _STEM_LETTERS).alias("stem")).agg(*sides), "words")
@@ -181,7 +189,8 @@ def _word_classes(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     suspects = counts.where(evidence > 0).join(stems, "stem")
     most_telling = F.max(F.struct(evidence + F.col("support"), "word", "toxic")).alias("witness")
     witnesses = sightings.where("label").join(suspects, "word").groupBy("turn").agg(most_telling)
-    insults = witnesses.select("witness.word", "witness.toxic").union(counts.where(beyond_doubt).select("word", "toxic"))
+    certain = counts.where(beyond_doubt).select("word", "toxic")
+    insults = witnesses.select("witness.word", "witness.toxic").union(certain)
     harmless = counts.where((F.col("clean") > 0) & ~beyond_doubt).select("word", "clean")
     return insults.distinct().toDF("word", "seen"), harmless.toDF("word", "seen")
 
@@ -198,20 +207,20 @@ def _margin(machine: KernelMachine) -> Column:
 
 
 def _fit(toxic: pa.Table, clean: pa.Table, settings: ToxicitySettings) -> KernelMachine:
-    """Separate the `toxic` words and disguises of them from the `clean` ones. The first of each are the landmarks.
+    """Separate the `toxic` words, also in disguise, from the `clean` ones. The first of each are the landmarks.
 
     A word seen once may rest on a wrong label, and costs less to miss.
     """
     insults, harmless = toxic["word"].to_pylist(), clean["word"].to_pylist()
-    landmarks = (insults[: settings.landmarks * 3 // 4] + harmless)[: settings.landmarks]
-    random = np.random.default_rng(settings.seed)
-    disguises = [_disguises(word, random) for word in insults]
+    common, random = insults[: settings.landmarks * 3 // 4], np.random.default_rng(settings.seed)
+    landmarks, disguises = (common + harmless)[: settings.landmarks], [_disguises(word, random) for word in common]
     counts = np.array([len(each) for each in disguises])
 
     words = [*insults, *chain.from_iterable(disguises), *harmless]
     signs = np.repeat([1.0, -1.0], [len(words) - len(harmless), len(harmless)])
-    toxic_trust, clean_trust = (np.minimum(side["seen"].to_numpy(), 5) for side in (toxic, clean))
-    costs = np.concatenate([0.4 * toxic_trust, np.repeat(2 * toxic_trust / (counts + 1), counts), clean_trust])
+    toxic_trust, clean_trust = (np.minimum(side["seen"].to_numpy(), _TRUSTED_SIGHTINGS) for side in (toxic, clean))
+    disguise_trust = np.repeat(toxic_trust[: len(common)] / (counts + 1), counts)
+    costs = np.concatenate([_PLAIN_COST * toxic_trust, _DISGUISES_COST * disguise_trust, clean_trust])
     return fit_machine(settings.kernel, pa.array(landmarks), pa.array(words), signs, settings.cost * costs)
 
 

@@ -42,8 +42,8 @@ class Vectors:
             .agg(F.min(F.when(is_usable, F.col("embedding"))).alias("embedding")),
             "vectors",
         )
-        collapsed = single.dropna().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-        points = store(collapsed, "points")
+        copies = single.dropna().groupBy("embedding")
+        points = store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "points")
         key = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("key")
         members = single.select("vec_id", key).join(points.select(key, "node"), "key", "left").drop("key")
         count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()

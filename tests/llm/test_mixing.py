@@ -51,7 +51,7 @@ def assert_near_targets(rows, planned):
 @pytest.fixture(scope="module")
 def rows():
     pick = random.Random(1)
-    sources = ["hot"] * 600 + ["Z", "a", "é", "￿", "😀", None] * 40 + ["tiny"]
+    sources = ["hot"] * 600 + ["Z", "a", "é", "\N{FULLWIDTH TILDE}", "😀", None] * 40 + ["tiny"]
     usual = [(no, "w\xa0w\t" * pick.randint(0, 40), source) for no, source in enumerate(sources)]
     return usual + [(None, "a b", "a"), (5, None, "a"), (6, "", "wordless"), *[(7, "a b c", "hot")] * 3]
 
@@ -78,7 +78,8 @@ def test_the_mix_repeats_whole_rows_and_ignores_partitioning(spark, rows):
 def test_long_and_short_documents_are_equally_likely(spark):
     docs = documents(spark, [(no, "w " * (1, 10, 100)[no % 3], "only") for no in range(9_000)], SCHEMA)
     plan = plan_mix(docs, frame(spark, [("only", 1)], WEIGHTS), MixSettings(total_share=0.3, fan_in=4))
-    assert dict(plan.groupBy("size").avg("copies").collect()) == dict.fromkeys((1, 10, 100), pytest.approx(0.3, abs=0.03))
+    rates = dict(plan.groupBy("size").avg("copies").collect())
+    assert rates == dict.fromkeys((1, 10, 100), pytest.approx(0.3, abs=0.03))
 
 
 def test_sources_without_weight_are_left_out_and_full_ones_stop(spark):
@@ -93,7 +94,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_query_lists_every_document_and_runs_no_python(spark, corpus, capsys):
-    rows, result = rows_of(read_documents(spark, corpus), "doc_id", "text", "source"), queries.mix_sources(spark, corpus)
+    rows = rows_of(read_documents(spark, corpus), "doc_id", "text", "source")
+    result = queries.mix_sources(spark, corpus)
     assert bag(result, "doc_id", "size") == Counter((doc_id, size(text)) for doc_id, text, _ in rows)
     assert result.where("taken <> size * copies").isEmpty()
     assert_near_targets(rows, rows_of(result, "source", "target", "size", "copies"))

@@ -21,7 +21,8 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, rows_of
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-TRICKY = [*"aZéÉßÿİΣς.,!'s19 \t\n\r\x0b\x1c\x85\xa0 ́̌J×😀中\x00", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"aZéÉßÿİΣς.,!'s19 \t\n\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}J×😀中\0"]
+TRICKY += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")

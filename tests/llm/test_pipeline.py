@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import documents, prose
 from tests.support import bag, frame, rows_of
 
-SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
 
 def write_corpus(spark, folder, texts, toxic_ids):
-    rows = [(doc_id, text, None, (None, "a", "b")[no % 3], None if text is None else len(text)) for no, (doc_id, text) in enumerate(texts)]
-    documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    rows = [(doc_id, text, None, (None, "a", "b")[no % 3]) for no, (doc_id, text) in enumerate(texts)]
+    docs = documents(spark, rows, SCHEMA).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in texts[::2]]
     frame(spark, labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

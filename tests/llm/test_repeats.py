@@ -46,7 +46,8 @@ def tangled_rows(length):
     texts += [passage[: length - 1], passage[length - 1 : 2 * length - 2]]
     for number in range(60):
         start = pick.choice([0, 0, pick.randrange(500)])
-        texts.append(prose(number, pick.randrange(30)) + passage[start : start + pick.randrange(400)] + prose(-number, 9))
+        quoted = passage[start : start + pick.randrange(400)]
+        texts.append(prose(number, pick.randrange(30)) + quoted + prose(-number, 9))
     texts += ["".join(pick.choices(["ab" * 20, "a" * 50, "ba"], k=30)) for _ in range(20)]
     return [*enumerate(texts), (None, prose("no id", 70)), (3, prose("same id", 70)), (3, prose("no id", 50))]
 

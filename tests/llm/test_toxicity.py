@@ -43,8 +43,8 @@ def subsequences(word):
 def test_the_kernel_equals_listing_subsequences():
     words = ["a", "aaaaaa", "banana", "bandana", "nitwit", "niitwit", "straße", "x" * 80]
     features = [subsequences(word) for word in words]
-    exact = [[sum(weight * other.get(key, 0) for key, weight in one.items()) ** 2 for other in features] for one in features]
-    assert SubsequenceKernel().matrix(pa.array(words), pa.array(words[1:6])) == pytest.approx(np.array(exact)[:, 1:6], 1e-5)
+    dots = np.array([[sum(one[key] * other.get(key, 0) for key in one) for other in features] for one in features])
+    assert SubsequenceKernel().matrix(pa.array(words), pa.array(words[1:6])) == pytest.approx(dots[:, 1:6] ** 2, 1e-5)
 
 
 def test_disguised_insults_are_caught(spark, model):
@@ -80,7 +80,8 @@ def test_query_is_right_for_held_out_documents(spark, test_data):
 def test_held_out_labels_influence_no_score(spark, corpus, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    spark.read.parquet(f"{corpus}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{corpus}/labels.parquet")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus}/documents.parquet")
-    first, second = (dict(rows_of(queries.score_toxicity(spark, str(at)), "doc_id", "score")) for at in (corpus, tmp_path))
-    assert first == pytest.approx(second, abs=1e-5)
+    first, second = (queries.score_toxicity(spark, folder) for folder in (corpus, str(tmp_path)))
+    assert dict(rows_of(first, "doc_id", "score")) == pytest.approx(dict(rows_of(second, "doc_id", "score")), abs=1e-5)

@@ -54,7 +54,7 @@ def any_file_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterat
 
 @pytest.fixture(scope="session")
 def test_data() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 to sf0.1.")
 
 
 @pytest.fixture(scope="session")

@@ -45,6 +45,7 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, sm
     assert model.languages == list(ALPHABETS) and len(found) == 2 * len(expected)
     assert {text: language["lang"] for text, language in found} == expected
     assert all(0 <= language["score"] <= (language["lang"] != "und") for _, language in found)
+    assert rows_of(with_language(documents(spark, [(1, None)]), model).select("language.*")) == [("und", 0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "words", None)]])

@@ -55,6 +55,7 @@ def test_disguised_insults_are_caught(spark, model):
 def test_clean_and_wordless_texts_are_left_alone(spark, small_batches, model):
     clean = [None, "", " ", "?!", "you friend", "a block of wood", "with", "中" * 100_000, prose("new", 500)]
     assert all(0 <= score < 0.7 for score in scores(spark, model, clean).values())
+    assert scores(spark, model, [None])[None] == scores(spark, model, ["?!"])["?!"] < 0.05
 
 
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):

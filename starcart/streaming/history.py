@@ -40,8 +40,8 @@ def apply_extracts(history: History, output_dir: str, extracts: DataFrame, batch
     log, touched = KeyedTable(spark, output_dir, spec), arrived.select(key).distinct()
     log.append(arrived, history.settle_ties)
 
-    known = checkpoint(history.settle_ties(log.read_keys(touched)))
+    # The starts of stored versions are observations too, and the only ones left of a history that a batch job built.
+    table = KeyedTable(spark, output_dir, history.spec)
+    known = checkpoint(history.settle_ties(log.read_keys(touched).union(history.starts(table.read_keys(touched)))))
     rebuilt = history.versions(known, hot_keys(known, key))
-    KeyedTable(spark, output_dir, history.spec).update_keys(
-        touched, lambda stored: lookup_join(stored, touched, key, "left_anti").unionByName(rebuilt)
-    )
+    table.update_keys(touched, lambda stored: lookup_join(stored, touched, key, "left_anti").unionByName(rebuilt))

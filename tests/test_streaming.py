@@ -148,6 +148,15 @@ def test_streamed_history_equals_one_build(spark, awkward_shop, inbox, output, h
     assert_same(table.read(), run_sql(awkward_shop, definition(f"star/{subject}_history")))
 
 
+def test_the_stream_continues_a_history_that_a_batch_job_built(spark, awkward_shop, output):
+    extracts = read_table(spark, awkward_shop, "user_extracts")
+    table = WholeTable(spark, output.path, USER_HISTORY.spec)
+    is_later = F.unix_micros("extracted_at") > extracts.agg(F.median(F.unix_micros("extracted_at"))).first()[0]
+    table.overwrite(USER_HISTORY.build(extracts.where(~is_later)))
+    apply_extracts(USER_HISTORY, output.path, extracts.where(is_later), 0)
+    assert bag(table.read()) == bag(USER_HISTORY.build(extracts))
+
+
 def test_a_displaced_version_takes_its_user_sku_and_first_order_along(spark, empty_shop, inbox, output):
     older = [order("o1", "2025-03-01"), order("o2", "2025-03-01", user_id="bob", items=[{"sku": "lamp"}])]
     newer = [order("o1", "2025-03-05"), order("o2", "2025-03-06")]

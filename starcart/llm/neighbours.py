@@ -157,7 +157,7 @@ def _nearest(queries: pa.Array, points: pa.Array, k: int, dimension: int) -> tup
     squares, pairs = np.square(among).sum(axis=1), [np.zeros((0, 2), np.int64)]
     for first in range(0, len(asking) if len(among) else 0, _QUERIES_AT_ONCE):
         some = asking[first : first + _QUERIES_AT_ONCE]
-        # A matrix product orders the points but for rounding, so all within its error of the last go on.
+        # A matrix product ranks the points but for rounding, so all within its error of the last go on.
         rough, last = squares - 2 * some @ among.T, min(k, len(among)) - 1
         error = 1e-12 * (squares + np.square(some).sum(axis=1, keepdims=True))
         pairs.append(np.argwhere(rough - error <= np.partition(rough + error, last)[:, [last]]) + [first, 0])

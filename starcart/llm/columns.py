@@ -33,7 +33,10 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts
     """Apply `function` to Arrow batches of column `texts`, by default of `whole_text`."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return function(texts)
+        result = function(texts)
+        # A worker outlives its task, and would keep what Arrow has freed from the stages that follow.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark keeps Spark from running the function once more inside a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(texts or whole_text())

@@ -50,13 +50,24 @@ class Span(NamedTuple):
 
 
 class Recognizer(NamedTuple):
-    """Matches of `pattern` that pass `confirm` start at `score`. Those of a `base` recognizer stay at any score."""
+    """Matches of `pattern` that pass `confirm` start at `score`. Those of a `base` recognizer stay at any score.
+
+    An `open_ended` pattern can take in neighbouring words, so it is tried from each start and without its last words.
+    """
 
     kind: str
     pattern: regex.Pattern
     confirm: Callable[[str], bool]
     score: float
     base: bool = False
+    open_ended: bool = False
+
+    def confirmed_length(self, match: str) -> int:
+        """How much of a match the validator accepts, or 0."""
+        while not self.confirm(match):
+            if not (self.open_ended and self.pattern.fullmatch(match := match.rpartition(" ")[0])):
+                return 0
+        return len(match)
 
 
 def _digits(text: str) -> str:
@@ -116,7 +127,7 @@ RECOGNIZERS = (
     Recognizer("ip", regex.compile(_IPV6), _is_ipv6, 0.6),
     Recognizer("card", regex.compile(_PRINTED_CARD), _is_card(13), 0.55),
     Recognizer("phone", regex.compile(_AMERICAN_PHONE), _is_phone, 0.55),
-    Recognizer("iban", regex.compile(_IBAN), passes_mod_97, 0.7),
+    Recognizer("iban", regex.compile(_IBAN), passes_mod_97, 0.7, open_ended=True),
     Recognizer("ssn", regex.compile(_SSN), _is_ssn, 0.35),
 )
 
@@ -170,9 +181,9 @@ def _with_clues(texts: pa.Array) -> Iterator[str | None]:
 
 def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[Span]:
     supporting, contrary = CONTEXT_WORDS[recognizer.kind]
-    for match in recognizer.pattern.finditer(text):
-        if recognizer.confirm(match[0]):
-            start, end = match.span()
+    for match in recognizer.pattern.finditer(text, overlapped=recognizer.open_ended):
+        if length := recognizer.confirmed_length(match[0]):
+            start, end = match.start(), match.start() + length
             around = f"{text[max(start - CONTEXT_CHARACTERS, 0) : start]} {text[end : end + CONTEXT_CHARACTERS]}"
             words = set(_WORD.findall(around.lower()))
             score = recognizer.score + CONTEXT_WEIGHT * (bool(words & supporting) - bool(words & contrary))

@@ -57,6 +57,10 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     [
         ("pay to GB82 WEST 1234 5698 7654 32 now", ["GB82 WEST 1234 5698 7654 32"]),
         ("pay to GB82 WEST 1234 5698 7654 33 now", []),
+        ("pay BE68 5390 0754 7034 EUR 20", ["BE68 5390 0754 7034"]),
+        ("GB82WEST12345698765432 2025 BIC", ["GB82WEST12345698765432"]),
+        ("RE25 BE68 5390 0754 7034 BE71 0961 2345 6769", ["BE68 5390 0754 7034", "BE71 0961 2345 6769"]),
+        ("pay BE68 5390 0754 7035 EUR 20", []),
         ("amex 378282246310005", ["378282246310005"]),
         ("amex 378282246310006", []),
         ("tracking 378282246310005", []),

@@ -5,7 +5,7 @@ one is. The machine learns which, in the manner of Andrews et al., "Support Vect
 Learning" (NeurIPS 2002). A text is as toxic as its worst word, so no amount of clean prose hides an insult.
 
 The kernel forgives inserted characters, as in `idiiot`. Letters parted by marks or spaces, as in `id.i.ot` or
-`i d i o t`, are also read joined.
+`i d i o t`, are also read joined. So is an insult cut in two, as in `id iot`, unless both halves are harmless words.
 
 Spark counts and scores the words of the training sample, and only the few thousand that decide the fit are collected.
 Scoring is one pass without a shuffle.
@@ -69,6 +69,14 @@ class ToxicitySettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The `machine` that judges words, and the `splits`: pairs of neighbouring words that it is given as one."""
+
+    machine: KernelMachine
+    splits: frozenset[tuple[str, str]]
+
+
 class _Readings(NamedTuple):
     """Word `vocabulary[word[i]]` can be read in text `text[i]`."""
 
@@ -79,7 +87,7 @@ class _Readings(NamedTuple):
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
-) -> KernelMachine | None:
+) -> ToxicityModel | None:
     """Learn from `labels`, which has `doc_id` and `toxic` (1 or 0).
 
     Null ids and labels teach nothing, and a document labelled both ways counts as toxic. There is no model unless the
@@ -105,10 +113,10 @@ def train_toxicity_model(
         hardest = top(harmless, _margin(machine))
         clean = pa.concat_tables([hardest, clean.filter(~pc.field("word").isin(hardest["word"]))])
         machine = _fit(toxic, clean, settings)
-    return machine
+    return ToxicityModel(machine, _telling_splits(toxic["word"][: settings.landmarks].to_pylist(), harmless))
 
 
-def toxicity_score(model: KernelMachine | None) -> Column:
+def toxicity_score(model: ToxicityModel | None) -> Column:
     """From 0 to 1, by the whole `text` alone. Null and empty texts score as clean ones. Without a model all score 0."""
 
     def score(texts: pa.Array) -> pa.Array:
@@ -118,17 +126,31 @@ def toxicity_score(model: KernelMachine | None) -> Column:
     return over_texts(score, "double") if model else F.lit(0.0)
 
 
-def drop_toxic(docs: DataFrame, model: KernelMachine | None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, unchanged. Each is judged alone, repeated or not."""
     return docs.where(toxicity_score(model) < threshold)
 
 
-def _worst_margins(model: KernelMachine, texts: pa.Array) -> np.ndarray:
+def _worst_margins(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     readings, worst = _read(texts), np.full(len(texts), _CLEAN_MARGIN)
-    np.maximum.at(worst, readings.text, model.margins(readings.vocabulary)[readings.word])
+    for vocabulary, text, word in (readings, _rejoined(readings, model.splits)):
+        np.maximum.at(worst, text, model.machine.margins(vocabulary)[word])
     return worst
 
 
+def _rejoined(readings: _Readings, splits: frozenset[tuple[str, str]]) -> _Readings:
+    """One word for each two neighbours in a text that are among the `splits`."""
+    vocabulary, text, word = readings
+    halves = pa.array(set(chain.from_iterable(splits)), vocabulary.type)
+    is_half = pc.is_in(vocabulary, halves).to_numpy(zero_copy_only=False)[word]
+    heads = np.flatnonzero(is_half[:-1] & is_half[1:] & (text[:-1] == text[1:]))
+    space = pa.scalar(" ", vocabulary.type)
+    pairs = pc.binary_join_element_wise(vocabulary.take(word[heads]), vocabulary.take(word[heads + 1]), space)
+    is_split = pc.is_in(pairs, pa.array(map(" ".join, splits), vocabulary.type)).to_numpy(zero_copy_only=False)
+    joined = pc.replace_substring(pairs.filter(is_split), " ", "").dictionary_encode()
+    return _Readings(joined.dictionary, text[heads[is_split]], joined.indices.to_numpy())
+
+
 def _read(texts: pa.Array) -> _Readings:
     """The words of each text in lower case. A token with marks inside gives its parts, and those parts joined."""
     tokens = _with_spelled_words(code_words(texts))
@@ -202,6 +224,15 @@ def _evidence(toxic: Column, clean: Column, chance: Column) -> Column:
     return F.when(share > (1 + chance) / 2, ratio).otherwise(0.0)
 
 
+def _telling_splits(insults: list[str], harmless: DataFrame) -> frozenset[tuple[str, str]]:
+    """The ways to cut these insults in two, less those into two `harmless` words, which may meet by chance."""
+    splits = {(word[:place], word[place:]) for word in insults for place in range(1, len(word))}
+    halves = pa.table({"word": pa.array(set(chain.from_iterable(splits)), pa.string())})
+    wanted = F.broadcast(harmless.sparkSession.createDataFrame(halves))
+    known = {row.word for row in harmless.join(wanted, "word", "left_semi").collect()}
+    return frozenset(split for split in splits if not known.issuperset(split))
+
+
 def _margin(machine: KernelMachine) -> Column:
     return over_texts(lambda words: pa.array(machine.margins(words)), "double", "word")
 

@@ -52,6 +52,19 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores(spark, model, disguised).values()) >= 0.7
 
 
+def test_an_insult_cut_in_two_is_caught_but_not_across_texts(spark, model):
+    assert min(scores(spark, model, ["you du nce", "Du  NCE!", "what a blo\nckhead", "nit- wit"]).values()) >= 0.7
+    apart = frame(spark, [("you du",), ("nce you",), ("du you nce",)], "text STRING").coalesce(1)
+    assert drop_toxic(apart, model).count() == 3
+
+
+def test_two_harmless_words_are_not_read_as_one_insult(spark):
+    rows = [(no, f"{prose(no, 6)} {'blockhead' if no < 20 else ('block', 'head')[no % 2]}") for no in range(120)]
+    model = train_toxicity_model(documents(spark, rows), frame(spark, [(no, int(no < 20)) for no, _ in rows], LABELS))
+    found = scores(spark, model, ["block head", "blo ckhead"])
+    assert found["block head"] < 0.7 <= found["blo ckhead"]
+
+
 def test_clean_and_wordless_texts_are_left_alone(spark, small_batches, model):
     clean = [None, "", " ", "?!", "you friend", "a block of wood", "with", "中" * 100_000, prose("new", 500)]
     assert all(0 <= score < 0.7 for score in scores(spark, model, clean).values())

@@ -10,12 +10,13 @@ spread evenly over many dimensions. So the width is not guessed, but measured ag
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.llm.hilbert import Curve
@@ -23,8 +24,9 @@ from starcart.llm.vectors import Vectors, draw, matrix, over_embeddings
 from starcart.operators.ranking import number_rows
 from starcart.workspace import store
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 32
 _PAIRS_AT_ONCE = 1 << 14
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class SearchSettings:
     """There are `curves` orderings through `axes` dimensions each, scaled on at most `sample_rows` vectors.
 
     Windows are made wide enough to reach `recall` on at most `sample_queries` queries. A task compares one block of
-    `block_rows` vectors with the queries of at most `lane_blocks` blocks at a time.
+    `block_rows` or more vectors with one lane of queries at a time. Each side has about `tile_values` numbers at most.
     """
 
     curves: int = 8
@@ -41,9 +43,19 @@ class SearchSettings:
     sample_rows: int = 4_096
     sample_queries: int = 200
     block_rows: int = 2_048
-    lane_blocks: int = 64
+    tile_values: int = 1 << 22
     seed: int = 0
 
+    def tiling(self, dimension: int, radius: int, queries: int) -> tuple[int, int]:
+        """The rows of a block, and the number of lanes.
+
+        A query is shuffled once for each block that it visits, so blocks grow with the windows. A block is shuffled
+        once for each lane, so there are only as many as its visitors can fill, even if all queries crowd around it.
+        """
+        most_rows = max(self.tile_values // dimension, 1)
+        block_rows = min(max(self.block_rows, radius // 4), most_rows)
+        return block_rows, max(math.ceil(min(queries, block_rows + 2 * radius) / most_rows), 1)
+
 
 class CurveIndex:
     """Every usable vector with its `positions` on the curves. `Vectors` says which rows take part."""
@@ -116,27 +128,24 @@ def _search_windows(
     points: DataFrame, queries: DataFrame, k: int, radius: int, dimension: int, settings: SearchSettings
 ) -> DataFrame:
     """`query`, `node` and `score` of each query's `k` nearest among the blocks that its windows touch."""
-    block_rows, lane_rows = settings.block_rows, settings.block_rows * settings.lane_blocks
-
-    def touched(first: Column, last: Column, size: int) -> Column:
-        lowest, highest = F.greatest(first - radius, F.lit(0)), last + radius
-        return F.explode(F.sequence(F.floor(lowest / size), F.floor(highest / size)))
+    block_rows, lanes = settings.tiling(dimension, radius, queries.count())
 
     def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
         query, point, scores = _nearest(asking["embedding"], block["embedding"], k, dimension)
         return pa.table({"query": asking["node"].take(query), "node": block["node"].take(point), "score": scores})
 
     on_curves = ["node", "embedding", F.posexplode("positions").alias("curve", "position")]
-    position, block_start = F.col("position"), F.col("block") * block_rows
+    position = F.col("position")
+    ends = F.greatest(position - radius, F.lit(0)), F.least(position + radius, F.lit(points.count()))
     blocks = (
         points.select(on_curves)
         .withColumn("block", F.floor(position / block_rows))
-        .withColumn("lane", touched(block_start, block_start + block_rows - 1, lane_rows))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     visits = (
         queries.select(on_curves)
-        .withColumn("lane", F.floor(position / lane_rows))
-        .withColumn("block", touched(position, position, block_rows))
+        .withColumn("lane", F.pmod(F.hash("node"), F.lit(lanes)))
+        .withColumn("block", F.explode(F.sequence(*[F.floor(end / block_rows) for end in ends])))
     )
     tile = ["curve", "block", "lane"]
     tiles = visits.groupBy(tile).cogroup(blocks.groupBy(tile))
@@ -158,9 +167,10 @@ def _nearest(queries: pa.Array, points: pa.Array, k: int, dimension: int) -> tup
     for first in range(0, len(asking) if len(among) else 0, _QUERIES_AT_ONCE):
         some = asking[first : first + _QUERIES_AT_ONCE]
         # A matrix product ranks the points but for rounding, so all within its error of the last go on.
-        rough, last = squares - 2 * some @ among.T, min(k, len(among)) - 1
-        error = 1e-12 * (squares + np.square(some).sum(axis=1, keepdims=True))
-        pairs.append(np.argwhere(rough - error <= np.partition(rough + error, last)[:, [last]]) + [first, 0])
+        products, last = -2 * some @ among.T, min(k, len(among)) - 1
+        limits = np.partition(products + squares * (1 + _ROUNDING), last)[:, [last]]
+        limits += 2 * _ROUNDING * np.square(some).sum(axis=1, keepdims=True)
+        pairs.append(np.argwhere(products + squares * (1 - _ROUNDING) <= limits) + [first, 0])
 
     query, point = np.concatenate(pairs).T
     scores = np.zeros(len(query))

@@ -40,7 +40,7 @@ def test_narrow_windows_suffice_where_vectors_have_structure(spark):
     random = np.random.default_rng(1)
     rows = list(enumerate(random.normal(size=(8_000, 4)) @ random.normal(size=(4, 32)) + 50))
     table = embeddings(spark, rows)
-    index = CurveIndex(table, SearchSettings(block_rows=64, lane_blocks=8))
+    index = CurveIndex(table, SearchSettings(block_rows=64, tile_values=64 * 32))
     result = index.search(table.where("vec_id % 50 = 0"), 10, radius=32)
     assert recall(result, brute_force(rows, range(0, 8_000, 50), 10)) >= 0.95
 
@@ -52,6 +52,27 @@ def test_measured_windows_reach_the_recall_on_other_queries_than_the_sample(spar
     assert recall(index.search(table.where("vec_id % 10 = 0"), 10), brute_force(rows, range(0, 4_000, 10), 10)) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("dimension", "radius", "asked", "tiling"),
+    [
+        (64, 100, 10**9, (2_048, 1)),
+        (64, 200_000, 30_000, (50_000, 1)),
+        (64, 10**8, 10**6, (65_536, 16)),
+        (4_096, 10**6, 4_096, (1_024, 4)),
+        (64, 10, 0, (2_048, 1)),
+    ],
+)
+def test_tiles_grow_with_the_windows_up_to_their_bound(dimension, radius, asked, tiling):
+    assert SearchSettings().tiling(dimension, radius, asked) == tiling
+
+
+def test_windows_beyond_the_table_are_exact_in_any_number_of_lanes(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(150, 8))))
+    table = embeddings(spark, rows)
+    result = CurveIndex(table, SearchSettings(curves=2, tile_values=40 * 8)).search(table, 5, radius=10**12)
+    assert sorted(rows_of(result)) == list(brute_force(rows, range(150), 5))
+
+
 def test_ties_copies_and_unusable_vectors(spark, small_batches):
     usable = [(no, [1, 1]) for no in range(100, 160)] + [(1, [2, 1]), (2, [1, 2]), (3, [0, 1]), (4, [9, 0])]
     unusable = [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [np.nan, 1]), (10, [np.inf, 1]), (None, [1, 1])]

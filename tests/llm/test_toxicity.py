@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcart.llm import queries
 from starcart.llm.string_kernel import SubsequenceKernel
-from starcart.llm.toxicity import drop_toxic, toxicity_score, train_toxicity_model
+from starcart.llm.toxicity import ToxicitySettings, drop_toxic, toxicity_score, train_toxicity_model
 from tests.llm.corpus import documents, prose
 from tests.support import bag, frame, rows_of
 
@@ -65,6 +65,14 @@ def test_two_harmless_words_are_not_read_as_one_insult(spark):
     assert found["block head"] < 0.7 <= found["blo ckhead"]
 
 
+def test_a_model_whose_insults_cannot_be_cut_still_scores(spark):
+    rows = [(no, f"{prose(no % 20, 6)} {'x' if no < 20 else 'fine'}") for no in range(40)]
+    labels = frame(spark, [(no, int(no < 20)) for no, _ in rows], LABELS)
+    model = train_toxicity_model(documents(spark, rows), labels, ToxicitySettings(landmarks=2, fit_words=1, refits=0))
+    found = scores(spark, model, ["so x", "so fine"])
+    assert not model.splits and found["so fine"] < found["so x"]
+
+
 def test_clean_and_wordless_texts_are_left_alone(spark, small_batches, model):
     clean = [None, "", " ", "?!", "you friend", "a block of wood", "with", "中" * 100_000, prose("new", 500)]
     assert all(0 <= score < 0.7 for score in scores(spark, model, clean).values())

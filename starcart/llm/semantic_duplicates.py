@@ -1,8 +1,13 @@
 """Near-duplicate embeddings, compared within the cells of a spherical k-means.
 
-The method is that of Abbas et al., "SemDeDup" (2023). So that a border between cells loses few links, each vector
-lives in its nearest cell and also visits the next nearest. A cell is compared in tiles of bounded size, one matrix
-product each. A tile reports link counts and one link per vector that keeps its groups connected, never its pairs.
+The method is that of Abbas et al., "SemDeDup" (2023). So that a border between cells loses no link, each vector lives
+in its nearest cell and visits every cell whose border is within half a link's length: of two linked vectors in
+different cells, one is that near. A cell is compared in tiles of bounded size. A tile reports link counts and one link
+per vector that keeps its groups connected, never its pairs.
+
+A first pass sends a vector to the nearest few of those cells. The others, its far cells, can be a large share of all.
+So a second pass sends it once to each district, a run of cells, and compares it there with its far cells only. Where
+vectors are spread evenly over many dimensions, the work of that pass grows with the square of their number.
 
 A crowd of near copies gets one cell and draws its centre close. Any two vectors within half a link's angle of a
 centre are linked for certain, so that core of a cell is counted without being compared with itself.
@@ -10,6 +15,8 @@ centre are linked for certain, so that core of a cell is counted without being c
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.llm.arrays import bounds_of, least_connected
+from starcart.llm.arrays import bounds_of, flat_bytes, least_connected, portions
 from starcart.llm.columns import wrapped
 from starcart.llm.vectors import Vectors, matrix, over_embeddings, unit_rows
 from starcart.operators.components import component_roots
@@ -25,15 +32,22 @@ from starcart.workspace import store
 
 _PRODUCTS_AT_ONCE = 1 << 19
 
+# The second pass runs in waves that each shuffle about so many rows per vector, which bounds its need for disk.
+_COPIES_AT_ONCE = 4
+
+# Row numbers within a tile: of seekers, and of residents.
+_Rows = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CellSettings:
     """Vectors are linked from a cosine of `threshold`.
 
     There are as many cells as the square root of the number of vectors, up to `max_cells`. They are fitted in
-    `iterations` steps on at most `sample_per_cell` vectors each, and `sample_rows` in all. A vector is compared in up
-    to `probes` cells; with as many probes as cells, no link is missed. A tile has about `tile_rows` vectors of a cell
-    and `probes` times as many to compare with them.
+    `iterations` steps on at most `sample_per_cell` vectors each, and `sample_rows` in all. The first pass compares a
+    vector in up to `probes` cells. Its tiles have about `tile_rows` vectors of a cell and `probes` times as many to
+    compare with them. A tile of the second pass has about `far_tile_bytes` of each kind. Only `threshold` decides
+    which links are found; the other settings divide the work.
     """
 
     threshold: float = 0.9
@@ -44,6 +58,25 @@ class CellSettings:
     iterations: int = 8
     tile_rows: int = 512
     seed: int = 0
+    far_tile_bytes: int = 1 << 23
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells' `centres`. A district is `per_district` cells in a row, meant to hold `district_rows` vectors."""
+
+    centres: np.ndarray
+    per_district: int
+    district_rows: int
+
+    @classmethod
+    def fit(cls, vectors: Vectors, settings: CellSettings) -> _Cells:
+        count = min(round(vectors.count**0.5), settings.max_cells)
+        sample = vectors.sample(min(count * settings.sample_per_cell, settings.sample_rows), settings.seed)
+        centres = spherical_k_means(unit_rows(sample), count, settings.iterations, settings.threshold)
+        row_bytes = 4 * vectors.dimension + 8 * settings.probes + len(centres) // 8
+        rows = max(settings.far_tile_bytes // row_bytes, 1)
+        return cls(centres, math.ceil(len(centres) / (vectors.count // rows + 1)) or 1, rows)
 
 
 def similar_groups(embeddings: DataFrame, settings: CellSettings = CellSettings()) -> DataFrame:
@@ -53,9 +86,12 @@ def similar_groups(embeddings: DataFrame, settings: CellSettings = CellSettings(
     one row, a null id none, and an empty table none.
     """
     vectors = Vectors.of(embeddings)
-    points = _with_cells(vectors, settings)
+    cells = _Cells.fit(vectors, settings)
+    points = _with_cells(vectors, cells, settings)
     compared = store(_compare_cells(points, vectors.dimension, settings), "tile_reports")
     reports = compared.unionByName(store(_certain_links(points), "certain_links"))
+    for wave in _compare_far_cells(points, vectors, cells, settings):
+        reports = reports.unionByName(store(wave, "far_reports"))
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     per_node = store(links.join(component_roots(reports.select("node", "anchor")), "node", "left"), "groups")
     return vectors.members.join(per_node, "node", "left").select(
@@ -94,29 +130,43 @@ def _blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     return [rows[first : first + step] for first in range(0, len(rows), step)]
 
 
-def _with_cells(vectors: Vectors, settings: CellSettings) -> DataFrame:
-    """The points with their `cells`, the home cell first, and whether each `is_central` there."""
-    count = min(round(vectors.count**0.5), settings.max_cells)
-    sample = vectors.sample(min(count * settings.sample_per_cell, settings.sample_rows), settings.seed)
-    centres = spherical_k_means(unit_rows(sample), count, settings.iterations, settings.threshold)
+def _lists(values: np.ndarray, is_kept: np.ndarray) -> pa.Array:
+    bounds = bounds_of(is_kept.sum(axis=1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.broadcast_to(values, is_kept.shape)[is_kept])
+
+
+def _with_cells(vectors: Vectors, cells: _Cells, settings: CellSettings) -> DataFrame:
+    """The points with their probed `cells`, the home cell first, and whether each `is_central` there.
+
+    `far_cells` has a bit for every cell, set for the others that the point must visit. They lie in its `districts`.
+    """
+    centres, first_cells = cells.centres, np.arange(0, len(cells.centres), cells.per_district)
     probes, half_link = min(settings.probes, len(centres)), (2 - 2 * settings.threshold) ** 0.5 / 2
 
-    def nearest_cells(rows: np.ndarray) -> pa.Array:
+    def place(rows: np.ndarray) -> pa.Array:
         cosines = rows @ centres.T
-        cells = np.argpartition(-cosines, probes - 1)[:, :probes]
-        cells = np.take_along_axis(cells, np.argsort(-np.take_along_axis(cosines, cells, 1)), 1)
-        cosines = np.take_along_axis(cosines, cells, 1)
-        # Of two linked vectors in different cells, one is within half a link's length of the border between them.
-        apart = np.column_stack([np.linalg.norm(centres[cell] - centres[cells[:, 0]], axis=1) for cell in cells.T])
-        is_near = cosines[:, :1] - cosines <= half_link * apart + 1e-9
-        probed = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)).astype(np.int32), cells[is_near])
-        is_central = cosines[:, 0] >= ((1 + settings.threshold) / 2) ** 0.5 + 1e-9
-        return pa.StructArray.from_arrays([probed, is_central], ["cells", "is_central"])
+        home, best = cosines.argmax(axis=1), cosines.max(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + 1e-12)
+        is_near = best[:, None] - cosines <= half_link * apart + 1e-9
+        rank = np.where(is_near, -cosines, np.inf)
+        np.put_along_axis(rank, home[:, None], -np.inf, 1)
+        nearest = np.argpartition(rank, probes - 1)[:, :probes]
+        nearest = np.take_along_axis(nearest, np.argsort(np.take_along_axis(rank, nearest, 1)), 1)
+        is_far = is_near.copy()
+        np.put_along_axis(is_far, nearest, False, 1)
+        fields = {
+            "cells": _lists(nearest, np.take_along_axis(is_near, nearest, 1)),
+            "is_central": best >= ((1 + settings.threshold) / 2) ** 0.5 + 1e-9,
+            "far_cells": pa.array([bits.tobytes() for bits in np.packbits(is_far, 1, "little")], pa.binary()),
+            "districts": _lists(np.arange(len(first_cells)), np.logical_or.reduceat(is_far, first_cells, axis=1)),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def assign(rows: np.ndarray) -> pa.Array:
-        return pa.concat_arrays([nearest_cells(block) for block in _blocks(unit_rows(rows), len(centres))])
+        return pa.concat_arrays([place(block) for block in _blocks(unit_rows(rows), len(centres))])
 
-    placed = over_embeddings(assign, vectors.dimension, "struct<cells: array<bigint>, is_central: boolean>")
+    schema = "struct<cells: array<bigint>, is_central: boolean, far_cells: binary, districts: array<bigint>>"
+    placed = over_embeddings(assign, vectors.dimension, schema)
     return store(vectors.points.withColumn("placed", placed).select(*vectors.points.columns, "placed.*"), "cells")
 
 
@@ -130,13 +180,10 @@ def _certain_links(points: DataFrame) -> DataFrame:
 
 
 def _compare_cells(points: DataFrame, dimension: int, settings: CellSettings) -> DataFrame:
-    """Cut each zone's residents into parts and all who look there into lanes, and compare each part with each lane.
-
-    A cell has two zones, its core and the rest.
-    """
+    """Reports of the links into probed cells. A cell has two zones, its core and the rest."""
     is_resident = (F.col("choice") == 0) & (F.col("is_central") == F.col("is_core"))
     is_seeker = ~(is_resident & F.col("is_core"))
-    visits = points.select("*", F.posexplode("cells").alias("choice", "cell"))
+    visits = points.drop("far_cells", "districts").select("*", F.posexplode("cells").alias("choice", "cell"))
     visits = visits.withColumn("is_core", F.explode(F.lit([False, True])))
     # At most two rows per cell.
     sizes = F.broadcast(
@@ -146,41 +193,118 @@ def _compare_cells(points: DataFrame, dimension: int, settings: CellSettings) ->
         )
     ).where((F.col("parts") > 0) & (F.col("lanes") > 0))
 
+    def compare(seekers: pa.Table, residents: pa.Table) -> pa.Table:
+        return _compare_tile(seekers, residents, dimension, settings)
+
+    sized = visits.join(sizes, ["cell", "is_core"])
+    seeking, residing = (sized.where(role).drop("choice", "is_central") for role in (is_seeker, is_resident))
+    return _in_tiles(seeking, residing, ["cell", "is_core"], compare)
+
+
+def _compare_far_cells(
+    points: DataFrame, vectors: Vectors, cells: _Cells, settings: CellSettings
+) -> Iterator[DataFrame]:
+    """Reports of the links that only a visit to a far cell finds, in waves. Each district is a zone."""
+    carried, dimension = ["embedding", "node", "weight", "cells", "far_cells"], vectors.dimension
+    seeking = points.select(*carried, F.explode("districts").alias("district"))
+    residing = points.select(*carried, F.floor(F.get("cells", 0) / cells.per_district).alias("district"))
+    shares = F.greatest(F.round(F.count("*") / cells.district_rows).cast("long"), F.lit(1))
+    parts = residing.groupBy("district").agg(shares.alias("parts"))
+    # At most one row per cell.
+    sizes = store(seeking.groupBy("district").agg(shares.alias("lanes")).join(parts, "district"), "districts")
+    districts = sorted(sizes.collect())
+
+    def compare(seekers: pa.Table, residents: pa.Table) -> pa.Table:
+        return _compare_far_tile(seekers, residents, dimension, settings)
+
+    shuffled = np.array([2 * cells.district_rows * row.parts * row.lanes for row in districts], np.int64)
+    for wave in portions(shuffled, _COPIES_AT_ONCE * max(vectors.count, _COPIES_AT_ONCE * cells.district_rows)):
+        sized = F.broadcast(sizes.where(F.col("district").isin([row.district for row in districts[wave]])))
+        yield _in_tiles(seeking.join(sized, "district"), residing.join(sized, "district"), ["district"], compare)
+
+
+def _in_tiles(
+    seekers: DataFrame, residents: DataFrame, zone: list[str], compare: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """Cut each zone's residents into `parts` and its seekers into `lanes`, and compare each lane with each part."""
+
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def apply(rows: pa.Table) -> pa.Table:
         is_resident = rows["is_resident"].to_numpy()
-        return _compare_tile(rows.filter(~is_resident), rows.filter(is_resident), dimension, settings)
+        return compare(rows.filter(~is_resident), rows.filter(is_resident))
 
-    sized = visits.join(sizes, ["cell", "is_core"])
     seeking = {"part": every("parts"), "lane": one_of("lanes"), "is_resident": F.lit(False)}
     residing = {"part": one_of("parts"), "lane": every("lanes"), "is_resident": F.lit(True)}
-    both = sized.where(is_seeker).withColumns(seeking).unionByName(sized.where(is_resident).withColumns(residing))
-    tiles = both.drop("choice", "is_central", "parts", "lanes").groupBy("cell", "is_core", "part", "lane")
-    return tiles.applyInArrow(compare, "node long, links long, anchor long")
+    both = seekers.withColumns(seeking).unionByName(residents.withColumns(residing))
+    tiles = both.drop("parts", "lanes").groupBy(*zone, "part", "lane")
+    return tiles.applyInArrow(apply, "node long, links long, anchor long")
 
 
 def _compare_tile(seekers: pa.Table, residents: pa.Table, dimension: int, settings: CellSettings) -> pa.Table:
-    """For each linked vector, how many rows it is linked with here, and the least node that it reaches here.
+    """Compare every seeker with every resident.
 
     Two vectors that look into each other's home cell would meet twice. Only the lesser node's search counts then.
     """
     both = pa.concat_tables([residents, seekers])
-    nodes, number = np.unique(both["node"].to_numpy(), return_inverse=True)
-    units, weights = unit_rows(matrix(both["embedding"], dimension)), both["weight"].to_numpy()
-    cells = matrix(both["cells"], settings.probes, np.int32, padding=-1)
+    nodes, cells = both["node"].to_numpy(), matrix(both["cells"], settings.probes, np.int32, padding=-1)
+
+    def counts(seeker: np.ndarray, resident: np.ndarray) -> np.ndarray:
+        return (nodes[seeker] < nodes[resident]) | ~(cells[resident] == cells[seeker, :1]).any(axis=1)
+
+    everyone = np.arange(len(residents), len(both)), np.arange(len(residents))
+    return _report(both, [everyone], counts, dimension, settings.threshold)
+
+
+def _compare_far_tile(seekers: pa.Table, residents: pa.Table, dimension: int, settings: CellSettings) -> pa.Table:
+    """Compare every seeker with the residents of its far cells.
+
+    A resident that probes the seeker's home cell has found their link already. Of two vectors that lie in far cells of
+    each other, only the lesser node's search counts.
+    """
+    both = pa.concat_tables([residents, seekers])
+    nodes, cells = both["node"].to_numpy(), matrix(both["cells"], settings.probes, np.int32, padding=-1)
+    far_cells = flat_bytes(both["far_cells"].combine_chunks())[0].reshape(len(both), -1)
+
+    def is_far(rows: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        return (far_cells[rows, cell >> 3] >> (cell & 7)) & 1 == 1
+
+    def counts(seeker: np.ndarray, resident: np.ndarray) -> np.ndarray:
+        is_found = (cells[resident] == cells[seeker, :1]).any(axis=1)
+        return ~is_found & ((nodes[seeker] < nodes[resident]) | ~is_far(resident, cells[seeker, 0]))
+
+    visitors, homes = np.arange(len(residents), len(both)), cells[: len(residents), 0]
+    meetings = ((visitors[is_far(visitors, cell)], np.flatnonzero(homes == cell)) for cell in np.unique(homes))
+    return _report(both, meetings, counts, dimension, settings.threshold)
+
+
+def _report(
+    tile: pa.Table,
+    meetings: Iterable[_Rows],
+    counts: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    dimension: int,
+    threshold: float,
+) -> pa.Table:
+    """For each linked vector, how many rows it is linked with here, and the least node that it reaches here.
+
+    The seekers of each meeting are compared with its residents. `counts` says which of their links belong here.
+    """
+    nodes, number = np.unique(tile["node"].to_numpy(), return_inverse=True)
+    units, weights = unit_rows(matrix(tile["embedding"], dimension)), tile["weight"].to_numpy()
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for block in _blocks(np.arange(len(residents), len(both)), len(residents)):
-        seeker, resident = np.nonzero(units[block] @ units[: len(residents)].T >= settings.threshold)
-        seeker = block[seeker]
-        counts = (number[seeker] < number[resident]) | ~(cells[resident] == cells[seeker, :1]).any(axis=1)
-        seeker, resident = seeker[counts], resident[counts]
-        np.add.at(links, number[seeker], weights[resident])
-        np.add.at(links, number[resident], weights[seeker])
-        roots = least_connected(len(nodes), roots[number[seeker]], roots[number[resident]])[roots]
+    for seekers, residents in meetings:
+        columns = units[residents].T
+        for block in _blocks(seekers, len(residents)):
+            seeker, resident = np.divmod(np.flatnonzero(units[block] @ columns >= threshold), len(residents))
+            seeker, resident = block[seeker], residents[resident]
+            if (is_counted := counts(seeker, resident)).any():
+                seeker, resident = seeker[is_counted], resident[is_counted]
+                np.add.at(links, number[seeker], weights[resident])
+                np.add.at(links, number[resident], weights[seeker])
+                roots = least_connected(len(nodes), roots[number[seeker]], roots[number[resident]])[roots]
     return pa.table({"node": nodes, "links": links, "anchor": nodes[roots]}).filter(pa.array(links > 0))

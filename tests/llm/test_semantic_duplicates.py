@@ -39,6 +39,23 @@ def test_pairs_just_above_the_threshold_are_found_in_many_dimensions(spark):
     assert groups.where("n_links = 1").count() >= 0.98 * 10_000 and groups.where("n_links > 1").isEmpty()
 
 
+@pytest.mark.parametrize("settings", [CellSettings(), CellSettings(probes=2, far_tile_bytes=600_000)])
+def test_no_pair_is_lost_beyond_the_probed_cells(spark, settings):
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(5_000, 64, 2)))[0]
+    partners = 0.901 * axes[:, :, 0] + (1 - 0.901**2) ** 0.5 * axes[:, :, 1]
+    groups = similar_groups(embeddings(spark, enumerate([*axes[:, :, 0], *partners])), settings)
+    assert groups.where("n_links = 1 AND component_id = vec_id % 5000").count() == 10_000
+
+
+@pytest.mark.parametrize("probes", [1, 3])
+def test_each_link_counts_once_across_both_passes(spark, small_batches, probes):
+    random = np.random.default_rng(4)
+    scattered, crowd = random.normal(size=(900, 6)), 5 + random.normal(size=(600, 6))
+    rows = list(enumerate(random.permutation([*scattered, *crowd, *scattered[:200]])))
+    settings = CellSettings(probes=probes, far_tile_bytes=16_000)
+    assert bag(similar_groups(embeddings(spark, rows), settings)) == by_all_cosines(rows)
+
+
 def test_a_crowd_of_near_copies_keeps_every_link(spark):
     random = np.random.default_rng(3)
     vectors = [*(1 + 0.05 * random.normal(size=(30_000, 32))), *random.normal(size=(10_000, 32))]

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starcart.llm.mixing import apply_mix, plan_mix, repeating_weights
 from starcart.llm.near_duplicates import drop_near_duplicates
+from starcart.llm.packing import decompose, training_sequences
 from starcart.llm.personal_data import mask_personal_data
-from starcart.llm.queries import SOURCE_WEIGHTS, sequence_manifest
+from starcart.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, TOKENIZER
 from starcart.llm.tables import read_corpus_table, read_documents
+from starcart.llm.tokens import WordEncoder, tokenizer_file
 from starcart.llm.toxicity import drop_toxic, train_toxicity_model
 from starcart.workspace import store
 
@@ -43,8 +45,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the training sequences of every row, repeats included."""
-    return sequence_manifest(docs)
+    """The training sequences of every row, repeats included, each with its `token_ids` and their checksum."""
+    pieces = decompose(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, encoder=WordEncoder)
+    return training_sequences(pieces).withColumns({"ids_crc32": F.crc32("token_ids"), "offset": F.lit(0).cast("long")})
 
 
 STAGES = [

@@ -80,6 +80,16 @@ def number_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
     return numbered.withColumn("sequence_id", F.col("sequence_id") - 1)
 
 
+def training_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
+    """The pieces of `decompose`, token ids included, with the `sequence_id` that `number_sequences` gives them.
+
+    The token ids are nearly all of the bytes. They stay out of the sort and its checkpoint, and are shuffled once.
+    """
+    stored = store(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token_ids")
+    numbers = number_sequences(stored.drop("token_ids"), seed).select("_piece", "sequence_id")
+    return stored.join(numbers.hint("shuffle_hash"), "_piece").drop("_piece")
+
+
 def write_buckets(pieces: DataFrame, folder: str) -> None:
     """Write a new table with one folder `length=N` per bucket, from which a trainer draws batches of one length."""
     pieces.write.partitionBy("length").parquet(folder)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starcart.llm.queries import END_OF_DOCUMENT, TOKENIZER, sequence_manifest
+from starcart.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, prose
 from tests.support import bag, frame, rows_of
 
@@ -45,5 +49,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, folder)) == bag(packed)
 
 
+def test_the_sequences_hold_every_token_id(spark, tmp_path):
+    texts = {1: prose(1, 3_000), 2: prose(2, 5), 3: None}
+    docs = documents(spark, texts.items())
+    packed = corpus_pipeline.pack(spark, docs, str(tmp_path))
+
+    pieces = sorted(rows_of(packed, "doc_id", "start", "token_ids"))
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    for doc_id, text in texts.items():
+        found = np.frombuffer(b"".join(ids for owner, _, ids in pieces if owner == doc_id), "<u4").tolist()
+        assert found == [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
+    manifest = sequence_manifest(docs)
+    assert bag(packed, *manifest.columns) == bag(manifest)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {})).isEmpty()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcart.functions.money import or_zero, ratio
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import totals_for_join
-from starcart.workspace import checkpoint
+from starcart.workspace import checkpoint, in_bounded_tasks
 
 LIST_LENGTH = 10
 
@@ -29,6 +29,9 @@ MIN_CONFIDENCE = 0.01
 # Imagined sightings that lead nowhere, so that a product seen three times does not look certain.
 PRIOR_SIGHTINGS = 20
 
+# Every buyer asks for the first ranks, so these go to every task. Later ranks are rare enough for a shuffled join.
+_SHARED_RANKS = 10_000
+
 
 def recommend(facts: DataFrame, before: dt.date | None = None, length: int = LIST_LENGTH) -> DataFrame:
     """Per user, `length` skus by `position`, fewer only if fewer are left. Learns from order dates `before` a day."""
@@ -36,14 +39,17 @@ def recommend(facts: DataFrame, before: dt.date | None = None, length: int = LIS
         facts = facts.where(F.col("order_date") < before.isoformat())
     purchases = checkpoint(first_purchases(facts))
     popularity = checkpoint(_popularity(purchases))
-    rules = checkpoint(_rules(purchases, popularity))
+    purchase_count, user_count = purchases.agg(F.count("*"), F.count_if(F.col("turn") == 1)).first()
+    rules = checkpoint(_rules(purchases, popularity, purchase_count))
+    (rule_uses,) = rules.agg(or_zero(F.sum(F.col("buyers") * F.array_size("rules")))).first()
 
-    by_rule = purchases.join(rules, "sku").select("user_id", "owned", F.inline("rules"))
+    by_rule = purchases.join(rules.drop("buyers"), "sku").select("user_id", "owned", F.inline("rules"))
     already_owned = purchases.select("user_id", "sku", F.lit(True).alias("is_owned"))
     score = F.max("share") + or_zero(ratio(F.sum("confidence"), F.max("owned")))
+    proposed = by_rule.unionByName(_by_popularity(purchases, popularity, length), allowMissingColumns=True)
+    candidates = proposed.unionByName(already_owned, allowMissingColumns=True)
     scored = (
-        by_rule.unionByName(_by_popularity(purchases, popularity, length), allowMissingColumns=True)
-        .unionByName(already_owned, allowMissingColumns=True)
+        in_bounded_tasks(candidates, rule_uses + 2 * purchase_count + length * user_count, "user_id", "sku")
         .groupBy("user_id", "sku")
         .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
@@ -77,22 +83,23 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return number_rows(counted, [F.desc("buyers"), "sku"], "rank").withColumn("share", share)
 
 
-def _rules(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per sku, the array of its `rules`. The minimum confidence bounds their number."""
+def _rules(purchases: DataFrame, popularity: DataFrame, purchase_count: int) -> DataFrame:
+    """Per sku, its `buyers` and the array of its `rules`. The minimum confidence bounds their number."""
     both_ways = F.array(F.struct("sku", "other"), F.struct(F.col("other").alias("sku"), F.col("sku").alias("other")))
     # A purchase has at most two neighbours. Decimal confidences add up alike in any order.
     confidence = (F.col("count") / (2 * F.col("buyers") + PRIOR_SIGHTINGS)).cast("DECIMAL(7,6)")
+    pairs = successions(purchases).select(F.array_min(both_ways).alias("pair")).select("pair.*")
     return (
-        successions(purchases)
-        .select(F.inline(both_ways))
+        in_bounded_tasks(pairs, purchase_count, "sku", "other")
         .groupBy("sku", "other")
         .count()
         .where(F.col("count") >= MIN_SIGHTINGS)
+        .select("count", F.inline(both_ways))
         .join(popularity.select("sku", "buyers"), "sku")
         .withColumn("confidence", confidence)
         .where(F.col("confidence") >= MIN_CONFIDENCE)
         .join(popularity.select(F.col("sku").alias("other"), "share"), "other")
-        .groupBy("sku")
+        .groupBy("sku", "buyers")
         .agg(F.collect_list(F.struct(F.col("other").alias("sku"), "share", "confidence")).alias("rules"))
     )
 
@@ -101,4 +108,7 @@ def _by_popularity(purchases: DataFrame, popularity: DataFrame, length: int) ->
     """For each user the most popular skus, so many that `length` are left even if they own all the others."""
     last_rank = F.when(F.col("turn") == F.col("owned"), F.col("turn") + length).otherwise(F.col("turn"))
     ranks = purchases.select("user_id", F.explode(F.sequence("turn", last_rank)).alias("rank"))
-    return ranks.join(popularity, "rank").select("user_id", "sku", "share")
+    is_shared = F.col("rank") <= _SHARED_RANKS
+    first = ranks.join(F.broadcast(popularity.where(is_shared)), "rank")
+    later = ranks.where(~is_shared).join(popularity, "rank")
+    return first.unionByName(later).select("user_id", "sku", "share")

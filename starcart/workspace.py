@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.starcart.tasks.rows"
+DEFAULT_TASK_ROWS = 400_000
 
 _JOBS_AT_ONCE = 16
 
@@ -86,6 +88,17 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if partition_count(rows) < cores else rows
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Deal about `row_count` rows out by `keys`, so that more rows mean more tasks instead of larger ones.
+
+    This suits an aggregate whose keys seldom repeat: it holds nearly all of a task's rows in memory, and gains
+    nothing from aggregating before the shuffle.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return rows.repartition(max(row_count // task_rows + 1, spark.sparkContext.defaultParallelism), *keys)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, and then put the session back as it was."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import islice
@@ -18,8 +19,9 @@ from starcart.insights.recommendations import first_purchases, recommend, succes
 from starcart.quality.heavy_keys import heavy_keys
 from starcart.quality.queries import approx_heavy_keys
 from starcart.sources.tables import SCHEMAS, read_facts, read_table
+from starcart.workspace import TASK_ROWS_SETTING, session_settings
 from tests.brute_force import pagerank_over_all_links
-from tests.support import bag, facts, frame, line, rows_of, run_sql
+from tests.support import bag, facts, frame, line, physical_plan, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +181,18 @@ def test_a_companion_outranks_a_best_seller(spark):
 def test_the_next_purchase_is_the_next_however_long_the_history(spark):
     lines = spark.range(30_001).selectExpr("'guest' AS user_id", "id AS sku", "timestamp_seconds(id) AS created_at")
     assert sorted(rows_of(successions(first_purchases(lines)))) == [(sku, sku + 1) for sku in range(30_000)]
+
+
+def test_more_candidates_are_scored_by_more_tasks(spark, capsys):
+    lines = spark.range(2_000).selectExpr("id % 500 AS user_id", "id AS sku", "timestamp_seconds(id) AS created_at")
+    with session_settings(spark, {TASK_ROWS_SETTING: 100}):
+        listed = recommend(lines)
+    (tasks,) = re.findall(r"hashpartitioning\(user_id#\w+, sku#\w+, (\d+)\), REPART", physical_plan(listed, capsys))
+    assert int(tasks) >= 90 and bag(listed) == bag(recommend(lines))
+
+
+def test_a_buyer_of_nearly_everything_gets_the_least_popular_products(spark):
+    owner = "if(id < 10_020, 'guest', 'ann') AS user_id"
+    lines = spark.range(10_025).selectExpr(owner, "id AS sku", "timestamp_seconds(id) AS created_at")
+    listed = recommend(lines).where("user_id = 'guest'")
+    assert sorted(rows_of(listed, "position", "sku")) == list(enumerate(range(10_020, 10_025), start=1))

@@ -31,6 +31,9 @@ _ENTRIES = TableSpec(
     sort_key=("kind", "key"),
 )
 
+# About what a stored entry takes. A poor guess costs one more split of the ledger, and nothing else.
+_ENTRY_BYTES = 20
+
 
 class Ledger:
     """The ledger of a curated folder. It is drawn up anew from the facts if anything but a merge has changed those."""
@@ -41,8 +44,7 @@ class Ledger:
             stored = facts.read().groupBy("order_id", "created_at", "order_date", "user_id")
             # Without an arrival number they sort first, as befits versions that were there before.
             versions = stored.agg(F.collect_set("sku").alias("skus"), F.lit(None).cast("bigint").alias("doc_seq"))
-            self.table.overwrite(entries(versions.withColumn("change", F.lit(1))), facts.revision)
-            self.table.fit()
+            self.table.fill(entries(versions.withColumn("change", F.lit(1))), facts.stored_bytes(), facts.revision)
 
     def standing(self, kind: str, keys: DataFrame, planned: DataFrame | None = None) -> DataFrame:
         """The entries of a kind that are not taken back, for the values in the one column of `keys`.
@@ -55,7 +57,7 @@ class Ledger:
         return _net(rows.where(F.col("kind") == kind)).withColumn(name, F.col("key"))
 
     def record(self, planned: DataFrame) -> None:
-        self.table.append(planned, _net)
+        self.table.append(planned, _net, planned.count() * _ENTRY_BYTES)
 
 
 def entries(versions: DataFrame) -> DataFrame:

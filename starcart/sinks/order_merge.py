@@ -24,6 +24,8 @@ from starcart.star.documents import newest_first
 from starcart.star.facts import fact_rows, sellable_items
 from starcart.workspace import checkpoint, run_together
 
+_BROADCAST_ROWS = 1_000_000
+
 
 def merge_purchases(
     curated: CuratedFolder,
@@ -53,7 +55,8 @@ class _Merge:
         known = checkpoint(self.ledger.standing("order", purchases.select("order_id")))
         reigning = known.groupBy("order_id").agg(F.min(rank).alias("known_rank"))
         wins = F.col("known_rank").isNull() | (rank < F.col("known_rank"))
-        self.winners = checkpoint(purchases.join(reigning, "order_id", "left").where(wins))
+        challengers = purchases.join(_shared_if_few(reigning, known.count()), "order_id", "left")
+        self.winners = checkpoint(challengers.where(wins))
 
         described = {
             "order_date": utc_date("created_at"),
@@ -66,7 +69,10 @@ class _Merge:
 
     def into_facts(self, dates: list[dt.date]) -> None:
         def change(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, self.winners, "order_id", "left_anti").unionByName(fact_rows(self.winners))
+            # Few winners have stored lines. Finding those by id alone spares the lines a shuffle.
+            outdated = checkpoint(stored.select("order_id").distinct().join(self.winners, "order_id", "left_semi"))
+            kept = lookup_join(stored, _shared_if_few(outdated, outdated.count()), "order_id", "left_anti")
+            return kept.unionByName(fact_rows(self.winners))
 
         self.curated.fact_order.update(dates, change)
 
@@ -98,3 +104,8 @@ class _Merge:
 
     def _touched(self, kind: str, key: str) -> DataFrame:
         return self.planned.where(F.col("kind") == kind).select(F.col("key").alias(key), "created_at", "change")
+
+
+def _shared_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Left to itself, Spark finds that a join side is small only after it has begun to shuffle the large one."""
+    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS else rows

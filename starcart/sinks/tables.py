@@ -28,13 +28,20 @@ DEFAULT_PART_BYTES = 64 * 1024 * 1024
 # A part of a growing table is compacted once it has been added to so many times.
 MAX_ADDITIONS = 16
 
+# Splitting rewrites a whole table, so it leaves room for the table to grow to so many times its size.
+_ROOM_TO_GROW = 4
+
 Change = Callable[[DataFrame], DataFrame]
 Parts = Iterable[str]
 
 # A table's parts are named by their folders, `column=value`. This name stands for the table's own folder.
 _WHOLE = ""
 _HASH_COLUMN = "hash_of_"
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 class StoredTable:
@@ -59,6 +66,9 @@ class StoredTable:
         """All rows; none if the table was never written."""
         return self._read({_WHOLE})
 
+    def stored_bytes(self) -> int:
+        return self._files.usage(self.path)[1]
+
     @property
     def revision(self) -> str | None:
         """A name that changes when rows are put in from outside, and so tells what was derived from them is stale."""
@@ -151,6 +161,12 @@ class KeyedTable(WholeTable):
     `hash_of_N=I`, and split further as it grows.
     """
 
+    def fill(self, rows: DataFrame, expected_bytes: int, revision: str | None = None) -> None:
+        """Like `overwrite`, but straight into as many parts as a table of about `expected_bytes` needs."""
+        self.recover()
+        self._change(*self._hashed(rows, self._ways_for(expected_bytes)), [_WHOLE] if self.exists() else [], revision)
+        self.fit()
+
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows with these keys."""
         self.recover()
@@ -162,10 +178,17 @@ class KeyedTable(WholeTable):
         self._update_parts(self._parts_of(keys), change)
         self.fit()
 
-    def append(self, rows: DataFrame, compacted: Change) -> None:
-        """Add stored or cached rows as new files. Parts that have had many additions are then `compacted`."""
+    def append(self, rows: DataFrame, compacted: Change, expected_bytes: int = 0) -> None:
+        """Add stored or cached rows as new files. Parts that have had many additions are then `compacted`.
+
+        If their `expected_bytes` call for a split, the same write makes it.
+        """
         self.recover()
-        self._change(*self._hashed(rows, self._ways()), [], self.revision)
+        if (ways := self._ways_for(self.stored_bytes() + expected_bytes, self._ways())) > self._ways():
+            grown = self.read().unionByName(rows.select(*self.spec.columns))
+            self._change(*self._hashed(grown, ways), [_WHOLE], self.revision)
+        else:
+            self._change(*self._hashed(rows, ways), [], self.revision)
         if crowded := {part for part in self._parts_of(rows) if self._additions(part) > MAX_ADDITIONS}:
             self._update_parts(crowded, compacted)
         self.fit()
@@ -173,10 +196,15 @@ class KeyedTable(WholeTable):
     def fit(self) -> None:
         """Split the table further if its parts have outgrown their size."""
         self.recover()
-        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-        if (ways := 1 << (self._files.usage(self.path)[1] // part_bytes).bit_length()) > self._ways():
+        if (ways := self._ways_for(self.stored_bytes(), self._ways())) > self._ways():
             self._change(*self._hashed(self.read(), ways), [_WHOLE], self.revision)
 
+    def _ways_for(self, size: int, present: int = 1) -> int:
+        """The `present` number of parts if they can hold `size` bytes, else a number with room to grow."""
+        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        needed = 1 << (size // part_bytes).bit_length()
+        return present if needed <= present else needed * _ROOM_TO_GROW
+
     def _update_parts(self, parts: set[str], change: Change) -> None:
         self._change(*self._hashed(change(self._read(parts)), self._ways()), parts, self.revision)
 

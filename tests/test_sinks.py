@@ -17,12 +17,13 @@ from starcart.sinks import tables
 from starcart.sinks.compaction import compact
 from starcart.sinks.inventory import inspect_output
 from starcart.sinks.layout import BucketedStar, bucket_count
+from starcart.sinks.ledger import Ledger
 from starcart.sinks.output import OutputFolder
 from starcart.sinks.state import RunState, state_from_table
 from starcart.sinks.warehouse import ReconciliationError, Warehouse
 from starcart.sources.tables import SCHEMAS, read_facts, read_mart, read_table
 from starcart.star.history import PRODUCT_HISTORY
-from starcart.workspace import checkpoint, unique_name
+from starcart.workspace import checkpoint, session_settings, unique_name
 from tests.support import bag, data_files, day, facts, failing, frame, line, physical_plan, rows_of, utc
 
 FIRST, SECOND, THIRD = "2025-03-01", "2025-03-02", "2025-03-03"
@@ -106,6 +107,19 @@ def test_a_table_that_is_added_to_stays_in_few_files(spark, output):
     assert bag(table.read()) == bag(products(spark, "Mug")) and len(data_files(table.path)) == 1
 
 
+def test_a_large_ledger_is_written_once_and_can_double_without_a_rewrite(spark, output, monkeypatch):
+    keys = dict.fromkeys(("order_id", "user_id", "sku"), F.md5(F.col("id").cast("string")))
+    output.curated.fact_order.overwrite(facts(spark, line()).crossJoin(spark.range(3_000)).withColumns(keys))
+    writes, write = [], tables._overwrite
+    monkeypatch.setattr(tables, "_overwrite", lambda *arguments: writes.append(write(*arguments)))
+    with session_settings(spark, {tables.PART_BYTES_SETTING: 100_000}):
+        ledger = Ledger(output.curated)
+        drawn_up = data_files(ledger.table.path)
+        ledger.record(checkpoint(ledger.table.read()))
+    assert len(writes) == 2 and len({Path(name).parent for name in drawn_up}) > 1
+    assert drawn_up.items() < data_files(ledger.table.path).items() and ledger.table.read().count() == 18_000
+
+
 def test_a_merge_stopped_after_its_commit_leaves_the_new_dimension(spark, output):
     table = output.curated.dim_product
     table.overwrite(products(spark, "Mug"))

@@ -33,16 +33,16 @@ class SnapshotFolder:
     def folder(self, name: str) -> str:
         return f"{self.path}/{_PREFIX}{name}"
 
-    def add(self, name: str, rows: DataFrame) -> None:
+    def add(self, name: str, rows: DataFrame, compression: str | None = None) -> None:
         """Keep `rows` unchanged under `name`. A snapshot that exists stays as it is, so a retry does no harm."""
         if not self.has(name):
-            self.replace(name, rows)
+            self.replace(name, rows, compression)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, compression: str | None = None) -> None:
         """Write the snapshot `name` anew, leaving all others untouched."""
         # Always the same folder, so the next run overwrites whatever a killed one has left there.
         target = self.folder(name) if self.has(name) else f"{self.path}/_pending"
-        rows.write.mode("overwrite").options(ignoreNullFields="false", **JSON_OPTIONS).json(target)
+        rows.write.options(ignoreNullFields="false", **JSON_OPTIONS).json(target, "overwrite", compression)
         if target != self.folder(name):
             FileSystem(self.spark).move(target, self.folder(name))
 

@@ -42,7 +42,7 @@ def apply_feed(users: DataFrame, products: DataFrame, output_dir: str, feed: Dat
     """Apply one batch. Repeating it, also after a stop halfway, gives the same output."""
     output = OutputFolder(feed.sparkSession, output_dir)
     name = f"batch_{batch_no:08d}"
-    output.raw.add(name, feed)
+    output.raw.add(name, feed, compression="gzip")
     with open_batch(OrderDelivery(feed)) as batch:
         run_together(
             output.spark,

@@ -117,6 +117,15 @@ def test_a_newer_version_clears_its_old_date_and_an_older_one_touches_nothing(sp
     assert data_files(output.curated.path) == files
 
 
+def test_the_raw_copy_of_a_batch_is_whole_but_far_smaller(spark, empty_shop, inbox, output):
+    pulls = [pull(number, order(f"o{number}")) for number in range(500)]
+    deliver(inbox, pulls)
+    star_job(spark, empty_shop, inbox, output)()
+    copied = output.raw.read(SCHEMAS["order_feed"]).drop("snapshot")
+    assert sorted(rows_of(copied)) == [tuple(row.values()) for row in pulls]
+    assert sum(map(len, data_files(output.raw.path).values())) < (inbox / "0.json").stat().st_size / 4
+
+
 def test_the_stream_takes_over_what_batch_loads_stored(spark, empty_shop, inbox, output):
     stored = [line("amended", at="2025-03-01"), line("amended", at="2025-03-02"), line("tied", at="2025-03-02")]
     output.curated.fact_order.overwrite(facts(spark, *stored))

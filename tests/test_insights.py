@@ -192,7 +192,7 @@ def test_more_candidates_are_scored_by_more_tasks(spark, capsys):
 
 
 def test_a_buyer_of_nearly_everything_gets_the_least_popular_products(spark):
-    owner = "if(id < 10_020, 'guest', 'ann') AS user_id"
+    owner = "if(id < 10020, 'guest', 'ann') AS user_id"
     lines = spark.range(10_025).selectExpr(owner, "id AS sku", "timestamp_seconds(id) AS created_at")
     listed = recommend(lines).where("user_id = 'guest'")
     assert sorted(rows_of(listed, "position", "sku")) == list(enumerate(range(10_020, 10_025), start=1))

@@ -170,9 +170,14 @@ def newest_first(arrival: Sequence[str] = FEED_ARRIVAL) -> Column:
     return F.struct((-F.unix_micros("created_at")).alias("age"), *arrival)
 
 
-def current_versions(checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL) -> DataFrame:
-    """The winning version of each order. Only usable documents compete, so a broken amendment hides nothing."""
-    usable = checked.where(is_usable()).select(*arrival, *ORDER_COLUMNS)
+def current_versions(
+    checked: DataFrame, arrival: Sequence[str] = FEED_ARRIVAL, columns: Sequence[Column | str] = ORDER_COLUMNS
+) -> DataFrame:
+    """The winning version of each order. Only usable documents compete, so a broken amendment hides nothing.
+
+    Only `arrival` and `columns`, which must include order_id and created_at, are sorted, shuffled and returned.
+    """
+    usable = checked.where(is_usable()).select(*arrival, *columns)
     return keep_least(usable, ["order_id"], newest_first(arrival))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.model import DIM_PRODUCT, DIM_USER, TableSpec
@@ -35,12 +35,12 @@ def validate_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable document, typed and repaired, with all versions and resends."""
-    return _headers(_checked(spark, data_dir).where(is_usable()))
+    return _checked(spark, data_dir).where(is_usable()).select("doc_seq", *_header())
 
 
 def dedup_latest_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one document that counts for each order."""
-    headers = _headers(_current(spark, data_dir))
+    headers = current_versions(_checked(spark, data_dir), columns=_header())
     return headers.select("order_id", *headers.drop("order_id").columns)
 
 
@@ -126,10 +126,9 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(_checked(spark, data_dir))
 
 
-def _headers(purchases: DataFrame) -> DataFrame:
+def _header() -> list[Column | str]:
     item_count = F.array_size("items").alias("item_count")
-    header = "doc_seq", "order_id", "user_id", "amount", "currency", "created_at"
-    return purchases.select(*header, item_count, "promo_code")
+    return ["order_id", "user_id", "amount", "currency", "created_at", item_count, "promo_code"]
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def test_documents_become_facts_with_one_parse_and_one_shuffle(spark, usual_shop
     assert text.count("Python") == 1 and re.search(r"ArrowEvalPython.*isnull\(_as_sent", text)
 
 
+def test_latest_headers_are_chosen_without_carrying_their_items(spark, usual_shop, plan):
+    (carried,) = re.findall(r"partial_min_by.*", plan(star.dedup_latest_order_docs(spark, usual_shop)))
+    assert "item_count" in carried and "items" not in carried
+
+
 def test_reports_and_checks_do_not_scan_the_facts_again_and_again(spark, usual_shop, plan):
     assert plan(reports.report_users_by_country(spark, usual_shop)).count("mart_fact_order") == 1
     assert plan(dq_orphan_keys(spark, usual_shop)).count("mart_fact_order") == 2

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_least(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """Per key, the row with the least `rank`.
+def keep_least(rows: DataFrame, keys: Sequence[str], rank: Column, count_as: str | None = None) -> DataFrame:
+    """Per key, the row with the least `rank`. `count_as` names a further column for the key's number of rows.
 
     This is an aggregate, so each task sends on one row per key however many copies it has read.
     """
     others = [name for name in rows.columns if name not in keys]
-    kept = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_kept"))
-    return kept.select(*[name if name in keys else F.col("_kept")[name].alias(name) for name in rows.columns])
+    kept = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_kept"), F.count("*").alias("_count"))
+    columns = [name if name in keys else F.col("_kept")[name].alias(name) for name in rows.columns]
+    return kept.select(*columns, F.col("_count").alias(count_as)) if count_as else kept.select(*columns)

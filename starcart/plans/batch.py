@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.times import utc_date
+from starcart.operators.dedup import keep_least
 from starcart.plans.inputs import UNREADABLE_FILE, OrderDelivery
 from starcart.sources.whole_files import report_unreadable
-from starcart.star.documents import BEFORE_SINCE, ORDER_COLUMNS, current_versions, is_rejected
+from starcart.star.documents import BEFORE_SINCE, ORDER_COLUMNS, is_rejected, is_usable, newest_first
 from starcart.star.facts import sellable_items
 from starcart.workspace import cached, checkpoint, partition_count, run_together
 
@@ -58,17 +59,15 @@ class Batch:
 @contextmanager
 def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bool = False) -> Iterator[Batch]:
     """Validate and deduplicate a delivery, skipping what was created before `since`. Cached until the block ends."""
-    with ExitStack() as stack:
-        # All documents are held only until the current versions, the rejects and the counts are drawn from them.
-        with cached(delivery.checked(since)) as checked:
-            outcomes = dict(checked.groupBy("reject_reason").count().collect())
-            current = current_versions(checked, delivery.arrival).coalesce(partition_count(checked))
-            purchases = stack.enter_context(cached(current))
-            rejects, counts = run_together(
-                checked.sparkSession,
-                lambda: checkpoint(checked.where(is_rejected()).drop(*_UNRECORDED)),
-                lambda: _count(outcomes, purchases),
-            )
+    with cached(_settled(delivery.checked(since), delivery.arrival)) as settled:
+        outcomes = dict(settled.groupBy("reject_reason").agg(F.sum("documents")).collect())
+        purchases = settled.where(is_usable()).select(*delivery.arrival, *ORDER_COLUMNS)
+        each_reject = settled.where(is_rejected()).select("reject", F.explode(F.sequence(F.lit(1), "documents")))
+        rejects, counts = run_together(
+            settled.sparkSession,
+            lambda: checkpoint(each_reject.select("reject.*")),
+            lambda: _count(outcomes, purchases),
+        )
         log.info("Batch from %s: %s", since or "the beginning", counts)
         if counts.unpriced_lines:
             log.warning("%d line(s) have no price and are stored with 0.", counts.unpriced_lines)
@@ -77,6 +76,17 @@ def open_batch(delivery: OrderDelivery, since: dt.date | None = None, strict: bo
         yield Batch(purchases, rejects, counts)
 
 
+def _settled(checked: DataFrame, arrival: tuple[str, ...]) -> DataFrame:
+    """A row for each order's current version, for each different `reject`, and for all that was skipped.
+
+    Each says how many `documents` it stands for. So one pass serves all three, and the documents are never held.
+    """
+    recorded = F.struct(*[name for name in checked.columns if name not in _UNRECORDED])
+    keyed = checked.select(*arrival, *ORDER_COLUMNS, "reject_reason", F.when(is_rejected(), recorded).alias("reject"))
+    settled = keep_least(keyed, ["order_id", "reject_reason", "reject"], newest_first(arrival), count_as="documents")
+    return settled.coalesce(partition_count(checked))
+
+
 def _count(outcomes: dict[str | None, int], purchases: DataFrame) -> BatchCounts:
     days = (
         purchases.select(utc_date("created_at").alias("day"), sellable_items()["price"].alias("prices"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +13,8 @@ import pandas as pd
 import pytest
 
 from starcart.plans.accounting import file_contributions, triage_rejects
-from starcart.plans.batch import BatchCounts
-from starcart.plans.inputs import read_inputs
+from starcart.plans.batch import BatchCounts, open_batch
+from starcart.plans.inputs import OrderDelivery, read_inputs
 from starcart.plans.load import run_load
 from starcart.plans.monitoring import phase_history, run_history
 from starcart.plans.repair import repair_dates
@@ -23,7 +24,7 @@ from starcart.sinks.output import OutputFolder
 from starcart.sinks.takeover import IncompleteMartError
 from starcart.sources.whole_files import UnreadableFilesError
 from tests.small_shop import DOCUMENTS, contents, write_input
-from tests.support import data_files, day, order, rows_of, utc
+from tests.support import data_files, day, feed, order, physical_plan, rows_of, utc
 
 REJECTS = "file_id STRING, doc_no INT, reject_reason STRING, payload STRING"
 NEWER = [order("o7", "2025-03-03T01:00:00Z", user_id="cy"), order("o8", "2025-03-05"), order("too late", "2025-03-01")]
@@ -358,3 +359,13 @@ def test_a_mart_of_single_files_is_continued_and_one_without_dimensions_refused(
     save(star.fact_order, "fact_order.parquet")
     run_load(spark, continuing)
     assert contents(output) == contents(after_increment)
+
+
+def test_a_batch_is_held_once_and_still_accounts_for_every_document(spark, capsys):
+    documents = [order("early", "2025-02-01"), order("o1", "2025-03-01"), order("o1", "2025-03-02"), order(items=[])]
+    pulled = feed(spark, *documents)
+    with open_batch(OrderDelivery(pulled.union(pulled)), day("2025-03-01")) as batch:
+        assert len(set(re.findall(r"InMemoryRelation \[.*?\]", physical_plan(batch.purchases, capsys)))) == 1
+        assert batch.counts == BatchCounts(8, 2, {"no_items": 2}, 3, 1, 1, 0, [day("2025-03-02")])
+        assert rows_of(batch.purchases, "doc_seq") == [(3,)]
+        assert rows_of(batch.rejects, "doc_seq", "payload") == [(4, json.dumps(documents[3]))] * 2

@@ -22,10 +22,13 @@ _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text as an instant, or null. No time of day means midnight and no zone means UTC."""
-    completion = F.when(F.length(text) == 10, "T00:00:00Z").when(text.rlike(rf"{_ZONE}\z"), "").otherwise("Z")
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    completion = F.when(F.length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
     instant = F.concat(text, completion).try_cast("timestamp")
     well_formed = text.rlike(rf"\A{_DAY}(?:{_TIME}{_ZONE}?)?\z")
-    return F.when(well_formed & F.unix_seconds(instant).between(*_CALENDAR_SECONDS), instant)
+    # Each use of the instant parses the text again, and only the outermost years can leave the calendar.
+    in_calendar = text.between("0002", "9999") | F.unix_seconds(instant).between(*_CALENDAR_SECONDS)
+    return F.when(well_formed & in_calendar, instant)
 
 
 def parse_day(text: str) -> dt.date:

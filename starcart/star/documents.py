@@ -33,7 +33,8 @@ ORDER_COLUMNS = ("order_id", "user_id", "created_at", "amount", "amount_missing"
 
 BEFORE_SINCE = "before_since"
 
-_DOCUMENT_KEYS = ("order_id", "user_id", "amount", "currency", "created_at", "items", "metadata")
+_HEAD_KEYS = ("order_id", "user_id", "created_at")
+_BODY_KEYS = ("amount", "currency", "items", "metadata")
 _ITEM_KEYS = ("sku", "qty", "price")
 
 # Wide enough for the sum of any array of quantities times prices: one type for the cents, one for what lies beyond.
@@ -62,44 +63,44 @@ def check_documents(documents: DataFrame, since: dt.date | None = None) -> DataF
     """
     steps, verdict = _rules(since)
     read = reduce(lambda rows, step: rows.withColumns(step), steps, documents)
-    return with_columns_once(read, verdict).drop("_sent", "_sent_items", "_created_text", "_lacks_id")
+    return with_columns_once(read, verdict).drop(*[name for step in steps for name in step if name not in verdict])
 
 
 @lru_cache(maxsize=8)
 def _rules(since: dt.date | None) -> tuple[list[dict[str, Column]], dict[str, Column]]:
     """The columns that read a document, step by step, and those of the result. Built once, for all batches."""
-    sent = F.col("_sent")
+    head, sent = F.col("_head"), F.col("_sent")
     is_early = utc_date("created_at") < F.lit(since.isoformat()).cast("date") if since else F.lit(False)
     skipped = is_early & ~F.col("_lacks_id")
     steps = [
-        {"_sent": as_object(F.col("document"), *_DOCUMENT_KEYS)},
+        {"_head": as_object(F.col("document"), *_HEAD_KEYS)},
+        {f"_{key}": as_string(head[key]) for key in _HEAD_KEYS},
         {
-            "_created_text": as_string(sent["created_at"]),
-            "_lacks_id": _is_blank_text(sent["order_id"]) | _is_blank_text(sent["user_id"]),
+            "created_at": parse_instant(F.col("_created_at")),
+            "_lacks_id": _is_blank_text(head["order_id"], "_order_id") | _is_blank_text(head["user_id"], "_user_id"),
         },
-        {"created_at": parse_instant(F.col("_created_text"))},
-        {"_sent": F.when(skipped, None).otherwise(sent)},
-        {"_sent_items": as_objects(sent["items"], *_ITEM_KEYS)},
+        {"_sent": F.when(skipped, None).otherwise(as_object(F.col("document"), *_BODY_KEYS))},
+        {"_sent_items": as_objects(sent["items"], *_ITEM_KEYS), "_metadata": as_object(sent["metadata"], "promo")},
         {
-            "order_id": as_string(sent["order_id"]),
-            "user_id": as_string(sent["user_id"]),
+            "order_id": F.when(sent.isNotNull(), F.col("_order_id")),
+            "user_id": F.when(sent.isNotNull(), F.col("_user_id")),
             "amount": as_money(sent["amount"]),
             "amount_missing": ~is_given(sent["amount"]),
             "currency": F.when(sent["currency"].isNull(), DEFAULT_CURRENCY).otherwise(as_string(sent["currency"])),
-            "promo_code": as_string(as_object(sent["metadata"], "promo")["promo"]),
+            "promo_code": as_string(F.col("_metadata.promo")),
             "items": F.transform("_sent_items", _read_item),
         },
     ]
     verdict = {name: F.col(name) for name in ORDER_COLUMNS} | {
         "amount": F.when(F.col("amount_missing"), _amount_from_items()).otherwise(F.col("amount")),
-        "reject_reason": F.when(skipped, BEFORE_SINCE).otherwise(_reject_reason(sent)),
+        "reject_reason": F.when(skipped, BEFORE_SINCE).otherwise(_reject_reason(head, sent)),
     }
     return steps, verdict
 
 
-def _is_blank_text(sent: Column) -> Column:
-    """`is_blank`, with a shortcut for the usual case of a string."""
-    return F.coalesce(as_string(sent) == "", is_blank(sent))
+def _is_blank_text(sent: Column, text: str) -> Column:
+    """`is_blank`, with a shortcut for the usual case of a string, which the column `text` holds."""
+    return F.coalesce(F.col(text) == "", is_blank(sent))
 
 
 def _unfit(sent: Column, read: Column) -> Column:
@@ -129,7 +130,7 @@ def _amount_from_items() -> Column:
     return F.when(exact > F.lit(0).cast(_RUNNING_REST), exact.try_cast(MONEY))
 
 
-def _reject_reason(sent: Column) -> Column:
+def _reject_reason(head: Column, sent: Column) -> Column:
     items = F.col("items")
     bad_type = (
         F.isnull("order_id")
@@ -140,9 +141,9 @@ def _reject_reason(sent: Column) -> Column:
         | F.array_contains(F.zip_with("_sent_items", items, _unfit_item), True)
     )
     return (
-        F.when(sent.isNull(), "malformed_json")
+        F.when(head.isNull(), "malformed_json")
         .when(F.col("_lacks_id"), "missing_id")
-        .when(F.col("created_at").isNull() & is_blank(sent["created_at"]), "missing_created_at")
+        .when(F.col("created_at").isNull() & is_blank(head["created_at"]), "missing_created_at")
         .when(F.col("created_at").isNull(), "bad_created_at")
         .when(F.coalesce(F.array_size(items) == 0, is_blank(sent["items"])), "no_items")
         .when(bad_type, "bad_type")

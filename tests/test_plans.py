@@ -16,7 +16,7 @@ from starcart.star.documents import check_feed, current_versions
 from starcart.star.facts import fact_rows
 from starcart.star.history import USER_HISTORY
 from starcart.workspace import session_settings
-from tests.support import physical_plan
+from tests.support import day, physical_plan
 
 
 @pytest.fixture
@@ -40,6 +40,12 @@ def test_latest_headers_are_chosen_without_carrying_their_items(spark, usual_sho
     assert "item_count" in carried and "items" not in carried
 
 
+def test_the_items_of_a_skipped_document_are_not_unpacked(spark, usual_shop, plan):
+    text = plan(check_feed(read_table(spark, usual_shop, "order_feed"), since=day("2025-04-01")))
+    guarded = re.findall(r"THEN null ELSE try_cast\(document#\d+ as struct<[^>]*items:variant", text)
+    assert len(guarded) == text.count("items:variant") == 1
+
+
 def test_reports_and_checks_do_not_scan_the_facts_again_and_again(spark, usual_shop, plan):
     assert plan(reports.report_users_by_country(spark, usual_shop)).count("mart_fact_order") == 1
     assert plan(dq_orphan_keys(spark, usual_shop)).count("mart_fact_order") == 2

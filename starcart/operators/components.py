@@ -28,31 +28,26 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links.withColumnRenamed("target", "root")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("target").alias("node"), F.col("node").alias("target"))
-    return links.select(F.inline(F.array(F.struct("node", "target"), reverse)))
-
-
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(totals_for_join(links, "node", least=F.min("target")), "node")
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """Links lead from the greater node to the lesser, so a node that starts none is less than all its neighbours."""
+    return totals_for_join(links, "node", least=F.min("target"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours to the least node it knows."""
-    neighbours = _with_least_neighbour(_both_ways(links))
-    return neighbours.where(F.col("target") > F.col("node")).select(
-        F.col("target").alias("node"), F.least("node", "least").alias("target")
-    )
+    onward = _least_neighbours(links).withColumnRenamed("node", "target")
+    return links.join(onward, "target", "left").select("node", F.coalesce("least", "target").alias("target")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node hands itself and its lesser neighbours to the least of them."""
-    neighbours = _with_least_neighbour(links)
+    neighbours = links.join(_least_neighbours(links), "node")
     moved = F.when(F.col("target") == F.col("least"), F.col("node")).otherwise(F.col("target"))
     return neighbours.select(moved.alias("node"), F.col("least").alias("target")).distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("target").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    forks = links.groupBy("node").count().where(F.col("count") > 1)
+    middles = links.select(F.col("target").alias("node")).distinct().join(links, "node", "left_semi")
+    return forks.count() == 0 and middles.count() == 0

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starcart.operators import components
 from starcart.operators.bins import histogram
 from starcart.operators.components import component_roots
 from starcart.operators.cooccurrence import item_centrality
@@ -18,7 +19,7 @@ from starcart.operators.itemsets import frequent_itemsets
 from starcart.operators.ranking import number_rows
 from starcart.operators.skew import hot_keys, lookup_join, with_group_values
 from starcart.operators.timeline import as_of, validity_periods
-from starcart.workspace import session_settings
+from starcart.workspace import session_settings, store
 from tests.brute_force import pagerank_over_all_links
 from tests.support import bag, frame, rows_of, utc
 
@@ -138,6 +139,19 @@ def test_components_of_chains_stars_and_cycles(spark, hot_keys_everywhere):
     assert bag(component_roots(frame(spark, edges, "one INT, other INT"))) == Counter(expected.items())
 
 
+def test_a_dense_crowd_has_one_link_per_node_after_the_first_step(spark, monkeypatch):
+    steps = []
+
+    def watched_store(rows, label):
+        steps.append(store(rows, label))
+        return steps[-1]
+
+    monkeypatch.setattr(components, "store", watched_store)
+    roots = component_roots(frame(spark, combinations(range(40), 2), "one INT, other INT"))
+    assert sorted(rows_of(roots)) == [(node, 0) for node in range(1, 40)]
+    assert [step.count() for step in steps] == [780, 39, 39]
+
+
 def members(spark, baskets):
     rows = [(number, item, len(basket)) for number, basket in enumerate(baskets) for item in basket]
     return frame(spark, rows, "basket INT, item STRING, size BIGINT")
